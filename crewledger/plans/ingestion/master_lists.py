@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger import layout
@@ -18,16 +18,19 @@ MASTER_LISTS = {
 }
 
 
-def load_master_lists(warehouse: Warehouse, paths: Mapping[str, str]) -> DataFrame:
+def load_master_lists(
+    spark: SparkSession, paths: Mapping[str, str], *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Replace each named list by the CSV file or folder at its path, and describe the stored columns."""
+    warehouse = warehouse or Warehouse.scratch(spark)
 
     def load(name: str) -> DataFrame:
-        return warehouse.replace(MASTER_LISTS[name], read_headed_csv(warehouse.spark, paths[name], SCHEMAS[name]))
+        return warehouse.replace(MASTER_LISTS[name], read_headed_csv(spark, paths[name], SCHEMAS[name]))
 
     if unknown := set(paths) - set(MASTER_LISTS):
         raise ValueError(f"Unknown master lists: {', '.join(sorted(unknown))}.")
     warehouse.create_layers()
-    stored = side_by_side(warehouse.spark, *(partial(load, name) for name in paths))
+    stored = side_by_side(spark, *(partial(load, name) for name in paths))
     layer = F.coalesce(*(F.when(F.col("table_name") == name, MASTER_LISTS[name].layer) for name in paths))
     return profile_columns(dict(zip(paths, stored))).select(
         "table_name",

@@ -66,6 +66,10 @@ class Warehouse:
         """A path in the warehouse, for what is not a table: stream checkpoints, exports and models."""
         return "/".join([self.root, *parts])
 
+    def has_files(self, *parts: str) -> bool:
+        """Whether a folder of the warehouse holds anything."""
+        return bool(self._files.globStatus(self._path(self.folder(*parts, "*"))))
+
     def exists(self, table: Table) -> bool:
         """Whether any write to the table has finished."""
         return bool(self._commits(table))

@@ -64,4 +64,5 @@ def change_inbox_stream(
         *("request_id", "file_id", "change_type", "position_id", "employee_id", "effective_date"),
         is_filled(F.col("approved_by")).alias("is_approved"),
     )
-    return staffing_events.with_surrogate_keys(requests, first_positions(inputs.roster), first_employees(inputs.roster))
+    keyed = staffing_events.with_surrogate_keys(requests, first_positions(inputs.roster), first_employees(inputs.roster))
+    return keyed.drop("department_sk")
