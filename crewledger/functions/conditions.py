@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def all_present(*columns: str) -> Column:
     """True if none of the columns is null."""
-    return reduce(operator.and_, map(F.isnotnull, columns))
+    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

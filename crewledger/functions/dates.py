@@ -9,6 +9,12 @@ from crewledger.domain import OPEN_END
 
 _ISO_DAY = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 
+# The lengths of the calendar's periods. They are numbered from a Monday on which a year began.
+_DAYS_PER = {"day": 1, "week": 7}
+_MONTHS_PER = {"month": 1, "quarter": 3, "year": 12}
+_PERIOD_ZERO = date(2001, 1, 1)
+GRAINS = (*_DAYS_PER, *_MONTHS_PER)
+
 
 def valid_date(text: Column | str) -> Column:
     """The date, if the trimmed text is exactly yyyy-MM-dd and a real day; else null."""
@@ -41,6 +47,20 @@ def months_of(start: Column | str, end: Column | str) -> Column:
     return F.sequence(F.trunc(start, "month"), F.trunc(end, "month"), F.expr("INTERVAL 1 MONTH"))
 
 
+def period_number(day: Column | str, grain: str) -> Column:
+    """The running number of the day, week, month, quarter or year in which the day lies."""
+    if grain in _DAYS_PER:
+        return F.floor(F.datediff(day, F.lit(_PERIOD_ZERO)) / _DAYS_PER[grain]).cast("int")
+    return F.floor(((F.year(day) - _PERIOD_ZERO.year) * 12 + F.month(day) - 1) / _MONTHS_PER[grain]).cast("int")
+
+
+def period_start(number: Column, grain: str) -> Column:
+    """The first day of the period with that running number."""
+    if grain in _DAYS_PER:
+        return F.date_add(F.lit(_PERIOD_ZERO), number * _DAYS_PER[grain])
+    return F.add_months(F.lit(_PERIOD_ZERO), number * _MONTHS_PER[grain])
+
+
 def sunday_week(day: Column | str) -> Column:
     """Week of the year, 0 to 53, where week 1 begins on the year's first Sunday."""
     return F.floor((F.dayofyear(day) + 7 - F.dayofweek(day)) / 7).cast("int")

@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PLAIN = "A-Za-z0-9 "
+_WRONG_CASE = "(?<![A-Za-z0-9])[a-z]|[A-Za-z0-9][A-Z]"
 _PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 
 # Lower-case Latin letters with a mark, and the letters beneath. Strokes are not marks in Unicode and are added.
@@ -42,7 +43,7 @@ def proper_case(text: Column | str) -> Column:
     """Trim, then capitalise each run of ASCII letters and digits: `` o'VEL-ka`` gives ``O'Vel-Ka``.
 
     Spark's ``initcap`` breaks words at spaces only and re-cases accented letters, so it is applied to the
-    plain stretches between other characters. Most values are one such stretch and need no splitting.
+    plain stretches between other characters. Most values are right already, or are one such stretch.
     """
     trimmed = F.trim(text)
 
@@ -50,7 +51,8 @@ def proper_case(text: Column | str) -> Column:
         return F.when(stretch.rlike(f"[^{_PLAIN}]"), otherwise).otherwise(F.initcap(stretch))
 
     stretches = F.regexp_extract_all(trimmed, F.lit(f"[{_PLAIN}]+|[^{_PLAIN}]+"), 0)
-    return capitalised(trimmed, F.array_join(F.transform(stretches, lambda part: capitalised(part, part)), ""))
+    repaired = capitalised(trimmed, F.array_join(F.transform(stretches, lambda part: capitalised(part, part)), ""))
+    return F.when(trimmed.rlike(_WRONG_CASE), repaired).otherwise(trimmed)
 
 
 def name_words(name: Column | str) -> Column:

@@ -14,6 +14,7 @@ from crewledger import plans, streaming
 Job = Callable[..., DataFrame]
 
 _SHARED_SQL = Path(plans.__file__).parent / "sql"
+_USES = re.compile(r"^ *-- uses: (.+)\n", re.MULTILINE)
 
 
 def all_jobs() -> dict[str, Job]:
@@ -33,20 +34,22 @@ def plain_sql(job: Job) -> str | None:
     """A DuckDB query over the source tables that returns what the job does by default; None if there is none.
 
     It lies in ``sql/<job>.sql`` beside the job's module and is written for plainness, not speed, so that it can
-    check the job. A ``-- uses:`` line names the shared definitions in ``plans/sql`` that it builds on.
+    check the job.
     """
     path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    if not path.exists():
-        return None
-    query = path.read_text(encoding="utf-8")
+    return with_definitions(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def with_definitions(query: str) -> str:
+    """The query with the shared definitions in ``plans/sql`` that its ``-- uses:`` line names."""
     definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in _definitions(query).items())
-    return f"WITH {definitions}\nSELECT * FROM (\n{query})" if definitions else query
+    return _USES.sub("", f"WITH {definitions}\nSELECT * FROM (\n{query})") if definitions else query
 
 
 def _definitions(query: str) -> dict[str, str]:
     """The shared definitions that a query uses, each after those it uses itself."""
     found: dict[str, str] = {}
-    for names in re.findall(r"^-- uses: (.+)$", query, re.MULTILINE):
+    for names in _USES.findall(query):
         for name in names.split(", "):
             text = (_SHARED_SQL / f"{name}.sql").read_text(encoding="utf-8")
             found |= {**_definitions(text), name: text}

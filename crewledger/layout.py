@@ -1,81 +1,84 @@
 """Every table of the warehouse.
 
-Beside the three layers, ``quarantine`` keeps what was refused and why, ``archive`` what was processed, and
-``control`` what the jobs need in order to resume.
+Beside the three layers, ``quarantine`` keeps the rows that were refused and why, ``archive`` the files and requests
+that were processed, and ``control`` what the jobs need in order to resume.
 """
 
-from crewledger.sources.warehouse import Table
+from crewledger.sources.tables import SCHEMAS
+from crewledger.sources.warehouse import LAYERS, Table
+
+ALL_TABLES: list[Table] = []
+
+
+def _table(layer: str, name: str, *key: str, partitioned_by: tuple[str, ...] = ()) -> Table:
+    ALL_TABLES.append(Table(layer, name, key, partitioned_by))
+    return ALL_TABLES[-1]
+
 
 # Bronze: rows as they were delivered.
-ERP_ROSTER = Table("bronze", "erp_roster")
-HR_ALLOCATIONS = Table("bronze", "hr_allocations")
-CONTRACTOR_TRACKING = Table("bronze", "contractor_tracking")
-POSITION_CROSSREF = Table("bronze", "position_crossref")
-DEPARTMENTS = Table("bronze", "departments")
-POSITIONS = Table("bronze", "positions")
-CHANGE_FILE_LINES = Table("bronze", "change_file_lines", ("file_id",))
-ENTITY_FILE_LINES = Table("bronze", "entity_file_lines", ("file_id",))
+ERP_ROSTER = _table("bronze", "erp_roster")
+HR_ALLOCATIONS = _table("bronze", "hr_allocations")
+CONTRACTOR_TRACKING = _table("bronze", "contractor_tracking")
+POSITION_CROSSREF = _table("bronze", "position_crossref")
+DEPARTMENTS = _table("bronze", "departments")
+POSITIONS = _table("bronze", "positions")
+CHANGE_FILE_LINES = _table("bronze", "change_file_lines", "file_id")
+ENTITY_FILE_LINES = _table("bronze", "entity_file_lines", "file_id")
 
 # Silver: cleaned rows.
-STG_ERP_ROSTER = Table("silver", "stg_erp_roster")
-STG_HR_ALLOCATIONS = Table("silver", "stg_hr_allocations")
-STG_CONTRACTOR_TRACKING = Table("silver", "stg_contractor_tracking")
-BOOKINGS = Table("silver", "bookings")
-BOOKING_LOG = Table("silver", "booking_log")
-SEAT_CHANGE_LOG = Table("silver", "seat_change_log")
-STG_CHANGE_REQUESTS = Table("silver", "stg_change_requests", ("request_id",))
-STG_CHANGE_FILE_REQUESTS = Table("silver", "stg_change_file_requests", ("request_id",))
-ACCEPTED_CHANGE_REQUESTS = Table("silver", "accepted_change_requests")
-CHANGE_REQUEST_STATES = Table("silver", "change_request_states", ("request_id",))
-POSITION_REQUEST_LOG = Table("silver", "position_request_log")
-ENTITY_FILE_REQUESTS = Table("silver", "entity_file_requests", ("file_id",))
+STG_ERP_ROSTER = _table("silver", "stg_erp_roster")
+STG_HR_ALLOCATIONS = _table("silver", "stg_hr_allocations")
+STG_CONTRACTOR_TRACKING = _table("silver", "stg_contractor_tracking")
+BOOKINGS = _table("silver", "bookings")
+BOOKING_LOG = _table("silver", "booking_log")
+SEAT_CHANGE_LOG = _table("silver", "seat_change_log")
+STG_CHANGE_REQUESTS = _table("silver", "stg_change_requests", "request_id")
+STG_CHANGE_FILE_REQUESTS = _table("silver", "stg_change_file_requests", "request_id")
+ACCEPTED_CHANGE_REQUESTS = _table("silver", "accepted_change_requests")
+CHANGE_REQUEST_STATES = _table("silver", "change_request_states", "request_id")
+POSITION_REQUEST_LOG = _table("silver", "position_request_log")
+ENTITY_FILE_REQUESTS = _table("silver", "entity_file_requests", "file_id")
 
 # Gold: the star schema and what the dashboard reads.
-DIM_DATE = Table("gold", "dim_date")
-DIM_POSITION = Table("gold", "dim_position", ("position_id",))
-DIM_EMPLOYEE = Table("gold", "dim_employee", ("employee_id",))
-DIM_EMPLOYEE_HISTORY = Table("gold", "dim_employee_history")
-DIM_DEPARTMENT = Table("gold", "dim_department", ("department_id",))
-CHANGE_TYPES = Table("gold", "change_types")
-CHANGE_REASONS = Table("gold", "change_reasons")
-OCCUPANCY_BRIDGE = Table("gold", "bridge_position_occupancy")
-OCCUPANCY_EVENTS = Table("gold", "fact_position_occupancy_event", ("event_id",))
-TRACKER_VIEW = Table("gold", "tracker_source_view")
-TRACKER_CUBE = Table("gold", "tracker_cube")
-REQUEST_VOLUME = Table("gold", "request_volume", ("request_day", "change_type"))
-SEAT_OVERLAPS = Table("gold", "seat_overlaps", ("position_id",))
-DIVISION_SKETCHES = Table("gold", "division_month_sketches")
-TITLE_MODEL = Table("gold", "title_department_model")
-MODEL_RUNS = Table("gold", "model_runs")
+DIM_DATE = _table("gold", "dim_date")
+DIM_POSITION = _table("gold", "dim_position", "position_id")
+DIM_EMPLOYEE = _table("gold", "dim_employee", "employee_id")
+DIM_EMPLOYEE_HISTORY = _table("gold", "dim_employee_history")
+DIM_DEPARTMENT = _table("gold", "dim_department", "department_id")
+CHANGE_TYPES = _table("gold", "change_types")
+CHANGE_REASONS = _table("gold", "change_reasons")
+OCCUPANCY_BRIDGE = _table("gold", "bridge_position_occupancy")
+OCCUPANCY_EVENTS = _table("gold", "fact_position_occupancy_event", "event_id")
+TRACKER_VIEW = _table("gold", "tracker_source_view")
+TRACKER_CUBE = _table("gold", "tracker_cube")
+REQUEST_VOLUME = _table("gold", "request_volume", "request_day", "change_type")
+SEAT_OVERLAPS = _table("gold", "seat_overlaps", "position_id")
+DIVISION_SKETCHES = _table("gold", "division_month_sketches")
+TITLE_MODEL = _table("gold", "title_department_model")
+MODEL_RUNS = _table("gold", "model_runs")
 
-# Quarantine: refused files and rows, each with its reason.
-FAILED_EXPORTS = Table("quarantine", "export_files", ("file_id",))
-REJECTED_CHANGE_FILES = Table("quarantine", "change_request_files", ("file_id",))
-REJECTED_ENTITY_FILES = Table("quarantine", "entity_request_files", ("file_id",))
-REFUSED_CHANGE_REQUESTS = Table("quarantine", "change_requests")
-HELD_CHANGE_REQUESTS = Table("quarantine", "held_change_requests")
-REFUSED_ENTITY_CHANGES = Table("quarantine", "entity_changes", ("first_row_id",))
-REFUSED_POSITION_CHANGES = Table("quarantine", "streamed_position_changes", ("entity_type", "entity_id"))
-REFUSED_EMPLOYEE_CHANGES = Table("quarantine", "streamed_employee_changes", ("entity_type", "entity_id"))
-IDLE_DEPARTMENT_UPDATES = Table("quarantine", "department_updates", ("request_id",))
-REPEATED_OCCUPANCIES = Table("quarantine", "repeated_occupancies")
-HIRES_WITHOUT_EVENT = Table("quarantine", "hires_without_event")
+# Quarantine: refused rows, each with its reason.
+REFUSED_CHANGE_REQUESTS = _table("quarantine", "change_requests")
+HELD_CHANGE_REQUESTS = _table("quarantine", "held_change_requests")
+REFUSED_ENTITY_CHANGES = _table("quarantine", "entity_changes", "first_row_id")
+REFUSED_POSITION_CHANGES = _table("quarantine", "streamed_position_changes", "entity_id")
+REFUSED_EMPLOYEE_CHANGES = _table("quarantine", "streamed_employee_changes", "entity_id")
+IDLE_DEPARTMENT_UPDATES = _table("quarantine", "department_updates", "request_id")
+REPEATED_OCCUPANCIES = _table("quarantine", "repeated_occupancies")
+HIRES_WITHOUT_EVENT = _table("quarantine", "hires_without_event")
 
-# Archive: processed files and requests, with the time they were put away.
-ARCHIVED_ROSTERS = Table("archive", "erp_roster_files", ("file_id",))
-ARCHIVED_CONTRACTOR_LISTS = Table("archive", "contractor_tracking_files", ("file_id",))
-ARCHIVED_CROSSREFS = Table("archive", "position_crossref_files", ("file_id",))
-APPROVED_CHANGE_FILES = Table("archive", "change_request_files", ("file_id",))
-APPROVED_ENTITY_FILES = Table("archive", "entity_request_files", ("file_id",))
-ARCHIVED_ENTITY_LINES = Table("archive", "entity_request_lines", ("row_id",))
-ARCHIVED_DEPARTMENT_REQUESTS = Table("archive", "department_requests", ("request_id",))
+# Archive: processed files and requests, with the time they were put away. Files lie in one folder per shelf:
+# exports under their target or "failed", request files under "approved" or "rejected".
+EXPORT_FILES = _table("archive", "export_files", "file_id", partitioned_by=("shelf",))
+CHANGE_FILES = _table("archive", "change_request_files", "file_id", partitioned_by=("shelf",))
+ENTITY_FILES = _table("archive", "entity_request_files", "file_id", partitioned_by=("shelf",))
+ARCHIVED_ENTITY_LINES = _table("archive", "entity_request_lines", "row_id")
+ARCHIVED_DEPARTMENT_REQUESTS = _table("archive", "department_requests", "request_id")
 
 # Control: verdicts and progress.
-EXPORT_VERDICTS = Table("control", "export_verdicts", ("file_id",))
-CHANGE_FILE_VERDICTS = Table("control", "change_file_verdicts", ("file_id",))
-ENTITY_FILE_VERDICTS = Table("control", "entity_file_verdicts", ("file_id",))
-ENTITY_CHANGE_VERDICTS = Table("control", "entity_change_verdicts", ("first_row_id",))
-LAST_REQUEST_LOAD = Table("control", "last_request_load")
-TEST_RESULTS = Table("control", "test_results")
+ENTITY_CHANGE_VERDICTS = _table("control", "entity_change_verdicts", "first_row_id")
+LAST_REQUEST_LOAD = _table("control", "last_request_load")
+TEST_RESULTS = _table("control", "test_results")
 
-ALL_TABLES = tuple(value for value in tuple(globals().values()) if isinstance(value, Table))
+# The tables that hold a source as it was loaded, by the source's name.
+LOADED_SOURCES = {table.name: table for table in ALL_TABLES if table.layer in LAYERS and table.name in SCHEMAS}

@@ -1,6 +1,6 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomised contraction, after Bögeholz, Brand and Todor (ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.operators.joins import lookup
@@ -10,14 +10,15 @@ from crewledger.sources.scratch import written_out
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges ``(a, b)``: each ``node`` that has a neighbour, and one node that names its ``component``.
 
-    In every step each node merges into whichever of itself and its neighbours hashes lowest. That removes a
-    constant share of the nodes whatever the graph's shape, so long chains take a logarithmic number of steps, and
-    each step works on a smaller graph. A hub is only ever aggregated or looked up, never gathered in one task.
+    In every step the nodes are ranked at random. Each looks at its lowest neighbour and at that one's lowest
+    neighbour, and takes the lower of the two as its new name. A star collapses at once and a chain loses about half
+    of its nodes, so the number of steps is logarithmic and each works on a smaller graph. A hub is only ever
+    aggregated or looked up, never gathered in one task.
     """
     merges: list[DataFrame] = []
     remaining = written_out(_simple(edges))
     while not merges or not remaining.isEmpty():
-        merges.append(_merge_targets(remaining, seed=len(merges)))
+        merges.append(written_out(_new_names(remaining, seed=len(merges))))
         remaining = written_out(_simple(_relabel(_relabel(remaining, "a", merges[-1]), "b", merges[-1])))
 
     labels = merges.pop()
@@ -28,17 +29,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simple(edges: DataFrame) -> DataFrame:
     """Each edge once, and none from a node to itself."""
-    proper = edges.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in ("a", "b")]
-    return (
-        edges.select(F.least(*ranked).alias("target"), F.explode(F.array("a", "b")).alias("node"))
+def _new_names(edges: DataFrame, seed: int) -> DataFrame:
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("id"))
+
+    lowest = (
+        edges.selectExpr("inline(array(struct(a AS node, b AS neighbour), struct(b AS node, a AS neighbour)))")
         .groupBy("node")
-        .agg(F.min("target")["id"].alias("component"))
+        .agg(F.min(ranked("neighbour"))["id"].alias("neighbour"))
     )
+    two_steps = lookup(lowest, lowest.toDF("neighbour", "beyond"), ["neighbour"], match_nulls=True)
+    return two_steps.select("node", F.least(ranked("neighbour"), ranked("beyond"))["id"].alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ Only nodes with children take part in the steps; in an organisation those are fe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.conditions import holds
 from crewledger.operators.joins import lookup
 from crewledger.operators.ordered import OrderedGroups
+from crewledger.operators.skew import HotKeys
 from crewledger.sources.scratch import written_out
 
 
@@ -66,38 +66,38 @@ def _explore(links: DataFrame) -> DataFrame:
             "to_lowest": zero,
             "descendants": F.col("children"),
             "levels": zero + 1,
+            "in_loop": F.lit(True),
         }
     )
     stride = 1
     while True:
         view = written_out(_double(view, stride))
-        shrinking = F.count_distinct("beyond") < F.count_if("in_loop")
-        naming_loops = F.count_if(F.col("in_loop") & (F.col("to_lowest") >= stride)) > 0
-        if not view.agg(shrinking | naming_loops).first()[0]:
+        if view.where("has_news").isEmpty():
             return view
         stride *= 2
 
 
 def _double(view: DataFrame, stride: int) -> DataFrame:
-    above = view.select(
-        F.col("node").alias("beyond"), F.struct("beyond", "top", "depth", "lowest", "to_lowest").alias("above")
-    )
+    """Join each node's view, ``stride`` nodes long, with those of the nodes just beyond either end of it."""
+    above = view.selectExpr("node AS beyond", "struct(beyond, top, depth, lowest, to_lowest) AS above")
     below = view.groupBy(F.col("beyond").alias("node")).agg(
-        F.sum("descendants").alias("more_descendants"), F.max("levels").alias("more_levels")
+        F.expr("struct(sum(descendants) AS descendants, max(levels) AS levels) AS below")
     )
-    lower_above = holds(F.col("above.lowest") < F.col("lowest"))
-    return lookup(lookup(view, above, ["beyond"]), below, ["node"]).select(
+    may_loop = "below IS NOT NULL AND above.beyond IS NOT NULL"
+    sees_top = "beyond IS NOT NULL AND above.beyond IS NULL"
+    return lookup(lookup(view, above, ["beyond"]), below, ["node"]).selectExpr(
         "node",
         "parent",
         "children",
         "above.beyond",
-        F.coalesce("above.top", "top").alias("top"),
-        F.coalesce(F.col("above.depth") + stride, "depth").alias("depth"),
-        F.least("above.lowest", "lowest").alias("lowest"),
-        F.when(lower_above, F.col("above.to_lowest") + stride).otherwise(F.col("to_lowest")).alias("to_lowest"),
-        (F.col("descendants") + F.coalesce("more_descendants", F.lit(0))).alias("descendants"),
-        F.greatest("levels", F.col("more_levels") + stride).alias("levels"),
-        F.isnotnull("more_levels").alias("in_loop"),
+        "coalesce(above.top, top) AS top",
+        f"coalesce(above.depth + {stride}, depth) AS depth",
+        "least(above.lowest, lowest) AS lowest",
+        f"if(above.lowest < lowest, above.to_lowest + {stride}, to_lowest) AS to_lowest",
+        "descendants + coalesce(below.descendants, 0) AS descendants",
+        f"greatest(levels, below.levels + {stride}) AS levels",
+        f"{may_loop} AS in_loop",
+        f"{sees_top} OR if({may_loop}, above.lowest < lowest, in_loop) AS has_news",
     )
 
 
@@ -121,7 +121,7 @@ def _measure_loops(parents: DataFrame) -> DataFrame:
         (F.col("children") + F.coalesce("in_branches", F.lit(0))).alias("weight"),
         (branch_height + F.col("to_lowest")).alias("reach"),
     )
-    along = OrderedGroups.of(members, ["lowest"], ["to_lowest"])
+    along = OrderedGroups.of(members, ["lowest"], ["to_lowest"], HotKeys.of(parents.where("in_loop"), ["lowest"]))
     loops = along.rows.groupBy("lowest").agg(
         F.count("*").alias("lap"), (F.sum("weight") - 1).alias("descendants"), F.max("reach").alias("longest_reach")
     )

@@ -9,6 +9,7 @@ than the calendar.
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -102,6 +103,7 @@ def versions_from(
     next_date = F.lead("effective_date").over(in_sequence)
     deactivated = holds(F.lead("operation").over(in_sequence) == DEACTIVATE)
     end = F.coalesce("closed_on", F.when(deactivated, next_date).otherwise(F.date_sub(next_date, 1)))
+    is_version = ~F.col("is_change") | F.col("is_open")
     overtaken = holds(next_date == F.col("effective_date")) & ~deactivated
     return (
         ledger.where(F.col("outcome") == APPLIED)
@@ -111,13 +113,18 @@ def versions_from(
             F.col("effective_date").alias("effective_start_date"),
             open_ended(end).alias("effective_end_date"),
             end.isNull().alias("is_current"),
-            (F.col("is_open") & ~overtaken).alias("_took_effect"),
+            (is_version & ~overtaken).alias("_took_effect"),
         )
         .where("_took_effect")
         .drop("_took_effect")
     )
 
 
+def valid_on(versions: DataFrame, day: date) -> DataFrame:
+    """The versions that held on the day, at most one per entity. One without a start has always held."""
+    return versions.where(~holds(F.col("effective_start_date") > day) & (F.col("effective_end_date") >= day))
+
+
 def join_unchanged_versions(versions: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """Join back-to-back versions with equal attributes into one, which keeps the first one's other columns."""
     by_start = Window.partitionBy(key).orderBy("effective_start_date")

@@ -5,11 +5,11 @@ None of them forces a broadcast: Spark broadcasts a side only if it finds it sma
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.conditions import all_present
-from crewledger.operators.rows import stack
+from crewledger.operators.skew import HotKeys, shuffle_partitions
 
 
 def lookup(
@@ -24,7 +24,7 @@ def lookup(
     """
     theirs = {key: f"_their_{key}" for key in keys}
     candidates = table if match_nulls else table.where(all_present(*keys))
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))
     return rows.join(candidates.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
@@ -44,57 +44,53 @@ def flag_matching(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag:
     return lookup(rows, known, keys).withColumn(flag, F.isnotnull(flag))
 
 
-def lookup_as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], *, day: str, since: str) -> DataFrame:
-    """Attach to each row its key's latest version whose ``since`` is not after the row's ``day``.
+def lookup_as_of(
+    rows: DataFrame, versions: DataFrame, hot: HotKeys, *, day: str, since: str, identity: str = "row_id"
+) -> DataFrame:
+    """Each row once, with its key's latest version whose ``since`` is not after the row's ``day``.
 
-    ``versions`` has one row per key and date. The distinct days asked for are sorted in among the versions,
-    which bounds a key's window by the calendar, and the answers are looked up; no row meets more than one version.
+    ``versions`` has one row per key and date. The rows are sorted in among them, so none meets more than one.
+    Rows that share their ``identity`` are copies.
     """
-    described = [column for column in versions.columns if column not in keys]
-    known = versions.select(*keys, F.col(since).alias(day), F.struct(*described).alias("_version"))
-    asked = rows.where(all_present(*keys, day)).select(*keys, day).distinct().withColumn("_asked", F.lit(True))
-    so_far = Window.partitionBy(*keys).orderBy(day, "_asked").rowsBetween(Window.unboundedPreceding, 0)
-    answers = (
-        stack([known, asked])
-        .withColumn("_version", F.last("_version", ignorenulls=True).over(so_far))
-        .where(all_present("_asked", "_version"))
-        .select(*keys, day, "_version.*")
+    described = [column for column in versions.columns if column not in hot.keys]
+    known = versions.where(all_present(*hot.keys, since)).select(
+        *hot.keys, F.col(since).alias(day), F.struct(*described).alias("_version")
+    )
+    # A version has no identity and so comes before the rows of its day.
+    in_order = Window.partitionBy(*hot.piece_keys).orderBy(day, identity)
+    latest = F.last("_version", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        hot.gather(hot.without_hot_copies(rows), identity, known)
+        .withColumns({"_version": latest, "_is_copy": F.equal_null(F.lag(identity).over(in_order), identity)})
+        .where(F.isnotnull(identity) & ~F.col("_is_copy"))
+        .select(*rows.columns, "_version.*")
     )
-    return lookup(rows, answers, [*keys, day])
+
+
+def left_join_pieces(table: DataFrame, pieces: DataFrame, hot: HotKeys) -> DataFrame:
+    """Left join from a table to rows that ``hot`` has split; adaptive execution cannot split that side of the join."""
+    return _left_join_copies(hot.copy(table), pieces, hot.piece_keys, hot)
 
 
 def fan_out(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], *, row_id: str, other_id: str, tile_rows: int = 2_000
+    rows: DataFrame, other: DataFrame, cuts: tuple[HotKeys, HotKeys], *, row_id: str, other_id: str
 ) -> DataFrame:
     """Left join for results that by definition repeat each row once per match.
 
-    Such a join is skewed in its output, which adaptive execution cannot see. Both sides of a large key are
-    therefore salted by their ids into strips of about ``tile_rows`` rows, and each pair of strips is joined
-    by itself. Both sides are read twice, so pass stored or checkpointed tables.
+    Such a join is skewed in its output, which adaptive execution cannot see. ``cuts``, from ``HotKeys.of_join``,
+    splits one side of each key with a large output; the other side is copied to every piece.
     """
-
-    def strips(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias(name))
-
-    def own_strip(identity: str, count: str) -> Column:
-        return F.pmod(F.xxhash64(identity), F.coalesce(count, F.lit(1)))
-
-    def every_strip(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.coalesce(count, F.lit(1)) - 1))
-
-    large = strips(rows, "_across").join(strips(other, "_down"), list(keys)).where(F.greatest("_across", "_down") > 1)
-    tile = [*keys, "_x", "_y"]
-    left = (
-        lookup(rows, large, keys)
-        .select("*", own_strip(row_id, "_across").alias("_x"), every_strip("_down").alias("_y"))
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *tile)
-    )
-    right = lookup(other, large, keys).select(
-        *other.columns,
-        every_strip("_across").alias("_x"),
-        own_strip(other_id, "_down").alias("_y"),
-        F.lit(True).alias("_matched"),
-    )
-    # A large key has matches by construction; an unmatched row there only met an empty strip.
-    joined = left.join(right, tile, "left").where(F.col("_matched") | F.isnull("_down"))
-    return joined.drop("_x", "_y", "_across", "_down", "_matched")
+    ours, theirs = cuts
+    piece = list(dict.fromkeys([*ours.piece_keys, *theirs.piece_keys]))
+    # A fixed number of partitions keeps Spark from merging them by their small input size.
+    left = theirs.copy(ours.split(rows, row_id)).repartition(shuffle_partitions(rows.sparkSession), *piece)
+    return _left_join_copies(left, ours.copy(theirs.split(other, other_id)), piece, theirs).drop(ours.column)
+
+
+def _left_join_copies(copies: DataFrame, pieces: DataFrame, on: list[str], hot: HotKeys) -> DataFrame:
+    """A hot key has matches by definition, so an unmatched copy only met an empty piece; but a null matches nothing."""
+    joined = copies.join(pieces.withColumn("_matched", F.lit(True)), on, "left")
+    if hot.pieces:
+        has_matches = hot.is_hot & all_present(*hot.keys)
+        joined = joined.where(F.col("_matched") | (~has_matches & (F.col(hot.column) == 0)))
+    return joined.drop("_matched", hot.column)

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crewledger.operators.joins import lookup
+from crewledger.operators.rows import stack
+from crewledger.operators.skew import HotKeys
 from crewledger.sources.scratch import checkpointed
 
 
@@ -19,37 +21,46 @@ def _earlier(order: WindowSpec) -> WindowSpec:
 class OrderedGroups:
     """Rows in order within their group, where a group may be larger than any one task should hold.
 
-    A plain window sends each group to one task. Here the rows are range-partitioned by group and order into
-    slices of equal size, so a hot group spans many. Each function runs within a slice and is completed by one
-    value carried in from the group's other slices::
+    Ordinary groups go through a plain window. Large ones are range-partitioned by group and order into slices
+    of equal size. A function runs within each slice and is completed by one value carried in from the group's
+    other slices::
 
-        OrderedGroups.of(rows, ["request_id"], ["inserted_at", "row_id"]).number("version").rows
+        OrderedGroups.of(rows, ["request_id"], ["inserted_at", "row_id"], hot).number("version").rows
 
     Without keys the whole table is one group. ``order`` must tell the rows of a group apart.
     """
 
-    sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    ordinary: DataFrame | None
+    sliced: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Slice the rows. Range bounds are sampled, so the slices are fixed by a checkpoint."""
-        sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-        return cls(checkpointed(sliced), keys, order)
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None) -> Self:
+        """Slice the groups that ``hot`` names by some or all of the keys; without it, slice every group."""
+
+        def slices(large: DataFrame) -> DataFrame:
+            # Range bounds are sampled, so the slices are fixed by a checkpoint.
+            return checkpointed(large.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+
+        if hot is None:
+            return cls(keys, order, None, slices(rows))
+        if not hot.pieces:
+            return cls(keys, order, rows, None)
+        return cls(keys, order, rows.where(~hot.is_hot), slices(rows.where(hot.is_hot)))
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced.drop("_slice")
+        return stack(part.drop("_slice") for part in (self.ordinary, self.sliced) if part is not None)
 
     def number(self, name: str) -> Self:
         """Add each row's place in its group, from 1 and without gaps."""
         return self._add(
             name,
-            summary=F.count("*"),
-            carry=lambda size, slices: F.sum(size).over(_earlier(slices)),
-            finish=lambda carried, rows: F.row_number().over(rows) + F.coalesce(carried, F.lit(0)),
+            within=lambda rows: F.row_number().over(rows).cast("bigint"),
+            carry=lambda slices: F.sum(F.count("*")).over(_earlier(slices)),
+            combine=lambda place, before: place + F.zeroifnull(before),
         )
 
     def previous(self, name: str, *columns: str) -> Self:
@@ -64,37 +75,42 @@ class OrderedGroups:
         """Add the greatest value among the group's earlier rows; null if they have none."""
         return self._add(
             name,
-            summary=F.max(value),
-            carry=lambda greatest, slices: F.max(greatest).over(_earlier(slices)),
-            finish=lambda carried, rows: F.greatest(F.max(value).over(_earlier(rows)), carried),
+            within=lambda rows: F.max(value).over(_earlier(rows)),
+            carry=lambda slices: F.max(F.max(value)).over(_earlier(slices)),
+            combine=F.greatest,
         )
 
     def _neighbour(self, name: str, value: Column, shift: Callable, pick_edge: Callable) -> Self:
         return self._add(
             name,
-            summary=pick_edge(value, F.struct(*self.order)),
-            carry=lambda edge, slices: shift(edge).over(slices),
-            finish=lambda carried, rows: F.coalesce(shift(value).over(rows), carried),
+            within=lambda rows: shift(value).over(rows),
+            carry=lambda slices: shift(pick_edge(value, F.struct(*self.order))).over(slices),
+            combine=F.coalesce,
         )
 
     def _add(
         self,
         name: str,
-        summary: Column,
-        carry: Callable[[Column, WindowSpec], Column],
-        finish: Callable[[Column, WindowSpec], Column],
+        within: Callable[[WindowSpec], Column],
+        carry: Callable[[WindowSpec], Column],
+        combine: Callable[[Column, Column], Column],
     ) -> Self:
-        piece = [*self.keys, "_slice"]
-        carried = (
-            self.sliced.groupBy(*piece)
-            .agg(summary.alias("_carried"))
-            .withColumn("_carried", carry(F.col("_carried"), Window.partitionBy(*self.keys).orderBy("_slice")))
-            .where(F.isnotnull("_carried"))
-        )
-        # A boundary between slices cuts at most one group, so there are fewer carried values than slices.
-        rows = lookup(self.sliced, F.broadcast(carried), piece, match_nulls=True)
-        value = finish(F.col("_carried"), Window.partitionBy(*piece).orderBy(*self.order))
-        return replace(self, sliced=rows.withColumn(name, value).drop("_carried"))
+        """``within`` runs over the rows of a group or slice, ``carry`` over one aggregate per slice of a group."""
+        ordinary, sliced = self.ordinary, self.sliced
+        if ordinary is not None:
+            ordinary = ordinary.withColumn(name, within(Window.partitionBy(*self.keys).orderBy(*self.order)))
+        if sliced is not None:
+            piece = [*self.keys, "_slice"]
+            carried = (
+                sliced.groupBy(*piece)
+                .agg(carry(Window.partitionBy(*self.keys).orderBy("_slice")).alias("_carried"))
+                .where(F.isnotnull("_carried"))
+            )
+            # A boundary between slices cuts at most one group, so there are fewer carried values than slices.
+            sliced = lookup(sliced, F.broadcast(carried), piece, match_nulls=True)
+            value = combine(within(Window.partitionBy(*piece).orderBy(*self.order)), F.col("_carried"))
+            sliced = sliced.withColumn(name, value).drop("_carried")
+        return replace(self, ordinary=ordinary, sliced=sliced)
 
 
 def top_per_group(

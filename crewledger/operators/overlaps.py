@@ -1,138 +1,127 @@
 """Overlaps between the periods of different holders in a group, such as people on a seat.
 
-The textbook self-join compares all pairs of a group. These operators never form a pair: they condense each
-group to one row per calendar day and let every period look its answer up there.
+The textbook self-join compares all pairs of a group. These operators never form a pair: they sweep each group
+once in date order. A hot group is swept in pieces, each beside a summary of the whole group that has at most two
+rows per calendar day.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crewledger.functions.bitsets import block_of, lowest_member, mask_of
 from crewledger.functions.conditions import all_present, holds
-from crewledger.operators.joins import lookup
+from crewledger.operators.joins import keep_matching, lookup
 from crewledger.operators.ordered import top_per_group
-from crewledger.operators.rows import stack
+from crewledger.operators.skew import HotKeys
 from crewledger.operators.timelines import clip, holder_timeline
 
-# Days per bit mask; leaves room in a signed 64-bit number for the arithmetic on masks.
-_BLOCK_DAYS = 62
-
 
 def claim(day: str, holder: str) -> Column:
     """A holder's claim that lasts until a day; null if either is missing. Claims sort by that day."""
-    return F.when(all_present(day, holder), F.struct(F.col(day).alias("day"), F.col(holder).alias("holder")))
+    return F.when(all_present(day, holder), F.expr(f"struct(`{day}` AS day, {holder} AS holder)"))
 
 
-def outlasted_day(own: Column, leader: Column) -> Column:
+def outlasted_day(own: str, leader: str) -> Column:
     """The day of the shorter claim, where a claim meets another holder's longest one so far.
 
     The running maximum of this is the day of the longest claim by anyone but the leader.
     """
-    return F.when(own["holder"] != leader["holder"], F.least(own["day"], leader["day"]))
+    return F.expr(f"if({own}.holder <> {leader}.holder, least({own}.day, {leader}.day), NULL)")
 
 
-def others_last_day(holder: str, leader: Column, runner_up: Column) -> Column:
+def others_last_day(holder: str, leader: str, runner_up: str) -> Column:
     """The day of the longest claim by someone other than the holder; null for a missing holder."""
-    leads = leader["holder"] == F.col(holder)
-    return F.when(leads, runner_up).when(~leads, leader["day"])
+    return F.expr(f"CASE {leader}.holder = {holder} WHEN true THEN {runner_up} WHEN false THEN {leader}.day END")
 
 
-def flag_overlaps(periods: DataFrame, group: str, holder: str, flag: str = "is_overlap") -> DataFrame:
-    """Flag the periods for which another holder's period starts by their end and ends on or after their start.
+def flag_overlaps(periods: DataFrame, hot: HotKeys, holder: str, identity: str = "row_id") -> DataFrame:
+    """Each period once, with ``is_overlap``: another holder's starts by its end and ends on or after its start.
 
-    The test applies as written to reversed periods. A missing group, holder or date never matches.
+    The test applies as written to reversed periods. A missing group, holder or date never matches. Rows that share
+    their ``identity`` are copies. The result stays partitioned by ``hot.piece_keys`` for the next step to reuse.
 
     Of the periods begun by some day only two matter: the one that ends last, and the one that ends last among
-    all other holders. Both are running maxima over the group's start days.
+    all other holders. Both are running maxima, which each period consults when the sweep reaches its end.
     """
-    comparable = periods.where(all_present(group, holder, "start", "end"))
-    longest = comparable.groupBy(group, "start", holder).agg(F.max("end").alias("end"))
-    contenders = top_per_group(longest, [group, "start"], [F.desc("end"), holder], 2).select(
-        group, F.col("start").alias("day"), claim("end", holder).alias("claim")
-    )
-    asked = comparable.select(group, F.col("end").alias("day")).distinct()
-
-    so_far = (
-        Window.partitionBy(group).orderBy("day", F.asc_nulls_last("claim")).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    answers = (
-        stack([contenders, asked])
-        .withColumn("_leader", F.max("claim").over(so_far))
-        .withColumn("_runner_up", F.max(outlasted_day(F.col("claim"), F.col("_leader"))).over(so_far))
-        .where(F.isnull("claim"))
-        .select(group, F.col("day").alias("end"), "_leader", "_runner_up")
+    comparable = all_present(*hot.keys, holder, "start", "end")
+    longest = periods.where(hot.is_hot & comparable).groupBy(*hot.keys, "start", holder).agg(F.max("end").alias("end"))
+    contenders = top_per_group(longest, [*hot.keys, "start"], [F.desc("end"), holder], 2).drop("place")
+    pieces = hot.gather(hot.without_hot_copies(periods), identity, contenders)
+
+    sweep = Window.partitionBy(*hot.piece_keys).orderBy("_day", "_closes", identity)
+    so_far = sweep.rowsBetween(Window.unboundedPreceding, -1)
+    closing = F.when(F.col("_closes"), F.col(identity))
+    is_answer = closing.isNotNull() & ~closing.eqNullSafe(F.lag(closing).over(sweep))
+    reached = others_last_day(holder, "_leader", "_runner_up") >= F.col("start")
+    return (
+        pieces.select("*", _both_ends())
+        .withColumn("_claim", F.when(comparable & ~F.col("_closes"), claim("end", holder)))
+        .withColumns({"_leader": F.max("_claim").over(so_far), "_is_answer": is_answer})
+        .withColumn("_runner_up", F.max(outlasted_day("_claim", "_leader")).over(so_far))
+        .where("_is_answer")
+        .select(*pieces.columns, holds(reached).alias("is_overlap"))
     )
-    reached = others_last_day(holder, F.col("_leader"), F.col("_runner_up")) >= F.col("start")
-    return lookup(periods, answers, [group, "end"]).withColumn(flag, holds(reached)).drop("_leader", "_runner_up")
 
 
-def count_overlaps(periods: DataFrame, group: str, holder: str, identity: str) -> DataFrame:
+def count_overlaps(periods: DataFrame, hot: HotKeys, holder: str, identity: str = "row_id") -> DataFrame:
     """For each period that covers a day, the number of ``overlaps`` with other holders' periods in its group.
 
     A period meets those begun by its end, less those ended before its start; the holder's own are counted the
     same way and taken off. A holder may have one period per group and start.
     """
-    edges = F.array(
-        F.struct(F.col("start").alias("day"), F.lit(False).alias("closes")),
-        F.struct(F.col("end").alias("day"), F.lit(True).alias("closes")),
-    )
-    points = clip(periods).select(identity, group, holder, F.inline(edges))
+    points = clip(periods).select(identity, *hot.keys, holder, _both_ends())
+    daily_totals = points.where(hot.is_hot).groupBy(*hot.keys, "_day", "_closes").agg(F.count("*").alias("_weight"))
+    pieces = hot.gather(points.withColumn("_weight", (~hot.is_hot).cast("bigint")), holder, daily_totals)
 
-    def met(weight: Column, *keys: str) -> Column:
-        so_far = Window.partitionBy(*keys).orderBy("day", "closes").rowsBetween(Window.unboundedPreceding, 0)
-        begun = F.sum(F.when(F.col("closes"), 0).otherwise(weight)).over(so_far)
-        ended = F.sum(F.when(F.col("closes"), weight).otherwise(0)).over(so_far)
-        return F.when(F.col("closes"), begun).otherwise(-ended)
+    def met(weight: str, *keys: str) -> Column:
+        so_far = Window.partitionBy(*keys).orderBy("_day", "_closes").rowsBetween(Window.unboundedPreceding, 0)
+        begun = F.expr(f"sum(if(_closes, 0, {weight}))").over(so_far)
+        ended = F.expr(f"sum(if(_closes, {weight}, 0))").over(so_far)
+        return F.when(F.col("_closes"), begun).otherwise(-ended)
 
-    point = [group, "day", "closes"]
-    in_group = points.groupBy(*point).count().select(*point, met(F.col("count"), group).alias("anyone"))
     return (
-        lookup(points, in_group, point)
-        .withColumn("own", met(F.lit(1), group, holder))
-        .groupBy(identity, group, holder)
-        .agg(F.sum(F.col("anyone") - F.col("own")).alias("overlaps"))
+        pieces.withColumn("_anyone", met("_weight", *hot.piece_keys))
+        .where(F.isnotnull(identity))
+        .withColumn("_own", met("1", *hot.piece_keys, holder))
+        .groupBy(identity, *hot.piece_keys, holder)
+        .agg(F.expr("sum(_anyone - _own)").alias("overlaps"))
+        .drop(hot.column)
     )
 
 
-def days_shared(visits: DataFrame, periods: DataFrame, group: str, holder: str, identity: str) -> DataFrame:
+def days_shared(visits: DataFrame, periods: DataFrame, group: str, holder: str, identity: str = "row_id") -> DataFrame:
     """For each visit that covers a day: ``shared_days`` with another holder's period, and the ``first_shared`` one.
 
     Days are bits in blocks of about two months, which also spreads a hot group over time. A day is shared if
     several holders cover it, or one who is not the visitor. Clip open ends first: a period takes a row per block.
     """
+    levels = holder_timeline(keep_matching(periods, visits, [group]), group, holder)
     occupied = (
-        _day_masks(holder_timeline(periods, group, holder).where(F.col("holders") > 0))
+        _day_masks(levels.where("holders > 0"))
         .groupBy(group, "block")
-        .agg(
-            F.bit_or("mask").alias("anyone"),
-            F.bit_or(F.when(F.col("holders") > 1, F.col("mask"))).alias("several"),
-        )
+        .agg(F.expr("bit_or(mask) AS anyone"), F.expr("bit_or(if(holders > 1, mask, 0)) AS several"))
     )
-    own = _day_masks(periods).groupBy(group, holder, "block").agg(F.bit_or("mask").alias("own"))
+    visitors_own = _day_masks(keep_matching(periods, visits, [group, holder]))
+    own = visitors_own.groupBy(group, holder, "block").agg(F.bit_or("mask").alias("own"))
     blocks = lookup(lookup(_day_masks(visits), occupied, [group, "block"]), own, [group, holder, "block"])
-
-    others = F.col("anyone").bitwiseAND(F.bitwise_not("own")).bitwiseOR(F.col("several"))
-    shared = F.col("shared")
-    lowest_bit = F.bit_count(shared.bitwiseAND(-shared) - 1)
-    first_day = F.date_from_unix_date(F.col("block") * _BLOCK_DAYS + lowest_bit)
     return (
         blocks.fillna(0, ["anyone", "several", "own"])
-        .withColumn("shared", F.col("mask").bitwiseAND(others))
+        .withColumn("shared", F.expr("mask & (several | (anyone & ~own))"))
         .groupBy(identity)
         .agg(
-            F.sum(F.bit_count(shared)).alias("shared_days"),
-            F.min(F.when(shared != 0, first_day)).alias("first_shared"),
+            F.sum(F.bit_count("shared")).alias("shared_days"),
+            F.date_from_unix_date(F.min(lowest_member(F.col("shared"), F.col("block")))).alias("first_shared"),
         )
     )
 
 
+def _both_ends() -> Column:
+    """Two rows per period, for the ``_day`` on which it opens and the one on which it ``_closes``."""
+    return F.expr("inline(array(struct(start AS _day, false AS _closes), struct(`end` AS _day, true AS _closes)))")
+
+
 def _day_masks(periods: DataFrame) -> DataFrame:
     """One row per period and ``block`` of days that it touches, with the covered days as a bit ``mask``."""
     first, last = F.unix_date("start"), F.unix_date("end")
-    blocks = F.sequence(F.floor(first / _BLOCK_DAYS).cast("int"), F.floor(last / _BLOCK_DAYS).cast("int"))
-    offset = F.col("block") * _BLOCK_DAYS
-
-    def bit(place: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-
-    mask = bit(F.least(last - offset + 1, F.lit(_BLOCK_DAYS))) - bit(F.greatest(first - offset, F.lit(0)))
-    return clip(periods).withColumn("block", F.explode(blocks)).withColumn("mask", mask)
+    blocks = clip(periods).withColumn("block", F.explode(F.sequence(block_of(first), block_of(last))))
+    return blocks.withColumn("mask", mask_of(first, last, F.col("block")))

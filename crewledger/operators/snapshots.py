@@ -10,17 +10,16 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.conditions import holds
 from crewledger.functions.dates import open_ended
-from crewledger.operators.ordered import OrderedGroups
 
 
 def snapshot_series(rows: DataFrame) -> DataFrame:
     """Every ``snapshot_date`` of the rows, with its ``previous_snapshot`` and ``next_snapshot``."""
-    days = OrderedGroups.of(rows.select("snapshot_date").distinct(), [], ["snapshot_date"])
-    linked = days.previous("before", "snapshot_date").following("after", "snapshot_date")
-    return linked.rows.select(
-        "snapshot_date",
-        F.col("before.snapshot_date").alias("previous_snapshot"),
-        F.col("after.snapshot_date").alias("next_snapshot"),
+    # The set has at most one entry per calendar day.
+    days = rows.agg(F.sort_array(F.collect_set("snapshot_date")).alias("days"))
+    return days.selectExpr(
+        """inline(transform(days, (day, i) -> struct(
+            day AS snapshot_date, get(days, i - 1) AS previous_snapshot, get(days, i + 1) AS next_snapshot
+        )))"""
     )
 
 

@@ -1,6 +1,7 @@
 """Conflicts in the sources that the gold models have to settle, shown before they are settled."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ from crewledger.operators.timelines import with_earlier_end
 from crewledger.plans.inputs import Inputs, as_periods
 from crewledger.plans.models.dimensions import EMPLOYEE, POSITION
 from crewledger.plans.models.events import HIRE
-from crewledger.sources.scratch import checkpointed
+from crewledger.plans.requests.entity_history import history_after_requests
+from crewledger.session import side_by_side
+from crewledger.sources.scratch import checkpointed, written_out
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +58,7 @@ def unsound_histories(allocations: DataFrame) -> DataFrame:
     reaches that day; so the rows are counted per day and only the days are put in order.
     """
     pair = ["employee_id", "position_id"]
-    rows = as_periods(delivered_once(allocations.where(all_present(*pair)), *pair, "assignment_start", "assignment_end"))
+    rows = delivered_once(as_periods(allocations).where(all_present(*pair)), *pair, "start", "end")
     is_sound = F.col("start") <= F.col("end")
     days = with_earlier_end(
         rows.withColumns({"is_open": F.col("end") == F.lit(OPEN_END), "end": F.when(is_sound, F.col("end"))}),
@@ -81,18 +84,38 @@ def unsound_histories(allocations: DataFrame) -> DataFrame:
     )
 
 
+def _run_and_signal(tests: Mapping[str, DataFrame], strict: bool) -> DataFrame:
+    results = checkpointed(quality.report(tests))
+    if failures := quality.failures_in(results):
+        if strict:
+            raise quality.DataQualityError(failures)
+        log.warning("%s", quality.DataQualityError(failures))
+    return results
+
+
 def gold_schema_tests(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Run the gold models' uniqueness, not-null and date-order tests on the sources as they are.
 
     Every test runs. Failures show in ``passed`` and in the log; with ``strict`` they raise ``DataQualityError``.
     """
     inputs = Inputs(spark, data_dir)
-    results = checkpointed(quality.report(unsettled_model_tests(inputs.roster, inputs.allocations)))
-    if failures := quality.failures_in(results):
-        if strict:
-            raise quality.DataQualityError(failures)
-        log.warning("%s", quality.DataQualityError(failures))
-    return results
+    return _run_and_signal(unsettled_model_tests(inputs.roster, inputs.allocations), strict)
+
+
+def dimension_history_tests(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+    """Try the master-data requests on the dimensions without storing them, and test the histories that result.
+
+    Beside keys, dates and overlaps, the department of every current position has to be in the master list.
+    """
+    inputs = Inputs(spark, data_dir)
+    positions, employees = side_by_side(
+        spark,
+        lambda: written_out(history_after_requests(POSITION, inputs)),
+        lambda: written_out(history_after_requests(EMPLOYEE, inputs)),
+    )
+    unlisted = quality.orphans(positions.where("is_current"), "department_id", inputs.raw("departments"))
+    tests = {**POSITION.history_tests(positions), **EMPLOYEE.history_tests(employees)}
+    return _run_and_signal({**tests, f"{POSITION.table.name}.department_id_listed": unlisted}, strict)
 
 
 def roster_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:

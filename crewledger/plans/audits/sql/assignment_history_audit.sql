@@ -9,7 +9,8 @@ SELECT
     count(*) FILTER (first_day <= last_day AND first_day <= earlier_end) AS overlapping_rows
 FROM (
     SELECT *, max(last_day) FILTER (first_day <= last_day) OVER (
-        PARTITION BY employee_id, position_id ORDER BY first_day, row_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        PARTITION BY employee_id, position_id ORDER BY first_day, row_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     ) AS earlier_end
     FROM allocations WHERE employee_id IS NOT NULL AND position_id IS NOT NULL
 )

@@ -6,8 +6,10 @@ WITH compared AS (
         s.position_id IS NOT NULL AS has_position,
         d.department_id IS NOT NULL AS has_department,
         unnest(['position_title', 'department_id', 'cost_center', 'department_name']) AS issue,
-        nullif(trim(unnest([e.position_title, e.department_id, e.cost_center, e.department_name]), ' '), '') AS roster_value,
-        nullif(trim(unnest([s.position_title, s.department_id, s.cost_center, d.department_name]), ' '), '') AS master_value
+        nullif(trim(unnest([e.position_title, e.department_id, e.cost_center, e.department_name]), ' '), '')
+            AS roster_value,
+        nullif(trim(unnest([s.position_title, s.department_id, s.cost_center, d.department_name]), ' '), '')
+            AS master_value
     FROM employees e
     LEFT JOIN seats s ON s.position_id = e.position_id
     LEFT JOIN departments d ON d.department_id = s.department_id

@@ -6,10 +6,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger import layout
 from crewledger.functions.dates import open_ended
 from crewledger.operators.rows import latest_per_key
+from crewledger.operators.skew import HotKeys
 from crewledger.plans import cleaning
-from crewledger.sources.tables import read_table
+from crewledger.sources.tables import SCHEMAS, read_table
+from crewledger.sources.warehouse import Warehouse
 
 BOOKING_KEY = ("employee_id", "position_id", "assignment_start")
 
@@ -35,7 +38,10 @@ class Inputs:
     data_dir: str
 
     def raw(self, name: str) -> DataFrame:
-        """A source table as stored."""
+        """A source table as stored. ``data_dir`` may be a warehouse, and then what was loaded into it comes first."""
+        warehouse, loaded = Warehouse(self.spark, self.data_dir), layout.LOADED_SOURCES.get(name)
+        if loaded and warehouse.exists(loaded):
+            return warehouse.read(loaded).select(*SCHEMAS[name])
         return read_table(self.spark, self.data_dir, name)
 
     @cached_property
@@ -58,6 +64,16 @@ class Inputs:
         """Every row of the allocation feed, redeliveries and corrections included."""
         return cleaning.clean_allocations(self.raw("hr_allocations"))
 
+    @cached_property
+    def busy_seats(self) -> HotKeys:
+        """The positions with too many allocations for one task, such as a pool position."""
+        return HotKeys.of(self.allocations, ["position_id"])
+
+    @cached_property
+    def busy_people(self) -> HotKeys:
+        """The employee ids with too many allocations for one task, such as a placeholder id."""
+        return HotKeys.of(self.allocations, ["employee_id"])
+
     @cached_property
     def bookings(self) -> DataFrame:
         """One period per employee, position and start, the latest correction winning."""

@@ -50,9 +50,8 @@ def train(hires: DataFrame) -> PipelineModel:
     # One imaginary hire of each outcome keeps the fit defined when the real ones are all alike, or there are none.
     imaginary = hires.sparkSession.range(2, numPartitions=1).selectExpr("CAST(id AS double) AS label", "1L AS count")
     cells = checkpointed(stack([cells, imaginary]))
-    regression = LogisticRegression(
-        weightCol="count", regParam=_PRIOR_PRECISION / cells.agg(F.sum("count")).first()[0], standardization=False
-    )
+    penalty = _PRIOR_PRECISION / cells.agg(F.sum("count")).first()[0]
+    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False)
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=1 << 14)
     return Pipeline(stages=[hasher, regression]).fit(cells)
 

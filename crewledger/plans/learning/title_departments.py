@@ -14,9 +14,9 @@ from crewledger.functions.conditions import holds
 from crewledger.functions.text import ascii_lower, blank_to_null, code
 from crewledger.operators.joins import lookup
 from crewledger.operators.rows import delivered_once
+from crewledger.plans.inputs import Inputs
 from crewledger.plans.learning.runs import record_run
 from crewledger.sources.scratch import checkpointed
-from crewledger.sources.tables import read_table
 from crewledger.sources.warehouse import Warehouse
 
 # Kinds of clue, from the least to the most specific.
@@ -63,13 +63,14 @@ def department_from_title(
 ) -> DataFrame:
     """Learn departments from the titles of earlier allocations, and predict them for the later and unlabelled ones."""
     warehouse = warehouse or Warehouse.scratch(spark)
+    inputs = Inputs(spark, data_dir)
     titled = delivered_once(
-        read_table(spark, data_dir, "hr_allocations"),
+        inputs.raw("hr_allocations"),
         blank_to_null("postitle").alias("title"),
         code("dept_code").alias("department_id"),
         "start_dt",
     ).where(F.isnotnull("title"))
-    labels = read_table(spark, data_dir, "departments").selectExpr("department_id", "department_id AS actual_department")
+    labels = inputs.raw("departments").selectExpr("department_id", "department_id AS actual_department")
     rows = checkpointed(lookup(titled, labels, ["department_id"]))
     is_example = holds(F.isnotnull("actual_department") & (F.col("start_dt") < F.lit(learn_before)))
 
@@ -78,5 +79,5 @@ def department_from_title(
     predictions = checkpointed(predictions.select("row_id", "actual_department", "predicted_department"))
     is_right = (F.col("actual_department") == F.col("predicted_department")).cast("int")
     metrics = predictions.agg(F.count("actual_department").alias("labelled_rows"), F.avg(is_right).alias("accuracy"))
-    record_run(warehouse, "department_from_title", f"{layout.TITLE_MODEL.layer}.{layout.TITLE_MODEL.name}", metrics)
+    record_run(warehouse, "department_from_title", str(layout.TITLE_MODEL), metrics)
     return predictions

@@ -34,14 +34,19 @@ class Attribute:
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension that keeps every version of its entities."""
+    """A dimension that keeps every version of its entities.
+
+    The roster gives the ``exported`` attributes, and ``first_start`` (in SQL) is the day from which they hold.
+    """
 
     entity_type: str
     table: Table
+    streamed_refusals: Table
     key: str
     surrogate: str
     attributes: Mapping[str, Attribute]
     exported: tuple[str, ...]
+    first_start: str
 
     @property
     def carried(self) -> list[str]:
@@ -54,11 +59,11 @@ class Dimension:
         columns = [self.key, *self.attributes, *VALIDITY, "source_system", "inserted_at"]
         return stamped(versions.select(surrogate, *columns))
 
-    def first_versions(self, roster: DataFrame, start: Column) -> DataFrame:
+    def first_versions(self, roster: DataFrame, start: date | None = None) -> DataFrame:
         """One open version per entity of a cleaned roster. Where its rows disagree, the last gives all attributes."""
         unexported = {name: F.expr(spec.default) for name, spec in self.attributes.items() if name not in self.exported}
         opened = {
-            "effective_start_date": start,
+            "effective_start_date": F.lit(start) if start else F.expr(self.first_start),
             "effective_end_date": F.lit(OPEN_END),
             "is_current": F.lit(True),
             "source_system": F.lit(FROM_EXPORT),
@@ -67,35 +72,45 @@ class Dimension:
         latest = latest_per_key(roster.select("row_id", self.key, *self.exported), [self.key])
         return self.finish(latest.withColumns({**unexported, **opened}))
 
+    def current_keys(self, versions: DataFrame, *columns: Column | str) -> DataFrame:
+        """The natural and the surrogate key, and any other columns, of the current versions."""
+        return versions.where("is_current").select(self.key, self.surrogate, *columns)
+
     def with_current(self, rows: DataFrame, versions: DataFrame, *columns: Column | str) -> DataFrame:
         """Add the surrogate key, and any other columns, of each row's current version; null if there is none."""
-        return lookup(rows, versions.where("is_current").select(self.key, self.surrogate, *columns), [self.key])
+        return lookup(rows, self.current_keys(versions, *columns), [self.key])
 
-    def tests(self, versions: DataFrame) -> dict[str, DataFrame]:
-        """The rules of a sound history, for the complete versions of any set of entities."""
+    def key_tests(self, versions: DataFrame) -> dict[str, DataFrame]:
+        """Every version has its keys, a surrogate key of its own, and dates in order."""
         in_order = F.col("effective_start_date") <= F.col("effective_end_date")
-        tests = {
-            f"{self.surrogate}_unique": quality.repeated_values(versions, self.surrogate),
-            f"{self.surrogate}_not_null": quality.missing_values(versions, self.surrogate),
-            f"{self.key}_not_null": quality.missing_values(versions, self.key),
-            "date_order": quality.rule_breakers(versions, in_order),
-            "one_current_version": quality.repeated_values(versions.where("is_current"), self.key),
-            "no_overlapping_versions": quality.overlapping_versions(versions, self.key),
+        return {
+            f"{self.table.name}.{self.surrogate}_unique": quality.repeated_values(versions, self.surrogate),
+            f"{self.table.name}.{self.surrogate}_not_null": quality.missing_values(versions, self.surrogate),
+            f"{self.table.name}.{self.key}_not_null": quality.missing_values(versions, self.key),
+            f"{self.table.name}.date_order": quality.rule_breakers(versions, in_order),
+        }
+
+    def history_tests(self, versions: DataFrame) -> dict[str, DataFrame]:
+        """The key tests and the rules of a sound history, for the complete versions of any set of entities."""
+        return {
+            **self.key_tests(versions),
+            f"{self.table.name}.one_current_version": quality.repeated_values(versions.where("is_current"), self.key),
+            f"{self.table.name}.no_overlapping_versions": quality.overlapping_versions(versions, self.key),
         }
-        return {f"{self.table.name}.{name}": violations for name, violations in tests.items()}
 
-    def audit(self, versions: DataFrame) -> None:
-        """Refuse versions that fail a test."""
-        quality.require(self.tests(versions))
+    def audit_history(self, versions: DataFrame) -> None:
+        """Refuse histories that fail a test."""
+        quality.require(self.history_tests(versions))
 
-    def publish(self, warehouse: Warehouse, versions: DataFrame) -> DataFrame:
-        """Replace the gold table, provided that the versions pass their tests."""
-        return warehouse.replace(self.table, versions, self.audit)
+    def publish(self, warehouse: Warehouse, first_versions: DataFrame) -> DataFrame:
+        """Replace the gold table, provided that the versions pass their key tests."""
+        return warehouse.replace(self.table, first_versions, lambda stored: quality.require(self.key_tests(stored)))
 
 
 POSITION = Dimension(
     "POSITION",
     layout.DIM_POSITION,
+    layout.REFUSED_POSITION_CHANGES,
     "position_id",
     "position_sk",
     {
@@ -107,10 +122,12 @@ POSITION = Dimension(
         "manager_sk": Attribute("CAST(NULL AS string)", set_by_create=False, set_by_update=False),
     },
     exported=("position_title", "department_id", "cost_center"),
+    first_start=f"DATE '{POSITION_START}'",
 )
 EMPLOYEE = Dimension(
     "EMPLOYEE",
     layout.DIM_EMPLOYEE,
+    layout.REFUSED_EMPLOYEE_CHANGES,
     "employee_id",
     "employee_sk",
     {
@@ -120,23 +137,19 @@ EMPLOYEE = Dimension(
         "termination_date": Attribute("CAST(NULL AS date)", valid_date, set_by_create=False),
     },
     exported=("employee_name", "employee_type", "hire_date"),
+    first_start="hire_date",
 )
 VERSIONED = (POSITION, EMPLOYEE)
 
 
 def first_positions(roster: DataFrame, start: date = POSITION_START) -> DataFrame:
     """The first version of every position. The roster does not say since when a seat exists, so that is given."""
-    return POSITION.first_versions(roster, F.lit(start))
+    return POSITION.first_versions(roster, start)
 
 
 def first_employees(roster: DataFrame) -> DataFrame:
     """The first version of every employee, open since the hire. Only requests close versions, even a leaver's."""
-    return EMPLOYEE.first_versions(roster, F.col("hire_date"))
-
-
-def first_versions_by_type(roster: DataFrame, position_start: date = POSITION_START) -> dict[str, DataFrame]:
-    """The first versions of both dimensions under their entity types."""
-    return {POSITION.entity_type: first_positions(roster, position_start), EMPLOYEE.entity_type: first_employees(roster)}
+    return EMPLOYEE.first_versions(roster)
 
 
 def dim_position(

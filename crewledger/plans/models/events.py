@@ -1,6 +1,7 @@
 """The occupancy event fact, and the hire events that roster exports add to it."""
 
 import uuid
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,14 @@ from pyspark.sql import functions as F
 from crewledger import layout
 from crewledger.domain import FULL_TIME
 from crewledger.functions.conditions import all_present
-from crewledger.functions.keys import event_key
+from crewledger.functions.keys import event_key, surrogate_key
 from crewledger.operators import quality
+from crewledger.operators.joins import lookup
+from crewledger.operators.rows import latest_per_key
 from crewledger.plans.inputs import Inputs
 from crewledger.plans.models.dimensions import EMPLOYEE, first_employees
 from crewledger.session import side_by_side
+from crewledger.sources.scratch import written_out
 from crewledger.sources.warehouse import Warehouse
 
 EVENT_COLUMNS = {
@@ -59,18 +63,18 @@ def as_fact_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def full_time_hires(roster: DataFrame) -> DataFrame:
-    """The distinct hires of full-time employees onto positions, with their change type and date."""
-    hires = roster.where((F.col("employee_type") == FULL_TIME) & all_present(*HIRE)).select(*HIRE).distinct()
-    return hires.withColumns({"change_type_sk": F.lit("NEW_HIRE"), "effective_date": F.col("hire_date")})
+def hire_events(roster: DataFrame, *per: str) -> DataFrame:
+    """One event per full-time hire onto a position, and per value of any further columns.
 
-
-def hire_events(roster: DataFrame, employees: DataFrame) -> DataFrame:
-    """One event per full-time hire. Its id follows from the hire, so any later export yields the same event."""
-    return EMPLOYEE.with_current(full_time_hires(roster), employees).withColumns(
+    An event's id follows from the hire, so every later export yields the same event.
+    """
+    hires = roster.where((F.col("employee_type") == FULL_TIME) & all_present(*HIRE)).select(*HIRE, *per).distinct()
+    return hires.withColumns(
         {
             "event_id": event_key(*HIRE),
+            "change_type_sk": F.lit("NEW_HIRE"),
             "requested_by": F.lit("system"),
+            "effective_date": F.col("hire_date"),
             "requested_date": F.col("hire_date"),
             "change_notes": F.lit("Initial load"),
             "new_value": F.to_json(F.struct("employee_id", "position_id")),
@@ -79,6 +83,15 @@ def hire_events(roster: DataFrame, employees: DataFrame) -> DataFrame:
     )
 
 
+def exported_hire_events(exports: DataFrame) -> DataFrame:
+    """The hire events of every export under its ``export_date``, with the employee keys as of that export."""
+    listing = ["employee_id", "snapshot_date"]
+    employee_sk = surrogate_key("employee_id", "hire_date").alias("employee_sk")
+    employees = latest_per_key(exports, listing).select(*listing, employee_sk)
+    events = lookup(hire_events(exports, "snapshot_date"), employees, listing)
+    return events.withColumnRenamed("snapshot_date", "export_date")
+
+
 def event_tests(events: DataFrame) -> dict[str, DataFrame]:
     """Every event has an id of its own."""
     return {
@@ -97,7 +110,7 @@ def record_hires(warehouse: Warehouse, roster: DataFrame, employees: DataFrame)
     incomplete = roster.where((F.col("employee_type") == FULL_TIME) & ~all_present(*HIRE))
     side_by_side(
         warehouse.spark,
-        lambda: append_events(warehouse, hire_events(roster, employees)),
+        lambda: append_events(warehouse, EMPLOYEE.with_current(hire_events(roster), employees)),
         lambda: warehouse.replace(layout.HIRES_WITHOUT_EVENT, incomplete.select("row_id", *HIRE)),
     )
 
@@ -110,16 +123,21 @@ def fact_occupancy_event(spark: SparkSession, data_dir: str, *, warehouse: Wareh
     return warehouse.read(layout.OCCUPANCY_EVENTS).select(*EVENT_COLUMNS)
 
 
-def fact_event_append(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Feed the archived exports to the event fact in date order; each run appends only the hires not yet stored."""
+def fact_event_append(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, since: date | None = None
+) -> DataFrame:
+    """Feed the archived exports to the event fact in date order; each run appends only the hires not yet stored.
+
+    Loading an export again adds nothing, so ``since`` merely saves the work on the exports before that day.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
-    archive = Inputs(spark, data_dir).roster_archive
-    export_dates = archive.agg(F.sort_array(F.collect_set("snapshot_date"))).first()[0]
-    # Without any export, one empty run still creates the table.
-    for export_date in export_dates or [None]:
-        export = archive.where(F.col("snapshot_date") == F.lit(export_date))
-        events = hire_events(export, first_employees(export))
-        append_events(warehouse, events.withColumn("export_date", F.lit(export_date)))
+    exports = Inputs(spark, data_dir).roster_archive
+    if since:
+        exports = exports.where(F.col("snapshot_date") >= F.lit(since))
+    events = written_out(exported_hire_events(exports), "export_date")
+    # There is at most one export per calendar day. Without any, one empty run still creates the table.
+    for export_date in sorted(events.agg(F.collect_set("export_date")).first()[0]) or [None]:
+        append_events(warehouse, events.where(F.col("export_date") == F.lit(export_date)))
     return (
         warehouse.read(layout.OCCUPANCY_EVENTS)
         .where(F.isnotnull("export_date"))

@@ -8,7 +8,7 @@ from crewledger.functions.conditions import holds
 from crewledger.functions.keys import surrogate_key
 from crewledger.functions.text import proper_case
 from crewledger.operators.joins import lookup_as_of
-from crewledger.operators.rows import delivered_once, latest_per_key
+from crewledger.operators.rows import latest_per_key
 from crewledger.operators.snapshots import compare_listings, snapshot_series, snapshot_versions
 from crewledger.plans.inputs import Inputs
 from crewledger.plans.models.dimensions import POSITION
@@ -98,5 +98,5 @@ def allocation_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every allocation's position as the exports knew it when the allocation began, not as it is now."""
     inputs = Inputs(spark, data_dir)
     known = listings(inputs.roster_archive, "position_id").select("position_id", "snapshot_date", *POSITION.exported)
-    allocations = delivered_once(inputs.allocations, "position_id", "assignment_start")
-    return lookup_as_of(allocations, known, ["position_id"], day="assignment_start", since="snapshot_date")
+    allocations = inputs.allocations.select("row_id", "position_id", "assignment_start")
+    return lookup_as_of(allocations, known, inputs.busy_seats, day="assignment_start", since="snapshot_date")

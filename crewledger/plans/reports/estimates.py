@@ -84,7 +84,8 @@ def approx_rolling_headcount(
 def approx_assignment_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the tail of the lengths of closed allocations, per department and start year."""
     closed = clip(as_periods(Inputs(spark, data_dir).allocations)).where(F.col("end") < F.lit(OPEN_END))
-    lengths = delivered_once(closed, "department_id", F.year("start").alias("year"), days_in("start", "end").alias("days"))
+    days = days_in("start", "end").alias("days")
+    lengths = delivered_once(closed, "department_id", F.year("start").alias("year"), days)
     quantiles = F.percentile_approx("days", [0.5, 0.9, 0.99], _RANK_ACCURACY)
     return lengths.groupBy("department_id", "year").agg(
         F.count("*").alias("allocations"),

@@ -12,7 +12,9 @@ from crewledger.functions.dates import covers, days_in, month_start, months_of
 from crewledger.functions.text import is_filled
 from crewledger.operators.distributions import histogram, mean, observations, percentile
 from crewledger.operators.joins import lookup
+from crewledger.operators.ordered import OrderedGroups
 from crewledger.operators.rows import stack
+from crewledger.operators.skew import HotKeys
 from crewledger.operators.timelines import clip, spanning, timeline
 from crewledger.plans.inputs import Inputs, latest_requests
 
@@ -54,6 +56,43 @@ def monthly_movements(employees: DataFrame, first_day: date, last_day: date) ->
     )
 
 
+def monthly_workload(bookings: DataFrame, busy_people: HotKeys) -> DataFrame:
+    """``factor_days``, ``fte`` and distinct ``employees`` per month and department, for bookings that have an end.
+
+    A booking counts its person only in the months that their earlier ones in the department do not reach, so no
+    distinct count is needed. Bookings that span the same months are added up before they are spelt out by month.
+    """
+    periods = bookings.selectExpr(
+        "department_id", "employee_id", "start", "`end`", "row_id", "int(ifnull(allocation_factor, 0) * 100) AS percent"
+    )
+    stays = OrderedGroups.of(periods, ["department_id", "employee_id"], ["start", "row_id"], busy_people)
+    spans = (
+        stays.earlier_max("reached", "end")
+        .rows.withColumns({"first_month": F.trunc("start", "month"), "last_month": F.trunc("end", "month")})
+        .withColumn("counts_from", F.expr("greatest(first_month, last_day(reached) + 1)"))
+        .groupBy("department_id", "first_month", "last_month", "counts_from")
+        .agg(
+            F.expr("count(*) AS people"),
+            F.expr("sum(percent) AS percent"),
+            F.expr("sum(percent * datediff(start, first_month)) AS before"),
+            F.expr("sum(percent * datediff(last_day(last_month), `end`)) AS after"),
+        )
+    )
+    percent_days = F.expr(
+        "percent * day(last_day(month)) - if(month = first_month, before, 0) - if(month = last_month, after, 0)"
+    )
+    return (
+        spans.withColumn("month", F.explode(months_of("first_month", "last_month")))
+        .groupBy("month", "department_id")
+        .agg(
+            (F.sum(percent_days).cast("decimal(20,0)") / 100).cast("decimal(18,2)").alias("factor_days"),
+            F.expr("sum(if(month >= counts_from, people, 0)) AS employees"),
+        )
+        .withColumn("fte", F.expr("double(factor_days) / day(last_day(month))"))
+        .select("month", "department_id", "factor_days", "fte", "employees")
+    )
+
+
 def _every_month(rows: DataFrame, first_day: date, last_day: date) -> DataFrame:
     return rows.withColumn("month", F.explode(months_of(F.lit(first_day), F.lit(last_day))))
 
@@ -77,19 +116,8 @@ def monthly_fte(
     spark: SparkSession, data_dir: str, *, first_day: date = HISTORY_START, last_day: date = REPORT_DATE
 ) -> DataFrame:
     """Turn bookings into full-time equivalents per department and month, weighted by days and allocation factor."""
-    month_end = F.last_day("month")
-    covered = days_in(F.greatest("start", "month"), F.least("end", month_end))
-    return (
-        clip(Inputs(spark, data_dir).bookings, first_day, last_day)
-        .withColumn("month", F.explode(months_of("start", "end")))
-        .groupBy("month", "department_id")
-        .agg(
-            F.coalesce(F.sum(F.col("allocation_factor") * covered), F.lit(0)).cast("decimal(18,2)").alias("factor_days"),
-            F.count_distinct("employee_id").alias("employees"),
-        )
-        .withColumn("fte", F.col("factor_days").cast("double") / F.dayofmonth(month_end))
-        .select("month", "department_id", "factor_days", "fte", "employees")
-    )
+    inputs = Inputs(spark, data_dir)
+    return monthly_workload(clip(inputs.bookings, first_day, last_day), inputs.busy_people)
 
 
 def monthly_turnover(

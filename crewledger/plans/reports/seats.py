@@ -9,7 +9,6 @@ from crewledger.domain import HISTORY_START, REPORT_DATE
 from crewledger.functions.conditions import all_present
 from crewledger.functions.dates import covers, days_in
 from crewledger.operators.distributions import histogram, mean, observations, percentile
-from crewledger.operators.joins import keep_matching, lookup
 from crewledger.operators.ordered import top_per_group
 from crewledger.operators.overlaps import count_overlaps, days_shared
 from crewledger.operators.rows import stack
@@ -115,7 +114,8 @@ def most_contested_positions(spark: SparkSession, data_dir: str, *, year: int =
 
 def overlap_partner_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each booking, the bookings of other people that share its seat on at least one day."""
-    counts = count_overlaps(Inputs(spark, data_dir).bookings, "position_id", "employee_id", "row_id")
+    inputs = Inputs(spark, data_dir)
+    counts = count_overlaps(inputs.bookings, inputs.busy_seats, "employee_id")
     return counts.withColumnRenamed("overlaps", "overlapping_allocations")
 
 
@@ -124,8 +124,7 @@ def contractor_overlap_days(spark: SparkSession, data_dir: str, *, as_of: date =
     inputs = Inputs(spark, data_dir)
     engagements = inputs.engagements.where(all_present("employee_id", "position_id", "start"))
     engagements = engagements.withColumn("end", F.least("end", F.lit(as_of)))
-    bookings = clip(keep_matching(inputs.bookings, engagements, ["position_id"]), last_day=as_of)
-    shared = days_shared(engagements, bookings, "position_id", "employee_id", "row_id")
+    shared = days_shared(engagements, clip(inputs.bookings, last_day=as_of), "position_id", "employee_id")
     return engagements.join(shared, "row_id", "left").select(
         "row_id",
         F.col("employee_id").alias("contractor_id"),

@@ -5,7 +5,8 @@ WITH engaged AS (
 ), shared AS (
     SELECT DISTINCT
         c.row_id,
-        unnest(generate_series(greatest(c.first_day, b.first_day), least(c.last_day, b.last_day), INTERVAL 1 DAY)) AS day
+        unnest(generate_series(greatest(c.first_day, b.first_day), least(c.last_day, b.last_day), INTERVAL 1 DAY))
+            AS day
     FROM engaged c JOIN bookings b ON b.position_id = c.position_id AND b.employee_id <> c.contractor_id
 )
 SELECT

@@ -7,7 +7,8 @@ SELECT
 FROM (
     SELECT
         position_id,
-        sum(least(last_day, DATE '2025-12-31') - greatest(first_day, DATE '2025-01-01') + 1)::INTEGER AS double_filled_days
+        sum(least(last_day, DATE '2025-12-31') - greatest(first_day, DATE '2025-01-01') + 1)::INTEGER
+            AS double_filled_days
     FROM seat_stretches
     WHERE people >= 2 AND first_day <= DATE '2025-12-31' AND last_day >= DATE '2025-01-01'
     GROUP BY position_id

@@ -11,6 +11,7 @@ FROM (
         position_id,
         (SELECT count(DISTINCT employee_id) FROM booked WHERE position_id = p.position_id) AS employees,
         (SELECT count(DISTINCT contractor_id) FROM engaged WHERE position_id = p.position_id) AS contractors,
-        (SELECT coalesce(sum(allocation_factor), 0) FROM booked WHERE position_id = p.position_id)::DECIMAL(18, 2) AS fte
+        (SELECT coalesce(sum(allocation_factor), 0) FROM booked WHERE position_id = p.position_id)::DECIMAL(18, 2)
+            AS fte
     FROM positions p
 )

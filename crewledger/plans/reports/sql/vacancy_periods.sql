@@ -13,7 +13,8 @@ FROM (
     FROM (
         SELECT position_id, DATE '2020-01-01' AS vacant_from FROM positions
         UNION
-        SELECT position_id, last_day + 1 FROM bookings SEMI JOIN positions USING (position_id) WHERE first_day <= last_day
+        SELECT position_id, last_day + 1 FROM bookings SEMI JOIN positions USING (position_id)
+        WHERE first_day <= last_day
     ) starts
     WHERE vacant_from BETWEEN DATE '2020-01-01' AND DATE '2026-06-30' AND NOT EXISTS (
         SELECT 1 FROM bookings WHERE position_id = starts.position_id AND vacant_from BETWEEN first_day AND last_day

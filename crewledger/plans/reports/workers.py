@@ -119,12 +119,10 @@ def employee_overallocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the yearly flows of people between departments: successive main bookings on another seat and department."""
-    main = (
-        Inputs(spark, data_dir)
-        .bookings.where((F.col("allocation_factor") > MAIN_BOOKING_ABOVE) & F.isnotnull("department_id"))
-        .select("employee_id", "start", "row_id", "position_id", "department_id")
-    )
-    careers = OrderedGroups.of(main, ["employee_id"], ["start", "row_id"])
+    inputs = Inputs(spark, data_dir)
+    is_main = (F.col("allocation_factor") > MAIN_BOOKING_ABOVE) & F.isnotnull("department_id")
+    main = inputs.bookings.where(is_main).select("employee_id", "start", "row_id", "position_id", "department_id")
+    careers = OrderedGroups.of(main, ["employee_id"], ["start", "row_id"], inputs.busy_people)
     return (
         careers.previous("before", "position_id", "department_id")
         .rows.where("before.position_id <> position_id AND before.department_id <> department_id")

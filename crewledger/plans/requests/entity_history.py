@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger import layout
-from crewledger.domain import DEACTIVATE, FROM_EXPORT, POSITION_START, REPORT_DATE
+from crewledger.domain import DEACTIVATE, FROM_EXPORT, REPORT_DATE
 from crewledger.operators import history
 from crewledger.operators.joins import keep_matching
 from crewledger.operators.rows import delivered_once, stack
@@ -21,6 +21,7 @@ from crewledger.plans.models.dimensions import (
     EMPLOYEE,
     POSITION,
     STAMPS,
+    VERSIONED,
     Dimension,
     first_employees,
     first_positions,
@@ -29,7 +30,7 @@ from crewledger.plans.models.export_history import listings
 from crewledger.plans.requests.entity_lines import daily_entity_changes, lines_for
 from crewledger.session import side_by_side
 from crewledger.sources.scratch import checkpointed
-from crewledger.sources.warehouse import Table, Warehouse, stamped
+from crewledger.sources.warehouse import Warehouse, stamped
 
 
 def judge_requests(dimension: Dimension, versions: DataFrame, lines: DataFrame) -> DataFrame:
@@ -37,6 +38,11 @@ def judge_requests(dimension: Dimension, versions: DataFrame, lines: DataFrame)
     return history.judge_changes(versions, daily_entity_changes(dimension, lines), [dimension.key], dimension.carried)
 
 
+def whole_ledger(dimension: Dimension, inputs: Inputs) -> DataFrame:
+    """The ledger of all the roster's entities and all requests."""
+    return judge_requests(dimension, dimension.first_versions(inputs.roster), lines_for(dimension, inputs.entity_lines))
+
+
 def outcomes(dimension: Dimension, ledger: DataFrame) -> DataFrame:
     """What became of each change in a ledger."""
     return ledger.where("is_change").select(
@@ -56,6 +62,11 @@ def resulting_versions(dimension: Dimension, ledger: DataFrame) -> DataFrame:
     return dimension.finish(history.versions_from(ledger, [dimension.key], dimension.carried))
 
 
+def history_after_requests(dimension: Dimension, inputs: Inputs) -> DataFrame:
+    """All versions of the roster's entities after all requests, without storing anything."""
+    return resulting_versions(dimension, whole_ledger(dimension, inputs))
+
+
 def ensure_dimension(warehouse: Warehouse, dimension: Dimension, first_versions: DataFrame) -> None:
     """Start the stored dimension from its first versions, unless it exists."""
     if not warehouse.exists(dimension.table):
@@ -72,39 +83,38 @@ def apply_requests(warehouse: Warehouse, dimension: Dimension, lines: DataFrame)
     pending = checkpointed(delivered_once(pending))
     touched = keep_matching(warehouse.read(dimension.table), pending, [dimension.key])
     ledger = checkpointed(judge_requests(dimension, touched, pending))
+    versions = resulting_versions(dimension, ledger)
 
     warehouse.append_new(layout.ENTITY_CHANGE_VERDICTS, outcomes(dimension, ledger))
     verdicts = keep_matching(warehouse.read(layout.ENTITY_CHANGE_VERDICTS), ledger, ["first_row_id"])
     side_by_side(
         warehouse.spark,
         lambda: warehouse.append_new(layout.REFUSED_ENTITY_CHANGES, refused(verdicts)),
-        lambda: warehouse.upsert(dimension.table, resulting_versions(dimension, ledger), audit=dimension.audit),
+        lambda: warehouse.upsert(dimension.table, versions, audit=dimension.audit_history),
     )
     warehouse.append(layout.ARCHIVED_ENTITY_LINES, stamped(pending, "archived_at"))
     return warehouse.read(dimension.table)
 
 
 def rewrite_histories(
-    warehouse: Warehouse,
-    dimension: Dimension,
-    entities: DataFrame,
-    first_versions: DataFrame,
-    lines: DataFrame,
-    quarantine: Table,
+    warehouse: Warehouse, dimension: Dimension, touched: DataFrame, first_versions: DataFrame, lines: DataFrame
 ) -> None:
-    """Derive the given entities' versions and refusals anew from their first versions and all of their lines."""
-    key = [dimension.key]
-    ledger = judge_requests(dimension, keep_matching(first_versions, entities, key), keep_matching(lines, entities, key))
-    ledger = checkpointed(ledger)
-    named = entities.select(F.lit(dimension.entity_type).alias("entity_type"), F.col(dimension.key).alias("entity_id"))
+    """Derive the touched entities' versions and refusals anew from their first versions and all of their lines.
+
+    The first call stores the untouched entities too.
+    """
+    if warehouse.exists(dimension.table):
+        first_versions = keep_matching(first_versions, touched, [dimension.key])
+    ledger = checkpointed(judge_requests(dimension, first_versions, lines))
+    refusals, entities = refused(outcomes(dimension, ledger)), touched.select(F.col(dimension.key).alias("entity_id"))
     side_by_side(
         warehouse.spark,
-        lambda: warehouse.upsert(dimension.table, resulting_versions(dimension, ledger), replacing=entities),
-        lambda: warehouse.upsert(quarantine, refused(outcomes(dimension, ledger)), replacing=named),
+        lambda: warehouse.upsert(dimension.table, resulting_versions(dimension, ledger), replacing=touched),
+        lambda: warehouse.upsert(dimension.streamed_refusals, refusals, replacing=entities),
     )
 
 
-def exported_changes(dimension: Dimension, exports: DataFrame, first_start: Column) -> DataFrame:
+def exported_changes(dimension: Dimension, exports: DataFrame) -> DataFrame:
     """What each export changes against the one before; ``turn`` puts a day's listing first and its drop last."""
     key, tracked = dimension.key, [name for name in dimension.attributes if name in exports.columns]
     compared = compare_listings(listings(exports, key), snapshot_series(exports), key, tracked)
@@ -121,7 +131,7 @@ def exported_changes(dimension: Dimension, exports: DataFrame, first_start: Colu
     listing = change(
         -1,
         F.when(~F.col("listed_before"), history.LISTED).when(is_amended, history.AMENDED),
-        F.when(is_first, F.least(first_start, "snapshot_date")).otherwise(F.col("snapshot_date")),
+        F.when(is_first, F.least(F.expr(dimension.first_start), "snapshot_date")).otherwise(F.col("snapshot_date")),
     )
     drop = change(1, F.when(F.col("dropped_next"), DEACTIVATE), F.date_sub("next_snapshot", 1))
     return (
@@ -136,17 +146,17 @@ def exported_changes(dimension: Dimension, exports: DataFrame, first_start: Colu
     )
 
 
-def merged_history(dimension: Dimension, exports: DataFrame, lines: DataFrame, first_start: Column) -> DataFrame:
+def merged_history(dimension: Dimension, exports: DataFrame, lines: DataFrame) -> DataFrame:
     """One history from the roster exports and the requests, as a three-way merge per field.
 
     An export sets a field only if it says something else than the export before. So a requested value stays until
     the personnel system itself changes that field, and a deactivated entity stays closed while exports merely go on
-    listing it. An entity starts on ``first_start`` or with its first export, closes when an export drops it, and
-    opens again when one lists it anew.
+    listing it. An entity starts like its first version or with its first export, closes when an export drops it,
+    and opens again when one lists it anew.
     """
     requested = daily_entity_changes(dimension, lines_for(dimension, lines)).withColumn("turn", F.lit(0))
-    changes = stack([exported_changes(dimension, exports, first_start), requested])
-    no_versions = dimension.first_versions(exports.limit(0), first_start)
+    changes = stack([exported_changes(dimension, exports), requested])
+    no_versions = dimension.first_versions(exports.where("false"))
     ledger = history.judge_changes(no_versions, changes, [dimension.key], dimension.carried, ["turn"])
     versions = history.versions_from(ledger, [dimension.key], dimension.carried, ["turn"]).withColumns(
         {
@@ -158,6 +168,15 @@ def merged_history(dimension: Dimension, exports: DataFrame, lines: DataFrame, f
     return dimension.finish(history.join_unchanged_versions(versions, dimension.key, list(dimension.attributes)))
 
 
+def publish_merged_history(warehouse: Warehouse, dimension: Dimension, inputs: Inputs, roster_date: date) -> DataFrame:
+    """Replace the gold dimension by its tested merged history. Today's roster is the export of ``roster_date``."""
+    today = F.lit(roster_date)
+    earlier = inputs.roster_archive.where(F.col("snapshot_date") != today)
+    exports = stack([earlier, inputs.roster.withColumn("snapshot_date", today)])
+    versions = merged_history(dimension, exports, inputs.entity_lines)
+    return warehouse.replace(dimension.table, versions, dimension.audit_history).drop(*STAMPS)
+
+
 def apply_position_requests(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Apply create, update, deactivate and reactivate requests to the position dimension, keeping every version."""
     warehouse = warehouse or Warehouse.scratch(spark)
@@ -177,37 +196,23 @@ def apply_employee_requests(spark: SparkSession, data_dir: str, *, warehouse: Wa
 def entity_change_outcomes(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Tell requesters which position and employee changes took effect, and quarantine the others with the reason."""
     inputs = Inputs(spark, data_dir)
-    starts = [(POSITION, first_positions(inputs.roster)), (EMPLOYEE, first_employees(inputs.roster))]
-    changes = checkpointed(
-        stack(
-            outcomes(dimension, judge_requests(dimension, versions, lines_for(dimension, inputs.entity_lines)))
-            for dimension, versions in starts
-        )
-    )
+    changes = checkpointed(stack(outcomes(dimension, whole_ledger(dimension, inputs)) for dimension in VERSIONED))
     (warehouse or Warehouse.scratch(spark)).append_new(layout.REFUSED_ENTITY_CHANGES, refused(changes))
     return changes.drop("first_row_id")
 
 
 def merge_exports_with_requests(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    warehouse: Warehouse | None = None,
-    entity_type: str = "employee",
-    roster_date: date = REPORT_DATE,
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, roster_date: date = REPORT_DATE
 ) -> DataFrame:
-    """Rebuild the employee or position dimension from all exports and all requests, so that neither erases the other.
+    """Rebuild the employee dimension from all roster exports and all requests, so that neither erases the other.
 
-    Today's roster counts as the export of ``roster_date``. ``source_system`` says what opened each version.
+    ``source_system`` says which of the two opened each version.
     """
-    choices = {"employee": (EMPLOYEE, F.col("hire_date")), "position": (POSITION, F.lit(POSITION_START))}
-    if entity_type not in choices:
-        raise ValueError(f"entity_type must be one of {', '.join(choices)}, not {entity_type!r}.")
-    dimension, first_start = choices[entity_type]
-    inputs = Inputs(spark, data_dir)
-    today = F.lit(roster_date)
-    exports = stack(
-        [inputs.roster_archive.where(F.col("snapshot_date") != today), inputs.roster.withColumn("snapshot_date", today)]
-    )
-    versions = merged_history(dimension, exports, inputs.entity_lines, first_start)
-    return dimension.publish(warehouse or Warehouse.scratch(spark), versions).drop(*STAMPS)
+    return publish_merged_history(warehouse or Warehouse.scratch(spark), EMPLOYEE, Inputs(spark, data_dir), roster_date)
+
+
+def merge_position_exports_with_requests(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, roster_date: date = REPORT_DATE
+) -> DataFrame:
+    """Rebuild the position dimension from all roster exports and all requests, so that neither erases the other."""
+    return publish_merged_history(warehouse or Warehouse.scratch(spark), POSITION, Inputs(spark, data_dir), roster_date)

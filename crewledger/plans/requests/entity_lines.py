@@ -1,5 +1,7 @@
 """Master-data requests arrive as one line per field. These steps put the lines together again."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,12 @@ from crewledger.operators.history import assignment
 from crewledger.operators.joins import lookup
 from crewledger.operators.ordered import OrderedGroups
 from crewledger.operators.rows import delivered_once, stack
+from crewledger.operators.skew import HotKeys
 from crewledger.plans.inputs import Inputs
 from crewledger.plans.models.dimensions import Attribute, Dimension
 
 HEADING = ("entity_type", "operation", "entity_id", "effective_date")
-LINE_COLUMNS = ("request_id", *HEADING, "field_name", "new_value")
+LINE_COLUMNS = (*HEADING, "field_name", "new_value")
 
 
 def named_field(name: Column | str) -> Column:
@@ -22,7 +25,7 @@ def named_field(name: Column | str) -> Column:
     return F.get(F.filter("fields", lambda entry: entry["name"] == name), 0)
 
 
-def fold_requests(lines: DataFrame) -> DataFrame:
+def fold_requests(lines: DataFrame, keys: Sequence[str] = ("request_id",)) -> DataFrame:
     """One row per request: the heading of its first line, and the last value of each field in ``fields``.
 
     A CREATE may leave the entity id blank and give it as a field instead.
@@ -30,20 +33,20 @@ def fold_requests(lines: DataFrame) -> DataFrame:
     entry = F.when(F.isnotnull("field_name"), F.struct(F.col("field_name").alias("name"), "value"))
     id_field = F.when(F.col("entity_type").isin(*ENTITY_TYPES), F.concat(F.lower("entity_type"), F.lit("_id")))
     return (
-        delivered_once(lines.where(F.isnotnull("request_id")), *LINE_COLUMNS)
-        .groupBy("request_id", "field_name")
+        delivered_once(lines.where(all_present(*keys)), *keys, *LINE_COLUMNS)
+        .groupBy(*keys, "field_name")
         .agg(
             F.min(F.struct(F.col("row_id").alias("first_row_id"), *HEADING)).alias("heading"),
             F.max_by("new_value", "row_id").alias("value"),
             F.count("*").alias("line_count"),
         )
-        .groupBy("request_id")
+        .groupBy(*keys)
         .agg(
             F.min("heading").alias("heading"),
             F.sort_array(F.collect_list(entry)).alias("fields"),
             F.sum("line_count").alias("line_count"),
         )
-        .select("request_id", "heading.*", "fields", "line_count")
+        .select(*keys, "heading.*", "fields", "line_count")
         .withColumn("entity_id", F.coalesce("entity_id", code(named_field(id_field)["value"])))
     )
 
@@ -72,7 +75,8 @@ def daily_entity_changes(dimension: Dimension, lines: DataFrame) -> DataFrame:
     is_create, is_update = F.col("operation") == CREATE, F.col("operation") == UPDATE
 
     def last_text(name: str) -> Column:
-        return F.max_by(assignment(F.col("new_value")), F.when(F.col("field_name") == name, F.col("row_id"))).alias(name)
+        naming_row = F.when(F.col("field_name") == name, F.col("row_id"))
+        return F.max_by(assignment(F.col("new_value")), naming_row).alias(name)
 
     def assigned(name: str, attribute: Attribute) -> Column:
         requested = F.when(F.isnotnull(name), assignment(attribute.parse(F.col(f"{name}.value"))))
@@ -105,7 +109,7 @@ def stale_updates(lines: DataFrame) -> DataFrame:
     settings = lines.where(F.col("operation").isin(CREATE, UPDATE) & all_present(*field, "effective_date"))
     rows = delivered_once(settings, *field, "effective_date", "operation", "old_value", "new_value")
     return (
-        OrderedGroups.of(rows, field, ["effective_date", "row_id"])
+        OrderedGroups.of(rows, field, ["effective_date", "row_id"], HotKeys.of(settings, field))
         .previous("before", "row_id", "new_value")
         .rows.where((F.col("operation") == UPDATE) & F.isnotnull("before") & (F.col("old_value") != ""))
         .where(~F.col("old_value").eqNullSafe(F.col("before.new_value")))

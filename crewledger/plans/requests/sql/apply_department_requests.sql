@@ -10,7 +10,8 @@ WITH RECURSIVE changes AS (
     FROM (
         SELECT
             department_id,
-            MAP {'department_name': department_name, 'division': division, 'cost_center_lead': cost_center_lead} AS attributes,
+            MAP {'department_name': department_name, 'division': division, 'cost_center_lead': cost_center_lead}
+                AS attributes,
             is_active
         FROM departments
     ) FULL JOIN (SELECT DISTINCT department_id FROM changes) USING (department_id)
@@ -24,7 +25,11 @@ WITH RECURSIVE changes AS (
             WHEN attributes IS NOT NULL AND operation = 'UPDATE' THEN map_concat(attributes, fields)
             ELSE attributes
         END,
-        CASE WHEN attributes IS NULL OR operation = 'REACTIVATE' THEN true WHEN operation = 'DEACTIVATE' THEN false ELSE is_active END
+        CASE
+            WHEN attributes IS NULL OR operation = 'REACTIVATE' THEN true
+            WHEN operation = 'DEACTIVATE' THEN false
+            ELSE is_active
+        END
     FROM replay r JOIN changes c ON c.department_id = r.department_id AND c.step = r.step + 1
 )
 SELECT

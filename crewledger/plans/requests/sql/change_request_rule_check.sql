@@ -2,7 +2,8 @@
 SELECT *, bool_and(is_valid) OVER (PARTITION BY source_file) AS file_valid
 FROM (
     SELECT *, NOT (
-        unknown_position OR unknown_employee OR repeated_id OR past_date OR unknown_type OR "conflict" OR bad_employee_type
+        unknown_position OR unknown_employee OR repeated_id OR past_date
+        OR unknown_type OR "conflict" OR bad_employee_type
     ) AS is_valid
     FROM (
         SELECT

@@ -7,4 +7,5 @@ FROM entity_lines
 WHERE operation IN ('CREATE', 'UPDATE')
     AND entity_type IS NOT NULL AND entity_id IS NOT NULL AND field_name IS NOT NULL AND effective_date IS NOT NULL
 WINDOW settings AS (PARTITION BY entity_type, entity_id, field_name ORDER BY effective_date, row_id)
-QUALIFY operation = 'UPDATE' AND previous_row_id IS NOT NULL AND old_value <> '' AND old_value IS DISTINCT FROM expected_value
+QUALIFY operation = 'UPDATE' AND previous_row_id IS NOT NULL
+    AND old_value <> '' AND old_value IS DISTINCT FROM expected_value

@@ -15,7 +15,8 @@ FROM (
         )
     END AS errors
     FROM (
-        SELECT *, ['request_id', 'request_date', 'requested_by', 'effective_date', 'change_type', 'position_id'] AS required
+        SELECT *, ['request_id', 'request_date', 'requested_by', 'effective_date', 'change_type', 'position_id']
+            AS required
         FROM files WHERE folder = 'change_requests' AND ends_with(file_name, '.csv')
     )
     LEFT JOIN (

@@ -11,14 +11,16 @@ FROM (
         ELSE concat_ws(',', if(bad_type, 'invalid_entity_type', NULL), if(bad_operation, 'invalid_operation', NULL))
     END AS errors
     FROM (
-        SELECT *, ['request_id', 'request_date', 'requested_by', 'effective_date', 'entity_type', 'operation'] AS required
+        SELECT *, ['request_id', 'request_date', 'requested_by', 'effective_date', 'entity_type', 'operation']
+            AS required
         FROM files WHERE folder = 'entity_requests' AND ends_with(file_name, '.csv')
     )
     LEFT JOIN (
         SELECT
             file_id,
             bool_or(coalesce(code['entity_type'], '') NOT IN ('POSITION', 'EMPLOYEE', 'DEPARTMENT')) AS bad_type,
-            bool_or(coalesce(code['operation'], '') NOT IN ('CREATE', 'UPDATE', 'DEACTIVATE', 'REACTIVATE')) AS bad_operation
+            bool_or(coalesce(code['operation'], '') NOT IN ('CREATE', 'UPDATE', 'DEACTIVATE', 'REACTIVATE'))
+                AS bad_operation
         FROM file_records GROUP BY file_id
     ) USING (file_id)
 )

@@ -5,7 +5,8 @@ WITH RECURSIVE replay AS (
         entity_type, entity_id, 0::BIGINT AS step, since AS effective_date, NULL::VARCHAR AS operation,
         if(attributes IS NULL, NULL, 'applied') AS outcome, if(attributes IS NULL, 'unknown', 'open') AS state,
         since, attributes
-    FROM entity_starts FULL JOIN (SELECT DISTINCT entity_type, entity_id FROM entity_changes) USING (entity_type, entity_id)
+    FROM entity_starts
+    FULL JOIN (SELECT DISTINCT entity_type, entity_id FROM entity_changes) USING (entity_type, entity_id)
     UNION ALL
     SELECT
         entity_type, entity_id, step, effective_date, operation, outcome,
@@ -23,7 +24,8 @@ WITH RECURSIVE replay AS (
         END
     FROM (
         SELECT c.*, r.state, r.since, r.attributes, CASE
-            WHEN coalesce(c.operation, '') NOT IN ('CREATE', 'UPDATE', 'DEACTIVATE', 'REACTIVATE') THEN 'unknown_operation'
+            WHEN coalesce(c.operation, '') NOT IN ('CREATE', 'UPDATE', 'DEACTIVATE', 'REACTIVATE')
+                THEN 'unknown_operation'
             WHEN c.effective_date <= r.since THEN 'too_early'
             WHEN c.operation IN ('CREATE', 'REACTIVATE') AND r.state = 'open' THEN 'already_open'
             WHEN c.operation <> 'CREATE' AND r.state = 'unknown' THEN 'no_history'

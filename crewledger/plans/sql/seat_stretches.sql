@@ -8,4 +8,6 @@ SELECT
         SELECT count(DISTINCT employee_id) FROM bookings b
         WHERE b.position_id = cuts.position_id AND cuts.day BETWEEN b.first_day AND b.last_day
     ) AS people
-FROM (SELECT DISTINCT position_id, unnest([first_day, last_day + 1]) AS day FROM bookings WHERE first_day <= last_day) cuts
+FROM (
+    SELECT DISTINCT position_id, unnest([first_day, last_day + 1]) AS day FROM bookings WHERE first_day <= last_day
+) cuts

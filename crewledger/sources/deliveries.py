@@ -1,82 +1,122 @@
-"""Delivered files as rows of lines.
+"""Delivered files: where they come from, and reading them by header name.
 
-A delivery is a row with the file's text in ``content``. Every file brings its own header, so values are found
-by header name; Spark's CSV reader would bind all files to one header by position, and accept broken quoting.
+A delivery is one row: ``file_id`` (higher for a later delivery of a name), ``folder``, ``file_name``, ``arrived_at``
+and the file's text in ``content``. Files are parsed where they lie, many at a time, so judging them needs no shuffle.
+Spark's CSV reader would not do: it binds all files to one header by position, and accepts broken quoting.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.conditions import holds
+from crewledger.sources.tables import file_stream, read_table, stream_table
+
+EXPORT_FOLDER, CHANGE_FOLDER, ENTITY_FOLDER = FOLDERS = ("inbox", "change_requests", "entity_requests")
 
 # One RFC 4180 field. The quantifiers are possessive, so a very long value needs no backtracking stack.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",\r]*+'
 _RECORD = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_LINE_END = r"\r?\n|\r\z"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def read_deliveries(spark: SparkSession, data_dir: str, drop_dir: str | None = None) -> DataFrame:
+    """The table ``inbox_files`` or, if ``drop_dir`` is given, the files in its three folders."""
+    if drop_dir is None:
+        return read_table(spark, data_dir, "inbox_files")
+    return _as_deliveries(spark.read.format("binaryFile").load(drop_dir, recursiveFileLookup=True))
+
+
+def stream_deliveries(
+    spark: SparkSession, data_dir: str, drop_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Like ``read_deliveries``, as a stream. It reads a path once, so deliver a name again in a new subfolder."""
+    if drop_dir is None:
+        return stream_table(spark, data_dir, "inbox_files", files_per_batch)
+    files = file_stream(spark, _BINARY_FILE, files_per_batch).format("binaryFile")
+    return _as_deliveries(files.load(drop_dir, recursiveFileLookup=True))
 
-def csv_lines(deliveries: DataFrame) -> DataFrame:
-    """One row per non-empty line, with the delivery's other columns.
 
-    Adds ``header`` and ``fields`` (arrays of text), ``line_number`` (0 for the header) and ``well_formed``: the
-    line is an RFC 4180 record with as many fields as a header that repeats no name. A file without any line gives
-    one row with a null ``line_number``, which is well-formed unless the content is null.
+def opened(deliveries: DataFrame) -> DataFrame:
+    """Add each file's ``header``, its data ``records`` (arrays of text) and whether it is ``well_formed``.
 
-    Lines are spread over the cluster before they are parsed, so one large file is not one task's work.
+    That is so if every non-empty line is an RFC 4180 record with as many fields as a header that repeats no name.
+    A delivery may instead carry the bytes of a Parquet file in ``payload``.
     """
-    kept = [column for column in deliveries.columns if column != "content"]
-    lines = F.array_remove(F.split(F.regexp_replace("content", f"^{_BYTE_ORDER_MARK}", ""), _LINE_END), "")
-    fits_header = F.array_size("fields") == F.array_size("header")
-    distinct_names = (F.col("line_number") > 0) | (F.array_size(F.array_distinct("header")) == F.array_size("header"))
+    lines = F.transform(_text_lines("content"), _split_record)
+    if "payload" in deliveries.columns:
+        lines = F.coalesce(lines, F.udf(_parquet_lines, "array<array<string>>", useArrow=True)("payload"))
+    header = F.coalesce(F.get("_lines", 0), F.array())
+    fits_header = F.forall("_lines", lambda fields: F.array_size(fields) == F.array_size(header))
+    has_distinct_names = F.array_size(F.array_distinct(header)) == F.array_size(header)
     return (
-        deliveries.select(*kept, lines.alias("lines"))
-        .withColumns({"header": _split_record(F.get("lines", 0)), "is_text": F.isnotnull("lines")})
-        .select(*kept, "header", "is_text", F.posexplode_outer("lines").alias("line_number", "line"))
-        .hint("rebalance")
-        .withColumn("fields", _split_record(F.col("line")))
-        .withColumn("well_formed", F.col("is_text") & (F.isnull("line") | holds(fits_header & distinct_names)))
-        .drop("line", "is_text")
+        _spread(deliveries)
+        .withColumn("_lines", lines)
+        .withColumns(
+            {
+                "header": header,
+                "records": F.slice("_lines", 2, F.array_size("_lines")),
+                "well_formed": holds(fits_header & has_distinct_names),
+            }
+        )
+        .drop("_lines")
     )
 
 
-def parquet_lines(deliveries: DataFrame) -> DataFrame:
-    """Like ``csv_lines``, for deliveries whose ``payload`` holds the bytes of a Parquet file."""
-    lines = deliveries.select("file_id", "payload").mapInArrow(
-        _decode_parquet, "file_id bigint, header array<string>, line_number int, fields array<string>"
-    )
-    described = lines.join(deliveries.drop("payload", "content"), "file_id")
-    return described.withColumn("well_formed", F.isnotnull("header")).hint("rebalance")
+def column_values(name: Column | str) -> Column:
+    """An opened file's values under a header name, one per record; nulls if it has no such column."""
+    return F.transform("records", lambda record: F.get(record, _place(name)))
 
 
-def field(name: Column | str) -> Column:
-    """A line's value under a header name, without quoting; null if it is empty or the file has no such column."""
-    place = F.array_position("header", F.lit(name)).cast("int")
-    return F.nullif(F.get("fields", place - 1), F.lit(""))
+def missing_columns(required: Column) -> Column:
+    """The required names that an opened file's header lacks, in their order."""
+    return F.array_except(required, "header")
 
 
-def fields(names: Iterable[str]) -> list[Column]:
-    """One column per header name."""
-    return [field(name).alias(name) for name in names]
+def data_lines(deliveries: DataFrame, kept: Sequence[str], names: Collection[str]) -> DataFrame:
+    """One row per record of the files, with the named values as written; null if empty or not in the file.
 
+    ``row_id`` orders the rows by ``file_id``, then by their place in the file.
+    """
+    values = (f"nullif(get(record, place_of_{name}), '') AS {name}" for name in names)
+    return (
+        opened(deliveries)
+        .withColumns({f"place_of_{name}": _place(name) for name in names})
+        # With an inner explode Spark would parse every file twice, the first time to drop the empty ones.
+        .selectExpr("*", "posexplode_outer(records) AS (line_number, record)")
+        .where(F.isnotnull("line_number"))
+        .selectExpr("CAST(file_id AS decimal(26)) * 10000000000BD + line_number AS row_id", *kept, *values)
+    )
 
-def missing_columns(required: Column) -> Column:
-    """The required names that a line's header lacks, in their order."""
-    return F.coalesce(F.array_except(required, "header"), required)
 
+def _as_deliveries(files: DataFrame) -> DataFrame:
+    """A file's id is its modification time followed by a hash of its path, so every run gives it the same one."""
+    folder = F.regexp_extract("path", rf".*/({'|'.join(FOLDERS)})/", 1)
+    digits = F.expr("format_string('%d%013d', unix_millis(modificationTime), pmod(xxhash64(path), 10000000000000))")
+    return files.withColumns({"folder": folder, "file_id": digits.cast("decimal(26)")}).selectExpr(
+        "file_id",
+        "folder",
+        "substring_index(path, '/', -1) AS file_name",
+        "CAST(modificationTime AS timestamp_ntz) AS arrived_at",
+        "if(endswith(path, '.parquet'), NULL, try_validate_utf8(string(content))) AS content",
+        "if(endswith(path, '.parquet'), content, NULL) AS payload",
+    )
 
-def is_data_line() -> Column:
-    """True for the lines after the header."""
-    return holds(F.col("line_number") > 0)
 
+def _spread(deliveries: DataFrame) -> DataFrame:
+    """Deliveries that are packed into a few table files are dealt out, so that every core has some to parse."""
+    is_packed = len(deliveries.inputFiles()) < deliveries.sparkSession.sparkContext.defaultParallelism
+    return deliveries.repartition("file_id") if is_packed else deliveries
 
-def line_id() -> Column:
-    """A number for each line that orders lines by ``file_id``, then by their place in the file."""
-    return F.col("file_id").cast("decimal(19,0)") * F.lit(10**10).cast("decimal(11,0)") + F.col("line_number")
+
+def _text_lines(content: str) -> Column:
+    text = F.concat(F.regexp_replace(content, f"^{_BYTE_ORDER_MARK}", ""), F.lit("\n"))
+    return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
 def _split_record(line: Column) -> Column:
@@ -91,29 +131,17 @@ def _split_record(line: Column) -> Column:
     return F.when(is_plain, F.split(line, ",")).when(line.rlike(_RECORD), F.transform(raw_fields, unquoted))
 
 
-def _decode_parquet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each file's header as line 0 and its rows as text; a line without header marks a file that cannot be read."""
-    texts = pa.list_(pa.string())
+def _place(name: Column | str) -> Column:
+    return F.array_position("header", F.lit(name)).cast("int") - 1
 
-    def as_lines(file_id: int, header: list[str] | None, first: int, rows: list) -> pa.RecordBatch:
-        return pa.record_batch(
-            {
-                "file_id": pa.array([file_id] * len(rows), pa.int64()),
-                "header": pa.array([header] * len(rows), texts),
-                "line_number": pa.array(range(first, first + len(rows)), pa.int32()),
-                "fields": pa.array(rows, texts),
-            }
-        )
 
-    for batch in batches:
-        for file_id, payload in zip(batch["file_id"].to_pylist(), batch["payload"]):
-            try:
-                file = pq.ParquetFile(pa.BufferReader(payload.as_buffer()))
-                header, next_line = file.schema_arrow.names, 1
-                yield as_lines(file_id, header, 0, [header])
-                for rows in file.iter_batches():
-                    values = zip(*(column.cast(pa.string()).to_pylist() for column in rows.columns))
-                    yield as_lines(file_id, header, next_line, list(values))
-                    next_line += rows.num_rows
-            except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError):
-                yield as_lines(file_id, None, 0, [None])
+def _parquet_lines(payload: bytes | None) -> list[list[str | None]] | None:
+    """The column names and then the rows of a Parquet file as text; None if it cannot be read."""
+    if payload is None:
+        return None
+    try:
+        table = pq.ParquetFile(pa.BufferReader(payload)).read()
+        columns = [column.cast(pa.string()).to_pylist() for column in table.columns]
+    except (pa.ArrowException, OSError):
+        return None
+    return [table.column_names, *map(list, zip(*columns))]

@@ -1,13 +1,14 @@
 """Headed CSV, Parquet and JSON files for exchange with other systems."""
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WRITE_OPTIONS = {"csv": _CSV, "parquet": {}, "json": {"ignoreNullFields": False}}
+FORMATS = tuple(_WRITE_OPTIONS)
 
 
 def read_headed_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
@@ -24,9 +25,9 @@ def read_headed_csv(spark: SparkSession, path: str, columns: Mapping[str, str])
     return text.select(*(_strictly(column, kind) for column, kind in columns.items()))
 
 
-def export(rows: DataFrame, folder: str, formats: Iterable[str]) -> None:
+def export(rows: DataFrame, folder: str, formats: Sequence[str]) -> None:
     """Write the rows to ``<folder>/<format>`` for each of csv, parquet and json. Never overwrites."""
-    if unknown := set(formats) - set(_WRITE_OPTIONS):
+    if unknown := set(formats) - set(FORMATS):
         raise ValueError(f"Unknown export formats: {', '.join(sorted(unknown))}.")
     for kind in formats:
         rows.write.format(kind).options(**_WRITE_OPTIONS[kind]).save(f"{folder}/{kind}")

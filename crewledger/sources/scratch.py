@@ -28,12 +28,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written_out(rows: DataFrame) -> DataFrame:
+def written_out(rows: DataFrame, *partitioned_by: str) -> DataFrame:
     """Write the rows as Parquet and read them back, for the steps of a loop.
 
     Unlike a checkpoint this gives the optimiser their true size. Estimates carried from step to step
     multiply with every join, until planning costs more than the work.
     """
     folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partitioned_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

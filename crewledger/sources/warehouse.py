@@ -4,25 +4,31 @@ Parquet has no MERGE, and a folder cannot be overwritten while it is read. So ev
 folder below ``<root>/<layer>/<table>`` and counts only once its marker file exists. A job that stops midway, or
 whose data tests fail, leaves the table as it was, and readers never see half a write. Appends and upserts write
 only their own rows. Nothing is ever deleted. A table has one writer at a time.
+
+Jobs store tables only through this class; where a table format with MERGE is at hand, it is the one to replace.
 """
 
+import json
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crewledger.functions.conditions import holds
-from crewledger.operators.joins import drop_matching, keep_matching, lookup
+from crewledger.operators.joins import drop_matching, lookup
 from crewledger.operators.rows import stack
 from crewledger.sources.scratch import scratch_folder
 
 LAYERS = ("bronze", "silver", "gold")
 
+# The marker holds the schema, since a write without rows may leave no Parquet file to take it from.
 _MARKER = "_COMMITTED"
+# Reading merges a table's upserts, so the table is rewritten once it has this many.
+_UPSERTS_PER_COMPACTION = 50
 
 # Called with the rows of a write before they count; raises to refuse them.
 Audit = Callable[[DataFrame], None]
@@ -35,6 +41,22 @@ class Table:
     layer: str
     name: str
     key: tuple[str, ...] = ()
+    partitioned_by: tuple[str, ...] = ()
+
+    def __str__(self) -> str:
+        return f"{self.layer}.{self.name}"
+
+
+class _Commit(NamedTuple):
+    """One write, as its folder is named. ``attempt`` keeps it apart from unfinished ones with the same number."""
+
+    number: str
+    kind: str
+    attempt: str
+    label: str
+
+    def __str__(self) -> str:
+        return "-".join(self)
 
 
 def stamped(rows: DataFrame, column: str = "_loaded_at") -> DataFrame:
@@ -50,7 +72,6 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._schemas: dict[str, StructType] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -60,7 +81,7 @@ class Warehouse:
     def create_layers(self) -> None:
         """Create the bronze, silver and gold layers where they are missing."""
         for layer in LAYERS:
-            self._files.mkdirs(self._path(f"{self.root}/{layer}"))
+            self._files.mkdirs(self._path(self.folder(layer)))
 
     def folder(self, *parts: str) -> str:
         """A path in the warehouse, for what is not a table: stream checkpoints, exports and models."""
@@ -78,46 +99,34 @@ class Warehouse:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         commits = self._live_commits(table)
         if not commits:
-            raise LookupError(f"Table {table.layer}.{table.name} has not been built.")
-        folders = [self._folder(table, commit) for commit in commits]
-        if commits[0] not in self._schemas:
-            self._schemas[commits[0]] = self.spark.read.parquet(folders[0]).schema
-        schema = self._schemas[commits[0]]
-        if not any(_kind(commit) == "upsert" for commit in commits):
-            return self.spark.read.schema(schema).parquet(*folders)
-
-        tagged = StructType(list(schema)).add("_removed", "boolean").add("_commit", "string")
-        rows = self.spark.read.schema(tagged).option("basePath", self.folder(table.layer, table.name)).parquet(*folders)
-        upserts = rows.where(F.col("_commit").isin([commit for commit in commits if _kind(commit) == "upsert"]))
-        last_upsert = upserts.groupBy(*table.key).agg(F.max("_commit").alias("_upserted"))
-        outdated = holds((F.col("_commit") < F.col("_upserted")) | F.col("_removed"))
-        return lookup(rows, last_upsert, table.key, match_nulls=True).where(~outdated).select(*schema.names)
+            raise LookupError(f"Table {table} has not been built.")
+        schema = self._schema(table, commits[0])
+        upserts = [str(commit) for commit in commits if commit.kind == "upsert"]
+        if not upserts:
+            return self._scan(table, commits, schema)
+
+        rows = self._scan(table, commits, StructType(list(schema)).add("_removed", "boolean").add("_commit", "string"))
+        newest = rows.where(F.col("_commit").isin(upserts)).groupBy(*table.key).agg(F.max("_commit").alias("_newest"))
+        merged = lookup(rows, newest, table.key, match_nulls=True)
+        return merged.where("(_commit < _newest OR _removed) IS NOT TRUE").select(*schema.names)
 
     def replace(self, table: Table, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
         """Make the rows the whole table. Returns them as stored."""
         return self._write(table, rows, "replace", audit=audit)
 
-    def append(self, table: Table, rows: DataFrame, once: str | None = None) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame, once: str = "") -> DataFrame:
         """Add the rows, unless an append labelled ``once`` has finished before. Returns them as stored."""
-        if once:
-            for commit in self._commits(table):
-                if _label(commit) == once:
-                    return self.spark.read.schema(rows.schema).parquet(self._folder(table, commit))
-        return self._write(table, rows, "append", label=once or "")
+        if once and (earlier := [commit for commit in self._commits(table) if commit.label == once]):
+            return self._scan(table, earlier, rows.schema)
+        return self._write(table, rows, "append", label=once)
 
-    def append_new(self, table: Table, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
+    def append_new(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows whose key is not stored yet. Returns those rows as stored."""
-        return self._write(table, self.not_stored(table, rows), "append", audit=audit)
+        return self.append(table, self.not_stored(table, rows))
 
     def not_stored(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The rows whose key the table lacks.
-
-        The table is first narrowed to the keys on offer; for a small batch that spares shuffling the table.
-        """
-        if not self.exists(table):
-            return rows
-        known = keep_matching(self.read(table), rows, table.key, match_nulls=True)
-        return drop_matching(rows, known, table.key, match_nulls=True)
+        """The rows whose key the table lacks."""
+        return drop_matching(rows, self.read(table), table.key, match_nulls=True) if self.exists(table) else rows
 
     def upsert(
         self, table: Table, rows: DataFrame, replacing: DataFrame | None = None, audit: Audit | None = None
@@ -126,14 +135,16 @@ class Warehouse:
         if not self.exists(table):
             self.replace(table, rows, audit)
             return
-        removals = [] if replacing is None else [replacing.select(*table.key, F.lit(True).alias("_removed"))]
+        removals = [] if replacing is None else [replacing.selectExpr(*table.key, "true AS _removed").distinct()]
         changed = stack([rows.withColumn("_removed", F.lit(False)), *removals])
         self._write(table, changed, "upsert", audit=audit and (lambda stored: audit(stored.where("NOT _removed"))))
+        if sum(commit.kind == "upsert" for commit in self._live_commits(table)) >= _UPSERTS_PER_COMPACTION:
+            self.compact(table)
 
     def compact(self, table: Table) -> str:
         """Rewrite a table of several writes as one, which makes reading it a plain scan. Returns its folder."""
         if len(self._live_commits(table)) > 1:
-            self.replace(table, self.read(table).hint("rebalance"))
+            self.replace(table, self.read(table).hint("rebalance", *table.partitioned_by))
         return self._folder(table, self._live_commits(table)[0])
 
     def superseded_folders(self, table: Table) -> list[str]:
@@ -141,34 +152,39 @@ class Warehouse:
         live = self._live_commits(table)
         return [self._folder(table, commit) for commit in self._commits(table) if commit not in live]
 
-    def _write(self, table: Table, rows: DataFrame, kind: str, label: str = "", audit: Audit | None = None):
-        number = max((int(commit.split("-")[0]) for commit in self._commits(table)), default=0) + 1
-        commit = f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}-{label}"
-        folder = self._folder(table, commit)
-        rows.write.parquet(folder)
-        stored = self.spark.read.schema(rows.schema).parquet(folder)
+    def _write(
+        self, table: Table, rows: DataFrame, kind: str, label: str = "", audit: Audit | None = None
+    ) -> DataFrame:
+        number = max((int(commit.number) for commit in self._commits(table)), default=0) + 1
+        commit = _Commit(f"{number:010d}", kind, uuid.uuid4().hex[:12], label)
+        rows.write.parquet(self._folder(table, commit), partitionBy=list(table.partitioned_by))
+        stored = self._scan(table, [commit], rows.schema)
         if audit:
             audit(stored)
-        self._files.create(self._path(f"{folder}/{_MARKER}")).close()
-        if kind == "replace" or number == 1:
-            self._schemas[commit] = stored.schema
+        with closing(self._files.create(self._marker(table, commit))) as marker:
+            marker.writeUTF(rows.schema.json())
         return stored
 
-    def _folder(self, table: Table, commit: str) -> str:
-        return self.folder(table.layer, table.name, f"_commit={commit}")
+    def _scan(self, table: Table, commits: list[_Commit], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", self.folder(table.layer, table.name))
+        rows = reader.parquet(*(self._folder(table, commit) for commit in commits))
+        return rows if "_commit" in schema.names else rows.drop("_commit")
 
-    def _commits(self, table: Table) -> list[str]:
-        markers = self._files.globStatus(self._path(f"{self._folder(table, '*')}/{_MARKER}")) or []
-        return sorted(marker.getPath().getParent().getName().removeprefix("_commit=") for marker in markers)
-
-    def _live_commits(self, table: Table) -> list[str]:
-        commits = self._commits(table)
-        return commits[max((i for i, commit in enumerate(commits) if _kind(commit) == "replace"), default=0) :]
+    def _schema(self, table: Table, commit: _Commit) -> StructType:
+        with closing(self._files.open(self._marker(table, commit))) as marker:
+            return StructType.fromJson(json.loads(marker.readUTF()))
 
+    def _folder(self, table: Table, commit: _Commit | str) -> str:
+        return self.folder(table.layer, table.name, f"_commit={commit}")
 
-def _kind(commit: str) -> str:
-    return commit.split("-")[1]
+    def _marker(self, table: Table, commit: _Commit | str):
+        return self._path(f"{self._folder(table, commit)}/{_MARKER}")
 
+    def _commits(self, table: Table) -> list[_Commit]:
+        markers = [marker for marker in self._files.globStatus(self._marker(table, "*")) or [] if marker.getLen()]
+        names = (marker.getPath().getParent().getName().removeprefix("_commit=") for marker in markers)
+        return sorted(_Commit(*name.split("-", 3)) for name in names)
 
-def _label(commit: str) -> str:
-    return commit.split("-", 3)[3]
+    def _live_commits(self, table: Table) -> list[_Commit]:
+        commits = self._commits(table)
+        return commits[max((i for i, commit in enumerate(commits) if commit.kind == "replace"), default=0) :]

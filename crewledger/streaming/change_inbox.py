@@ -3,44 +3,41 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crewledger import layout
 from crewledger.functions.text import is_filled
-from crewledger.operators.joins import flag_matching, keep_matching
+from crewledger.operators.joins import keep_matching
 from crewledger.operators.rows import latest_per_key
 from crewledger.plans.cleaning import clean_change_requests
-from crewledger.plans.ingestion.request_files import CHANGE_INBOX, receive_change_files, run_starters
+from crewledger.plans.ingestion.request_files import CHANGE_INBOX, change_file_findings, receive_files, with_starts_run
 from crewledger.plans.inputs import Inputs
 from crewledger.plans.models.dimensions import first_employees, first_positions
 from crewledger.plans.requests import staffing_events
 from crewledger.session import side_by_side
+from crewledger.sources.deliveries import stream_deliveries
 from crewledger.sources.scratch import written_out
-from crewledger.sources.tables import stream_table
 from crewledger.sources.warehouse import Warehouse
-from crewledger.streaming.runner import run_stream
+from crewledger.streaming.runner import run_stream, touched_by
 
 
-def handle_change_files(warehouse: Warehouse, inputs: Inputs, files: DataFrame, _batch_id: int) -> None:
+def handle_change_files(warehouse: Warehouse, data_dir: str, files: DataFrame, batch_id: int) -> None:
     """Review one batch of files, then bring staging and the event fact up to date for the requests in them.
 
     A delivery that arrives after a later one of the same name takes its place. The requests of both are therefore
     worked out again, and what only the displaced file had brought is taken back.
     """
-    change_types = inputs.raw("change_types")
-    verdicts = receive_change_files(warehouse, files, change_types)
+    inputs = Inputs(warehouse.spark, data_dir)
+    filed = receive_files(warehouse, CHANGE_INBOX, files, change_file_findings(inputs.raw("change_types")))
     loaded = clean_change_requests(warehouse.read(CHANGE_INBOX.lines))
-    revisited = keep_matching(loaded, keep_matching(loaded, files, ["file_name"]), ["request_id"])
-    lines = written_out(flag_matching(revisited, run_starters(verdicts), ["file_id"], "counts"))
-    counting, displaced = lines.where("counts").drop("counts"), lines.where("NOT counts")
+    revisited = touched_by(batch_id, loaded, keep_matching(loaded, files, ["file_name"]), ["request_id"])
+    lines = written_out(with_starts_run(revisited, filed))
+    counting, displaced = lines.where("starts_run").drop("starts_run"), lines.where("NOT starts_run")
 
     def stage() -> None:
         warehouse.upsert(layout.STG_CHANGE_FILE_REQUESTS, latest_per_key(counting, ["request_id"]), replacing=displaced)
 
     def record() -> None:
-        screened = staffing_events.with_hold_reason(counting, change_types)
-        employees, change_reasons = first_employees(inputs.roster), inputs.raw("change_reasons")
-        events = staffing_events.request_events(screened, employees, change_reasons, ["row_id"])
+        events = staffing_events.request_events(counting, inputs, order=["row_id"])
         withdrawn = displaced.select(staffing_events.request_event_id().alias("event_id"))
         staffing_events.record_request_events(warehouse, events, withdrawn)
 
@@ -52,17 +49,19 @@ def change_inbox_stream(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
+    drop_dir: str | None = None,
     watch: bool = False,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Take staffing request files through review and staging to the event fact; list the requests with their keys."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    inputs = Inputs(spark, data_dir)
-    files = CHANGE_INBOX.files(stream_table(spark, data_dir, "inbox_files", files_per_batch))
-    run_stream(files, warehouse, "change_inbox", partial(handle_change_files, warehouse, inputs), watch)
+    files = CHANGE_INBOX.files(stream_deliveries(spark, data_dir, drop_dir, files_per_batch))
+    run_stream(files, warehouse, "change_inbox", partial(handle_change_files, warehouse, data_dir), watch)
+
     requests = warehouse.read(layout.STG_CHANGE_FILE_REQUESTS).select(
         *("request_id", "file_id", "change_type", "position_id", "employee_id", "effective_date"),
-        is_filled(F.col("approved_by")).alias("is_approved"),
+        is_filled("approved_by").alias("is_approved"),
     )
-    keyed = staffing_events.with_surrogate_keys(requests, first_positions(inputs.roster), first_employees(inputs.roster))
+    roster = Inputs(spark, data_dir).roster
+    keyed = staffing_events.with_surrogate_keys(requests, first_positions(roster), first_employees(roster))
     return keyed.drop("department_sk")

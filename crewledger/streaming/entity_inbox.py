@@ -1,6 +1,5 @@
 """The watcher of the inbox for master-data request files. Each file is one request."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,84 +7,83 @@ from pyspark.sql import functions as F
 
 from crewledger import layout
 from crewledger.functions.conditions import all_present, holds
-from crewledger.operators.joins import keep_matching
+from crewledger.operators.joins import lookup
 from crewledger.operators.rows import stack
 from crewledger.plans.cleaning import clean_entity_lines
-from crewledger.plans.ingestion.request_files import ENTITY_INBOX, receive_entity_files, run_starters
+from crewledger.plans.ingestion.request_files import (
+    ENTITY_INBOX,
+    entity_file_findings,
+    receive_files,
+    run_starters,
+    with_starts_run,
+)
 from crewledger.plans.inputs import Inputs
-from crewledger.plans.models.dimensions import VERSIONED, Dimension, first_versions_by_type
-from crewledger.plans.requests.departments import department_requests, revised_departments
-from crewledger.plans.requests.entity_history import ensure_dimension, rewrite_histories
+from crewledger.plans.models.dimensions import VERSIONED, Dimension
+from crewledger.plans.requests.departments import department_requests, rewrite_departments
+from crewledger.plans.requests.entity_history import rewrite_histories
 from crewledger.plans.requests.entity_lines import fold_requests
 from crewledger.session import side_by_side
+from crewledger.sources.deliveries import stream_deliveries
 from crewledger.sources.scratch import written_out
-from crewledger.sources.tables import stream_table
 from crewledger.sources.warehouse import Warehouse
-from crewledger.streaming.runner import run_stream
-
-_QUARANTINES = {"POSITION": layout.REFUSED_POSITION_CHANGES, "EMPLOYEE": layout.REFUSED_EMPLOYEE_CHANGES}
+from crewledger.streaming.runner import run_stream, touched_by
 
 
 def file_requests(lines: DataFrame) -> DataFrame:
     """One folded request per file that names an entity and a date."""
-    by_file = clean_entity_lines(lines).withColumn("request_id", F.col("file_id"))
-    requests = fold_requests(by_file).withColumnRenamed("request_id", "file_id")
+    requests = fold_requests(clean_entity_lines(lines), keys=["file_id", "file_name"])
     return requests.where(all_present("entity_id", "effective_date"))
 
 
-def counting_requests(warehouse: Warehouse) -> DataFrame:
-    """The stored requests whose file is the first approved one of its name."""
-    starters = run_starters(warehouse.read(ENTITY_INBOX.verdicts))
-    return keep_matching(warehouse.read(layout.ENTITY_FILE_REQUESTS), starters, ["file_id"])
-
-
-def handle_entity_files(
-    warehouse: Warehouse,
-    first_versions: Mapping[str, DataFrame],
-    departments: DataFrame,
-    files: DataFrame,
-    _batch_id: int,
-) -> None:
+def handle_entity_files(warehouse: Warehouse, data_dir: str, files: DataFrame, batch_id: int) -> None:
     """Review one batch of files and dispatch their requests to the three dimensions.
 
     A delivery that arrives after a later one of the same name takes its place, so the entities of all files with
-    the batch's names are rewritten.
+    the batch's names are rewritten, each from all of its requests.
     """
-    receive_entity_files(warehouse, files)
-    revisited = written_out(file_requests(keep_matching(warehouse.read(ENTITY_INBOX.lines), files, ["file_name"])))
-    warehouse.append_new(layout.ENTITY_FILE_REQUESTS, revisited)
-    requests = counting_requests(warehouse)
-
-    def dispatch(dimension: Dimension) -> None:
-        entities = _concerning(dimension, revisited).select(dimension.key).distinct()
-        lines = _concerning(dimension, requests).select(
+    inputs = Inputs(warehouse.spark, data_dir)
+    filed = receive_files(warehouse, ENTITY_INBOX, files, entity_file_findings())
+    lines = touched_by(batch_id, warehouse.read(ENTITY_INBOX.lines), files, ["file_id"])
+    warehouse.append_new(layout.ENTITY_FILE_REQUESTS, file_requests(lines))
+
+    stored = warehouse.read(layout.ENTITY_FILE_REQUESTS)
+    same_names = touched_by(batch_id, stored, files, ["file_name"])
+    same_entities = touched_by(batch_id, stored, same_names, ["entity_type", "entity_id"])
+    revisited = written_out(with_starts_run(same_entities, filed))
+
+    def rewrite_versions(dimension: Dimension) -> None:
+        requests = _concerning(dimension, revisited)
+        counting = requests.where("starts_run").select(
             *(dimension.key, "effective_date", "operation", F.col("first_row_id").alias("row_id")),
             F.inline_outer("fields").alias("field_name", "new_value"),
         )
-        kind = dimension.entity_type
-        rewrite_histories(warehouse, dimension, entities, first_versions[kind], lines, _QUARANTINES[kind])
+        rewrite_histories(warehouse, dimension, requests, dimension.first_versions(inputs.roster), counting)
 
-    def revise_departments() -> None:
-        warehouse.replace(layout.DIM_DEPARTMENT, revised_departments(departments, department_requests(requests)))
+    def overwrite_departments() -> None:
+        requests = department_requests(revisited)
+        rewrite_departments(warehouse, requests, inputs.raw("departments"), requests.where("starts_run"))
 
-    side_by_side(warehouse.spark, *(partial(dispatch, dimension) for dimension in VERSIONED), revise_departments)
+    side_by_side(warehouse.spark, *(partial(rewrite_versions, kind) for kind in VERSIONED), overwrite_departments)
 
 
 def requested_entities(warehouse: Warehouse) -> DataFrame:
     """Every position and employee that a file has asked about, with its ``versions`` and whether one is current."""
-    requests = counting_requests(warehouse)
-
-    def states(dimension: Dimension) -> DataFrame:
-        return (
-            _concerning(dimension, requests)
-            .select("entity_type", dimension.key)
-            .distinct()
-            .join(warehouse.read(dimension.table), dimension.key, "left")
-            .groupBy("entity_type", F.col(dimension.key).alias("entity_id"))
-            .agg(F.count(dimension.surrogate).alias("versions"), holds(F.bool_or("is_current")).alias("is_current"))
+    starters = run_starters(warehouse.read(ENTITY_INBOX.filed))
+    requests = lookup(warehouse.read(layout.ENTITY_FILE_REQUESTS), starters, ["file_id"], "left_semi")
+    versions = stack(
+        warehouse.read(dimension.table).select(
+            F.lit(dimension.entity_type).alias("entity_type"), F.col(dimension.key).alias("entity_id"), "is_current"
         )
-
-    return stack(map(states, VERSIONED))
+        for dimension in VERSIONED
+    )
+    return (
+        requests.where(F.col("entity_type").isin([dimension.entity_type for dimension in VERSIONED]))
+        .select("entity_type", "entity_id")
+        .distinct()
+        .join(versions, ["entity_type", "entity_id"], "left")
+        .groupBy("entity_type", "entity_id")
+        .agg(F.count("is_current").alias("versions"), holds(F.bool_or("is_current")).alias("is_current"))
+    )
 
 
 def _concerning(dimension: Dimension, requests: DataFrame) -> DataFrame:
@@ -97,18 +95,12 @@ def entity_inbox_stream(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
+    drop_dir: str | None = None,
     watch: bool = False,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Take master-data request files through review into the dimensions, and report each touched entity's state."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    inputs = Inputs(spark, data_dir)
-    first_versions = first_versions_by_type(inputs.roster)
-    side_by_side(
-        spark,
-        *(partial(ensure_dimension, warehouse, dimension, first_versions[dimension.entity_type]) for dimension in VERSIONED),
-    )
-    files = ENTITY_INBOX.files(stream_table(spark, data_dir, "inbox_files", files_per_batch))
-    handle = partial(handle_entity_files, warehouse, first_versions, inputs.raw("departments"))
-    run_stream(files, warehouse, "entity_inbox", handle, watch)
+    files = ENTITY_INBOX.files(stream_deliveries(spark, data_dir, drop_dir, files_per_batch))
+    run_stream(files, warehouse, "entity_inbox", partial(handle_entity_files, warehouse, data_dir), watch)
     return requested_entities(warehouse)

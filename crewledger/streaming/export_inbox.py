@@ -3,12 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crewledger import layout
 from crewledger.plans.ingestion import exports
-from crewledger.session import side_by_side
-from crewledger.sources.tables import stream_table
+from crewledger.sources.deliveries import stream_deliveries
 from crewledger.sources.warehouse import Warehouse
 from crewledger.streaming.runner import run_stream
 
@@ -16,15 +14,7 @@ from crewledger.streaming.runner import run_stream
 def handle_exports(warehouse: Warehouse, routed: DataFrame, _batch_id: int) -> None:
     """Triage and file one batch of deliveries, then reload the tables whose newest export it may have changed."""
     exports.receive_exports(warehouse, routed)
-    newest_arrivals = routed.agg(
-        *(F.max(F.when(F.col("target") == feed.target, F.col("file_date"))) for feed in exports.FEEDS)
-    ).first()
-    reloads = [
-        partial(exports.load_newest_export, warehouse, feed, newest)
-        for feed, newest in zip(exports.FEEDS, newest_arrivals)
-        if newest
-    ]
-    side_by_side(warehouse.spark, *reloads)
+    exports.load_newest_exports(warehouse, exports.FEEDS, arrived=exports.newest_per_feed(routed))
 
 
 def inbox_watch_stream(
@@ -32,11 +22,12 @@ def inbox_watch_stream(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
+    drop_dir: str | None = None,
     watch: bool = False,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Watch the inbox, handle each file once, and keep the three bronze tables at their newest sound export."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    routed = exports.route(stream_table(spark, data_dir, "inbox_files", files_per_batch))
+    routed = exports.route(stream_deliveries(spark, data_dir, drop_dir, files_per_batch))
     run_stream(routed, warehouse, "export_inbox", partial(handle_exports, warehouse), watch)
-    return exports.export_status(warehouse.read(layout.EXPORT_VERDICTS))
+    return exports.export_status(warehouse.read(layout.EXPORT_FILES))

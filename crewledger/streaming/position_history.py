@@ -12,12 +12,12 @@ from crewledger.operators.rows import stack
 from crewledger.plans.cleaning import clean_entity_lines
 from crewledger.plans.inputs import Inputs
 from crewledger.plans.models.dimensions import POSITION, first_positions
-from crewledger.plans.requests.entity_history import ensure_dimension, rewrite_histories
+from crewledger.plans.requests.entity_history import rewrite_histories
 from crewledger.plans.requests.entity_lines import LINE_COLUMNS, lines_for
 from crewledger.sources.scratch import written_out
 from crewledger.sources.tables import stream_table
 from crewledger.sources.warehouse import Warehouse
-from crewledger.streaming.runner import run_stream
+from crewledger.streaming.runner import run_stream, touched_by
 
 
 def affected_positions(arrived: DataFrame, logged: DataFrame) -> DataFrame:
@@ -31,14 +31,14 @@ def affected_positions(arrived: DataFrame, logged: DataFrame) -> DataFrame:
     return ids.where(F.isnotnull("entity_id")).distinct().toDF(POSITION.key)
 
 
-def update_position_history(warehouse: Warehouse, first_versions: DataFrame, lines: DataFrame, batch_id: int) -> None:
+def update_position_history(warehouse: Warehouse, data_dir: str, lines: DataFrame, batch_id: int) -> None:
     """Log one batch of lines and rewrite the positions that it affects, which also reconsiders their refusals."""
     arrived = warehouse.append(layout.POSITION_REQUEST_LOG, lines, f"batch{batch_id}")
     logged = warehouse.read(layout.POSITION_REQUEST_LOG)
     affected = written_out(affected_positions(arrived, logged))
-    rewrite_histories(
-        warehouse, POSITION, affected, first_versions, lines_for(POSITION, logged), layout.REFUSED_POSITION_CHANGES
-    )
+    their_lines = touched_by(batch_id, lines_for(POSITION, logged), affected, [POSITION.key])
+    first_versions = first_positions(Inputs(warehouse.spark, data_dir).roster)
+    rewrite_histories(warehouse, POSITION, affected, first_versions, their_lines)
 
 
 def position_history_stream(
@@ -51,14 +51,12 @@ def position_history_stream(
 ) -> DataFrame:
     """Keep position history current as requests stream in, rewriting it when a backdated request arrives."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    first_versions = first_positions(Inputs(spark, data_dir).roster)
-    ensure_dimension(warehouse, POSITION, first_versions)
     lines = (
         clean_entity_lines(stream_table(spark, data_dir, "entity_requests", files_per_batch))
         .where((F.col("entity_type") == POSITION.entity_type) | (F.col("field_name") == POSITION.key))
-        .select("row_id", *LINE_COLUMNS)
+        .select("row_id", "request_id", *LINE_COLUMNS)
     )
-    run_stream(lines, warehouse, "position_history", partial(update_position_history, warehouse, first_versions), watch)
+    run_stream(lines, warehouse, "position_history", partial(update_position_history, warehouse, data_dir), watch)
     return warehouse.read(POSITION.table).select(
         "position_id", "effective_start_date", "effective_end_date", "position_title", "is_current"
     )

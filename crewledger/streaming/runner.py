@@ -3,11 +3,12 @@
 Spark replays a batch that was interrupted, so every batch handler is written to be repeatable.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewledger.operators.joins import keep_matching
 from crewledger.sources.warehouse import Warehouse
 
 POLL_INTERVAL = "30 seconds"
@@ -45,6 +46,14 @@ def run_stream(stream: DataFrame, warehouse: Warehouse, name: str, handle: Batch
         handle(empty_like(stream), -1)
 
 
+def touched_by(batch_id: int, stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that share a key with what has arrived in a batch.
+
+    The first batch takes them all: it is the backfill, by far the largest, and is spared the join.
+    """
+    return stored if batch_id <= 0 else keep_matching(stored, arrived, keys)
+
+
 def empty_like(stream: DataFrame) -> DataFrame:
     """A batch without rows that has the stream's columns."""
     columns = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in stream.dtypes)

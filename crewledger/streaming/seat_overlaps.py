@@ -11,35 +11,40 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger import layout
-from crewledger.operators.joins import keep_matching
-from crewledger.operators.rows import latest_per_key, stack
-from crewledger.operators.timelines import daily_changes, each_day_once
+from crewledger.domain import OPEN_END
+from crewledger.functions.conditions import all_present
+from crewledger.operators.rows import latest_per_key
+from crewledger.operators.timelines import with_earlier_end
 from crewledger.plans.cleaning import clean_allocations
 from crewledger.plans.inputs import BOOKING_KEY, as_periods
-from crewledger.sources.scratch import checkpointed
 from crewledger.sources.tables import stream_table
 from crewledger.sources.warehouse import Warehouse
-from crewledger.streaming.runner import run_stream
+from crewledger.streaming.runner import run_stream, touched_by
 
 _PAIR = ("position_id", "employee_id")
 _COUNTERS = ("holders", "allocations", "employees")
 
+# What one booking adds: a holder on the days that the person's earlier bookings leave uncovered, and, on no day
+# in particular, one allocation and, if it is the person's first, one employee.
+_EFFECTS = """stack(
+    3,
+    if(uncovered <= `end`, uncovered, NULL), 1, 0, 0,
+    if(uncovered <= `end`, date_add(`end`, 1), NULL), -1, 0, 0,
+    NULL, 0, 1, int(earlier_end IS NULL)
+) AS (day, holders, allocations, employees)"""
 
-def seat_changes(logged: DataFrame, batch_id: int) -> DataFrame:
-    """What a batch changes per seat and day: the logged bookings' effect with the batch, less that without it.
 
-    Changes to the numbers of allocations and employees belong to no day.
-    """
+def seat_changes(logged: DataFrame, batch_id: int) -> DataFrame:
+    """What a batch changes per seat and day: the logged bookings' effect with the batch, less that without it."""
     signs = F.when(F.col("batch_id") < batch_id, F.lit([1, -1])).otherwise(F.lit([1]))
-    sides = latest_per_key(logged.withColumn("sign", F.explode(signs)), ["sign", *BOOKING_KEY])
-    bookings = checkpointed(as_periods(sides).select("sign", *_PAIR, "start", "end"))
-    holders = daily_changes(each_day_once(bookings, ["sign", *_PAIR]), ["position_id"], holders=F.col("sign"))
-    people = bookings.groupBy("sign", *_PAIR).agg(F.sum("sign").alias("allocations"), F.col("sign").alias("employees"))
+    bookings = as_periods(latest_per_key(logged.withColumn("sign", F.explode(signs)), ["sign", *BOOKING_KEY]))
     return (
-        stack([holders, people])
-        .fillna(0)
+        with_earlier_end(bookings, ["sign", *_PAIR])
+        .withColumn("uncovered", F.greatest("start", F.date_add("earlier_end", 1)))
+        .selectExpr("position_id", "sign", _EFFECTS)
+        .where(F.isnull("day") | (F.col("day") <= OPEN_END))
         .groupBy("position_id", "day")
-        .agg(*(F.sum(counter).alias(counter) for counter in _COUNTERS))
+        .agg(*(F.expr(f"sum(sign * {counter}) AS {counter}") for counter in _COUNTERS))
         .where("holders <> 0 OR allocations <> 0")
     )
 
@@ -65,11 +70,11 @@ def summarise_seats(changes: DataFrame) -> DataFrame:
 def update_seat_overlaps(warehouse: Warehouse, allocations: DataFrame, batch_id: int) -> None:
     """Take one batch of cleaned allocations into the logs, and refresh the seats that it changes."""
     batch = f"batch{batch_id}"
-    bookings = latest_per_key(allocations.select("row_id", *BOOKING_KEY, "assignment_end"), BOOKING_KEY)
-    arrived = warehouse.append(layout.BOOKING_LOG, bookings.withColumn("batch_id", F.lit(batch_id).cast("long")), batch)
-    revisited = keep_matching(warehouse.read(layout.BOOKING_LOG), arrived, _PAIR)
+    numbered = allocations.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    arrived = warehouse.append(layout.BOOKING_LOG, numbered, batch)
+    revisited = touched_by(batch_id, warehouse.read(layout.BOOKING_LOG), arrived, _PAIR)
     changed = warehouse.append(layout.SEAT_CHANGE_LOG, seat_changes(revisited, batch_id), batch)
-    histories = keep_matching(warehouse.read(layout.SEAT_CHANGE_LOG), changed, ["position_id"])
+    histories = touched_by(batch_id, warehouse.read(layout.SEAT_CHANGE_LOG), changed, ["position_id"])
     warehouse.upsert(layout.SEAT_OVERLAPS, summarise_seats(histories))
 
 
@@ -83,7 +88,10 @@ def allocation_overlap_stream(
 ) -> DataFrame:
     """Keep each seat's double-filled flag up to date as allocations stream in; a correction can clear it again."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    allocations = clean_allocations(stream_table(spark, data_dir, "hr_allocations", files_per_batch))
-    needed = allocations.select("row_id", *BOOKING_KEY, "assignment_end")
-    run_stream(needed, warehouse, "seat_overlaps", partial(update_seat_overlaps, warehouse), watch)
+    allocations = (
+        clean_allocations(stream_table(spark, data_dir, "hr_allocations", files_per_batch))
+        .where(all_present(*BOOKING_KEY))
+        .select("row_id", *BOOKING_KEY, "assignment_end")
+    )
+    run_stream(allocations, warehouse, "seat_overlaps", partial(update_seat_overlaps, warehouse), watch)
     return warehouse.read(layout.SEAT_OVERLAPS)

@@ -36,7 +36,8 @@ WITH RECURSIVE headings AS (
                 WHEN 'REACTIVATE' THEN NOT is_current AND versions > 0
                 ELSE false
             END AS opens
-        FROM replay r JOIN changes c ON c.entity_type = r.entity_type AND c.entity_id = r.entity_id AND c.step = r.step + 1
+        FROM replay r
+        JOIN changes c ON c.entity_type = r.entity_type AND c.entity_id = r.entity_id AND c.step = r.step + 1
     )
 )
 SELECT entity_type, entity_id, versions, is_current
