@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Sequence
 from datetime import date
+from pathlib import PurePosixPath
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crewledger import layout
 from crewledger.jobs import Job, all_jobs
 from crewledger.operators.quality import DataQualityError
+from crewledger.plans.ingestion.master_lists import load_master_lists
 from crewledger.session import build_session
 from crewledger.sources import catalog
 from crewledger.sources.files import FORMATS, export
@@ -42,10 +44,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="crewledger", description="Workforce data on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    for name, command in {"tables": _tables, "sql": _sql, "publish": _publish, "compact": _compact}.items():
+    for command in (_load_lists, _tables, _sql, _publish, _compact):
+        name = command.__name__.removeprefix("_")
         upkeep = commands.add_parser(name, parents=[shared], help=command.__doc__, description=command.__doc__)
         upkeep.add_argument("--warehouse", required=True, metavar="DIR")
         upkeep.set_defaults(command=command)
+    commands.choices["load_lists"].add_argument("files", nargs="+", help="such as lists/departments.csv")
     commands.choices["sql"].add_argument("query")
 
     for name, job in sorted(all_jobs().items()):
@@ -82,6 +86,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return options.job(spark, options.data_dir, **keywords)
 
 
+def _load_lists(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load master lists from headed CSV files that are named after them."""
+    paths = {PurePosixPath(path).stem: path for path in options.files}
+    return load_master_lists(spark, paths, warehouse=Warehouse(spark, options.warehouse))
+
+
 def _tables(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """List the warehouse's tables with their row counts."""
     return catalog.table_sizes(Warehouse(spark, options.warehouse), layout.ALL_TABLES)

@@ -6,23 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _text(value: Column | str) -> Column:
-    return (F.col(value) if isinstance(value, str) else value).cast("string")
-
-
 def event_key(first: Column | str, *others: Column | str) -> Column:
-    """MD5 of the parts joined by ``-``; null if any part is null."""
-    return F.md5(F.concat(_text(first), *(F.concat(F.lit("-"), _text(part)) for part in others)))
+    """MD5 of the parts as text, joined by ``-``; null if any part is null."""
+    return F.md5(F.concat(first, *(F.concat(F.lit("-"), part) for part in others)))
 
 
 def surrogate_key(natural_key: Column | str, start: Column | str) -> Column:
     """Key of one dimension version. A missing part counts as empty text, so the key is never null."""
-    return event_key(*(F.coalesce(_text(part), F.lit("")) for part in (natural_key, start)))
+    return event_key(F.concat_ws("", natural_key), F.concat_ws("", start))
 
 
 def hash_bucket(key: Column | str, buckets: int, purpose: str | None = None) -> Column:
     """Spread keys evenly over ``0 .. buckets - 1``. Different purposes give independent spreads."""
-    seeded = F.concat(_text(key), F.lit(f":{purpose}")) if purpose else _text(key)
+    seeded = F.concat(key, F.lit(f":{purpose}" if purpose else ""))
     return F.conv(F.substring(F.md5(seeded), 1, 15), 16, 10).cast("bigint") % buckets
 
 

@@ -20,13 +20,12 @@ _BASE_LETTERS = {
 
 def is_filled(text: Column | str) -> Column:
     """True unless the text is null, empty or only spaces."""
-    return F.coalesce(F.trim(text) != "", F.lit(False))
+    return F.isnotnull(blank_to_null(text))
 
 
 def blank_to_null(text: Column | str) -> Column:
     """The trimmed text, or null if nothing is left."""
-    trimmed = F.trim(text)
-    return F.when(trimmed != "", trimmed)
+    return F.nullif(F.trim(text), F.lit(""))
 
 
 def code(text: Column | str) -> Column:
@@ -39,20 +38,21 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def proper_case(text: Column | str) -> Column:
+def proper_case(column: str) -> Column:
     """Trim, then capitalise each run of ASCII letters and digits: `` o'VEL-ka`` gives ``O'Vel-Ka``.
 
     Spark's ``initcap`` breaks words at spaces only and re-cases accented letters, so it is applied to the
     plain stretches between other characters. Most values are right already, or are one such stretch.
     """
-    trimmed = F.trim(text)
-
-    def capitalised(stretch: Column, otherwise: Column) -> Column:
-        return F.when(stretch.rlike(f"[^{_PLAIN}]"), otherwise).otherwise(F.initcap(stretch))
-
-    stretches = F.regexp_extract_all(trimmed, F.lit(f"[{_PLAIN}]+|[^{_PLAIN}]+"), 0)
-    repaired = capitalised(trimmed, F.array_join(F.transform(stretches, lambda part: capitalised(part, part)), ""))
-    return F.when(trimmed.rlike(_WRONG_CASE), repaired).otherwise(trimmed)
+    text = f"trim(`{column}`)"
+    stretches = f"regexp_extract_all({text}, '[{_PLAIN}]+|[^{_PLAIN}]+', 0)"
+    return F.expr(
+        f"""CASE
+            WHEN {text} NOT RLIKE '{_WRONG_CASE}' THEN {text}
+            WHEN {text} NOT RLIKE '[^{_PLAIN}]' THEN initcap({text})
+            ELSE array_join(transform({stretches}, part -> if(part RLIKE '[^{_PLAIN}]', part, initcap(part))), '')
+        END"""
+    )
 
 
 def name_words(name: Column | str) -> Column:
@@ -72,9 +72,9 @@ def plain_decimal(text: Column | str, precision: int = 3, scale: int = 2) -> Col
     return F.when(trimmed.rlike(_PLAIN_NUMBER), trimmed.try_cast(f"decimal({precision},{scale})"))
 
 
-def matches_term(text: Column, term: str) -> Column:
+def matches_term(text: Column | str, term: str) -> Column:
     """Whether the text contains the term, in which ``_`` is any one character and ``%`` any run of them."""
-    return text.like("%" + term.replace("\\", "\\\\") + "%")
+    return F.like(text, F.lit("%" + term.replace("\\", "\\\\") + "%"))
 
 
 def contains_ignoring_case(value: Column, text: str) -> Column:

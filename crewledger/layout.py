@@ -22,8 +22,8 @@ CONTRACTOR_TRACKING = _table("bronze", "contractor_tracking")
 POSITION_CROSSREF = _table("bronze", "position_crossref")
 DEPARTMENTS = _table("bronze", "departments")
 POSITIONS = _table("bronze", "positions")
-CHANGE_FILE_LINES = _table("bronze", "change_file_lines", "file_id")
-ENTITY_FILE_LINES = _table("bronze", "entity_file_lines", "file_id")
+CHANGE_FILE_LINES = _table("bronze", "change_file_lines")
+ENTITY_FILE_LINES = _table("bronze", "entity_file_lines")
 
 # Silver: cleaned rows.
 STG_ERP_ROSTER = _table("silver", "stg_erp_roster")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from crewledger.operators.rows import named
+
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str, **aggregates: Column) -> GroupedData:
     """Each group's distinct values, ready for ``agg`` with ``observations``, ``mean`` and ``percentile``.
@@ -14,7 +16,7 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, **aggregates: Co
     group = Window.partitionBy(*keys).orderBy(value)
     return (
         rows.groupBy(*keys, value)
-        .agg(F.count("*").alias("_rows"), *(column.alias(name) for name, column in aggregates.items()))
+        .agg(F.count("*").alias("_rows"), *named(aggregates))
         .withColumns(
             {
                 "_rank": F.sum("_rows").over(group.rowsBetween(Window.unboundedPreceding, 0)),

@@ -14,9 +14,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from crewledger.domain import CREATE, DEACTIVATE, OPERATIONS, REACTIVATE, UPDATE
+from crewledger.domain import CREATE, DEACTIVATE, OPEN_END, OPERATIONS, REACTIVATE, UPDATE
 from crewledger.functions.conditions import holds
-from crewledger.functions.dates import open_ended
 from crewledger.operators.rows import stack
 
 # Operations for what a source system reports. They are facts, so the entity's state never refuses them:
@@ -26,10 +25,31 @@ LISTED, AMENDED = "listed", "amended"
 
 APPLIED = "applied"
 
-
-def assignment(value: Column) -> Column:
+# What can be decided without knowing the entity's state; null for the changes that have to meet it.
+_SCREENING = f"""CASE
+    WHEN NOT is_change THEN '{APPLIED}'
+    WHEN (operation IN {(*OPERATIONS, LISTED, AMENDED)}) IS NOT TRUE THEN 'unknown_operation'
+    WHEN effective_date <= settled_through THEN 'too_early'
+END"""
+# Whether the entity is open after a ledger row; null if the row leaves that as it was.
+_LEAVES_OPEN = f"""CASE
+    WHEN NOT is_change THEN closed_on IS NULL
+    WHEN outcome IS NOT NULL THEN NULL
+    WHEN operation IN {CREATE, LISTED} OR (operation = '{REACTIVATE}' AND was_known) THEN true
+    WHEN operation = '{DEACTIVATE}' THEN false
+END"""
+_OUTCOME = f"""CASE
+    WHEN outcome IS NOT NULL THEN outcome
+    WHEN operation IN {CREATE, REACTIVATE} AND was_open THEN 'already_open'
+    WHEN operation IN {UPDATE, DEACTIVATE, REACTIVATE} AND NOT was_known THEN 'no_history'
+    WHEN operation IN {UPDATE, DEACTIVATE} AND NOT was_open THEN 'not_open'
+    ELSE '{APPLIED}'
+END"""
+
+
+def assignment(value: Column | str) -> Column:
     """A change's wish to set an attribute to the value, which may be null."""
-    return F.struct(value.alias("value"))
+    return F.named_struct(F.lit("value"), value)
 
 
 def _in_sequence(keys: Sequence[str], tie_break: Sequence[str]) -> WindowSpec:
@@ -51,42 +71,26 @@ def judge_changes(
     No replay is needed to know the state a change meets. A refused CREATE finds the entity open and a refused
     DEACTIVATE finds it closed, which is how they would have left it; so the last such operation decides.
     """
-    stored = dimension.select(
+    stored = dimension.withColumns({name: assignment(name) for name in attributes}).selectExpr(
         *keys,
-        F.lit(False).alias("is_change"),
-        F.col("effective_start_date").alias("effective_date"),
-        F.when(~F.col("is_current"), F.col("effective_end_date")).alias("closed_on"),
-        *(assignment(F.col(name)).alias(name) for name in attributes),
+        "false AS is_change",
+        "effective_start_date AS effective_date",
+        "if(is_current, NULL, effective_end_date) AS closed_on",
+        *attributes,
     )
-    ledger = stack([stored, changes.withColumn("is_change", F.lit(True))])
     before = _in_sequence(keys, tie_break).rowsBetween(Window.unboundedPreceding, -1)
-    operation, is_stored, undecided = F.col("operation"), ~F.col("is_change"), F.isnull("outcome")
-    was_known, was_open = F.col("was_known"), F.col("was_open")
-
-    settled_through = F.max(F.when(is_stored, F.coalesce("closed_on", "effective_date"))).over(before)
-    screened = (
-        F.when(is_stored, APPLIED)
-        .when(~holds(operation.isin(*OPERATIONS, LISTED, AMENDED)), "unknown_operation")
-        .when(F.col("effective_date") <= settled_through, "too_early")
-    )
-    founds = undecided & operation.isin(CREATE, LISTED)
-    leaves_open = (
-        F.when(is_stored, F.isnull("closed_on"))
-        .when(founds | (undecided & (operation == REACTIVATE) & was_known), True)
-        .when(undecided & (operation == DEACTIVATE), False)
-    )
-    outcome = (
-        F.when(~undecided, F.col("outcome"))
-        .when(operation.isin(CREATE, REACTIVATE) & was_open, "already_open")
-        .when(operation.isin(UPDATE, DEACTIVATE, REACTIVATE) & ~was_known, "no_history")
-        .when(operation.isin(UPDATE, DEACTIVATE) & ~was_open, "not_open")
-        .otherwise(APPLIED)
-    )
+    past = {
+        "settled_through": F.expr("max(if(is_change, NULL, coalesce(closed_on, effective_date)))").over(before),
+        "was_known": holds(F.expr(f"max(NOT is_change OR operation IN {CREATE, LISTED})").over(before)),
+    }
     return (
-        ledger.withColumn("outcome", screened)
-        .withColumn("was_known", holds(F.max(is_stored | founds).over(before)))
-        .withColumn("was_open", holds(F.last(leaves_open, ignorenulls=True).over(before)))
-        .withColumns({"is_open": F.coalesce(leaves_open, was_open), "outcome": outcome})
+        stack([stored, changes.withColumn("is_change", F.lit(True))])
+        .withColumns(past)
+        .withColumn("outcome", F.expr(_SCREENING))
+        .withColumn("leaves_open", F.expr(_LEAVES_OPEN))
+        .withColumn("was_open", holds(F.last("leaves_open", ignorenulls=True).over(before)))
+        .withColumns({"is_open": F.coalesce("leaves_open", "was_open"), "outcome": F.expr(_OUTCOME)})
+        .drop(*past, "leaves_open", "was_open")
     )
 
 
@@ -100,23 +104,21 @@ def versions_from(
     """
     in_sequence = _in_sequence(keys, tie_break)
     so_far = in_sequence.rowsBetween(Window.unboundedPreceding, 0)
-    next_date = F.lead("effective_date").over(in_sequence)
-    deactivated = holds(F.lead("operation").over(in_sequence) == DEACTIVATE)
-    end = F.coalesce("closed_on", F.when(deactivated, next_date).otherwise(F.date_sub(next_date, 1)))
-    is_version = ~F.col("is_change") | F.col("is_open")
-    overtaken = holds(next_date == F.col("effective_date")) & ~deactivated
+    carried = {name: F.last(name, ignorenulls=True).over(so_far) for name in attributes}
+    deactivated = f"successor.operation <=> '{DEACTIVATE}'"
+    overtaken = f"successor.effective_date = effective_date AND NOT {deactivated}"
     return (
         ledger.where(F.col("outcome") == APPLIED)
-        .select(
+        .withColumns({**carried, "successor": F.lead(F.struct("effective_date", "operation")).over(in_sequence)})
+        .where(f"(is_open OR NOT is_change) AND ({overtaken}) IS NOT TRUE")
+        .withColumn("closed_on", F.expr(f"coalesce(closed_on, successor.effective_date - if({deactivated}, 0, 1))"))
+        .selectExpr(
             *keys,
-            *(F.last(name, ignorenulls=True).over(so_far)["value"].alias(name) for name in attributes),
-            F.col("effective_date").alias("effective_start_date"),
-            open_ended(end).alias("effective_end_date"),
-            end.isNull().alias("is_current"),
-            (is_version & ~overtaken).alias("_took_effect"),
+            *(f"{name}.value AS {name}" for name in attributes),
+            "effective_date AS effective_start_date",
+            f"coalesce(closed_on, DATE '{OPEN_END}') AS effective_end_date",
+            "closed_on IS NULL AS is_current",
         )
-        .where("_took_effect")
-        .drop("_took_effect")
     )
 
 

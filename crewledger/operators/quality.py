@@ -1,12 +1,13 @@
 """Data tests. A test is a DataFrame of its violations; ``report`` counts any number of them in one query."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.operators.joins import drop_matching
-from crewledger.operators.rows import stack
+from crewledger.operators.rows import named
 from crewledger.operators.timelines import with_earlier_end
 
 
@@ -20,11 +21,7 @@ class DataQualityError(Exception):
 
 def repeated_combinations(rows: DataFrame, *columns: str, **aggregates: Column) -> DataFrame:
     """Combinations that several rows share, with their ``row_count``. Nulls equal nulls."""
-    return (
-        rows.groupBy(*columns)
-        .agg(F.count("*").alias("row_count"), *(value.alias(name) for name, value in aggregates.items()))
-        .where(F.col("row_count") > 1)
-    )
+    return rows.groupBy(*columns).agg(F.count("*").alias("row_count"), *named(aggregates)).where("row_count > 1")
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
@@ -65,19 +62,18 @@ def emptiness(rows: DataFrame) -> DataFrame:
 def report(tests: Mapping[str, DataFrame]) -> DataFrame:
     """``test_name``, ``failures`` and ``passed`` for every test. One failing does not keep the others from running."""
     spark = next(iter(tests.values())).sparkSession
-    every_test = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(tests))).alias("test_name"))
-    found = (rows.select(F.lit(name).alias("test_name"), F.lit(1).alias("violation")) for name, rows in tests.items())
+    every_test = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(tests))), F.lit(0))
+    found = (rows.select(F.lit(name), F.lit(1)) for name, rows in tests.items())
     return (
-        stack([every_test, *found])
+        reduce(lambda upper, lower: upper.union(lower), found, every_test.toDF("test_name", "failures"))
         .groupBy("test_name")
-        .agg(F.count("violation").alias("failures"))
-        .withColumn("passed", F.col("failures") == 0)
+        .agg(F.expr("sum(failures) AS failures"), F.expr("sum(failures) = 0 AS passed"))
     )
 
 
 def failures_in(results: DataFrame) -> dict[str, int]:
     """The failed tests of a report, which has one row per test."""
-    return {test.test_name: test.failures for test in results.where(~F.col("passed")).collect()}
+    return {test.test_name: test.failures for test in results.where("NOT passed").collect()}
 
 
 def require(tests: Mapping[str, DataFrame]) -> None:

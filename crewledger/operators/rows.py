@@ -1,6 +1,6 @@
 """Reducing rows to one per key, and stacking tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from crewledger.functions.conditions import all_present
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under their names, for ``select`` and ``agg``."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("row_id",), **aggregates: Column
 ) -> DataFrame:
@@ -19,13 +24,9 @@ def latest_per_key(
     This is an aggregation rather than a window, so a hot key is reduced before the shuffle, and each column
     is picked by itself, so columns nobody asks for are never read.
     """
-    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    picks = {column: F.max_by(column, rank) for column in rows.columns if column not in keys}
-    return (
-        rows.where(all_present(*keys))
-        .groupBy(*keys)
-        .agg(*(value.alias(name) for name, value in {**picks, **aggregates}.items()))
-    )
+    rank = f"`{order[0]}`" if len(order) == 1 else f"struct(`{'`, `'.join(order)}`)"
+    picks = [F.expr(f"max_by(`{column}`, {rank}) AS `{column}`") for column in rows.columns if column not in keys]
+    return rows.where(all_present(*keys)).groupBy(*keys).agg(*picks, *named(aggregates))
 
 
 def delivered_once(rows: DataFrame, *columns: Column | str) -> DataFrame:

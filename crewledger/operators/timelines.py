@@ -10,17 +10,19 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewledger.functions.conditions import any_of
+from crewledger.operators.rows import named
+
+_COVERS_A_DAY = "start <= `end`"
 
 
 def clip(periods: DataFrame, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
     """Cut the periods to the given days and drop those that cover none: undated, reversed or outside."""
-    clipped = periods.where(F.col("start") <= F.col("end"))
+    clipped = periods.where(_COVERS_A_DAY)
     if first_day:
         clipped = clipped.withColumn("start", F.greatest("start", F.lit(first_day)))
     if last_day:
         clipped = clipped.withColumn("end", F.least("end", F.lit(last_day)))
-    return clipped.where(F.col("start") <= F.col("end"))
+    return clipped.where(_COVERS_A_DAY)
 
 
 def spanning(rows: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -30,16 +32,11 @@ def spanning(rows: DataFrame, first_day: date, last_day: date) -> DataFrame:
 
 def daily_changes(periods: DataFrame, keys: Sequence[str], **weights: Column) -> DataFrame:
     """By how much each summed weight changes on a ``day``. A null weight counts as 0."""
-    edges = F.array(
-        F.struct(F.col("start").alias("day"), F.lit(1).alias("_sign")),
-        F.struct(F.date_add("end", 1).alias("day"), F.lit(-1).alias("_sign")),
-    )
-    weighted = [F.coalesce(weight, F.lit(0)).alias(name) for name, weight in weights.items()]
+    weighted = clip(periods).select(*keys, "start", "end", *named(weights))
     return (
-        clip(periods)
-        .select(*keys, *weighted, F.inline(edges))
+        weighted.selectExpr("*", "stack(2, start, 1, date_add(`end`, 1), -1) AS (day, _sign)")
         .groupBy(*keys, "day")
-        .agg(*(F.sum(F.col(name) * F.col("_sign")).alias(name) for name in weights))
+        .agg(*(F.expr(f"sum(ifnull({name}, 0) * _sign) AS {name}") for name in weights))
     )
 
 
@@ -47,15 +44,12 @@ def accumulate(changes: DataFrame, keys: Sequence[str], levels: Sequence[str]) -
     """Turn daily changes into the longest periods in which none of the levels changes."""
     by_day = Window.partitionBy(*keys).orderBy("day")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    running = {level: F.sum(level).over(so_far) for level in levels}
     return (
-        changes.where(any_of(F.col(level) != 0 for level in levels))
-        .select(
-            *keys,
-            F.col("day").alias("start"),
-            F.date_sub(F.lead("day").over(by_day), 1).alias("end"),
-            *(F.sum(level).over(so_far).alias(level) for level in levels),
-        )
+        changes.where(" OR ".join(f"{level} <> 0" for level in levels))
+        .withColumns({"end": F.date_sub(F.lead("day").over(by_day), 1), **running})
         .where(F.isnotnull("end"))
+        .selectExpr(*keys, "day AS start", "`end`", *levels)
     )
 
 
@@ -72,7 +66,7 @@ def with_earlier_end(periods: DataFrame, keys: Sequence[str], **aggregates: Colu
     earlier = Window.partitionBy(*keys).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     return (
         periods.groupBy(*keys, "start")
-        .agg(F.max("end").alias("end"), *(value.alias(name) for name, value in aggregates.items()))
+        .agg(F.max("end").alias("end"), *named(aggregates))
         .withColumn("earlier_end", F.max("end").over(earlier))
     )
 

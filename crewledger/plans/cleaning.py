@@ -31,16 +31,22 @@ def clean_roster(roster: DataFrame) -> DataFrame:
 
 def clean_allocations(allocations: DataFrame) -> DataFrame:
     """Clean the allocation feed and give its columns the names that the other sources use."""
-    return allocations.select(
+    return allocations.selectExpr(
         "row_id",
-        code("emp_id").alias("employee_id"),
-        proper_case("empname").alias("employee_name"),
-        code("pos_id").alias("position_id"),
-        proper_case("postitle").alias("position_title"),
-        code("dept_code").alias("department_id"),
-        F.col("alloc_factor").alias("allocation_factor"),
-        F.col("start_dt").alias("assignment_start"),
-        valid_date("end_dt").alias("assignment_end"),
+        "emp_id AS employee_id",
+        "empname AS employee_name",
+        "pos_id AS position_id",
+        "postitle AS position_title",
+        "dept_code AS department_id",
+        "alloc_factor AS allocation_factor",
+        "start_dt AS assignment_start",
+        "end_dt AS assignment_end",
+    ).withColumns(
+        {
+            **_each(code, "employee_id", "position_id", "department_id"),
+            **_each(proper_case, "employee_name", "position_title"),
+            "assignment_end": valid_date("assignment_end"),
+        }
     )
 
 

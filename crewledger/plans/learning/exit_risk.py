@@ -51,8 +51,8 @@ def train(hires: DataFrame) -> PipelineModel:
     imaginary = hires.sparkSession.range(2, numPartitions=1).selectExpr("CAST(id AS double) AS label", "1L AS count")
     cells = checkpointed(stack([cells, imaginary]))
     penalty = _PRIOR_PRECISION / cells.agg(F.sum("count")).first()[0]
-    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False)
-    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=1 << 14)
+    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-4)
+    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=1 << 12)
     return Pipeline(stages=[hasher, regression]).fit(cells)
 
 

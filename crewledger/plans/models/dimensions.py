@@ -27,7 +27,7 @@ class Attribute:
     """How requests set an attribute: its SQL ``default`` on creation, and how a requested text is read."""
 
     default: str
-    parse: Callable[[Column], Column] = F.trim
+    parse: Callable[[str], Column] = F.trim
     set_by_create: bool = True
     set_by_update: bool = True
 
@@ -72,6 +72,10 @@ class Dimension:
         latest = latest_per_key(roster.select("row_id", self.key, *self.exported), [self.key])
         return self.finish(latest.withColumns({**unexported, **opened}))
 
+    def stored_or_first(self, warehouse: Warehouse | None, roster: DataFrame) -> DataFrame:
+        """The gold table or, until it has been built, the first versions from the roster."""
+        return warehouse.read(self.table) if warehouse and warehouse.exists(self.table) else self.first_versions(roster)
+
     def current_keys(self, versions: DataFrame, *columns: Column | str) -> DataFrame:
         """The natural and the surrogate key, and any other columns, of the current versions."""
         return versions.where("is_current").select(self.key, self.surrogate, *columns)

@@ -16,13 +16,13 @@ from crewledger.operators.timelines import clip
 from crewledger.plans.inputs import Inputs, as_periods
 from crewledger.sources.warehouse import Warehouse
 
-# 2^14 registers give a standard error of 0.8%.
-_SKETCH_BITS = 14
+# 2^12 registers give a standard error of 1.6%; the stored summaries get 2^14, for 0.8%.
+_SKETCH_BITS, _STORED_SKETCH_BITS = 12, 14
 # A quantile's rank is off by at most 1 in this many rows.
 _RANK_ACCURACY = 1_000
 
 
-def monthly_sketches(periods: DataFrame, keys: Sequence[str], **counted: str) -> DataFrame:
+def monthly_sketches(periods: DataFrame, keys: Sequence[str], bits: int, **counted: str) -> DataFrame:
     """Per ``month`` and key, a HyperLogLog sketch of each counted column over the periods that touch the month.
 
     Periods with the same first and last month are sketched together first, so it is the sketches, whose number
@@ -30,7 +30,7 @@ def monthly_sketches(periods: DataFrame, keys: Sequence[str], **counted: str) ->
     """
     return (
         periods.groupBy(*keys, F.trunc("start", "month").alias("start"), F.trunc("end", "month").alias("end"))
-        .agg(*(F.hll_sketch_agg(column, _SKETCH_BITS).alias(name) for name, column in counted.items()))
+        .agg(*(F.hll_sketch_agg(column, bits).alias(name) for name, column in counted.items()))
         .withColumn("month", F.explode(months_of("start", "end")))
         .groupBy("month", *keys)
         .agg(*(F.hll_union_agg(name).alias(name) for name in counted))
@@ -59,8 +59,9 @@ def approx_monthly_headcount(
     """Estimate the distinct people and seats in use per department and month, straight from the raw feed."""
     rows = Inputs(spark, data_dir).allocations.where(all_present("employee_id", "position_id"))
     periods = clip(as_periods(rows), first_day, last_day)
-    sketches = monthly_sketches(periods, ["department_id"], employees="employee_id", positions="position_id")
-    return sketches.withColumns({name: F.hll_sketch_estimate(name) for name in ("employees", "positions")})
+    counted = {"employees": "employee_id", "positions": "position_id"}
+    sketches = monthly_sketches(periods, ["department_id"], _SKETCH_BITS, **counted)
+    return sketches.withColumns({name: F.hll_sketch_estimate(name) for name in counted})
 
 
 def approx_rolling_headcount(
@@ -76,7 +77,7 @@ def approx_rolling_headcount(
     inputs = Inputs(spark, data_dir)
     periods = clip(as_periods(inputs.allocations.where(F.isnotnull("employee_id"))), first_day, last_day)
     placed = lookup(periods, inputs.raw("departments").select("department_id", "division"), ["department_id"])
-    sketches = monthly_sketches(placed, ["division"], employees="employee_id")
+    sketches = monthly_sketches(placed, ["division"], _STORED_SKETCH_BITS, employees="employee_id")
     summaries = (warehouse or Warehouse.scratch(spark)).replace(layout.DIVISION_SKETCHES, sketches)
     return people_in_trailing_months(summaries, months, month_start(first_day, months - 1), last_day)
 

@@ -75,11 +75,10 @@ def daily_entity_changes(dimension: Dimension, lines: DataFrame) -> DataFrame:
     is_create, is_update = F.col("operation") == CREATE, F.col("operation") == UPDATE
 
     def last_text(name: str) -> Column:
-        naming_row = F.when(F.col("field_name") == name, F.col("row_id"))
-        return F.max_by(assignment(F.col("new_value")), naming_row).alias(name)
+        return F.expr(f"max_by(struct(new_value AS value), if(field_name = '{name}', row_id, NULL)) AS {name}")
 
     def assigned(name: str, attribute: Attribute) -> Column:
-        requested = F.when(F.isnotnull(name), assignment(attribute.parse(F.col(f"{name}.value"))))
+        requested = F.when(F.isnotnull(name), assignment(attribute.parse(f"{name}.value")))
         default = assignment(F.expr(attribute.default))
         on_create = F.when(is_create, F.coalesce(requested, default) if attribute.set_by_create else default)
         return on_create.when(is_update, requested) if attribute.set_by_update else on_create

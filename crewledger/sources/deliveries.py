@@ -12,7 +12,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.conditions import holds
 from crewledger.sources.tables import file_stream, read_table, stream_table
 
 EXPORT_FOLDER, CHANGE_FOLDER, ENTITY_FOLDER = FOLDERS = ("inbox", "change_requests", "entity_requests")
@@ -51,26 +50,23 @@ def opened(deliveries: DataFrame) -> DataFrame:
     lines = F.transform(_text_lines("content"), _split_record)
     if "payload" in deliveries.columns:
         lines = F.coalesce(lines, F.udf(_parquet_lines, "array<array<string>>", useArrow=True)("payload"))
-    header = F.coalesce(F.get("_lines", 0), F.array())
-    fits_header = F.forall("_lines", lambda fields: F.array_size(fields) == F.array_size(header))
-    has_distinct_names = F.array_size(F.array_distinct(header)) == F.array_size(header)
     return (
         _spread(deliveries)
         .withColumn("_lines", lines)
-        .withColumns(
-            {
-                "header": header,
-                "records": F.slice("_lines", 2, F.array_size("_lines")),
-                "well_formed": holds(fits_header & has_distinct_names),
-            }
+        .selectExpr("*", "coalesce(get(_lines, 0), array()) AS header")
+        .selectExpr(
+            "* EXCEPT (_lines)",
+            "slice(_lines, 2, array_size(_lines)) AS records",
+            """(forall(_lines, fields -> array_size(fields) = array_size(header))
+                AND array_distinct(header) = header) IS TRUE AS well_formed""",
         )
-        .drop("_lines")
     )
 
 
 def column_values(name: Column | str) -> Column:
     """An opened file's values under a header name, one per record; nulls if it has no such column."""
-    return F.transform("records", lambda record: F.get(record, _place(name)))
+    place = F.array_position("header", F.lit(name)).cast("int") - 1
+    return F.transform("records", lambda record: F.get(record, place))
 
 
 def missing_columns(required: Column) -> Column:
@@ -86,7 +82,7 @@ def data_lines(deliveries: DataFrame, kept: Sequence[str], names: Collection[str
     values = (f"nullif(get(record, place_of_{name}), '') AS {name}" for name in names)
     return (
         opened(deliveries)
-        .withColumns({f"place_of_{name}": _place(name) for name in names})
+        .selectExpr("*", *(f"int(array_position(header, '{name}')) - 1 AS place_of_{name}" for name in names))
         # With an inner explode Spark would parse every file twice, the first time to drop the empty ones.
         .selectExpr("*", "posexplode_outer(records) AS (line_number, record)")
         .where(F.isnotnull("line_number"))
@@ -131,10 +127,6 @@ def _split_record(line: Column) -> Column:
     return F.when(is_plain, F.split(line, ",")).when(line.rlike(_RECORD), F.transform(raw_fields, unquoted))
 
 
-def _place(name: Column | str) -> Column:
-    return F.array_position("header", F.lit(name)).cast("int") - 1
-
-
 def _parquet_lines(payload: bytes | None) -> list[list[str | None]] | None:
     """The column names and then the rows of a Parquet file as text; None if it cannot be read."""
     if payload is None:

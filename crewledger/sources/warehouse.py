@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crewledger.operators.joins import drop_matching, lookup
+from crewledger.operators.joins import lookup
 from crewledger.operators.rows import stack
 from crewledger.sources.scratch import scratch_folder
 
@@ -125,8 +125,10 @@ class Warehouse:
         return self.append(table, self.not_stored(table, rows))
 
     def not_stored(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The rows whose key the table lacks."""
-        return drop_matching(rows, self.read(table), table.key, match_nulls=True) if self.exists(table) else rows
+        """The rows whose key the table lacks, for tables with one row per key."""
+        if not self.exists(table):
+            return rows
+        return lookup(rows, self.read(table).select(*table.key), table.key, "left_anti", match_nulls=True)
 
     def upsert(
         self, table: Table, rows: DataFrame, replacing: DataFrame | None = None, audit: Audit | None = None

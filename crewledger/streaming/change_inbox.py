@@ -11,7 +11,6 @@ from crewledger.operators.rows import latest_per_key
 from crewledger.plans.cleaning import clean_change_requests
 from crewledger.plans.ingestion.request_files import CHANGE_INBOX, change_file_findings, receive_files, with_starts_run
 from crewledger.plans.inputs import Inputs
-from crewledger.plans.models.dimensions import first_employees, first_positions
 from crewledger.plans.requests import staffing_events
 from crewledger.session import side_by_side
 from crewledger.sources.deliveries import stream_deliveries
@@ -37,7 +36,7 @@ def handle_change_files(warehouse: Warehouse, data_dir: str, files: DataFrame, b
         warehouse.upsert(layout.STG_CHANGE_FILE_REQUESTS, latest_per_key(counting, ["request_id"]), replacing=displaced)
 
     def record() -> None:
-        events = staffing_events.request_events(counting, inputs, order=["row_id"])
+        events = staffing_events.request_events(counting, inputs, warehouse, order=["row_id"])
         withdrawn = displaced.select(staffing_events.request_event_id().alias("event_id"))
         staffing_events.record_request_events(warehouse, events, withdrawn)
 
@@ -62,6 +61,4 @@ def change_inbox_stream(
         *("request_id", "file_id", "change_type", "position_id", "employee_id", "effective_date"),
         is_filled("approved_by").alias("is_approved"),
     )
-    roster = Inputs(spark, data_dir).roster
-    keyed = staffing_events.with_surrogate_keys(requests, first_positions(roster), first_employees(roster))
-    return keyed.drop("department_sk")
+    return staffing_events.with_surrogate_keys(requests, Inputs(spark, data_dir), warehouse).drop("department_sk")

@@ -16,7 +16,7 @@ def evaluate(spark):
 
     def run(expression, inputs, kind="string"):
         rows = spark.createDataFrame([(value,) for value in inputs], f"value {kind}")
-        return dict(rows.select("value", expression(F.col("value"))).collect())
+        return dict(rows.select("value", expression("value")).collect())
 
     return run
 
