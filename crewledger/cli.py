@@ -9,6 +9,7 @@ from datetime import date
 from pathlib import PurePosixPath
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger import layout
@@ -25,19 +26,32 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, then show the first rows of its result or export all of them."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    spark = SparkSession.getActiveSession() or build_session(options.master, dict(options.conf))
     try:
-        result = options.command(SparkSession.getActiveSession() or build_session(options.master), options)
-    except (DataQualityError, LookupError, ValueError) as problem:
+        result = options.command(spark, options)
+        if options.output:
+            export(result, options.output, options.formats)
+        else:
+            result.show(options.show, truncate=False)
+    except (AnalysisException, DataQualityError, LookupError, ValueError) as problem:
         sys.exit(f"crewledger: {problem}")
-    if options.output:
-        export(result, options.output, options.formats)
-    else:
-        result.show(options.show, truncate=False)
+
+
+def day(text: str) -> date:
+    """A command-line date, as yyyy-MM-dd."""
+    return date.fromisoformat(text)
+
+
+def setting(text: str) -> tuple[str, str]:
+    """A command-line Spark setting, as key=value."""
+    key, value = text.split("=", 1)
+    return key, value
 
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    shared.add_argument("--conf", type=setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
     shared.add_argument("--output", metavar="DIR", help="write the whole result below this folder")
     shared.add_argument("--formats", nargs="+", choices=FORMATS, default=["parquet"], help="formats for --output")
     shared.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print without --output")
@@ -72,7 +86,7 @@ def _option(parameter: inspect.Parameter) -> dict:
     if kind is bool:
         return {"action": "store_true"}
     return {
-        "type": {date: date.fromisoformat, Warehouse: str}.get(kind, kind),
+        "type": {date: day, Warehouse: str}.get(kind, kind),
         "nargs": "*" if get_origin(parameter.annotation) is Sequence else None,
         "default": parameter.default,
         "help": None if parameter.default is None else "default: %(default)s",

@@ -82,8 +82,10 @@ def fan_out(
     """
     ours, theirs = cuts
     piece = list(dict.fromkeys([*ours.piece_keys, *theirs.piece_keys]))
-    # A fixed number of partitions keeps Spark from merging them by their small input size.
-    left = theirs.copy(ours.split(rows, row_id)).repartition(shuffle_partitions(rows.sparkSession), *piece)
+    left = theirs.copy(ours.split(rows, row_id))
+    if ours.pieces or theirs.pieces:
+        # A fixed number of partitions keeps Spark from merging the pieces again for their small input size.
+        left = left.repartition(shuffle_partitions(rows.sparkSession), *piece)
     return _left_join_copies(left, ours.copy(theirs.split(other, other_id)), piece, theirs).drop(ours.column)
 
 

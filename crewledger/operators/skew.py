@@ -28,6 +28,11 @@ _PIECES_PER_LIMIT = 4
 _SAMPLED_ROWS = 200
 
 
+def min_hot_rows(spark: SparkSession) -> int:
+    """The number of rows that one task may always take."""
+    return int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which a shuffle divides its rows."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -44,7 +49,7 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
         """Measure the keys of the rows. This runs a job, so pass a plain scan rather than the result of a shuffle."""
-        share = min(1.0, _SAMPLED_ROWS / _min_rows(rows.sparkSession))
+        share = min(1.0, _SAMPLED_ROWS / min_hot_rows(rows.sparkSession))
         sizes = rows.sample(share, seed=0).select(F.xxhash64(*keys).alias("key"), F.lit(1 / share).alias("size"))
         return cls(keys, {row.key: pieces for row, pieces in _oversized(sizes)})
 
@@ -108,10 +113,6 @@ class HotKeys:
         return F.expr(f"CASE {cases} ELSE 1 END")
 
 
-def _min_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
-
-
 def _oversized(sizes: DataFrame, *details: Column) -> list[tuple[Row, int]]:
     """The keys whose summed ``size`` is over the limit, each with its number of pieces.
 
@@ -123,5 +124,5 @@ def _oversized(sizes: DataFrame, *details: Column) -> list[tuple[Row, int]]:
     if not largest:
         return []
     total, *keys = largest
-    limit = max(_min_rows(sizes.sparkSession), total.size / most)
+    limit = max(min_hot_rows(sizes.sparkSession), total.size / most)
     return [(row, math.ceil(_PIECES_PER_LIMIT * row.size / limit)) for row in keys if row.size > limit]

@@ -39,11 +39,15 @@ class Inputs:
 
     def raw(self, name: str) -> DataFrame:
         """A source table as stored. ``data_dir`` may be a warehouse, and then what was loaded into it comes first."""
-        warehouse, loaded = Warehouse(self.spark, self.data_dir), layout.LOADED_SOURCES.get(name)
-        if loaded and warehouse.exists(loaded):
-            return warehouse.read(loaded).select(*SCHEMAS[name])
+        loaded = layout.LOADED_SOURCES.get(name)
+        if loaded and self._warehouse.exists(loaded):
+            return self._warehouse.read(loaded).select(*SCHEMAS[name])
         return read_table(self.spark, self.data_dir, name)
 
+    @cached_property
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.data_dir)
+
     @cached_property
     def roster(self) -> DataFrame:
         """Every row of today's roster export."""

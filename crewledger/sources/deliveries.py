@@ -1,17 +1,23 @@
 """Delivered files: where they come from, and reading them by header name.
 
 A delivery is one row: ``file_id`` (higher for a later delivery of a name), ``folder``, ``file_name``, ``arrived_at``
-and the file's text in ``content``. Files are parsed where they lie, many at a time, so judging them needs no shuffle.
-Spark's CSV reader would not do: it binds all files to one header by position, and accepts broken quoting.
+and the file's text in ``content``. Ordinary files are examined where they lie, which needs no shuffle; a large one is
+cut into parts that are parsed all over the cluster. Spark's CSV reader would not do: it binds all files to one header
+by position, and accepts broken quoting.
 """
 
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Collection, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.operators.joins import flag_matching
+from crewledger.operators.quality import repeated_combinations
+from crewledger.operators.rows import stack
+from crewledger.operators.skew import min_hot_rows
 from crewledger.sources.tables import file_stream, read_table, stream_table
 
 EXPORT_FOLDER, CHANGE_FOLDER, ENTITY_FOLDER = FOLDERS = ("inbox", "change_requests", "entity_requests")
@@ -20,7 +26,17 @@ EXPORT_FOLDER, CHANGE_FOLDER, ENTITY_FOLDER = FOLDERS = ("inbox", "change_reques
 _FIELD = r'"(?:[^"]++|"")*+"|[^",\r]*+'
 _RECORD = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_WELL_FORMED = """(
+    (header_line IS NULL OR array_size(header) > 0)
+    AND array_distinct(header) = header
+    AND forall(records, record -> array_size(record) = array_size(header))
+) IS TRUE"""
 
+# A file is large if, at a typical line length, it has as many lines as a hot key has rows.
+_BYTES_PER_LINE = 100
+_PARTS_PER_LARGE_FILE = 10
+
+_BODIES = ("content", "payload")
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -41,36 +57,48 @@ def stream_deliveries(
     return _as_deliveries(files.load(drop_dir, recursiveFileLookup=True))
 
 
-def opened(deliveries: DataFrame) -> DataFrame:
-    """Add each file's ``header``, its data ``records`` (arrays of text) and whether it is ``well_formed``.
+def examined(deliveries: DataFrame, findings: Mapping[str, Column], keys: Column | None = None) -> DataFrame:
+    """Add each file's ``header``, its ``record_count``, and whether it is ``well_formed``.
 
     That is so if every non-empty line is an RFC 4180 record with as many fields as a header that repeats no name.
     A delivery may instead carry the bytes of a Parquet file in ``payload``.
+
+    Also adds a flag for each of the ``findings``, and ``repeats_key`` if one of the ``keys`` comes twice. Both are
+    built from ``column_values``; a finding must be true of a file if it is true of any part of it.
     """
-    lines = F.transform(_text_lines("content"), _split_record)
-    if "payload" in deliveries.columns:
-        lines = F.coalesce(lines, F.udf(_parquet_lines, "array<array<string>>", useArrow=True)("payload"))
-    return (
-        _spread(deliveries)
-        .withColumn("_lines", lines)
-        .selectExpr("*", "coalesce(get(_lines, 0), array()) AS header")
-        .selectExpr(
-            "* EXCEPT (_lines)",
-            "slice(_lines, 2, array_size(_lines)) AS records",
-            """(forall(_lines, fields -> array_size(fields) = array_size(header))
-                AND array_distinct(header) = header) IS TRUE AS well_formed""",
-        )
+    keys = F.array_compact(F.array() if keys is None else keys)
+    facts = {"record_count": F.array_size("records"), **findings}
+    size = F.coalesce(*(F.octet_length(body) for body in _BODIES if body in deliveries.columns), F.lit(0))
+    is_large = size > _BYTES_PER_LINE * min_hot_rows(deliveries.sparkSession)
+
+    whole = (
+        _parsed(_with_lines(_spread(deliveries.where(~is_large))))
+        .withColumns({"keys": keys, **facts})
+        .withColumn("repeats_key", F.expr("array_size(array_distinct(keys)) < array_size(keys)"))
+        .select(*deliveries.columns, "header", "well_formed", *facts, "repeats_key")
+    )
+    large = deliveries.where(is_large)
+    if large.isEmpty():
+        return whole
+
+    parts = _parsed(_in_parts(large)).withColumns(facts)
+    merged = parts.groupBy("file_id", "header").agg(
+        F.sum("record_count").alias("record_count"),
+        F.bool_and("well_formed").alias("well_formed"),
+        *(F.bool_or(name).alias(name) for name in findings),
     )
+    repeats = repeated_combinations(parts.select("file_id", F.explode(keys).alias("key")), "file_id", "key")
+    return stack([whole, large.join(flag_matching(merged, repeats, ["file_id"], "repeats_key"), "file_id")])
 
 
 def column_values(name: Column | str) -> Column:
-    """An opened file's values under a header name, one per record; nulls if it has no such column."""
+    """A file's values under a header name, one per record; nulls if it has no such column."""
     place = F.array_position("header", F.lit(name)).cast("int") - 1
     return F.transform("records", lambda record: F.get(record, place))
 
 
 def missing_columns(required: Column) -> Column:
-    """The required names that an opened file's header lacks, in their order."""
+    """The required names that an examined file's header lacks, in their order."""
     return F.array_except(required, "header")
 
 
@@ -81,12 +109,12 @@ def data_lines(deliveries: DataFrame, kept: Sequence[str], names: Collection[str
     """
     values = (f"nullif(get(record, place_of_{name}), '') AS {name}" for name in names)
     return (
-        opened(deliveries)
+        _parsed(_in_parts(deliveries))
         .selectExpr("*", *(f"int(array_position(header, '{name}')) - 1 AS place_of_{name}" for name in names))
-        # With an inner explode Spark would parse every file twice, the first time to drop the empty ones.
-        .selectExpr("*", "posexplode_outer(records) AS (line_number, record)")
-        .where(F.isnotnull("line_number"))
-        .selectExpr("CAST(file_id AS decimal(26)) * 10000000000BD + line_number AS row_id", *kept, *values)
+        # With an inner explode Spark would parse every part twice, the first time to drop the empty ones.
+        .selectExpr("*", "posexplode_outer(records) AS (offset, record)")
+        .where(F.isnotnull("offset"))
+        .selectExpr("CAST(file_id AS decimal(26)) * 10000000000BD + (first_line + offset) AS row_id", *kept, *values)
     )
 
 
@@ -110,30 +138,56 @@ def _spread(deliveries: DataFrame) -> DataFrame:
     return deliveries.repartition("file_id") if is_packed else deliveries
 
 
-def _text_lines(content: str) -> Column:
-    text = F.concat(F.regexp_replace(content, f"^{_BYTE_ORDER_MARK}", ""), F.lit("\n"))
-    return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+def _with_lines(deliveries: DataFrame) -> DataFrame:
+    """Add the first non-empty line as ``header_line`` and the others as ``lines``, which is null without any text."""
+    text = F.concat(F.regexp_replace("content", f"^{_BYTE_ORDER_MARK}", ""), F.lit("\n"))
+    lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    if "payload" in deliveries.columns:
+        lines = F.coalesce(lines, F.udf(_parquet_lines, "array<string>", useArrow=True)("payload"))
+    return deliveries.withColumn("lines", lines).withColumns(
+        {"header_line": F.get("lines", 0), "lines": F.slice("lines", 2, F.array_size("lines"))}
+    )
+
+
+def _in_parts(deliveries: DataFrame) -> DataFrame:
+    """Like ``_with_lines``, but the ``lines`` from each ``first_line`` on are a row that any task may take."""
+    size = math.ceil(min_hot_rows(deliveries.sparkSession) / _PARTS_PER_LARGE_FILE)
+    starts = f"sequence(1, greatest(array_size(lines), 1), {size})"
+    parts = f"inline(transform({starts}, start -> struct(start AS first_line, slice(lines, start, {size}) AS lines)))"
+    files = _with_lines(deliveries).drop(*_BODIES)
+    return files.selectExpr("* EXCEPT (lines)", parts).repartition("file_id", "first_line")
+
+
+def _parsed(texts: DataFrame) -> DataFrame:
+    """Add the ``header`` and the ``records`` as arrays of fields, and whether they are ``well_formed``."""
+    fields = {
+        "header": F.coalesce(_split_record(F.col("header_line")), F.array()),
+        "records": F.transform("lines", _split_record),
+    }
+    return texts.withColumns(fields).withColumn("well_formed", F.expr(_WELL_FORMED))
 
 
 def _split_record(line: Column) -> Column:
     """The fields of a line; null if it is no record. Most lines have no quotes and are simply split."""
+    quote = F.lit('"')
 
     def unquoted(value: Column) -> Column:
-        inner = F.substring(value, 2, F.length(value) - 2)
-        return F.when(value.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(value)
+        inner = F.replace(F.substring(value, 2, F.length(value) - 2), F.lit('""'), quote)
+        return F.when(F.startswith(value, quote), inner).otherwise(value)
 
     raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    is_plain = ~line.contains('"') & ~line.contains("\r")
-    return F.when(is_plain, F.split(line, ",")).when(line.rlike(_RECORD), F.transform(raw_fields, unquoted))
+    is_plain = ~(F.contains(line, quote) | F.contains(line, F.lit("\r")))
+    return F.when(is_plain, F.split(line, ",")).when(F.rlike(line, F.lit(_RECORD)), F.transform(raw_fields, unquoted))
 
 
-def _parquet_lines(payload: bytes | None) -> list[list[str | None]] | None:
-    """The column names and then the rows of a Parquet file as text; None if it cannot be read."""
+def _parquet_lines(payload: bytes | None) -> list[str] | None:
+    """The column names and then the rows of a Parquet file as CSV records; None if it cannot be read."""
     if payload is None:
         return None
     try:
         table = pq.ParquetFile(pa.BufferReader(payload)).read()
-        columns = [column.cast(pa.string()).to_pylist() for column in table.columns]
+        columns = [column.cast(pa.string()).fill_null("").to_pylist() for column in table.columns]
     except (pa.ArrowException, OSError):
         return None
-    return [table.column_names, *map(list, zip(*columns))]
+    rows = (table.column_names, *zip(*columns))
+    return [",".join('"' + value.replace('"', '""') + '"' for value in row) for row in rows]

@@ -10,7 +10,7 @@ Jobs store tables only through this class; where a table format with MERGE is at
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -27,8 +27,8 @@ LAYERS = ("bronze", "silver", "gold")
 
 # The marker holds the schema, since a write without rows may leave no Parquet file to take it from.
 _MARKER = "_COMMITTED"
-# Reading merges a table's upserts, so the table is rewritten once it has this many.
-_UPSERTS_PER_COMPACTION = 50
+# A reader lists and merges all of a table's writes, so the table is rewritten as one once it has this many.
+_WRITES_PER_COMPACTION = 100
 
 # Called with the rows of a write before they count; raises to refuse them.
 Audit = Callable[[DataFrame], None]
@@ -93,7 +93,7 @@ class Warehouse:
 
     def exists(self, table: Table) -> bool:
         """Whether any write to the table has finished."""
-        return bool(self._commits(table))
+        return any(self._commits(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
@@ -116,7 +116,7 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame, once: str = "") -> DataFrame:
         """Add the rows, unless an append labelled ``once`` has finished before. Returns them as stored."""
-        if once and (earlier := [commit for commit in self._commits(table) if commit.label == once]):
+        if once and (earlier := list(self._commits(table, label=once))):
             return self._scan(table, earlier, rows.schema)
         return self._write(table, rows, "append", label=once)
 
@@ -140,8 +140,6 @@ class Warehouse:
         removals = [] if replacing is None else [replacing.selectExpr(*table.key, "true AS _removed").distinct()]
         changed = stack([rows.withColumn("_removed", F.lit(False)), *removals])
         self._write(table, changed, "upsert", audit=audit and (lambda stored: audit(stored.where("NOT _removed"))))
-        if sum(commit.kind == "upsert" for commit in self._live_commits(table)) >= _UPSERTS_PER_COMPACTION:
-            self.compact(table)
 
     def compact(self, table: Table) -> str:
         """Rewrite a table of several writes as one, which makes reading it a plain scan. Returns its folder."""
@@ -157,7 +155,8 @@ class Warehouse:
     def _write(
         self, table: Table, rows: DataFrame, kind: str, label: str = "", audit: Audit | None = None
     ) -> DataFrame:
-        number = max((int(commit.number) for commit in self._commits(table)), default=0) + 1
+        live = self._live_commits(table)
+        number = int(live[-1].number) + 1 if live else 1
         commit = _Commit(f"{number:010d}", kind, uuid.uuid4().hex[:12], label)
         rows.write.parquet(self._folder(table, commit), partitionBy=list(table.partitioned_by))
         stored = self._scan(table, [commit], rows.schema)
@@ -165,6 +164,8 @@ class Warehouse:
             audit(stored)
         with closing(self._files.create(self._marker(table, commit))) as marker:
             marker.writeUTF(rows.schema.json())
+        if kind != "replace" and len(live) + 1 >= _WRITES_PER_COMPACTION:
+            self.compact(table)
         return stored
 
     def _scan(self, table: Table, commits: list[_Commit], schema: StructType) -> DataFrame:
@@ -182,11 +183,18 @@ class Warehouse:
     def _marker(self, table: Table, commit: _Commit | str):
         return self._path(f"{self._folder(table, commit)}/{_MARKER}")
 
-    def _commits(self, table: Table) -> list[_Commit]:
-        markers = [marker for marker in self._files.globStatus(self._marker(table, "*")) or [] if marker.getLen()]
-        names = (marker.getPath().getParent().getName().removeprefix("_commit=") for marker in markers)
-        return sorted(_Commit(*name.split("-", 3)) for name in names)
+    def _commits(self, table: Table, label: str = "*") -> Iterator[_Commit]:
+        """The finished writes, newest first. Hadoop returns the matches of a pattern sorted by name."""
+        pattern = _Commit("*", "*", "*", label)
+        for marker in reversed(self._files.globStatus(self._marker(table, pattern)) or []):
+            if marker.getLen():
+                yield _Commit(*marker.getPath().getParent().getName().removeprefix("_commit=").split("-", 3))
 
     def _live_commits(self, table: Table) -> list[_Commit]:
-        commits = self._commits(table)
-        return commits[max((i for i, commit in enumerate(commits) if commit.kind == "replace"), default=0) :]
+        """The last replace and the writes since, oldest first."""
+        live = []
+        for commit in self._commits(table):
+            live.insert(0, commit)
+            if commit.kind == "replace":
+                break
+        return live

@@ -36,7 +36,7 @@ def run_stream(stream: DataFrame, warehouse: Warehouse, name: str, handle: Batch
         .trigger(**({"processingTime": POLL_INTERVAL} if watch else {"availableNow": True}))
         .foreachBatch(handle)
     )
-    with _state_on_disk(stream.sparkSession):
+    with _stream_defaults(stream.sparkSession):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -61,11 +61,15 @@ def empty_like(stream: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Choose the state store for a query that starts now, unless the session has chosen one."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Choose the state store and its number of partitions for a query that starts now, unless the session has.
+
+    Every batch opens and commits every partition of the state, so the default is one per core.
+    """
+    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -1,6 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
-from crewledger.sources.deliveries import data_lines, opened
+from crewledger.sources.deliveries import column_values, data_lines, examined
 from crewledger.sources.files import export, read_headed_csv
 from tests.support.results import bag
 
@@ -9,12 +10,12 @@ def deliveries(spark, contents):
     return spark.createDataFrame(list(enumerate(contents)), "file_id bigint, content string")
 
 
-def test_only_strict_csv_is_well_formed(spark):
+def test_only_strict_csv_is_well_formed(either_spark):
     sound = ["", "a,b", "\N{BYTE ORDER MARK}a,b\r\n\r\n1,2\r\n", '\n"a",b\n"x,""y""",\n', f'a\n"{"x," * 200_000}"']
     # Corrupted on purpose.
     broken = [None, "a,a\n1,2", "a,b\n1", "a,b\n1,2,3"]
     broken += ['a,b\n1,"2', 'a,b\n1,2"', 'a,b\n"1"x,2', 'a,b\n"1\n2",3', 'a",b']
-    verdicts = opened(deliveries(spark, sound + broken)).orderBy("file_id").select("well_formed").collect()
+    verdicts = examined(deliveries(either_spark, sound + broken), {}).orderBy("file_id").select("well_formed").collect()
     assert [row.well_formed for row in verdicts] == [True] * len(sound) + [False] * len(broken)
 
 
@@ -24,6 +25,18 @@ def test_values_are_found_by_each_files_own_header_and_kept_as_written(spark):
     assert lines.collect() == [(" 1 ", 'x, "y"'), (None, None), ("3", "2"), (None, "4")]
 
 
+def test_a_large_file_is_parsed_by_many_tasks_and_judged_as_one(splitting_spark):
+    keys = [str(number) for number in range(300)]
+    files = deliveries(splitting_spark, ["\n".join(["key", *keys, last]) for last in ("0", "bad")])
+    findings = {"has_bad": F.array_contains(column_values("key"), "bad")}
+    verdicts = examined(files, findings, column_values("key")).select("record_count", "repeats_key", "has_bad")
+    assert sorted(verdicts.collect(), reverse=True) == [(301, True, False), (301, False, True)]
+
+    lines = data_lines(files.where("file_id = 0"), [], ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    assert [line.key for line in sorted(lines)] == [*keys, "0"]
+    assert len({line.task for line in lines}) > 1
+
+
 def test_csv_round_trip_changes_no_value(spark, tmp_path):
     texts = [None, "", " ", " padded ", 'a, "b"', '"', '""', "Ünï 岚", "two\nlines", "back\\slash\\", "#1", "NULL"]
     rows = spark.createDataFrame([(text, flag) for text in texts for flag in (True, None)], "text string, flag boolean")

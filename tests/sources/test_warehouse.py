@@ -53,8 +53,8 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_can_empty_a_key(warehouse,
     assert ("b", 4) in bag(warehouse.read(NOTES))
 
 
-def test_many_upserts_are_compacted_without_changing_the_table(warehouse, notes, monkeypatch):
-    monkeypatch.setattr(storage, "_UPSERTS_PER_COMPACTION", 2)
+def test_many_writes_are_compacted_without_changing_the_table(warehouse, notes, monkeypatch):
+    monkeypatch.setattr(storage, "_WRITES_PER_COMPACTION", 3)
     for rows in ([("a", 1), ("b", 1)], [("a", 2)], [("c", 1)]):
         warehouse.upsert(NOTES, notes(*rows))
     assert bag(warehouse.read(NOTES)) == bag([("a", 2), ("b", 1), ("c", 1)])
