@@ -7,7 +7,7 @@ decides where rows are worked on: results are the same whichever keys are taken
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Self
 
@@ -84,6 +84,18 @@ class HotKeys:
         """Whether a row belongs to a hot key; never null."""
         return F.expr(self._has_hash(list(self.pieces))) if self.pieces else F.lit(False)
 
+    def colocate(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the rows by key once, so that later steps that group by it need no shuffle of their own.
+
+        If a key is hot the rows are left alone, and each of those steps aggregates before it shuffles.
+        """
+        return rows if self.pieces else rows.repartition(*self.keys)
+
+    def per_key(self, rows: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Do ``work`` that treats each key by itself: on the ordinary keys colocated, and on the hot ones apart."""
+        ordinary = work(rows.where(~self.is_hot).repartition(*self.keys))
+        return stack([ordinary, work(rows.where(self.is_hot))]) if self.pieces else ordinary
+
     def split(self, rows: DataFrame, salt: str) -> DataFrame:
         """Put each row into one piece of its key. Rows that are equal in ``salt`` stay together."""
         return rows.withColumn(self.column, F.pmod(F.hash(salt), self._piece_count())) if self.pieces else rows

@@ -27,7 +27,8 @@ def compare_listings(listings: DataFrame, series: DataFrame, key: str, attribute
     """Put each listing of a key beside its neighbours in the series.
 
     Adds the series' columns, ``last_listing`` (a struct of the attributes as last listed, however long ago),
-    ``listed_before`` (in the previous snapshot) and ``dropped_next`` (a next snapshot exists and lacks the key).
+    ``listed_before`` (in the previous snapshot), ``dropped_next`` (a next snapshot exists and lacks the key) and
+    ``listed_later`` (in any later snapshot).
     """
     by_date = Window.partitionBy(key).orderBy("snapshot_date")
     # The series has at most one row per calendar day.
@@ -36,6 +37,7 @@ def compare_listings(listings: DataFrame, series: DataFrame, key: str, attribute
             "last_listing": F.lag(F.struct(*attributes)).over(by_date),
             "listed_before": holds(F.lag("snapshot_date").over(by_date) == F.col("previous_snapshot")),
             "dropped_next": ~F.lead("snapshot_date").over(by_date).eqNullSafe(F.col("next_snapshot")),
+            "listed_later": F.lead("snapshot_date").over(by_date).isNotNull(),
         }
     )
 

@@ -77,6 +77,22 @@ def each_day_once(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     return clip(with_earlier_end(clip(periods), keys).select(*keys, fresh_start.alias("start"), "end"))
 
 
+def uncovered(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The longest periods that none of a key's periods covers. The first has no start, and the last no end."""
+    before_and_after = """stack(
+        2,
+        earlier_end + 1, start - 1, true,
+        greatest(earlier_end, `end`) + 1, NULL, next_start IS NULL
+    ) AS (start, `end`, applies)"""
+    return (
+        with_earlier_end(clip(periods), keys)
+        .withColumn("next_start", F.lead("start").over(Window.partitionBy(*keys).orderBy("start")))
+        .selectExpr(*keys, before_and_after)
+        .where(f"applies AND ({_COVERS_A_DAY}) IS NOT FALSE")
+        .drop("applies")
+    )
+
+
 def holder_timeline(periods: DataFrame, group: str, holder: str) -> DataFrame:
     """For each group, the number of distinct ``holders`` over time."""
     return timeline(each_day_once(periods, [group, holder]), [group], holders=F.lit(1))

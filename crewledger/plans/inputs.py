@@ -1,5 +1,6 @@
 """The source tables of a data folder, cleaned and reduced to the things that jobs talk about."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -25,6 +26,11 @@ def as_periods(rows: DataFrame, start: str = "assignment_start", end: str = "ass
     return rows.withColumns({"start": F.col(start), "end": open_ended(end)})
 
 
+def as_bookings(allocations: DataFrame) -> DataFrame:
+    """One period per employee, position and start, the latest correction winning."""
+    return as_periods(latest_per_key(allocations, BOOKING_KEY))
+
+
 def latest_requests(request_rows: DataFrame, **aggregates: Column) -> DataFrame:
     """The current version of every staffing request."""
     return latest_per_key(request_rows, ["request_id"], REQUEST_ORDER, **aggregates)
@@ -80,8 +86,17 @@ class Inputs:
 
     @cached_property
     def bookings(self) -> DataFrame:
-        """One period per employee, position and start, the latest correction winning."""
-        return as_periods(latest_per_key(self.allocations, BOOKING_KEY))
+        """The allocations with their corrections settled."""
+        return as_bookings(self.allocations)
+
+    @cached_property
+    def allocations_by_person(self) -> DataFrame:
+        """The allocations, for jobs in which every step groups by employee."""
+        return self.busy_people.colocate(self.allocations)
+
+    def per_seat(self, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Do ``work`` on the bookings, for jobs in which every step groups by position."""
+        return self.busy_seats.per_key(self.allocations, lambda allocations: work(as_bookings(allocations)))
 
     @cached_property
     def engagements(self) -> DataFrame:

@@ -16,7 +16,7 @@ from crewledger.operators.ordered import OrderedGroups
 from crewledger.operators.rows import stack
 from crewledger.operators.skew import HotKeys
 from crewledger.operators.timelines import clip, spanning, timeline
-from crewledger.plans.inputs import Inputs, latest_requests
+from crewledger.plans.inputs import Inputs, as_bookings, latest_requests
 
 
 def headcount_by_day(employees: DataFrame, departments: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -117,7 +117,7 @@ def monthly_fte(
 ) -> DataFrame:
     """Turn bookings into full-time equivalents per department and month, weighted by days and allocation factor."""
     inputs = Inputs(spark, data_dir)
-    return monthly_workload(clip(inputs.bookings, first_day, last_day), inputs.busy_people)
+    return monthly_workload(clip(as_bookings(inputs.allocations_by_person), first_day, last_day), inputs.busy_people)
 
 
 def monthly_turnover(

@@ -12,7 +12,7 @@ from crewledger.operators.distributions import histogram, mean, observations, pe
 from crewledger.operators.ordered import top_per_group
 from crewledger.operators.overlaps import count_overlaps, days_shared
 from crewledger.operators.rows import stack
-from crewledger.operators.timelines import clip, holder_timeline, spanning, timeline, with_run_start
+from crewledger.operators.timelines import clip, holder_timeline, uncovered, with_run_start
 from crewledger.plans.inputs import Inputs
 
 
@@ -35,12 +35,9 @@ def seat_states(seats: DataFrame, bookings: DataFrame, engagements: DataFrame, d
     return seats.select("position_id").join(occupied, "position_id", "left").fillna(0).withColumn("status", status)
 
 
-def vacancies(seats: DataFrame, bookings: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The longest periods within the given days in which a listed seat has no booking."""
-    watched = spanning(seats.select("position_id", F.lit(1).alias("listed")), first_day, last_day)
-    booked = clip(bookings, first_day, last_day).select("position_id", "start", "end", F.lit(1).alias("booked"))
-    levels = timeline(stack([watched, booked]), ["position_id"], listed=F.col("listed"), booked=F.col("booked"))
-    return levels.where("listed = 1 AND booked = 0")
+def unbooked(bookings: DataFrame) -> DataFrame:
+    """The periods before, between and after each seat's bookings."""
+    return uncovered(bookings, ["position_id"])
 
 
 def double_filled(bookings: DataFrame) -> DataFrame:
@@ -48,6 +45,19 @@ def double_filled(bookings: DataFrame) -> DataFrame:
     return holder_timeline(bookings, "position_id", "employee_id").where(F.col("holders") > 1)
 
 
+def double_filled_runs(bookings: DataFrame) -> DataFrame:
+    """Each seat's unbroken runs of double-filled days, with the most holders at once and the first day of that."""
+    return (
+        with_run_start(double_filled(bookings), ["position_id"])
+        .groupBy("position_id", F.col("run_start").alias("period_start"))
+        .agg(
+            F.max("end").alias("period_end"),
+            F.max("holders").alias("peak_employees"),
+            F.min_by("start", F.struct(-F.col("holders"), "start")).alias("peak_date"),
+        )
+    )
+
+
 def seat_status_today(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
     """Say whether each seat is vacant, filled or double-filled on one day, counting staff and contractors."""
     inputs = Inputs(spark, data_dir)
@@ -59,7 +69,11 @@ def vacancy_periods(
 ) -> DataFrame:
     """Find every stretch of days in which a seat had nobody allocated."""
     inputs = Inputs(spark, data_dir)
-    return vacancies(inputs.seats, inputs.bookings, first_day, last_day).select(
+    # A seat that was never booked gets a period without start or end, which becomes the whole window.
+    vacancies = inputs.seats.join(inputs.per_seat(unbooked), "position_id", "left").withColumns(
+        {"start": F.greatest("start", F.lit(first_day)), "end": F.least("end", F.lit(last_day))}
+    )
+    return clip(vacancies).select(
         "position_id",
         F.col("start").alias("vacant_from"),
         F.col("end").alias("vacant_to"),
@@ -73,8 +87,8 @@ def time_to_refill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long seats stand empty between two holders, by department and the year in which the gap ends."""
     inputs = Inputs(spark, data_dir)
     gaps = (
-        timeline(inputs.bookings, ["position_id"], booked=F.lit(1))
-        .where(F.col("booked") == 0)
+        inputs.per_seat(unbooked)
+        .where(all_present("start", "end"))
         .join(inputs.seats, "position_id")
         .select("department_id", F.year("end").alias("year"), days_in("start", "end").alias("days"))
     )
@@ -88,15 +102,7 @@ def time_to_refill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_fill_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every unbroken stretch in which two or more people held a seat, and the most who held it at once."""
-    return (
-        with_run_start(double_filled(Inputs(spark, data_dir).bookings), ["position_id"])
-        .groupBy("position_id", F.col("run_start").alias("period_start"))
-        .agg(
-            F.max("end").alias("period_end"),
-            F.max("holders").alias("peak_employees"),
-            F.min_by("start", F.struct(-F.col("holders"), "start")).alias("peak_date"),
-        )
-    )
+    return Inputs(spark, data_dir).per_seat(double_filled_runs)
 
 
 def most_contested_positions(spark: SparkSession, data_dir: str, *, year: int = 2025, top: int = 10) -> DataFrame:

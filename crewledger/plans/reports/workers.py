@@ -12,7 +12,7 @@ from crewledger.operators.joins import lookup
 from crewledger.operators.ordered import OrderedGroups
 from crewledger.operators.rows import latest_per_key, stack
 from crewledger.operators.timelines import clip, timeline, with_run_start
-from crewledger.plans.inputs import Inputs
+from crewledger.plans.inputs import Inputs, as_bookings
 
 FULL_LOAD = Decimal("1.00")
 # A booking above this share of a person's time is where they mainly work.
@@ -109,7 +109,8 @@ def roster_allocation_reconciliation(spark: SparkSession, data_dir: str, *, as_o
 
 def employee_overallocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the unbroken periods in which a person's bookings add up to more than full time."""
-    loads = timeline(Inputs(spark, data_dir).bookings, ["employee_id"], load=F.col("allocation_factor"))
+    bookings = as_bookings(Inputs(spark, data_dir).allocations_by_person)
+    loads = timeline(bookings, ["employee_id"], load=F.col("allocation_factor"))
     return (
         with_run_start(loads.where(F.col("load") > FULL_LOAD), ["employee_id"])
         .groupBy("employee_id", F.col("run_start").alias("period_start"))
@@ -121,7 +122,8 @@ def department_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the yearly flows of people between departments: successive main bookings on another seat and department."""
     inputs = Inputs(spark, data_dir)
     is_main = (F.col("allocation_factor") > MAIN_BOOKING_ABOVE) & F.isnotnull("department_id")
-    main = inputs.bookings.where(is_main).select("employee_id", "start", "row_id", "position_id", "department_id")
+    bookings = as_bookings(inputs.allocations_by_person)
+    main = bookings.where(is_main).select("employee_id", "start", "row_id", "position_id", "department_id")
     careers = OrderedGroups.of(main, ["employee_id"], ["start", "row_id"], inputs.busy_people)
     return (
         careers.previous("before", "position_id", "department_id")

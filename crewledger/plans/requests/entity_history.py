@@ -17,15 +17,7 @@ from crewledger.operators.joins import keep_matching
 from crewledger.operators.rows import delivered_once, stack
 from crewledger.operators.snapshots import compare_listings, snapshot_series
 from crewledger.plans.inputs import Inputs
-from crewledger.plans.models.dimensions import (
-    EMPLOYEE,
-    POSITION,
-    STAMPS,
-    VERSIONED,
-    Dimension,
-    first_employees,
-    first_positions,
-)
+from crewledger.plans.models.dimensions import EMPLOYEE, POSITION, STAMPS, VERSIONED, Dimension
 from crewledger.plans.models.export_history import listings
 from crewledger.plans.requests.entity_lines import daily_entity_changes, lines_for
 from crewledger.session import side_by_side
@@ -67,10 +59,10 @@ def history_after_requests(dimension: Dimension, inputs: Inputs) -> DataFrame:
     return resulting_versions(dimension, whole_ledger(dimension, inputs))
 
 
-def ensure_dimension(warehouse: Warehouse, dimension: Dimension, first_versions: DataFrame) -> None:
-    """Start the stored dimension from its first versions, unless it exists."""
+def ensure_dimension(warehouse: Warehouse, dimension: Dimension, roster: DataFrame) -> None:
+    """Start the stored dimension from the roster, unless it exists."""
     if not warehouse.exists(dimension.table):
-        warehouse.replace(dimension.table, first_versions)
+        warehouse.replace(dimension.table, dimension.first_versions(roster))
 
 
 def apply_requests(warehouse: Warehouse, dimension: Dimension, lines: DataFrame) -> DataFrame:
@@ -86,7 +78,7 @@ def apply_requests(warehouse: Warehouse, dimension: Dimension, lines: DataFrame)
     versions = resulting_versions(dimension, ledger)
 
     warehouse.append_new(layout.ENTITY_CHANGE_VERDICTS, outcomes(dimension, ledger))
-    verdicts = keep_matching(warehouse.read(layout.ENTITY_CHANGE_VERDICTS), ledger, ["first_row_id"])
+    verdicts = warehouse.read(layout.ENTITY_CHANGE_VERDICTS)
     side_by_side(
         warehouse.spark,
         lambda: warehouse.append_new(layout.REFUSED_ENTITY_CHANGES, refused(verdicts)),
@@ -130,10 +122,10 @@ def exported_changes(dimension: Dimension, exports: DataFrame) -> DataFrame:
     is_amended = ~F.col("last_listing").eqNullSafe(F.struct(*tracked))
     listing = change(
         -1,
-        F.when(~F.col("listed_before"), history.LISTED).when(is_amended, history.AMENDED),
+        F.when(is_first, history.LISTED).when(is_amended, history.AMENDED),
         F.when(is_first, F.least(F.expr(dimension.first_start), "snapshot_date")).otherwise(F.col("snapshot_date")),
     )
-    drop = change(1, F.when(F.col("dropped_next"), DEACTIVATE), F.date_sub("next_snapshot", 1))
+    drop = change(1, F.when(F.col("dropped_next") & ~F.col("listed_later"), DEACTIVATE), F.date_sub("next_snapshot", 1))
     return (
         compared.select("*", F.inline(F.array(listing, drop)))
         .where(F.isnotnull("operation"))
@@ -151,8 +143,8 @@ def merged_history(dimension: Dimension, exports: DataFrame, lines: DataFrame) -
 
     An export sets a field only if it says something else than the export before. So a requested value stays until
     the personnel system itself changes that field, and a deactivated entity stays closed while exports merely go on
-    listing it. An entity starts like its first version or with its first export, closes when an export drops it,
-    and opens again when one lists it anew.
+    listing it. An entity starts like its first version or with its first export, and closes when the exports drop it
+    for good. One that is merely left out of some stays open, so that requests dated in the gap still count.
     """
     requested = daily_entity_changes(dimension, lines_for(dimension, lines)).withColumn("turn", F.lit(0))
     changes = stack([exported_changes(dimension, exports), requested])
@@ -181,7 +173,7 @@ def apply_position_requests(spark: SparkSession, data_dir: str, *, warehouse: Wa
     """Apply create, update, deactivate and reactivate requests to the position dimension, keeping every version."""
     warehouse = warehouse or Warehouse.scratch(spark)
     inputs = Inputs(spark, data_dir)
-    ensure_dimension(warehouse, POSITION, first_positions(inputs.roster))
+    ensure_dimension(warehouse, POSITION, inputs.roster)
     return apply_requests(warehouse, POSITION, inputs.entity_lines).drop("manager_sk", *STAMPS)
 
 
@@ -189,7 +181,7 @@ def apply_employee_requests(spark: SparkSession, data_dir: str, *, warehouse: Wa
     """Apply create, update, deactivate and reactivate requests to the employee dimension, keeping every version."""
     warehouse = warehouse or Warehouse.scratch(spark)
     inputs = Inputs(spark, data_dir)
-    ensure_dimension(warehouse, EMPLOYEE, first_employees(inputs.roster))
+    ensure_dimension(warehouse, EMPLOYEE, inputs.roster)
     return apply_requests(warehouse, EMPLOYEE, inputs.entity_lines).drop("source_system", *STAMPS)
 
 

@@ -1,5 +1,8 @@
 """With a third of the rows on one key, no task may get much more than its share."""
 
+from contextlib import redirect_stdout
+from io import StringIO
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from crewledger.operators.joins import fan_out, lookup
 from crewledger.operators.ordered import OrderedGroups
 from crewledger.operators.overlaps import flag_overlaps
 from crewledger.operators.skew import MIN_ROWS_SETTING, HotKeys
+from crewledger.operators.timelines import holder_timeline
 
 ROWS = 30_000
 
@@ -59,6 +63,14 @@ def test_ordered_groups_are_balanced(periods):
     assert largest_share(groups.number("place").rows.where("place > 0")) < 0.15
 
 
+def test_a_chain_of_steps_shuffles_ordinary_keys_once(periods):
+    ordinary = periods.where("seat <> 'pool'")
+    levels = HotKeys.of(ordinary, ["seat"]).per_key(ordinary, lambda rows: holder_timeline(rows, "seat", "person"))
+    with redirect_stdout(StringIO()) as plan:
+        levels.explain()
+    assert plan.getvalue().count("Exchange") == 1
+
+
 def test_adaptive_execution_can_split_a_lookup_in_a_freshly_grouped_table(periods):
     joined = lookup(periods, periods.groupBy("seat").count(), ["seat"], "inner")
     # Spark measures skew in compressed bytes, so the rows have to carry more than their key.
