@@ -33,6 +33,8 @@ _FEATURES = {
 }
 # Precision of the Gaussian prior on each effect; it keeps small departments near their worker type's rate.
 _PRIOR_PRECISION = 8.0
+# Held-out quality stops improving after about half as many.
+_SOLVER_PASSES = 30
 
 
 def labelled_hires(employees: DataFrame, seats: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def train(hires: DataFrame) -> PipelineModel:
     imaginary = hires.sparkSession.range(2, numPartitions=1).selectExpr("CAST(id AS double) AS label", "1L AS count")
     cells = checkpointed(stack([cells, imaginary]))
     penalty = _PRIOR_PRECISION / cells.agg(F.sum("count")).first()[0]
-    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-4)
+    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=_SOLVER_PASSES)
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=1 << 12)
     return Pipeline(stages=[hasher, regression]).fit(cells)
 

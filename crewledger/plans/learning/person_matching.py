@@ -11,12 +11,43 @@ from pyspark.sql import functions as F
 from crewledger.functions.conditions import holds
 from crewledger.functions.dates import months_of
 from crewledger.functions.text import name_words
-from crewledger.operators.joins import flag_matching, keep_matching, lookup
+from crewledger.operators.joins import drop_matching, flag_matching, keep_matching, lookup
+from crewledger.operators.rows import stack
 from crewledger.plans.inputs import Inputs
 from crewledger.sources.scratch import checkpointed
 
 # A hire follows on an engagement if it falls from this many months before the engagement's end to this many after.
 _MONTHS_BEFORE, _MONTHS_AFTER = 1, 3
+# A fit that takes a typing slip is this many times as likely to be chance, for each word that may have been meant.
+_SLIP_DOUBT = 3
+
+
+def with_respellings(people: DataFrame, staff: DataFrame) -> DataFrame:
+    """The people under their own name and, with more ``doubt``, under each that one typing slip may have hidden.
+
+    A word that nobody on the staff bears may stand for one that equals it once either loses a letter. Only words of
+    plain letters are respelt, so the alphabet bounds how many can share such a stem.
+    """
+
+    def stems(words: DataFrame, name: str) -> DataFrame:
+        shortened = "transform(sequence(1, length(word) + 1), place -> overlay(word, '', place, 1))"
+        spelt = words.where(F.col("word").rlike("^[a-z]{4,40}$"))
+        return spelt.selectExpr(f"word AS {name}", f"explode(array_distinct({shortened})) AS stem")
+
+    words = people.withColumn("word", F.explode(F.split("name", " ")))
+    known = staff.select(F.explode(F.split("name", " ")).alias("word")).distinct()
+    meanings = (
+        stems(drop_matching(words.select("word").distinct(), known, ["word"]), "word")
+        .join(stems(known, "meant"), "stem")
+        .groupBy("word")
+        .agg(F.collect_set("meant").alias("meanings"))
+    )
+    corrected = {
+        "name": F.expr("array_join(sort_array(array_union(array_remove(split(name, ' '), word), array(meant))), ' ')"),
+        "doubt": _SLIP_DOUBT * F.array_size("meanings"),
+    }
+    slips = lookup(words, meanings, ["word"], "inner").withColumn("meant", F.explode("meanings"))
+    return stack([people.withColumn("doubt", F.lit(1)), slips.withColumns(corrected).select(*people.columns, "doubt")])
 
 
 def best_candidates(engagements: DataFrame, staff: DataFrame) -> DataFrame:
@@ -33,17 +64,19 @@ def best_candidates(engagements: DataFrame, staff: DataFrame) -> DataFrame:
     )
     commonness = theirs.groupBy(*circumstance).agg((F.count("*") / staff_size).alias("share"))
 
-    named = checkpointed(keep_matching(engagements, staff, ["name"]))
+    named = checkpointed(keep_matching(with_respellings(engagements, staff), staff, ["name"]))
     end = F.col("assignment_end")
     hire_months = F.explode_outer(months_of(F.add_months(end, -_MONTHS_BEFORE), F.add_months(end, _MONTHS_AFTER)))
-    ours = _circumstances(named.withColumn("month", hire_months), "contractor_id").distinct()
+    ours = _circumstances(named.withColumn("month", hire_months), "contractor_id", "doubt").distinct()
+    # A similar name alone is no evidence.
+    ours = ours.where("doubt = 1 OR evidence <> 'name'")
     ours = lookup(ours, commonness, circumstance, "inner", match_nulls=True)
     ours = lookup(ours, fitting, ["name", *circumstance], match_nulls=True)
     ours = lookup(ours, _expected_namesakes(named, staff, staff_size), ["name"])
     return (
-        ours.groupBy("contractor_id", "evidence")
+        ours.groupBy("contractor_id", F.expr("if(doubt > 1, 'similar ' || evidence, evidence)").alias("evidence"))
         .agg(
-            F.sum(F.col("namesakes") * F.col("share")).cast("float").alias("chance_matches"),
+            F.expr("float(sum(namesakes * share * doubt)) AS chance_matches"),
             F.sum("candidates").alias("candidates"),
             F.min("candidate_id").alias("candidate_id"),
         )
@@ -63,9 +96,11 @@ def link_contractors(engagements: DataFrame, employees: DataFrame, max_chance: f
     take the employee's id.
     """
     staff = checkpointed(employees.select("employee_id", "position_id", "hire_date", _name()))
-    engagements = engagements.select(
-        F.col("employee_id").alias("contractor_id"), "row_id", "employee_name", "position_id", "assignment_end", _name()
-    ).where(F.isnotnull("contractor_id"))
+    engagements = checkpointed(
+        engagements.withColumnRenamed("employee_id", "contractor_id")
+        .where(F.isnotnull("contractor_id"))
+        .select("contractor_id", "row_id", "employee_name", "position_id", "assignment_end", _name())
+    )
     contractors = engagements.groupBy("contractor_id").agg(
         F.max_by("employee_name", F.struct(F.isnotnull("name"), "row_id")).alias("contractor_name")
     )
@@ -109,7 +144,7 @@ def _name() -> Column:
     return F.nullif(F.array_join(words, " "), F.lit("")).alias("name")
 
 
-def _circumstances(people: DataFrame, identity: str) -> DataFrame:
+def _circumstances(people: DataFrame, *kept: str) -> DataFrame:
     """A row for each kind of evidence that a person's seat and month allow, with the parts that it compares."""
     seat, month = F.col("position_id"), F.col("month")
 
@@ -124,7 +159,7 @@ def _circumstances(people: DataFrame, identity: str) -> DataFrame:
         evidence("name, seat", by_seat=True, by_month=False),
         evidence("name, hire date, seat", by_seat=True, by_month=True),
     )
-    return people.select(identity, "name", F.inline(kinds)).where(F.isnotnull("evidence"))
+    return people.select(*kept, "name", F.inline(kinds)).where(F.isnotnull("evidence"))
 
 
 def _expected_namesakes(people: DataFrame, staff: DataFrame, staff_size: int) -> DataFrame:

@@ -143,7 +143,7 @@ def _with_lines(deliveries: DataFrame) -> DataFrame:
     text = F.concat(F.regexp_replace("content", f"^{_BYTE_ORDER_MARK}", ""), F.lit("\n"))
     lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
     if "payload" in deliveries.columns:
-        lines = F.coalesce(lines, F.udf(_parquet_lines, "array<string>", useArrow=True)("payload"))
+        lines = F.coalesce(lines, _parquet_lines("payload"))
     return deliveries.withColumn("lines", lines).withColumns(
         {"header_line": F.get("lines", 0), "lines": F.slice("lines", 2, F.array_size("lines"))}
     )
@@ -180,14 +180,20 @@ def _split_record(line: Column) -> Column:
     return F.when(is_plain, F.split(line, ",")).when(F.rlike(line, F.lit(_RECORD)), F.transform(raw_fields, unquoted))
 
 
-def _parquet_lines(payload: bytes | None) -> list[str] | None:
-    """The column names and then the rows of a Parquet file as CSV records; None if it cannot be read."""
-    if payload is None:
-        return None
-    try:
-        table = pq.ParquetFile(pa.BufferReader(payload)).read()
-        columns = [column.cast(pa.string()).fill_null("").to_pylist() for column in table.columns]
-    except (pa.ArrowException, OSError):
-        return None
-    rows = (table.column_names, *zip(*columns))
-    return [",".join('"' + value.replace('"', '""') + '"' for value in row) for row in rows]
+def _parquet_lines(payload: str) -> Column:
+    """The column names and then the rows of a Parquet file as CSV records; null if it cannot be read."""
+
+    # Being nested, the function travels to the executors whole, and they do not need this package.
+    @F.udf("array<string>", useArrow=True)
+    def decoded(file: bytes | None) -> list[str] | None:
+        if file is None:
+            return None
+        try:
+            table = pq.ParquetFile(pa.BufferReader(file)).read()
+            columns = [column.cast(pa.string()).fill_null("").to_pylist() for column in table.columns]
+        except (pa.ArrowException, OSError):
+            return None
+        rows = (table.column_names, *zip(*columns))
+        return [",".join('"' + value.replace('"', '""') + '"' for value in row) for row in rows]
+
+    return decoded(payload)

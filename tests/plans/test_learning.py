@@ -118,6 +118,10 @@ def test_hired_contractors_are_recognised_and_mere_namesakes_are_not(spark, tabl
         for number in range(600)
     ]
     twins = [staff[99] | {"employee_id": "TWIN"}]
+    slips = {40: ("Ingrid Lindqvist", "Ingrid Lindquist"), 41: ("Matthias Okoro", "Mathias Okoro")}
+    slips |= {42: ("Priya Raman", "Priya Ramna"), 43: ("Wen Zhao", "Wen Zhaoo")}
+    for number, (name, _) in slips.items():
+        staff[number]["employee_name"] = name
 
     def engagement(key, employee, **changes):
         first, last = employee["employee_name"].replace("é", "e").upper().split()
@@ -126,14 +130,15 @@ def test_hired_contractors_are_recognised_and_mere_namesakes_are_not(spark, tabl
 
     hired = [engagement(f"C{number}", staff[number]) for number in range(20)]
     hired += [engagement(f"C{number}", staff[number], position_id="ELSEWHERE") for number in range(20, 40)]
+    hired += [engagement(f"C{number}", staff[number], contractor_name=typed) for number, (_, typed) in slips.items()]
     others = {
         "possible": engagement("NAMESAKE", staff[50], position_id="ELSEWHERE", end_date="2010-01-01"),
         "ambiguous": engagement("EITHER", staff[99]),
-        "unmatched": engagement("STRANGER", staff[60], contractor_name=None),
+        "unmatched": engagement("STRANGER", staff[60], contractor_name="Ingrid Lindkvist", end_date="2010-01-01"),
         "same_id": engagement("E70", staff[71]),
     }
     data_dir = tables(erp_roster=staff + twins, contractor_tracking=hired + hired[:5] + list(others.values()))
     found = match_contractors_to_staff(spark, data_dir).select("contractor_id", "status", "person_id")
 
     unlinked = [(row["contractor_id"], status, row["contractor_id"]) for status, row in others.items()]
-    assert bag(found) == bag([(f"C{number}", "matched", f"E{number}") for number in range(40)] + unlinked)
+    assert bag(found) == bag([(f"C{number}", "matched", f"E{number}") for number in range(44)] + unlinked)

@@ -39,6 +39,7 @@ def test_a_large_file_is_parsed_by_many_tasks_and_judged_as_one(splitting_spark)
 
 def test_csv_round_trip_changes_no_value(spark, tmp_path):
     texts = [None, "", " ", " padded ", 'a, "b"', '"', '""', "Ünï 岚", "two\nlines", "back\\slash\\", "#1", "NULL"]
+    texts += ["two\r\nlines", "two\rlines", "\t", "\n"]
     rows = spark.createDataFrame([(text, flag) for text in texts for flag in (True, None)], "text string, flag boolean")
     export(rows, str(tmp_path), ["csv"])
     read = read_headed_csv(spark, str(tmp_path / "csv"), {"flag": "boolean", "text": "string"})

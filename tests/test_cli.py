@@ -33,6 +33,14 @@ def test_stored_tables_can_be_listed_queried_and_compacted(tables, warehouse, ca
     assert capsys.readouterr().out.count("_commit=") == 1
 
 
+def test_a_master_list_is_loaded_by_its_file_name_and_can_be_published(spark, tmp_path, warehouse):
+    path = tmp_path / "change_reasons.csv"
+    path.write_text("change_reason_sk,change_reason_name,description,is_active\nHIRING,Hiring,,true\n")
+    main(["load_lists", str(path), "--warehouse", warehouse.root])
+    main(["publish", "--warehouse", warehouse.root])
+    assert spark.table("gold.change_reasons").collect() == [("HIRING", "Hiring", None, True)]
+
+
 def test_failed_data_tests_end_the_program_with_a_message(tables):
     with pytest.raises(SystemExit, match="employee_id_not_null"):
         main(["gold_schema_tests", "--strict", "--data-dir", tables(erp_roster=[{"position_id": "P1"}])])
