@@ -34,7 +34,7 @@ def open_ended(end: Column | str) -> Column:
 
 def covers(start: str, end: str, day: date) -> Column:
     """Whether the period includes the day. Without a start it includes none; without an end it is running."""
-    return F.coalesce(F.lit(day).between(F.col(start), open_ended(end)), F.lit(False))
+    return F.isnotnull(start) & F.lit(day).between(F.col(start), open_ended(end))
 
 
 def days_in(start: Column | str, end: Column | str) -> Column:

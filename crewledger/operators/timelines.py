@@ -18,11 +18,12 @@ _COVERS_A_DAY = "start <= `end`"
 def clip(periods: DataFrame, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
     """Cut the periods to the given days and drop those that cover none: undated, reversed or outside."""
     clipped = periods.where(_COVERS_A_DAY)
-    if first_day:
-        clipped = clipped.withColumn("start", F.greatest("start", F.lit(first_day)))
+    # Each bound is tested before its date is changed, so that the test can reach the scan.
     if last_day:
-        clipped = clipped.withColumn("end", F.least("end", F.lit(last_day)))
-    return clipped.where(_COVERS_A_DAY)
+        clipped = clipped.where(F.col("start") <= last_day).withColumn("end", F.least("end", F.lit(last_day)))
+    if first_day:
+        clipped = clipped.where(F.col("end") >= first_day).withColumn("start", F.greatest("start", F.lit(first_day)))
+    return clipped
 
 
 def spanning(rows: DataFrame, first_day: date, last_day: date) -> DataFrame:

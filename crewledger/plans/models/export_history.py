@@ -9,6 +9,7 @@ from crewledger.functions.keys import surrogate_key
 from crewledger.functions.text import proper_case
 from crewledger.operators.joins import lookup_as_of
 from crewledger.operators.rows import latest_per_key
+from crewledger.operators.skew import HotKeys
 from crewledger.operators.snapshots import compare_listings, snapshot_series, snapshot_versions
 from crewledger.plans.inputs import Inputs
 from crewledger.plans.models.dimensions import POSITION
@@ -16,8 +17,8 @@ from crewledger.sources.warehouse import Warehouse, stamped
 
 
 def listings(exports: DataFrame, key: str) -> DataFrame:
-    """One row per export and entity: the last that the export has for it."""
-    return latest_per_key(exports, [key, "snapshot_date"])
+    """One row per export and entity: the last that the export has for it, ready for windows over the entity."""
+    return latest_per_key(HotKeys.of(exports, [key]).colocate(exports), [key, "snapshot_date"])
 
 
 def employee_versions(exports: DataFrame) -> DataFrame:
@@ -97,6 +98,7 @@ def roster_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def allocation_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every allocation's position as the exports knew it when the allocation began, not as it is now."""
     inputs = Inputs(spark, data_dir)
-    known = listings(inputs.roster_archive, "position_id").select("position_id", "snapshot_date", *POSITION.exported)
+    listing = ["position_id", "snapshot_date"]
+    known = latest_per_key(inputs.roster_archive, listing).select(*listing, *POSITION.exported)
     allocations = inputs.allocations.select("row_id", "position_id", "assignment_start")
     return lookup_as_of(allocations, known, inputs.busy_seats, day="assignment_start", since="snapshot_date")

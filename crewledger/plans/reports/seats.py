@@ -108,14 +108,14 @@ def double_fill_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_contested_positions(spark: SparkSession, data_dir: str, *, year: int = 2025, top: int = 10) -> DataFrame:
     """Rank, within each department, the seats that were double-filled on the most days of a year."""
     inputs = Inputs(spark, data_dir)
-    contested = (
-        double_filled(clip(inputs.bookings, date(year, 1, 1), date(year, 12, 31)))
-        .groupBy("position_id")
-        .agg(F.sum(days_in("start", "end")).cast("int").alias("double_filled_days"))
-        .join(inputs.seats, "position_id")
-    )
-    ranked = top_per_group(contested, ["department_id"], [F.desc("double_filled_days"), "position_id"], top)
-    return ranked.select("department_id", "place", "position_id", "double_filled_days")
+
+    def contested_days(bookings: DataFrame) -> DataFrame:
+        periods = double_filled(clip(bookings, date(year, 1, 1), date(year, 12, 31)))
+        return periods.groupBy("position_id").agg(F.sum(days_in("start", "end")).cast("int").alias("days"))
+
+    contested = inputs.per_seat(contested_days).join(inputs.seats, "position_id")
+    ranked = top_per_group(contested, ["department_id"], [F.desc("days"), "position_id"], top)
+    return ranked.selectExpr("department_id", "place", "position_id", "days AS double_filled_days")
 
 
 def overlap_partner_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,9 @@ def fold_requests(lines: DataFrame, keys: Sequence[str] = ("request_id",)) -> Da
     """
     entry = F.when(F.isnotnull("field_name"), F.struct(F.col("field_name").alias("name"), "value"))
     id_field = F.when(F.col("entity_type").isin(*ENTITY_TYPES), F.concat(F.lower("entity_type"), F.lit("_id")))
+    lines = lines.where(all_present(*keys))
     return (
-        delivered_once(lines.where(all_present(*keys)), *keys, *LINE_COLUMNS)
+        delivered_once(HotKeys.of(lines, keys).colocate(lines), *keys, *LINE_COLUMNS)
         .groupBy(*keys, "field_name")
         .agg(
             F.min(F.struct(F.col("row_id").alias("first_row_id"), *HEADING)).alias("heading"),
@@ -106,9 +107,10 @@ def stale_updates(lines: DataFrame) -> DataFrame:
     """The UPDATE lines whose stated old value is not what the line before set the same field to."""
     field = ["entity_type", "entity_id", "field_name"]
     settings = lines.where(F.col("operation").isin(CREATE, UPDATE) & all_present(*field, "effective_date"))
-    rows = delivered_once(settings, *field, "effective_date", "operation", "old_value", "new_value")
+    hot = HotKeys.of(settings, field)
+    rows = delivered_once(hot.colocate(settings), *field, "effective_date", "operation", "old_value", "new_value")
     return (
-        OrderedGroups.of(rows, field, ["effective_date", "row_id"], HotKeys.of(settings, field))
+        OrderedGroups.of(rows, field, ["effective_date", "row_id"], hot)
         .previous("before", "row_id", "new_value")
         .rows.where((F.col("operation") == UPDATE) & F.isnotnull("before") & (F.col("old_value") != ""))
         .where(~F.col("old_value").eqNullSafe(F.col("before.new_value")))

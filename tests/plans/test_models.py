@@ -10,6 +10,7 @@ from crewledger.plans.models.build import refresh_from_inbox, warehouse_build
 from crewledger.plans.models.date_dimension import date_dimension
 from crewledger.plans.models.dimensions import POSITION, first_positions
 from crewledger.plans.models.events import fact_event_append, fact_occupancy_event
+from crewledger.plans.models.staging import stg_erp_roster
 from tests.support.results import FragileWarehouse, bag, expected, stored_tables, values
 
 HIRE = {"employee_id": "E1", "position_id": "P1", "employee_type": "FULL-TIME", "hire_date": date(2024, 1, 1)}
@@ -40,6 +41,16 @@ def test_a_build_names_what_it_does_not_know_or_lacks(spark, awkward_dir):
         warehouse_build(spark, awkward_dir, only=["dim_position"])
 
 
+def test_staging_again_adds_no_rows_and_renews_their_load_time(spark, tables, warehouse):
+    data_dir = tables(erp_roster=[HIRE])
+    load_times = []
+    for _ in range(2):
+        stg_erp_roster(spark, data_dir, warehouse=warehouse)
+        load_times += values(warehouse.read(layout.STG_ERP_ROSTER), "_loaded_at")
+    first, second = load_times
+    assert first < second
+
+
 def test_a_dimension_with_a_repeated_key_is_not_published(spark, tables, warehouse):
     versions = first_positions(Inputs(spark, tables(erp_roster=[HIRE])).roster)
     with pytest.raises(DataQualityError, match="position_sk_unique"):
