@@ -56,6 +56,7 @@ def _throw(
     size = signatures.shape[1]
     square, number = runs(_POISSON[squares >> 48])
     darts = combine(squares[square], number)
-    arrival = np.where(darts >> 16 & 0xFFFF <= covered[square], time[square].view(np.uint64) << 32 | darts >> 32, NO_DART)
+    hits = (darts >> 16 & 0xFFFF) <= covered[square]
+    arrival = np.where(hits, time[square].view(np.uint64) << 32 | darts >> 32, NO_DART)
     coordinate = ((darts & 0xFFFF) * size >> 16).view(np.int64)
     np.minimum.at(signatures.reshape(-1), owner[square] * size + coordinate, arrival)

@@ -10,7 +10,12 @@ KEYWORDS = (
 )
 
 # Versions of the GNU licences: the short name, the words before "general public license", and the version numbers.
-_GNU = {"AGPL": ("affero ", ["3.0"]), "LGPL": ("(?:lesser|library) ", ["2.0", "2.1", "3.0"]), "GPL": ("", ["2.0", "3.0"])}
+_GNU = {
+    "AGPL": ("affero ", ["3.0"]),
+    "LGPL": ("(?:lesser|library) ", ["2.0", "2.1", "3.0"]),
+    "GPL": ("", ["2.0", "3.0"]),
+}
+_OR_LATER = "(?: of the license)? or (?:at your option )?(?:any )?later"
 # Creative Commons conditions in their usual order, and the versions of these licences.
 _CC_CONDITIONS = {"NC": "(?:nc|non ?commercial)", "SA": "(?:sa|share ?alike)", "ND": "(?:nd|no ?deriv\\w*(?: works)?)"}
 _CC_KINDS = [("NC", "SA"), ("NC", "ND"), ("NC",), ("SA",), ("ND",), ()]
@@ -28,7 +33,7 @@ def _gnu_names() -> dict[str, str]:
         name = f"(?:gnu )?(?:{words}general public license(?: {short.lower()})?|{short.lower()}(?: license)?)"
         for version in versions:
             numbered = f"{name}(?: as published by the free software foundation)?(?: either)? ?{_version(version)}"
-            names[f"{short}-{version}-or-later"] = f"{numbered}(?: of the license)? or (?:at your option )?(?:any )?later"
+            names[f"{short}-{version}-or-later"] = numbered + _OR_LATER
             names[f"{short}-{version}-only"] = numbered
         names[short] = name
     return names
@@ -82,7 +87,7 @@ SENTENCES = {
     "no_copying": "(?:not|no part .*) be (?:reproduced|copied|redistributed) .*without .*permission",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "the above copyright notice and this permission notice (?:\\w+ ){0,4}shall be included in all copies",
-    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": "redistributions of source code must retain the (?:above )?copyright notice",
     "bsd_binary": "redistributions in binary form must reproduce the (?:above )?copyright notice",

@@ -1,4 +1,4 @@
-"""Dropping lines whose template recurs across documents, with the fixed-depth parse tree of Drain (He and others, 2017).
+"""Dropping lines whose template recurs across documents, by a fixed-depth parse tree (Drain; He and others, 2017).
 
 Tokens with a digit, an ``@`` or a ``://`` are variable from the start. A line's token count and leading tokens are
 its path through the tree to a *leaf*. Drain then meets the lines of a leaf one after the other; here they are counted
@@ -135,7 +135,8 @@ def _masked(line: Column) -> Column:
         return let(masked, lambda general: F.when(general.rlike(r"[^<*> ]"), general).otherwise(tidy))
 
     needs_work = line.rlike(r"[0-9@/\x09-\x0D]") | line.contains("  ")
-    return F.when(needs_work, let(F.trim(F.regexp_replace(line, r"\s+", " ")), without_variables)).otherwise(F.trim(line))
+    single_spaced = F.trim(F.regexp_replace(line, r"\s+", " "))
+    return F.when(needs_work, let(single_spaced, without_variables)).otherwise(F.trim(line))
 
 
 def _token_count(masked: Column) -> Column:

@@ -97,7 +97,7 @@ def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Shard:
-    """The forest over some vectors. A key is a tree's number followed by a hash string, so one array holds all trees."""
+    """The forest over some vectors. A key is a tree's number and then a hash string, so one array holds all trees."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, forest: Forest):
         self._ids, self._vectors = ids, vectors

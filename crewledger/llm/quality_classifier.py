@@ -61,7 +61,8 @@ class QualityModel:
             least = np.partition(cosines, last, axis=1)[:, [last]]
             text, example = np.nonzero(cosines > np.maximum(least - 1e-9, 1e-9))
             weights = cosines[text, example]
-            total, votes = (np.bincount(text, share, len(cosines)) for share in (weights, weights * self.labels[example]))
+            total = np.bincount(text, weights, len(cosines))
+            votes = np.bincount(text, weights * self.labels[example], len(cosines))
             np.divide(votes, total, out=scores[start : start + _BLOCK_ROWS], where=total > 0)
         return scores.round(9)
 

@@ -15,7 +15,15 @@ from crewledger.llm.batches import offsets_of, to_lists
 from crewledger.llm.prefix_bpe import PrefixEncoder
 from crewledger.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, encoded_documents
 from crewledger.llm.tokenizer import Tokenizer, tokenizer_file
-from tests.llm.corpus import ODD_TEXTS, frame, library_ids, library_tokenizer, prose, sample_texts, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    frame,
+    library_ids,
+    library_tokenizer,
+    prose,
+    sample_texts,
+    with_clashing_columns,
+)
 from tests.support.results import bag
 
 BOTH = pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])

@@ -12,8 +12,8 @@ BSD_NAME = "3. No name may be used to endorse or promote products derived from t
 MIT_GRANT = "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this software."
 MIT_NOTICE = "# The above copyright notice and this permission notice shall be included in all copies."
 GNU_NOTICE = (
-    "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by\n"
-    "the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."
+    "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published\n"
+    "by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."
 )
 
 CASES = {
@@ -29,7 +29,7 @@ CASES = {
     "// SPDX-License-Identifier: MIT OR Apache-2.0": (["Apache-2.0", "MIT"], "permissive"),
     "Title: notes\nLicense: CC0": (["CC0-1.0"], "public_domain"),
     "Licensed under a Creative Commons Attribution-ShareAlike 4.0 License.": (["CC-BY-SA-4.0"], "copyleft"),
-    "RELEASED UNDER THE MIT LICENCE\nPhotos licensed under CC BY-NC-ND 3.0": (["CC-BY-NC-ND-3.0", "MIT"], "non_commercial"),
+    "RELEASED UNDER THE MIT LICENCE\nArt shared under CC BY-NC-ND 3.0": (["CC-BY-NC-ND-3.0", "MIT"], "non_commercial"),
     f"{HOLDER}\nLicensed under the Apache License, Version 2.0 (the 'License').": (["Apache-2.0"], "permissive"),
     HOLDER: (["All-Rights-Reserved"], "proprietary"),
     "This work is not licensed under the GPL, and it isn't released under the MIT License.": ([], "none"),

@@ -49,7 +49,8 @@ def test_each_stage_takes_effect_and_hands_on_the_same_columns(spark, folder):
     good = [None, 20, 21, *range(21, 41)]
     assert kept == [[*good, *range(50, 70), 80, 81], [*good, 80, 81], [*good, 80, 81], [None, *range(20, 41)]]
     texts = CLEAN | {20: f"{CLEAN[20]}\n{FOOTER}"}
-    assert bag(docs.select("doc_id", "text", "n_chars", "score")) == bag((k, t, len(t), "theirs") for k, t in texts.items())
+    wanted = [(key, text, len(text), "theirs") for key, text in texts.items()]
+    assert bag(docs.select("doc_id", "text", "n_chars", "score")) == bag(wanted)
 
 
 def test_the_packed_ids_are_those_of_the_clean_documents(spark, folder):

@@ -46,7 +46,8 @@ def test_odd_repeated_and_long_rows_are_scored_on_their_whole_text(spark, model)
     scored = classifier.score(docs, model).collect()
     scores = {row.doc_id: row.score for row in scored}
 
-    assert len(scored) == len(rows) and all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored)
+    assert len(scored) == len(rows)
+    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored)
     assert [scores[key] for key in (0, 1, 2, 20, None, 21)] == [0.75, 0.75, 0.75, 1, 0, 0]
     kept = [(*row, "theirs", "theirs", "theirs") for row in rows if scores[row[0]] >= 0.3]
     assert bag(classifier.keep_predicted(docs, model)) == bag(kept)

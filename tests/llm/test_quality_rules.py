@@ -70,7 +70,7 @@ def test_policies_decide_from_the_stored_bits_alone(entries):
 def test_ablations_count_what_switching_one_rule_would_change(entries):
     report = {row.rule: row for row in rules.ablations(entries).collect()}
     capitals, bullets = report["capitals"], report["bullet_lines"]
-    assert (capitals.in_policy, capitals.failed_docs, capitals.docs_at_stake, capitals.words_at_stake) == (True, 2, 1, 80)
+    assert capitals.in_policy and (capitals.failed_docs, capitals.docs_at_stake, capitals.words_at_stake) == (2, 1, 80)
     assert (capitals.always_with, capitals.ever_with) == (BITS["capitals"], BITS["capitals"] | BITS["too_few_words"])
     assert (bullets.in_policy, bullets.docs_at_stake, bullets.words_at_stake) == (False, 1, 60)
 

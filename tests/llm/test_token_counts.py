@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 from crewledger.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, line_token_counts
 from crewledger.llm.token_counts import CROSSING_RULES, count_field_tokens, count_section_tokens, line_sections
 from crewledger.llm.tokenizer import tokenizer_file
-from tests.llm.corpus import ODD_TEXTS, frame, library_ids, library_tokenizer, prose, sample_texts, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    frame,
+    library_ids,
+    library_tokenizer,
+    prose,
+    sample_texts,
+    with_clashing_columns,
+)
 from tests.support.results import bag
 
 SECTIONED = "doc_id bigint, text string, parts array<struct<name: string, start: int, length: int>>"
@@ -59,7 +67,7 @@ def test_sections_are_cut_to_the_text_and_to_each_other(spark):
 
 
 def test_fields_are_encoded_together_and_the_separators_counted_apart(spark):
-    rows = spark.createDataFrame([(1, "Hello", None, "big world")], "doc_id int, title string, lead string, text string")
+    rows = frame(spark, [(1, "big world")]).selectExpr("*", "'Hello' AS title", "string(NULL) AS lead")
     counts = count_field_tokens(rows.coalesce(1), ["title", "lead", "text"], tokenizer_file(BYTE_TOKENIZER))
     assert bag(counts.select("name", "n_tokens")) == bag([("title", 1), ("lead", 0), ("text", 2), (None, 2)])
 
