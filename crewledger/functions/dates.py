@@ -22,6 +22,11 @@ def valid_date(text: Column | str) -> Column:
     return F.when(trimmed.rlike(_ISO_DAY), trimmed.try_cast("date"))
 
 
+def valid_date_sql(column: str) -> str:
+    """``valid_date`` as SQL text, for views."""
+    return f"if(trim(`{column}`) RLIKE r'{_ISO_DAY}', try_cast(trim(`{column}`) AS date), NULL)"
+
+
 def compact_date(text: Column | str) -> Column:
     """The date, if the text is exactly yyyyMMdd and a real day; else null."""
     return F.when(F.length(text) == 8, valid_date(F.regexp_replace(text, r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3")))
@@ -66,6 +71,12 @@ def sunday_week(day: Column | str) -> Column:
     return F.floor((F.dayofyear(day) + 7 - F.dayofweek(day)) / 7).cast("int")
 
 
+def fiscal_period(day: Column | str, start_month: int) -> dict[str, Column]:
+    """The day's ``fiscal_quarter`` and ``fiscal_year``. A fiscal year is named for the year it ends in."""
+    shifted = F.add_months(day, (13 - start_month) % 12)
+    return {"fiscal_quarter": F.quarter(shifted), "fiscal_year": F.year(shifted)}
+
+
 def month_start(day: date, months_later: int = 0) -> date:
     """First day of the day's month, or of a month before or after it."""
     year, month = divmod(day.year * 12 + day.month - 1 + months_later, 12)

@@ -18,36 +18,38 @@ from crewledger.sources.scratch import checkpointed
 
 # A hire follows on an engagement if it falls from this many months before the engagement's end to this many after.
 _MONTHS_BEFORE, _MONTHS_AFTER = 1, 3
-# A fit that takes a typing slip is this many times as likely to be chance, for each word that may have been meant.
+# A fit that takes a typing slip is this many times as likely to be chance, for each name that may have been meant.
 _SLIP_DOUBT = 3
+# Short words are one slip from many others, so the doubt counts again for each letter that a word has less than this.
+_SHORT_WORD = 4
 
 
 def with_respellings(people: DataFrame, staff: DataFrame) -> DataFrame:
     """The people under their own name and, with more ``doubt``, under each that one typing slip may have hidden.
 
-    A word that nobody on the staff bears may stand for one that equals it once either loses a letter. Only words of
-    plain letters are respelt, so the alphabet bounds how many can share such a stem.
+    A name that nobody on the staff bears may stand for one that differs in a single word, if the two words are equal
+    once either loses a letter. Names are joined by that stem together with all their other words, so few ever meet.
     """
 
-    def stems(words: DataFrame, name: str) -> DataFrame:
-        shortened = "transform(sequence(1, length(word) + 1), place -> overlay(word, '', place, 1))"
-        spelt = words.where(F.col("word").rlike("^[a-z]{4,40}$"))
-        return spelt.selectExpr(f"word AS {name}", f"explode(array_distinct({shortened})) AS stem")
+    def stems(names: DataFrame) -> DataFrame:
+        shortened = "transform(sequence(1, length(word) + 1), place -> xxhash64(rest, overlay(word, '', place, 1)))"
+        return (
+            names.selectExpr("name", "explode(split(name, ' ')) AS word")
+            .selectExpr("*", "xxhash64(array_remove(split(name, ' '), word)) AS rest")
+            .selectExpr("name", "length(word) AS letters", f"explode(array_distinct({shortened})) AS stem")
+        )
 
-    words = people.withColumn("word", F.explode(F.split("name", " ")))
-    known = staff.select(F.explode(F.split("name", " ")).alias("word")).distinct()
+    unknown = drop_matching(people.select("name").distinct(), staff, ["name"])
+    known = stems(staff.select("name").distinct()).selectExpr("name AS meant", "stem")
     meanings = (
-        stems(drop_matching(words.select("word").distinct(), known, ["word"]), "word")
-        .join(stems(known, "meant"), "stem")
-        .groupBy("word")
-        .agg(F.collect_set("meant").alias("meanings"))
+        stems(unknown)
+        .join(known, "stem")
+        .groupBy("name")
+        .agg(F.collect_set("meant").alias("meanings"), F.min("letters").alias("letters"))
     )
-    corrected = {
-        "name": F.expr("array_join(sort_array(array_union(array_remove(split(name, ' '), word), array(meant))), ' ')"),
-        "doubt": _SLIP_DOUBT * F.array_size("meanings"),
-    }
-    slips = lookup(words, meanings, ["word"], "inner").withColumn("meant", F.explode("meanings"))
-    return stack([people.withColumn("doubt", F.lit(1)), slips.withColumns(corrected).select(*people.columns, "doubt")])
+    doubt = _SLIP_DOUBT * F.array_size("meanings") * (1 + F.greatest(_SHORT_WORD - F.col("letters"), F.lit(0)))
+    slips = lookup(people, meanings, ["name"], "inner").withColumn("name", F.explode("meanings"))
+    return stack([people.withColumn("doubt", F.lit(1)), slips.select(*people.columns, doubt.alias("doubt"))])
 
 
 def best_candidates(engagements: DataFrame, staff: DataFrame) -> DataFrame:

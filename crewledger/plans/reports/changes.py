@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.domain import OPEN_END
-from crewledger.operators.joins import lookup
+from crewledger.functions.dates import fiscal_period
 from crewledger.operators.ordered import OrderedGroups
 from crewledger.operators.rows import stack
 from crewledger.operators.timelines import clip, with_run_start
 from crewledger.plans.inputs import Inputs, as_bookings
-from crewledger.plans.models.date_dimension import date_dimension
 from crewledger.plans.models.events import hire_events
 from crewledger.plans.requests.staffing_events import request_events
 
@@ -24,13 +23,14 @@ def stays(bookings: DataFrame) -> DataFrame:
 def seat_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every change of holder on a seat, with the days that the two shared or that lay between them.
 
-    A stay follows the one that began before it on the same seat. ``shared_days`` is null while both are open.
+    A stay follows the one that ends last of those that began before it on the seat, so a stand-in hands nothing over.
+    ``shared_days`` is null while both are open.
     """
     inputs = Inputs(spark, data_dir)
     periods = stays(as_bookings(inputs.allocations_by_person))
     in_turn = OrderedGroups.of(periods, ["position_id"], ["start", "employee_id"], inputs.busy_seats)
     return (
-        in_turn.previous("before", "employee_id", "end")
+        in_turn.earlier_max("before", F.struct("end", "start", "employee_id"))
         .rows.where("before.employee_id <> employee_id")
         .withColumn("shared_until", F.least("before.end", "end"))
         .selectExpr(
@@ -45,25 +45,18 @@ def seat_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_by_quarter(spark: SparkSession, data_dir: str, *, fiscal_start_month: int = 1) -> DataFrame:
-    """Count the occupancy events that are not superseded by fiscal quarter, origin, kind of change and reason.
-
-    Events dated outside the date dimension have no quarter.
-    """
+    """Count the occupancy events that are not superseded by fiscal quarter, origin, kind of change and reason."""
     inputs = Inputs(spark, data_dir)
     origins = {
         "roster": hire_events(inputs.roster),
         "request": request_events(inputs.request_rows, inputs).where(F.isnull("superseded_by")),
     }
-    daily = (
+    period, kind = ["fiscal_year", "fiscal_quarter", "origin"], ["change_type_sk", "change_reason_sk"]
+    return (
         stack(events.withColumn("origin", F.lit(origin)) for origin, events in origins.items())
-        .groupBy(F.col("effective_date").alias("full_date"), "origin", "change_type_sk", "change_reason_sk")
-        .count()
+        .withColumns(fiscal_period("effective_date", fiscal_start_month))
+        .groupBy(*period, *kind)
+        .agg(F.count("*").alias("events"))
+        .join(inputs.raw("change_types"), "change_type_sk", "left")
+        .select(*period, "change_type_category", *kind, "events")
     )
-    dimensions = {
-        "full_date": date_dimension(spark, fiscal_start_month=fiscal_start_month),
-        "change_type_sk": inputs.raw("change_types").select("change_type_sk", "change_type_category"),
-    }
-    for key, dimension in dimensions.items():
-        daily = lookup(daily, dimension, [key])
-    kinds = ["origin", "change_type_category", "change_type_sk", "change_reason_sk"]
-    return daily.groupBy("fiscal_year", "fiscal_quarter", *kinds).agg(F.sum("count").alias("events"))

@@ -1,7 +1,7 @@
 -- uses: hires, request_rows
 SELECT
-    if(year(day) BETWEEN 2020 AND 2034, year(day), NULL)::INTEGER AS fiscal_year,
-    if(year(day) BETWEEN 2020 AND 2034, quarter(day), NULL)::INTEGER AS fiscal_quarter,
+    year(day)::INTEGER AS fiscal_year,
+    quarter(day)::INTEGER AS fiscal_quarter,
     origin, change_type_category, change_type_sk, change_reason_sk,
     count(*) AS events
 FROM (

@@ -28,7 +28,12 @@ SELECT
         AS shared_days,
     greatest(first_day - left_on - 1, 0)::INTEGER AS days_between
 FROM (
-    SELECT *, lag(employee_id) OVER in_turn AS from_employee_id, lag(last_day) OVER in_turn AS left_on FROM stays
-    WINDOW in_turn AS (PARTITION BY position_id ORDER BY first_day, employee_id)
+    SELECT s.*, earlier.employee_id AS from_employee_id, earlier.last_day AS left_on
+    FROM stays s JOIN stays earlier USING (position_id)
+    WHERE (earlier.first_day, earlier.employee_id) < (s.first_day, s.employee_id)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY s.position_id, s.employee_id, s.first_day
+        ORDER BY earlier.last_day DESC, earlier.first_day DESC, earlier.employee_id DESC
+    )
 )
 WHERE from_employee_id <> employee_id

@@ -120,6 +120,8 @@ def test_hired_contractors_are_recognised_and_mere_namesakes_are_not(spark, tabl
     twins = [staff[99] | {"employee_id": "TWIN"}]
     slips = {40: ("Ingrid Lindqvist", "Ingrid Lindquist"), 41: ("Matthias Okoro", "Mathias Okoro")}
     slips |= {42: ("Priya Raman", "Priya Ramna"), 43: ("Wen Zhao", "Wen Zhaoo")}
+    slips |= {44: ("John Lindqvist", "Jon Lindqvist"), 45: ("Ирина Соколова", "Ирина Сокалова")}
+    slips |= {46: (f"Al {'Long' * 15}name", f"Al {'Long' * 15}nane")}
     for number, (name, _) in slips.items():
         staff[number]["employee_name"] = name
 
@@ -141,4 +143,4 @@ def test_hired_contractors_are_recognised_and_mere_namesakes_are_not(spark, tabl
     found = match_contractors_to_staff(spark, data_dir).select("contractor_id", "status", "person_id")
 
     unlinked = [(row["contractor_id"], status, row["contractor_id"]) for status, row in others.items()]
-    assert bag(found) == bag([(f"C{number}", "matched", f"E{number}") for number in range(44)] + unlinked)
+    assert bag(found) == bag([(f"C{number}", "matched", f"E{number}") for number in range(47)] + unlinked)
