@@ -12,7 +12,8 @@ POSITION_START = date(2025, 1, 1)
 
 # Allowed values of the coded columns that have no master list.
 FULL_TIME, CONTRACTOR, INTERN = EMPLOYEE_TYPES = ("FULL-TIME", "CONTRACTOR", "INTERN")
-ENTITY_TYPES = ("POSITION", "EMPLOYEE", "DEPARTMENT")
+DEPARTMENT = "DEPARTMENT"
+ENTITY_TYPES = ("POSITION", "EMPLOYEE", DEPARTMENT)
 CREATE, UPDATE, DEACTIVATE, REACTIVATE = OPERATIONS = ("CREATE", "UPDATE", "DEACTIVATE", "REACTIVATE")
 
 # Where a dimension version came from: the personnel system's export, or a master-data request.

@@ -33,26 +33,34 @@ def code(text: Column | str) -> Column:
     return F.upper(blank_to_null(text))
 
 
+def code_sql(column: str) -> str:
+    """``code`` as SQL text, for views."""
+    return f"upper(nullif(trim(`{column}`), ''))"
+
+
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case the ASCII letters and leave every other character alone."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def proper_case(column: str) -> Column:
-    """Trim, then capitalise each run of ASCII letters and digits: `` o'VEL-ka`` gives ``O'Vel-Ka``.
+    """Trim, then capitalise each run of ASCII letters and digits: `` o'VEL-ka`` gives ``O'Vel-Ka``."""
+    return F.expr(proper_case_sql(column))
+
+
+def proper_case_sql(column: str) -> str:
+    """``proper_case`` as SQL text.
 
     Spark's ``initcap`` breaks words at spaces only and re-cases accented letters, so it is applied to the
     plain stretches between other characters. Most values are right already, or are one such stretch.
     """
     text = f"trim(`{column}`)"
     stretches = f"regexp_extract_all({text}, '[{_PLAIN}]+|[^{_PLAIN}]+', 0)"
-    return F.expr(
-        f"""CASE
-            WHEN {text} NOT RLIKE '{_WRONG_CASE}' THEN {text}
-            WHEN {text} NOT RLIKE '[^{_PLAIN}]' THEN initcap({text})
-            ELSE array_join(transform({stretches}, part -> if(part RLIKE '[^{_PLAIN}]', part, initcap(part))), '')
-        END"""
-    )
+    return f"""CASE
+        WHEN {text} NOT RLIKE '{_WRONG_CASE}' THEN {text}
+        WHEN {text} NOT RLIKE '[^{_PLAIN}]' THEN initcap({text})
+        ELSE array_join(transform({stretches}, part -> if(part RLIKE '[^{_PLAIN}]', part, initcap(part))), '')
+    END"""
 
 
 def name_words(name: Column | str) -> Column:

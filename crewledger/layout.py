@@ -1,7 +1,7 @@
 """Every table of the warehouse.
 
-Beside the three layers, ``quarantine`` keeps the rows that were refused and why, ``archive`` the files and requests
-that were processed, and ``control`` what the jobs need in order to resume.
+Beside the three layers, ``quarantine`` keeps the rows that were refused and why, ``archive`` the files that were
+processed, and ``control`` what the jobs need in order to resume. Tables with a key are bucketed by its first column.
 """
 
 from crewledger.sources.tables import SCHEMAS
@@ -10,8 +10,8 @@ from crewledger.sources.warehouse import LAYERS, Table
 ALL_TABLES: list[Table] = []
 
 
-def _table(layer: str, name: str, *key: str, partitioned_by: tuple[str, ...] = ()) -> Table:
-    ALL_TABLES.append(Table(layer, name, key, partitioned_by))
+def _table(layer: str, name: str, *key: str, partitioned_by: tuple[str, ...] = (), bucketed: bool = True) -> Table:
+    ALL_TABLES.append(Table(layer, name, key, partitioned_by, bucketed and bool(key)))
     return ALL_TABLES[-1]
 
 
@@ -22,29 +22,33 @@ CONTRACTOR_TRACKING = _table("bronze", "contractor_tracking")
 POSITION_CROSSREF = _table("bronze", "position_crossref")
 DEPARTMENTS = _table("bronze", "departments")
 POSITIONS = _table("bronze", "positions")
-CHANGE_FILE_LINES = _table("bronze", "change_file_lines")
-ENTITY_FILE_LINES = _table("bronze", "entity_file_lines")
+CHANGE_FILE_LINES = _table("bronze", "change_file_lines", "file_name", "file_id")
+ENTITY_FILE_LINES = _table("bronze", "entity_file_lines", "file_name", "file_id")
 
 # Silver: cleaned rows.
 STG_ERP_ROSTER = _table("silver", "stg_erp_roster")
 STG_HR_ALLOCATIONS = _table("silver", "stg_hr_allocations")
 STG_CONTRACTOR_TRACKING = _table("silver", "stg_contractor_tracking")
 BOOKINGS = _table("silver", "bookings")
-BOOKING_LOG = _table("silver", "booking_log")
-SEAT_CHANGE_LOG = _table("silver", "seat_change_log")
+BOOKING_LOG = _table("silver", "booking_log", "employee_id")
+SEAT_CHANGE_LOG = _table("silver", "seat_change_log", "position_id")
 STG_CHANGE_REQUESTS = _table("silver", "stg_change_requests", "request_id")
-STG_CHANGE_FILE_REQUESTS = _table("silver", "stg_change_file_requests", "request_id")
 ACCEPTED_CHANGE_REQUESTS = _table("silver", "accepted_change_requests")
 CHANGE_REQUEST_STATES = _table("silver", "change_request_states", "request_id")
-POSITION_REQUEST_LOG = _table("silver", "position_request_log")
-ENTITY_FILE_REQUESTS = _table("silver", "entity_file_requests", "file_id")
+EXPORTED_POSITION_CHANGES = _table("silver", "exported_position_changes", "position_id")
+EXPORTED_EMPLOYEE_CHANGES = _table("silver", "exported_employee_changes", "employee_id")
+
+# The lines of all processed requests, whichever way they came, and which master-data requests name which entity.
+CHANGE_REQUEST_HISTORY = _table("silver", "change_request_history", "request_id", "row_id")
+ENTITY_REQUEST_HISTORY = _table("silver", "entity_request_history", "request_id", "subject", "file_id", "row_id")
+ENTITY_MENTIONS = _table("silver", "entity_mentions", "entity_id", "subject", "request_id")
 
 # Gold: the star schema and what the dashboard reads.
 DIM_DATE = _table("gold", "dim_date")
 DIM_POSITION = _table("gold", "dim_position", "position_id")
 DIM_EMPLOYEE = _table("gold", "dim_employee", "employee_id")
 DIM_EMPLOYEE_HISTORY = _table("gold", "dim_employee_history")
-DIM_DEPARTMENT = _table("gold", "dim_department", "department_id")
+DIM_DEPARTMENT = _table("gold", "dim_department", "department_id", bucketed=False)
 CHANGE_TYPES = _table("gold", "change_types")
 CHANGE_REASONS = _table("gold", "change_reasons")
 OCCUPANCY_BRIDGE = _table("gold", "bridge_position_occupancy")
@@ -59,24 +63,25 @@ MODEL_RUNS = _table("gold", "model_runs")
 
 # Quarantine: refused rows, each with its reason.
 REFUSED_CHANGE_REQUESTS = _table("quarantine", "change_requests")
-HELD_CHANGE_REQUESTS = _table("quarantine", "held_change_requests")
-REFUSED_ENTITY_CHANGES = _table("quarantine", "entity_changes", "first_row_id")
-REFUSED_POSITION_CHANGES = _table("quarantine", "streamed_position_changes", "entity_id")
-REFUSED_EMPLOYEE_CHANGES = _table("quarantine", "streamed_employee_changes", "entity_id")
-IDLE_DEPARTMENT_UPDATES = _table("quarantine", "department_updates", "request_id")
+HELD_CHANGE_REQUESTS = _table("quarantine", "held_change_requests", "request_id")
+REQUESTS_WITH_UNKNOWN_IDS = _table("quarantine", "requests_with_unknown_ids")
+REFUSED_ENTITY_CHANGES = _table("quarantine", "entity_changes")
+REFUSED_POSITION_CHANGES = _table("quarantine", "position_changes", "entity_id")
+REFUSED_EMPLOYEE_CHANGES = _table("quarantine", "employee_changes", "entity_id")
+IDLE_DEPARTMENT_UPDATES = _table("quarantine", "department_updates", "department_id", bucketed=False)
 REPEATED_OCCUPANCIES = _table("quarantine", "repeated_occupancies")
 HIRES_WITHOUT_EVENT = _table("quarantine", "hires_without_event")
 
-# Archive: processed files and requests, with the time they were put away. Files lie in one folder per shelf:
-# exports under their target or "failed", request files under "approved" or "rejected".
-EXPORT_FILES = _table("archive", "export_files", "file_id", partitioned_by=("shelf",))
-CHANGE_FILES = _table("archive", "change_request_files", "file_id", partitioned_by=("shelf",))
-ENTITY_FILES = _table("archive", "entity_request_files", "file_id", partitioned_by=("shelf",))
-ARCHIVED_ENTITY_LINES = _table("archive", "entity_request_lines", "row_id")
-ARCHIVED_DEPARTMENT_REQUESTS = _table("archive", "department_requests", "request_id")
+# Archive: processed files with the time they were put away, in one folder per shelf: exports under their target or
+# "failed", request files under "approved" or "rejected". Files from a drop folder have their bodies among the copies.
+EXPORT_FILES = _table("archive", "export_files", "file_id", partitioned_by=("shelf",), bucketed=False)
+CHANGE_FILES = _table("archive", "change_request_files", "file_name", "file_id", partitioned_by=("shelf",))
+ENTITY_FILES = _table("archive", "entity_request_files", "file_name", "file_id", partitioned_by=("shelf",))
+EXPORT_COPIES = _table("archive", "export_copies", "file_id", bucketed=False)
+CHANGE_COPIES = _table("archive", "change_request_copies", "file_id", bucketed=False)
+ENTITY_COPIES = _table("archive", "entity_request_copies", "file_id", bucketed=False)
 
-# Control: verdicts and progress.
-ENTITY_CHANGE_VERDICTS = _table("control", "entity_change_verdicts", "first_row_id")
+# Control: progress and test results.
 LAST_REQUEST_LOAD = _table("control", "last_request_load")
 TEST_RESULTS = _table("control", "test_results")
 

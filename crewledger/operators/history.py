@@ -57,13 +57,13 @@ def _in_sequence(keys: Sequence[str], tie_break: Sequence[str]) -> WindowSpec:
 
 
 def judge_changes(
-    dimension: DataFrame,
+    dimension: DataFrame | None,
     changes: DataFrame,
     keys: Sequence[str],
     attributes: Sequence[str] = (),
     tie_break: Sequence[str] = (),
 ) -> DataFrame:
-    """The ledger of each entity: its stored versions, then its changes by date, each with an ``outcome``.
+    """The ledger of each entity: any stored versions, then its changes by date, each with an ``outcome``.
 
     The outcome is the first of ``unknown_operation``, ``too_early`` (not after the stored history),
     ``already_open``, ``no_history``, ``not_open`` and ``applied``. ``is_change`` tells changes from versions.
@@ -71,21 +71,23 @@ def judge_changes(
     No replay is needed to know the state a change meets. A refused CREATE finds the entity open and a refused
     DEACTIVATE finds it closed, which is how they would have left it; so the last such operation decides.
     """
-    stored = dimension.withColumns({name: assignment(name) for name in attributes}).selectExpr(
-        *keys,
-        "false AS is_change",
-        "effective_start_date AS effective_date",
-        "if(is_current, NULL, effective_end_date) AS closed_on",
-        *attributes,
-    )
+    entries = changes.withColumns({"is_change": F.lit(True), "closed_on": F.lit(None).cast("date")})
+    if dimension is not None:
+        stored = dimension.withColumns({name: assignment(name) for name in attributes}).selectExpr(
+            *keys,
+            "false AS is_change",
+            "effective_start_date AS effective_date",
+            "if(is_current, NULL, effective_end_date) AS closed_on",
+            *attributes,
+        )
+        entries = stack([stored, entries])
     before = _in_sequence(keys, tie_break).rowsBetween(Window.unboundedPreceding, -1)
     past = {
         "settled_through": F.expr("max(if(is_change, NULL, coalesce(closed_on, effective_date)))").over(before),
         "was_known": holds(F.expr(f"max(NOT is_change OR operation IN {CREATE, LISTED})").over(before)),
     }
     return (
-        stack([stored, changes.withColumn("is_change", F.lit(True))])
-        .withColumns(past)
+        entries.withColumns(past)
         .withColumn("outcome", F.expr(_SCREENING))
         .withColumn("leaves_open", F.expr(_LEAVES_OPEN))
         .withColumn("was_open", holds(F.last("leaves_open", ignorenulls=True).over(before)))

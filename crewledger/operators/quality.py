@@ -1,5 +1,6 @@
 """Data tests. A test is a DataFrame of its violations; ``report`` counts any number of them in one query."""
 
+import logging
 from collections.abc import Mapping
 from functools import reduce
 
@@ -10,6 +11,8 @@ from crewledger.operators.joins import drop_matching
 from crewledger.operators.rows import named
 from crewledger.operators.timelines import with_earlier_end
 
+log = logging.getLogger(__name__)
+
 
 class DataQualityError(Exception):
     """Some data tests failed; ``failures`` maps their names to the number of violations."""
@@ -76,7 +79,15 @@ def failures_in(results: DataFrame) -> dict[str, int]:
     return {test.test_name: test.failures for test in results.where("NOT passed").collect()}
 
 
+def signal(results: DataFrame, strict: bool) -> DataFrame:
+    """Log the failed tests of a report or, if ``strict``, raise ``DataQualityError``. Returns the report."""
+    if failures := failures_in(results):
+        if strict:
+            raise DataQualityError(failures)
+        log.warning("%s", DataQualityError(failures))
+    return results
+
+
 def require(tests: Mapping[str, DataFrame]) -> None:
     """Run all tests, then raise ``DataQualityError`` if any failed."""
-    if failures := failures_in(report(tests)):
-        raise DataQualityError(failures)
+    signal(report(tests), strict=True)

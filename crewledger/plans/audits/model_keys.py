@@ -1,6 +1,5 @@
 """Conflicts in the sources that the gold models have to settle, shown before they are settled."""
 
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +14,10 @@ from crewledger.operators.timelines import with_earlier_end
 from crewledger.plans.inputs import Inputs, as_periods
 from crewledger.plans.models.dimensions import EMPLOYEE, POSITION
 from crewledger.plans.models.events import HIRE
-from crewledger.plans.requests.entity_history import history_after_requests
+from crewledger.plans.requests.entity_history import stored_or_requested
 from crewledger.session import side_by_side
 from crewledger.sources.scratch import checkpointed, written_out
-
-log = logging.getLogger(__name__)
+from crewledger.sources.warehouse import Warehouse
 
 _BRIDGE_KEY = ("position_id", "employee_id", "assignment_start")
 
@@ -85,12 +83,7 @@ def unsound_histories(allocations: DataFrame) -> DataFrame:
 
 
 def _run_and_signal(tests: Mapping[str, DataFrame], strict: bool) -> DataFrame:
-    results = checkpointed(quality.report(tests))
-    if failures := quality.failures_in(results):
-        if strict:
-            raise quality.DataQualityError(failures)
-        log.warning("%s", quality.DataQualityError(failures))
-    return results
+    return quality.signal(checkpointed(quality.report(tests)), strict)
 
 
 def gold_schema_tests(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
@@ -102,16 +95,18 @@ def gold_schema_tests(spark: SparkSession, data_dir: str, *, strict: bool = Fals
     return _run_and_signal(unsettled_model_tests(inputs.roster, inputs.allocations), strict)
 
 
-def dimension_history_tests(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Try the master-data requests on the dimensions without storing them, and test the histories that result.
+def dimension_history_tests(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, strict: bool = False
+) -> DataFrame:
+    """Test the histories in the stored dimensions or, without those, the ones that the requests would give.
 
     Beside keys, dates and overlaps, the department of every current position has to be in the master list.
     """
     inputs = Inputs(spark, data_dir)
     positions, employees = side_by_side(
         spark,
-        lambda: written_out(history_after_requests(POSITION, inputs)),
-        lambda: written_out(history_after_requests(EMPLOYEE, inputs)),
+        lambda: written_out(stored_or_requested(POSITION, inputs, warehouse)),
+        lambda: written_out(stored_or_requested(EMPLOYEE, inputs, warehouse)),
     )
     unlisted = quality.orphans(positions.where("is_current"), "department_id", inputs.raw("departments"))
     tests = {**POSITION.history_tests(positions), **EMPLOYEE.history_tests(employees)}

@@ -3,65 +3,75 @@
 These are plain projections, so a job pays only for the columns it uses.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.domain import CONTRACTOR
-from crewledger.functions.dates import valid_date
-from crewledger.functions.text import blank_to_null, code, plain_decimal, proper_case
+from crewledger.functions.dates import valid_date, valid_date_sql
+from crewledger.functions.text import blank_to_null, code, code_sql, plain_decimal, proper_case_sql
+from crewledger.operators.rows import named
+
+# The cleaned columns of the three exports. They are SQL text, because catalog views are defined by them too.
+CLEAN_ROSTER = {
+    "row_id": "row_id",
+    "employee_id": code_sql("employee_id"),
+    "employee_name": proper_case_sql("employee_name"),
+    "employee_type": code_sql("employee_type"),
+    "position_id": code_sql("position_id"),
+    "position_title": "trim(position_title)",
+    "department_id": code_sql("department_id"),
+    "department_name": "trim(department_name)",
+    "cost_center": "trim(cost_center)",
+    "hire_date": "hire_date",
+    "termination_date": valid_date_sql("termination_date"),
+    "source_system": "source_system",
+}
+CLEAN_ALLOCATIONS = {
+    "row_id": "row_id",
+    "employee_id": code_sql("emp_id"),
+    "employee_name": proper_case_sql("empname"),
+    "position_id": code_sql("pos_id"),
+    "position_title": proper_case_sql("postitle"),
+    "department_id": code_sql("dept_code"),
+    "allocation_factor": "alloc_factor",
+    "assignment_start": "start_dt",
+    "assignment_end": valid_date_sql("end_dt"),
+}
+CLEAN_CONTRACTORS = {
+    "row_id": "row_id",
+    "employee_id": code_sql("contractor_id"),
+    "employee_name": proper_case_sql("contractor_name"),
+    "position_id": code_sql("position_id"),
+    "assignment_start": "start_date",
+    "assignment_end": valid_date_sql("end_date"),
+    "employee_type": f"'{CONTRACTOR}'",
+    "rate_type": "rate_type",
+}
 
 
 def _each(clean: Callable[[str], Column], *columns: str) -> dict[str, Column]:
     return {column: clean(column) for column in columns}
 
 
+def _parsed(columns: Mapping[str, str]) -> dict[str, Column]:
+    return {name: F.expr(value) for name, value in columns.items()}
+
+
 def clean_roster(roster: DataFrame) -> DataFrame:
     """Clean a roster export. The status is dropped: it may contradict the dates, and the dates decide."""
-    return roster.drop("employment_status").withColumns(
-        {
-            **_each(code, "employee_id", "employee_type", "position_id", "department_id"),
-            **_each(F.trim, "position_title", "department_name", "cost_center"),
-            "employee_name": proper_case("employee_name"),
-            "termination_date": valid_date("termination_date"),
-        }
-    )
+    return roster.drop("employment_status").withColumns(_parsed(CLEAN_ROSTER))
 
 
 def clean_allocations(allocations: DataFrame) -> DataFrame:
     """Clean the allocation feed and give its columns the names that the other sources use."""
-    return allocations.selectExpr(
-        "row_id",
-        "emp_id AS employee_id",
-        "empname AS employee_name",
-        "pos_id AS position_id",
-        "postitle AS position_title",
-        "dept_code AS department_id",
-        "alloc_factor AS allocation_factor",
-        "start_dt AS assignment_start",
-        "end_dt AS assignment_end",
-    ).withColumns(
-        {
-            **_each(code, "employee_id", "position_id", "department_id"),
-            **_each(proper_case, "employee_name", "position_title"),
-            "assignment_end": valid_date("assignment_end"),
-        }
-    )
+    return allocations.select(*named(_parsed(CLEAN_ALLOCATIONS)))
 
 
 def clean_contractors(contractors: DataFrame) -> DataFrame:
     """Clean the contractor list into the shape of employee assignments."""
-    return contractors.select(
-        "row_id",
-        code("contractor_id").alias("employee_id"),
-        proper_case("contractor_name").alias("employee_name"),
-        code("position_id").alias("position_id"),
-        F.col("start_date").alias("assignment_start"),
-        valid_date("end_date").alias("assignment_end"),
-        F.lit(CONTRACTOR).alias("employee_type"),
-        "rate_type",
-    )
+    return contractors.select(*named(_parsed(CLEAN_CONTRACTORS)))
 
 
 def clean_position_list(positions: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crewledger import layout
 from crewledger.functions.dates import open_ended
-from crewledger.operators.rows import latest_per_key
+from crewledger.operators.rows import latest_per_key, stack
 from crewledger.operators.skew import HotKeys
 from crewledger.plans import cleaning
 from crewledger.sources.tables import SCHEMAS, read_table
@@ -113,6 +113,13 @@ class Inputs:
         """Every version of every staffing request, redeliveries included."""
         return cleaning.clean_change_requests(self.raw("change_requests"))
 
+    def known_request_rows(self, warehouse: Warehouse | None) -> DataFrame:
+        """The ``request_rows``, and the lines of the request files that the warehouse has taken in."""
+        if not (warehouse and all(map(warehouse.exists, (layout.CHANGE_FILES, layout.CHANGE_REQUEST_HISTORY)))):
+            return self.request_rows
+        dropped = warehouse.read(layout.CHANGE_REQUEST_HISTORY).where(F.isnotnull("file_id"))
+        return stack([self.request_rows, dropped.drop("file_id")])
+
     @cached_property
     def entity_lines(self) -> DataFrame:
         """Every line of the master-data requests, redeliveries included."""

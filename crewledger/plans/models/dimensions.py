@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger import layout
@@ -15,7 +15,6 @@ from crewledger.functions.text import is_true
 from crewledger.operators import quality
 from crewledger.operators.joins import lookup
 from crewledger.operators.rows import latest_per_key
-from crewledger.plans.inputs import Inputs
 from crewledger.sources.warehouse import Table, Warehouse, stamped
 
 STAMPS = ("inserted_at", "_loaded_at")
@@ -41,7 +40,8 @@ class Dimension:
 
     entity_type: str
     table: Table
-    streamed_refusals: Table
+    refusals: Table
+    exported_changes: Table
     key: str
     surrogate: str
     attributes: Mapping[str, Attribute]
@@ -115,6 +115,7 @@ POSITION = Dimension(
     "POSITION",
     layout.DIM_POSITION,
     layout.REFUSED_POSITION_CHANGES,
+    layout.EXPORTED_POSITION_CHANGES,
     "position_id",
     "position_sk",
     {
@@ -132,6 +133,7 @@ EMPLOYEE = Dimension(
     "EMPLOYEE",
     layout.DIM_EMPLOYEE,
     layout.REFUSED_EMPLOYEE_CHANGES,
+    layout.EXPORTED_EMPLOYEE_CHANGES,
     "employee_id",
     "employee_sk",
     {
@@ -154,25 +156,3 @@ def first_positions(roster: DataFrame, start: date = POSITION_START) -> DataFram
 def first_employees(roster: DataFrame) -> DataFrame:
     """The first version of every employee, open since the hire. Only requests close versions, even a leaver's."""
     return EMPLOYEE.first_versions(roster)
-
-
-def dim_position(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, start: date = POSITION_START
-) -> DataFrame:
-    """Rebuild the position dimension from the roster: one tested, open version per position."""
-    versions = first_positions(Inputs(spark, data_dir).roster, start)
-    return POSITION.publish(warehouse or Warehouse.scratch(spark), versions).drop(*STAMPS)
-
-
-def dim_employee(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Rebuild the employee dimension from the roster: one tested, open version per employee."""
-    versions = first_employees(Inputs(spark, data_dir).roster)
-    return EMPLOYEE.publish(warehouse or Warehouse.scratch(spark), versions).select(
-        "employee_sk",
-        "employee_id",
-        *EMPLOYEE.attributes,
-        "is_current",
-        "effective_start_date",
-        "effective_end_date",
-        "source_system",
-    )

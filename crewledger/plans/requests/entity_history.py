@@ -1,28 +1,24 @@
-"""Applying master-data requests to the position and employee dimensions.
+"""The versions of positions and employees that follow from the roster, its exports and master-data requests.
 
-There are three ways to keep such a dimension; use one of them per warehouse. ``apply_requests`` only ever extends
-the stored history and refuses what is backdated. ``rewrite_histories`` derives the history of some entities anew,
-for streams in which a backdated request must count. ``merged_history`` also follows the roster exports.
+Nothing here is stored; ``master_data`` keeps the dimensions of a warehouse with these steps.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger import layout
-from crewledger.domain import DEACTIVATE, FROM_EXPORT, REPORT_DATE
+from crewledger.domain import CREATE, DEACTIVATE, FROM_EXPORT, OPEN_END
+from crewledger.functions.conditions import holds
 from crewledger.operators import history
-from crewledger.operators.joins import keep_matching
-from crewledger.operators.rows import delivered_once, stack
+from crewledger.operators.joins import drop_matching, keep_matching
+from crewledger.operators.rows import stack
 from crewledger.operators.snapshots import compare_listings, snapshot_series
 from crewledger.plans.inputs import Inputs
-from crewledger.plans.models.dimensions import EMPLOYEE, POSITION, STAMPS, VERSIONED, Dimension
+from crewledger.plans.models.dimensions import VERSIONED, Dimension
 from crewledger.plans.models.export_history import listings
 from crewledger.plans.requests.entity_lines import daily_entity_changes, lines_for
-from crewledger.session import side_by_side
 from crewledger.sources.scratch import checkpointed
-from crewledger.sources.warehouse import Warehouse, stamped
+from crewledger.sources.warehouse import Warehouse
 
 
 def judge_requests(dimension: Dimension, versions: DataFrame, lines: DataFrame) -> DataFrame:
@@ -36,8 +32,8 @@ def whole_ledger(dimension: Dimension, inputs: Inputs) -> DataFrame:
 
 
 def outcomes(dimension: Dimension, ledger: DataFrame) -> DataFrame:
-    """What became of each change in a ledger."""
-    return ledger.where("is_change").select(
+    """What became of each requested change in a ledger."""
+    return ledger.where(F.isnotnull("line_count")).select(
         F.lit(dimension.entity_type).alias("entity_type"),
         F.col(dimension.key).alias("entity_id"),
         *("effective_date", "operation", "outcome", "line_count", "first_row_id"),
@@ -54,60 +50,38 @@ def resulting_versions(dimension: Dimension, ledger: DataFrame) -> DataFrame:
     return dimension.finish(history.versions_from(ledger, [dimension.key], dimension.carried))
 
 
-def history_after_requests(dimension: Dimension, inputs: Inputs) -> DataFrame:
-    """All versions of the roster's entities after all requests, without storing anything."""
+def stored_or_requested(dimension: Dimension, inputs: Inputs, warehouse: Warehouse | None) -> DataFrame:
+    """The gold table or, until it has been built, the versions that the roster and the table of requests would give."""
+    if warehouse and warehouse.exists(dimension.table):
+        return warehouse.read(dimension.table)
     return resulting_versions(dimension, whole_ledger(dimension, inputs))
 
 
-def ensure_dimension(warehouse: Warehouse, dimension: Dimension, roster: DataFrame) -> None:
-    """Start the stored dimension from the roster, unless it exists."""
-    if not warehouse.exists(dimension.table):
-        warehouse.replace(dimension.table, dimension.first_versions(roster))
+def starting_points(dimension: Dimension, versions: DataFrame) -> DataFrame:
+    """Each entity's first version as it was before any request; none for an entity that a request created."""
+    first = F.min_by(F.struct(*versions.columns), F.struct("effective_start_date")).alias("first")
+    firsts = versions.groupBy(dimension.key).agg(first).select("first.*").where(F.col("source_system") == FROM_EXPORT)
+    return firsts.withColumns({"effective_end_date": F.lit(OPEN_END), "is_current": F.lit(True)})
 
 
-def apply_requests(warehouse: Warehouse, dimension: Dimension, lines: DataFrame) -> DataFrame:
-    """Merge the lines not yet archived into the stored dimension, and return it. No version is ever deleted.
+def renewed_starting_points(dimension: Dimension, stored: DataFrame, first_versions: DataFrame) -> DataFrame:
+    """A new roster's first versions, adjusted so that the requests behind the stored versions apply as before.
 
-    The steps are ordered so that a run may stop anywhere. Verdicts are stored first and never revised. The
-    dimension changes in one tested write, and refuses changes that it already holds. The archive comes last.
+    An entity that requests have changed takes the roster's values but keeps its start, and stays if the roster omits
+    it. One that a request created gets no earlier version, although the roster lists it by now.
     """
-    pending = warehouse.not_stored(layout.ARCHIVED_ENTITY_LINES, lines_for(dimension, lines))
-    pending = checkpointed(delivered_once(pending))
-    touched = keep_matching(warehouse.read(dimension.table), pending, [dimension.key])
-    ledger = checkpointed(judge_requests(dimension, touched, pending))
-    versions = resulting_versions(dimension, ledger)
-
-    warehouse.append_new(layout.ENTITY_CHANGE_VERDICTS, outcomes(dimension, ledger))
-    verdicts = warehouse.read(layout.ENTITY_CHANGE_VERDICTS)
-    side_by_side(
-        warehouse.spark,
-        lambda: warehouse.append_new(layout.REFUSED_ENTITY_CHANGES, refused(verdicts)),
-        lambda: warehouse.upsert(dimension.table, versions, audit=dimension.audit_history),
-    )
-    warehouse.append(layout.ARCHIVED_ENTITY_LINES, stamped(pending, "archived_at"))
-    return warehouse.read(dimension.table)
+    key = [dimension.key]
+    changed = stored.where((F.col("source_system") != FROM_EXPORT) | ~F.col("is_current"))
+    starts = starting_points(dimension, keep_matching(stored, changed, key))
+    relisted = first_versions.drop("effective_start_date").join(starts.select(*key, "effective_start_date"), key)
+    return stack([drop_matching(first_versions, changed, key), relisted, starts.join(first_versions, key, "left_anti")])
 
 
-def rewrite_histories(
-    warehouse: Warehouse, dimension: Dimension, touched: DataFrame, first_versions: DataFrame, lines: DataFrame
-) -> None:
-    """Derive the touched entities' versions and refusals anew from their first versions and all of their lines.
+def exported_changes(dimension: Dimension, exports: DataFrame) -> DataFrame:
+    """What each export changes against the one before; ``turn`` puts a day's listing first and its drop last.
 
-    The first call stores the untouched entities too.
+    An entity's first listing has the day ``since`` which its first version would hold.
     """
-    if warehouse.exists(dimension.table):
-        first_versions = keep_matching(first_versions, touched, [dimension.key])
-    ledger = checkpointed(judge_requests(dimension, first_versions, lines))
-    refusals, entities = refused(outcomes(dimension, ledger)), touched.select(F.col(dimension.key).alias("entity_id"))
-    side_by_side(
-        warehouse.spark,
-        lambda: warehouse.upsert(dimension.table, resulting_versions(dimension, ledger), replacing=touched),
-        lambda: warehouse.upsert(dimension.streamed_refusals, refusals, replacing=entities),
-    )
-
-
-def exported_changes(dimension: Dimension, exports: DataFrame) -> DataFrame:
-    """What each export changes against the one before; ``turn`` puts a day's listing first and its drop last."""
     key, tracked = dimension.key, [name for name in dimension.attributes if name in exports.columns]
     compared = compare_listings(listings(exports, key), snapshot_series(exports), key, tracked)
     is_first = F.isnull("last_listing")
@@ -120,91 +94,58 @@ def exported_changes(dimension: Dimension, exports: DataFrame) -> DataFrame:
         return F.when((F.col("operation") != DEACTIVATE) & differs, history.assignment(F.col(name))).alias(name)
 
     is_amended = ~F.col("last_listing").eqNullSafe(F.struct(*tracked))
-    listing = change(
-        -1,
-        F.when(is_first, history.LISTED).when(is_amended, history.AMENDED),
-        F.when(is_first, F.least(F.expr(dimension.first_start), "snapshot_date")).otherwise(F.col("snapshot_date")),
-    )
+    listing = change(-1, F.when(is_first, history.LISTED).when(is_amended, history.AMENDED), F.col("snapshot_date"))
     drop = change(1, F.when(F.col("dropped_next") & ~F.col("listed_later"), DEACTIVATE), F.date_sub("next_snapshot", 1))
     return (
         compared.select("*", F.inline(F.array(listing, drop)))
         .where(F.isnotnull("operation"))
         .select(
             *(key, "effective_date", "turn", "operation"),
+            F.least(F.expr(dimension.first_start), "snapshot_date").alias("since"),
             *map(if_changed, tracked),
             history.assignment(F.lit(FROM_EXPORT)).alias("source_system"),
-            history.assignment(F.current_timestamp()).alias("inserted_at"),
         )
     )
 
 
-def merged_history(dimension: Dimension, exports: DataFrame, lines: DataFrame) -> DataFrame:
-    """One history from the roster exports and the requests, as a three-way merge per field.
+def merged_ledger(dimension: Dimension, exported: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ledger of the exported and the requested changes, as a three-way merge per field.
 
     An export sets a field only if it says something else than the export before. So a requested value stays until
     the personnel system itself changes that field, and a deactivated entity stays closed while exports merely go on
-    listing it. An entity starts like its first version or with its first export, and closes when the exports drop it
-    for good. One that is merely left out of some stays open, so that requests dated in the gap still count.
+    listing it. An entity starts like its first version, unless a request created it before any export listed it; then
+    that listing only amends it. It closes when the exports drop it for good. One that is merely left out of some stays
+    open, so that requests dated in the gap still count.
     """
-    requested = daily_entity_changes(dimension, lines_for(dimension, lines)).withColumn("turn", F.lit(0))
-    changes = stack([exported_changes(dimension, exports), requested])
-    no_versions = dimension.first_versions(exports.where("false"))
-    ledger = history.judge_changes(no_versions, changes, [dimension.key], dimension.carried, ["turn"])
+    requested = daily_entity_changes(dimension, lines).withColumn("turn", F.lit(0))
+    creations = requested.where(F.col("operation") == CREATE)
+    created = creations.groupBy(dimension.key).agg(F.min("effective_date").alias("created"))
+    is_listing, is_known = F.col("operation") == history.LISTED, holds(F.col("created") <= F.col("effective_date"))
+    exported = exported.join(created, dimension.key, "left").withColumns(
+        {
+            "operation": F.when(is_listing & is_known, history.AMENDED).otherwise(F.col("operation")),
+            "effective_date": F.when(is_listing & ~is_known, F.col("since")).otherwise(F.col("effective_date")),
+            "inserted_at": history.assignment(F.current_timestamp()),
+        }
+    )
+    return history.judge_changes(None, stack([exported, requested]), [dimension.key], dimension.carried, ["turn"])
+
+
+def merged_versions(dimension: Dimension, ledger: DataFrame) -> DataFrame:
+    """All versions of a merged ledger's entities, ready to be stored."""
     versions = history.versions_from(ledger, [dimension.key], dimension.carried, ["turn"]).withColumns(
         {
             name: F.coalesce(name, F.expr(attribute.default))
             for name, attribute in dimension.attributes.items()
-            if name not in exports.columns
+            if name not in dimension.exported
         }
     )
     return dimension.finish(history.join_unchanged_versions(versions, dimension.key, list(dimension.attributes)))
 
 
-def publish_merged_history(warehouse: Warehouse, dimension: Dimension, inputs: Inputs, roster_date: date) -> DataFrame:
-    """Replace the gold dimension by its tested merged history. Today's roster is the export of ``roster_date``."""
-    today = F.lit(roster_date)
-    earlier = inputs.roster_archive.where(F.col("snapshot_date") != today)
-    exports = stack([earlier, inputs.roster.withColumn("snapshot_date", today)])
-    versions = merged_history(dimension, exports, inputs.entity_lines)
-    return warehouse.replace(dimension.table, versions, dimension.audit_history).drop(*STAMPS)
-
-
-def apply_position_requests(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Apply create, update, deactivate and reactivate requests to the position dimension, keeping every version."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    inputs = Inputs(spark, data_dir)
-    ensure_dimension(warehouse, POSITION, inputs.roster)
-    return apply_requests(warehouse, POSITION, inputs.entity_lines).drop("manager_sk", *STAMPS)
-
-
-def apply_employee_requests(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Apply create, update, deactivate and reactivate requests to the employee dimension, keeping every version."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    inputs = Inputs(spark, data_dir)
-    ensure_dimension(warehouse, EMPLOYEE, inputs.roster)
-    return apply_requests(warehouse, EMPLOYEE, inputs.entity_lines).drop("source_system", *STAMPS)
-
-
 def entity_change_outcomes(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Tell requesters which position and employee changes took effect, and quarantine the others with the reason."""
     inputs = Inputs(spark, data_dir)
     changes = checkpointed(stack(outcomes(dimension, whole_ledger(dimension, inputs)) for dimension in VERSIONED))
-    (warehouse or Warehouse.scratch(spark)).append_new(layout.REFUSED_ENTITY_CHANGES, refused(changes))
+    (warehouse or Warehouse.scratch(spark)).replace(layout.REFUSED_ENTITY_CHANGES, refused(changes))
     return changes.drop("first_row_id")
-
-
-def merge_exports_with_requests(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, roster_date: date = REPORT_DATE
-) -> DataFrame:
-    """Rebuild the employee dimension from all roster exports and all requests, so that neither erases the other.
-
-    ``source_system`` says which of the two opened each version.
-    """
-    return publish_merged_history(warehouse or Warehouse.scratch(spark), EMPLOYEE, Inputs(spark, data_dir), roster_date)
-
-
-def merge_position_exports_with_requests(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, roster_date: date = REPORT_DATE
-) -> DataFrame:
-    """Rebuild the position dimension from all roster exports and all requests, so that neither erases the other."""
-    return publish_merged_history(warehouse or Warehouse.scratch(spark), POSITION, Inputs(spark, data_dir), roster_date)

@@ -10,6 +10,7 @@ from crewledger.functions.text import is_filled
 from crewledger.operators.distributions import histogram, observations, percentile
 from crewledger.operators.joins import lookup
 from crewledger.plans.inputs import Inputs, latest_requests
+from crewledger.sources.warehouse import Warehouse
 
 
 def request_progress(request_rows: DataFrame) -> DataFrame:
@@ -20,11 +21,13 @@ def request_progress(request_rows: DataFrame) -> DataFrame:
     )
 
 
-def pending_request_backlog(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DATE) -> DataFrame:
+def pending_request_backlog(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, as_of: date = REPORT_DATE
+) -> DataFrame:
     """Count the requests that wait for approval, and their age, by their position's department and by type."""
     inputs = Inputs(spark, data_dir)
     pending = (
-        request_progress(inputs.request_rows)
+        request_progress(inputs.known_request_rows(warehouse))
         .where(~is_filled("approved_by"))
         .select("position_id", "change_type", "effective_date", F.datediff(F.lit(as_of), "first_sent").alias("age"))
     )
@@ -40,10 +43,10 @@ def pending_request_backlog(spark: SparkSession, data_dir: str, *, as_of: date =
     )
 
 
-def request_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_lead_times(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Measure, by month and change type, how far ahead changes are requested and how long approval takes."""
     requests = (
-        request_progress(Inputs(spark, data_dir).request_rows)
+        request_progress(Inputs(spark, data_dir).known_request_rows(warehouse))
         .select(
             F.trunc("request_date", "month").alias("month"),
             "change_type",

@@ -1,26 +1,25 @@
 """Delivered files: where they come from, and reading them by header name.
 
-A delivery is one row: ``file_id`` (higher for a later delivery of a name), ``folder``, ``file_name``, ``arrived_at``
-and the file's text in ``content``. Ordinary files are examined where they lie, which needs no shuffle; a large one is
-cut into parts that are parsed all over the cluster. Spark's CSV reader would not do: it binds all files to one header
-by position, and accepts broken quoting.
+A delivery is one row: ``file_id`` (higher for a later delivery of a name), ``folder``, ``file_name``, ``arrived_at``,
+and either its text in ``content`` or the ``path`` of a file in a drop folder. Short texts are examined where they
+lie, which needs no shuffle; long ones and dropped files are cut into parts that are parsed all over the cluster.
+Spark's CSV reader would not do: it binds all files to one header by position, and accepts broken quoting.
 """
 
-import math
 from collections.abc import Collection, Mapping, Sequence
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.operators.joins import flag_matching
+from crewledger.operators.joins import flag_matching, lookup
 from crewledger.operators.quality import repeated_combinations
 from crewledger.operators.rows import stack
 from crewledger.operators.skew import min_hot_rows
-from crewledger.sources.tables import file_stream, read_table, stream_table
+from crewledger.sources.drop_folder import as_deliveries, list_files, part_size, read_parts
+from crewledger.sources.tables import read_table
+from crewledger.sources.warehouse import Table, Warehouse
 
-EXPORT_FOLDER, CHANGE_FOLDER, ENTITY_FOLDER = FOLDERS = ("inbox", "change_requests", "entity_requests")
+EXPORT_FOLDER, CHANGE_FOLDER, ENTITY_FOLDER = "inbox", "change_requests", "entity_requests"
 
 # One RFC 4180 field. The quantifiers are possessive, so a very long value needs no backtracking stack.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",\r]*+'
@@ -34,43 +33,58 @@ _WELL_FORMED = """(
 
 # A file is large if, at a typical line length, it has as many lines as a hot key has rows.
 _BYTES_PER_LINE = 100
-_PARTS_PER_LARGE_FILE = 10
 
-_BODIES = ("content", "payload")
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_PART = ("first_line", "header_line", "lines", "header", "records")
 
 
-def read_deliveries(spark: SparkSession, data_dir: str, drop_dir: str | None = None) -> DataFrame:
-    """The table ``inbox_files`` or, if ``drop_dir`` is given, the files in its three folders."""
+def read_deliveries(spark: SparkSession, data_dir: str, folder: str, drop_dir: str | None = None) -> DataFrame:
+    """One folder's rows of the table ``inbox_files`` or, if ``drop_dir`` is given, the listing of that folder there."""
     if drop_dir is None:
-        return read_table(spark, data_dir, "inbox_files")
-    return _as_deliveries(spark.read.format("binaryFile").load(drop_dir, recursiveFileLookup=True))
+        return read_table(spark, data_dir, "inbox_files").where(F.col("folder") == folder)
+    return as_deliveries(spark, folder, list_files(spark, f"{drop_dir}/{folder}"))
 
 
-def stream_deliveries(
-    spark: SparkSession, data_dir: str, drop_dir: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
-    """Like ``read_deliveries``, as a stream. It reads a path once, so deliver a name again in a new subfolder."""
-    if drop_dir is None:
-        return stream_table(spark, data_dir, "inbox_files", files_per_batch)
-    files = file_stream(spark, _BINARY_FILE, files_per_batch).format("binaryFile")
-    return _as_deliveries(files.load(drop_dir, recursiveFileLookup=True))
+def opened(warehouse: Warehouse, copies: Table, deliveries: DataFrame, columns: Collection[str] = ()) -> DataFrame:
+    """The deliveries with their bodies, as ``examined`` and ``data_lines`` take them.
+
+    A dropped file is read once, into the table ``copies``, and comes from there as one row per part. Of a Parquet
+    file only the given columns are read.
+    """
+    if "content" in deliveries.columns:
+        return deliveries
+    uncopied = warehouse.not_stored(copies, deliveries)
+    if not (warehouse.exists(copies) and uncopied.isEmpty()):
+        warehouse.append(copies, read_parts(uncopied, columns))
+    # Ids rise with time, so their range lets the scan skip the older copies.
+    first, last = deliveries.agg(F.min("file_id"), F.max("file_id")).first()
+    return lookup(warehouse.read(copies).where(F.col("file_id").between(first, last)), deliveries, ["file_id"], "inner")
 
 
 def examined(deliveries: DataFrame, findings: Mapping[str, Column], keys: Column | None = None) -> DataFrame:
-    """Add each file's ``header``, its ``record_count``, and whether it is ``well_formed``.
+    """Each opened file once, with its ``header``, its ``record_count``, and whether it is ``well_formed``.
 
     That is so if every non-empty line is an RFC 4180 record with as many fields as a header that repeats no name.
-    A delivery may instead carry the bytes of a Parquet file in ``payload``.
 
     Also adds a flag for each of the ``findings``, and ``repeats_key`` if one of the ``keys`` comes twice. Both are
     built from ``column_values``; a finding must be true of a file if it is true of any part of it.
     """
     keys = F.array_compact(F.array() if keys is None else keys)
     facts = {"record_count": F.array_size("records"), **findings}
-    size = F.coalesce(*(F.octet_length(body) for body in _BODIES if body in deliveries.columns), F.lit(0))
-    is_large = size > _BYTES_PER_LINE * min_hot_rows(deliveries.sparkSession)
 
+    def from_parts(files: DataFrame, parts: DataFrame) -> DataFrame:
+        parts = _parsed(parts).withColumns(facts)
+        merged = parts.groupBy("file_id", "header").agg(
+            F.sum("record_count").alias("record_count"),
+            F.bool_and("well_formed").alias("well_formed"),
+            *(F.bool_or(name).alias(name) for name in findings),
+        )
+        repeats = repeated_combinations(parts.select("file_id", F.explode(keys).alias("key")), "file_id", "key")
+        return files.join(flag_matching(merged, repeats, ["file_id"], "repeats_key"), "file_id")
+
+    if "content" not in deliveries.columns:
+        return from_parts(deliveries.drop(*_PART).distinct(), deliveries)
+
+    is_large = F.zeroifnull(F.octet_length("content")) > _BYTES_PER_LINE * min_hot_rows(deliveries.sparkSession)
     whole = (
         _parsed(_with_lines(_spread(deliveries.where(~is_large))))
         .withColumns({"keys": keys, **facts})
@@ -78,17 +92,7 @@ def examined(deliveries: DataFrame, findings: Mapping[str, Column], keys: Column
         .select(*deliveries.columns, "header", "well_formed", *facts, "repeats_key")
     )
     large = deliveries.where(is_large)
-    if large.isEmpty():
-        return whole
-
-    parts = _parsed(_in_parts(large)).withColumns(facts)
-    merged = parts.groupBy("file_id", "header").agg(
-        F.sum("record_count").alias("record_count"),
-        F.bool_and("well_formed").alias("well_formed"),
-        *(F.bool_or(name).alias(name) for name in findings),
-    )
-    repeats = repeated_combinations(parts.select("file_id", F.explode(keys).alias("key")), "file_id", "key")
-    return stack([whole, large.join(flag_matching(merged, repeats, ["file_id"], "repeats_key"), "file_id")])
+    return whole if large.isEmpty() else stack([whole, from_parts(large, _in_parts(large))])
 
 
 def column_values(name: Column | str) -> Column:
@@ -103,33 +107,27 @@ def missing_columns(required: Column) -> Column:
 
 
 def data_lines(deliveries: DataFrame, kept: Sequence[str], names: Collection[str]) -> DataFrame:
-    """One row per record of the files, with the named values as written; null if empty or not in the file.
+    """One row per record of the opened files, with the named values as written; null if empty or not in the file.
 
-    ``row_id`` orders the rows by ``file_id``, then by their place in the file.
+    ``row_id`` orders the rows by ``file_id``, then by their place in the file, and is higher than that of any row of
+    a source table.
     """
     values = (f"nullif(get(record, place_of_{name}), '') AS {name}" for name in names)
+    row_id = f"{10**37}BD + CAST(file_id AS decimal(24)) * {10**12}BD + (first_line + offset) AS row_id"
     return (
-        _parsed(_in_parts(deliveries))
+        _parsed(_in_parts(deliveries) if "content" in deliveries.columns else deliveries)
         .selectExpr("*", *(f"int(array_position(header, '{name}')) - 1 AS place_of_{name}" for name in names))
         # With an inner explode Spark would parse every part twice, the first time to drop the empty ones.
         .selectExpr("*", "posexplode_outer(records) AS (offset, record)")
         .where(F.isnotnull("offset"))
-        .selectExpr("CAST(file_id AS decimal(26)) * 10000000000BD + (first_line + offset) AS row_id", *kept, *values)
+        .selectExpr(row_id, *kept, *values)
     )
 
 
-def _as_deliveries(files: DataFrame) -> DataFrame:
-    """A file's id is its modification time followed by a hash of its path, so every run gives it the same one."""
-    folder = F.regexp_extract("path", rf".*/({'|'.join(FOLDERS)})/", 1)
-    digits = F.expr("format_string('%d%013d', unix_millis(modificationTime), pmod(xxhash64(path), 10000000000000))")
-    return files.withColumns({"folder": folder, "file_id": digits.cast("decimal(26)")}).selectExpr(
-        "file_id",
-        "folder",
-        "substring_index(path, '/', -1) AS file_name",
-        "CAST(modificationTime AS timestamp_ntz) AS arrived_at",
-        "if(endswith(path, '.parquet'), NULL, try_validate_utf8(string(content))) AS content",
-        "if(endswith(path, '.parquet'), content, NULL) AS payload",
-    )
+def beside_file_lines(rows: DataFrame) -> DataFrame:
+    """Rows of a source table, or lines of files, with ``row_id`` and ``file_id`` typed so that one table takes both."""
+    file_id = F.col("file_id") if "file_id" in rows.columns else F.lit(None)
+    return rows.withColumns({"row_id": F.col("row_id").cast("decimal(38)"), "file_id": file_id.cast("decimal(24)")})
 
 
 def _spread(deliveries: DataFrame) -> DataFrame:
@@ -142,8 +140,6 @@ def _with_lines(deliveries: DataFrame) -> DataFrame:
     """Add the first non-empty line as ``header_line`` and the others as ``lines``, which is null without any text."""
     text = F.concat(F.regexp_replace("content", f"^{_BYTE_ORDER_MARK}", ""), F.lit("\n"))
     lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
-    if "payload" in deliveries.columns:
-        lines = F.coalesce(lines, _parquet_lines("payload"))
     return deliveries.withColumn("lines", lines).withColumns(
         {"header_line": F.get("lines", 0), "lines": F.slice("lines", 2, F.array_size("lines"))}
     )
@@ -151,10 +147,10 @@ def _with_lines(deliveries: DataFrame) -> DataFrame:
 
 def _in_parts(deliveries: DataFrame) -> DataFrame:
     """Like ``_with_lines``, but the ``lines`` from each ``first_line`` on are a row that any task may take."""
-    size = math.ceil(min_hot_rows(deliveries.sparkSession) / _PARTS_PER_LARGE_FILE)
+    size = part_size(deliveries.sparkSession)
     starts = f"sequence(1, greatest(array_size(lines), 1), {size})"
     parts = f"inline(transform({starts}, start -> struct(start AS first_line, slice(lines, start, {size}) AS lines)))"
-    files = _with_lines(deliveries).drop(*_BODIES)
+    files = _with_lines(deliveries).drop("content")
     return files.selectExpr("* EXCEPT (lines)", parts).repartition("file_id", "first_line")
 
 
@@ -164,6 +160,8 @@ def _parsed(texts: DataFrame) -> DataFrame:
         "header": F.coalesce(_split_record(F.col("header_line")), F.array()),
         "records": F.transform("lines", _split_record),
     }
+    if "records" in texts.columns:
+        fields = {name: F.coalesce(name, split) for name, split in fields.items()}
     return texts.withColumns(fields).withColumn("well_formed", F.expr(_WELL_FORMED))
 
 
@@ -178,22 +176,3 @@ def _split_record(line: Column) -> Column:
     raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     is_plain = ~(F.contains(line, quote) | F.contains(line, F.lit("\r")))
     return F.when(is_plain, F.split(line, ",")).when(F.rlike(line, F.lit(_RECORD)), F.transform(raw_fields, unquoted))
-
-
-def _parquet_lines(payload: str) -> Column:
-    """The column names and then the rows of a Parquet file as CSV records; null if it cannot be read."""
-
-    # Being nested, the function travels to the executors whole, and they do not need this package.
-    @F.udf("array<string>", useArrow=True)
-    def decoded(file: bytes | None) -> list[str] | None:
-        if file is None:
-            return None
-        try:
-            table = pq.ParquetFile(pa.BufferReader(file)).read()
-            columns = [column.cast(pa.string()).fill_null("").to_pylist() for column in table.columns]
-        except (pa.ArrowException, OSError):
-            return None
-        rows = (table.column_names, *zip(*columns))
-        return [",".join('"' + value.replace('"', '""') + '"' for value in row) for row in rows]
-
-    return decoded(payload)

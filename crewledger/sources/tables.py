@@ -1,7 +1,6 @@
 """The source tables: ``<data_dir>/<name>.parquet``, each a single file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 
 def _text(names: str) -> dict[str, str]:
@@ -84,13 +83,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(f"{data_dir}/{name}.parquet")
 
 
-def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes at most ``files_per_batch`` files at a time, and skips none for its age."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a source table as a stream of its files."""
+    """Read a source table as a stream of at most ``files_per_batch`` files at a time, skipping none for its age."""
+    reader = spark.readStream.schema(schema_of(name)).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a plain path for a folder; as a pattern it may also match a single file.
-    return file_stream(spark, schema_of(name), files_per_batch).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -1,34 +1,34 @@
 """Layered Parquet tables whose writes are all-or-nothing.
 
-Parquet has no MERGE, and a folder cannot be overwritten while it is read. So every write goes to a new numbered
-folder below ``<root>/<layer>/<table>`` and counts only once its marker file exists. A job that stops midway, or
-whose data tests fail, leaves the table as it was, and readers never see half a write. Appends and upserts write
-only their own rows. Nothing is ever deleted. A table has one writer at a time.
+Parquet has no MERGE, and a folder cannot be overwritten while it is read. So every write goes to a new folder below
+``<root>/<layer>/<table>`` and counts only once a numbered marker file names it. A job that stops midway, or whose
+data tests fail, leaves the table as it was, and a read is always a plain scan. Tables that change by key are
+partitioned into hash buckets, so that a small batch reads and replaces only the buckets of its keys. Nothing is
+ever deleted. A table has one writer at a time.
 
 Jobs store tables only through this class; where a table format with MERGE is at hand, it is the one to replace.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crewledger.operators.joins import lookup
+from crewledger.operators.joins import drop_matching, keep_matching
 from crewledger.operators.rows import stack
-from crewledger.sources.scratch import scratch_folder
+from crewledger.sources.scratch import checkpointed, scratch_folder
 
 LAYERS = ("bronze", "silver", "gold")
 
-# The marker holds the schema, since a write without rows may leave no Parquet file to take it from.
-_MARKER = "_COMMITTED"
-# A reader lists and merges all of a table's writes, so the table is rewritten as one once it has this many.
-_WRITES_PER_COMPACTION = 100
+# How many buckets a table gets when it is created, replaced or compacted; by default one per core.
+BUCKETS_SETTING = "spark.crewledger.buckets"
 
 # Called with the rows of a write before they count; raises to refuse them.
 Audit = Callable[[DataFrame], None]
@@ -36,27 +36,31 @@ Audit = Callable[[DataFrame], None]
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``key`` says which rows ``append_new`` and ``upsert`` take to be the same."""
+    """A stored table. ``key`` says which rows ``append_new`` and ``upsert`` take to be the same.
+
+    If it is ``bucketed``, a hash of the first key column partitions it.
+    """
 
     layer: str
     name: str
     key: tuple[str, ...] = ()
     partitioned_by: tuple[str, ...] = ()
+    bucketed: bool = False
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
 
 
-class _Commit(NamedTuple):
-    """One write, as its folder is named. ``attempt`` keeps it apart from unfinished ones with the same number."""
-
-    number: str
-    kind: str
-    attempt: str
-    label: str
+class _Marker(NamedTuple):
+    """A finished write. Its ``folders`` hold the whole table or, if it ``adds`` to the write before, the new rows."""
 
-    def __str__(self) -> str:
-        return "-".join(self)
+    schema: dict
+    buckets: int
+    folders: Sequence[str] = ()
+    adds: bool = False
+    last_label: str = ""
+    labelled_folders: Sequence[str] = ()
+    views: Sequence[str] = ()
 
 
 def stamped(rows: DataFrame, column: str = "_loaded_at") -> DataFrame:
@@ -72,6 +76,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._markers: dict[str, _Marker] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -89,47 +94,55 @@ class Warehouse:
 
     def has_files(self, *parts: str) -> bool:
         """Whether a folder of the warehouse holds anything."""
-        return bool(self._files.globStatus(self._path(self.folder(*parts, "*"))))
+        return bool(self._names(self.folder(*parts, "*")))
 
     def exists(self, table: Table) -> bool:
         """Whether any write to the table has finished."""
-        return any(self._commits(table))
+        return self._has_marker(table, 1)
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        commits = self._live_commits(table)
-        if not commits:
-            raise LookupError(f"Table {table} has not been built.")
-        schema = self._schema(table, commits[0])
-        upserts = [str(commit) for commit in commits if commit.kind == "upsert"]
-        if not upserts:
-            return self._scan(table, commits, schema)
+        return self._scan(table, self._live_folders(table))
 
-        rows = self._scan(table, commits, StructType(list(schema)).add("_removed", "boolean").add("_commit", "string"))
-        newest = rows.where(F.col("_commit").isin(upserts)).groupBy(*table.key).agg(F.max("_commit").alias("_newest"))
-        merged = lookup(rows, newest, table.key, match_nulls=True)
-        return merged.where("(_commit < _newest OR _removed) IS NOT TRUE").select(*schema.names)
+    def rows_of(self, table: Table, keys: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """The stored rows that match ``keys`` in the first key column, or in all of ``on``; nulls match too."""
+        stored = self._scan(table, self._folders_of(table, keys))
+        return keep_matching(stored, keys, on or table.key[:1], match_nulls=True)
+
+    def not_stored(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows whose key the table lacks."""
+        if not self.exists(table):
+            return rows
+        return drop_matching(rows, self._scan(table, self._folders_of(table, rows)), table.key, match_nulls=True)
 
     def replace(self, table: Table, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
         """Make the rows the whole table. Returns them as stored."""
-        return self._write(table, rows, "replace", audit=audit)
+        marker = self._first_marker(rows)
+        if self.exists(table):
+            marker = self._latest(table)._replace(schema=marker.schema, buckets=marker.buckets, adds=False)
+        folders = self._write(table, rows, marker.buckets)
+        stored = self._scan(table, folders, rows.schema)
+        if audit:
+            audit(stored)
+        self._commit(table, marker._replace(folders=folders))
+        return stored
 
     def append(self, table: Table, rows: DataFrame, once: str = "") -> DataFrame:
-        """Add the rows, unless an append labelled ``once`` has finished before. Returns them as stored."""
-        if once and (earlier := list(self._commits(table, label=once))):
-            return self._scan(table, earlier, rows.schema)
-        return self._write(table, rows, "append", label=once)
+        """Add the rows, unless the last labelled append had the label ``once`` too. Returns them as stored."""
+        marker = self._latest(table)._replace(adds=True) if self.exists(table) else self._first_marker(rows)
+        if once and once == marker.last_label:
+            return self._scan(table, marker.labelled_folders)
+        folders = self._write(table, rows, marker.buckets)
+        if once:
+            marker = marker._replace(last_label=once, labelled_folders=folders)
+        if folders or not marker.adds:
+            self._commit(table, marker._replace(folders=folders))
+        return self._scan(table, folders)
 
     def append_new(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows whose key is not stored yet. Returns those rows as stored."""
         return self.append(table, self.not_stored(table, rows))
 
-    def not_stored(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The rows whose key the table lacks, for tables with one row per key."""
-        if not self.exists(table):
-            return rows
-        return lookup(rows, self.read(table).select(*table.key), table.key, "left_anti", match_nulls=True)
-
     def upsert(
         self, table: Table, rows: DataFrame, replacing: DataFrame | None = None, audit: Audit | None = None
     ) -> None:
@@ -137,64 +150,119 @@ class Warehouse:
         if not self.exists(table):
             self.replace(table, rows, audit)
             return
-        removals = [] if replacing is None else [replacing.selectExpr(*table.key, "true AS _removed").distinct()]
-        changed = stack([rows.withColumn("_removed", F.lit(False)), *removals])
-        self._write(table, changed, "upsert", audit=audit and (lambda stored: audit(stored.where("NOT _removed"))))
-
-    def compact(self, table: Table) -> str:
-        """Rewrite a table of several writes as one, which makes reading it a plain scan. Returns its folder."""
-        if len(self._live_commits(table)) > 1:
-            self.replace(table, self.read(table).hint("rebalance", *table.partitioned_by))
-        return self._folder(table, self._live_commits(table)[0])
-
-    def superseded_folders(self, table: Table) -> list[str]:
-        """Folders that a later replace or compaction has made unnecessary, for a retention job to expire."""
-        live = self._live_commits(table)
-        return [self._folder(table, commit) for commit in self._commits(table) if commit not in live]
-
-    def _write(
-        self, table: Table, rows: DataFrame, kind: str, label: str = "", audit: Audit | None = None
-    ) -> DataFrame:
-        live = self._live_commits(table)
-        number = int(live[-1].number) + 1 if live else 1
-        commit = _Commit(f"{number:010d}", kind, uuid.uuid4().hex[:12], label)
-        rows.write.parquet(self._folder(table, commit), partitionBy=list(table.partitioned_by))
-        stored = self._scan(table, [commit], rows.schema)
+        rows = checkpointed(rows)
         if audit:
-            audit(stored)
-        with closing(self._files.create(self._marker(table, commit))) as marker:
-            marker.writeUTF(rows.schema.json())
-        if kind != "replace" and len(live) + 1 >= _WRITES_PER_COMPACTION:
-            self.compact(table)
-        return stored
+            audit(rows)
+        keys = stack(part.select(*table.key) for part in (rows, replacing) if part is not None)
+        marker, touched = self._latest(table), self._folders_of(table, keys)
+        staying = drop_matching(self._scan(table, touched), keys, table.key, match_nulls=True)
+        folders = {*self._live_folders(table), *self._write(table, stack([staying, rows]), marker.buckets)}
+        self._commit(table, marker._replace(folders=sorted(folders - {*touched}), adds=False))
+
+    def publish(self, table: Table, view: str) -> None:
+        """Name the table in the catalog. The view stores no rows, and every later write points it at the new files."""
+        self._define_view(table, view)
+        if view not in (marker := self._latest(table)).views:
+            self._commit(table, marker._replace(folders=(), adds=True, views=[*marker.views, view]))
+
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that several writes have left in many small files."""
+        if len(self._live_writes(table)) > 1:
+            self.replace(table, self.read(table))
 
-    def _scan(self, table: Table, commits: list[_Commit], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", self.folder(table.layer, table.name))
-        rows = reader.parquet(*(self._folder(table, commit) for commit in commits))
-        return rows if "_commit" in schema.names else rows.drop("_commit")
-
-    def _schema(self, table: Table, commit: _Commit) -> StructType:
-        with closing(self._files.open(self._marker(table, commit))) as marker:
-            return StructType.fromJson(json.loads(marker.readUTF()))
-
-    def _folder(self, table: Table, commit: _Commit | str) -> str:
-        return self.folder(table.layer, table.name, f"_commit={commit}")
-
-    def _marker(self, table: Table, commit: _Commit | str):
-        return self._path(f"{self._folder(table, commit)}/{_MARKER}")
-
-    def _commits(self, table: Table, label: str = "*") -> Iterator[_Commit]:
-        """The finished writes, newest first. Hadoop returns the matches of a pattern sorted by name."""
-        pattern = _Commit("*", "*", "*", label)
-        for marker in reversed(self._files.globStatus(self._marker(table, pattern)) or []):
-            if marker.getLen():
-                yield _Commit(*marker.getPath().getParent().getName().removeprefix("_commit=").split("-", 3))
-
-    def _live_commits(self, table: Table) -> list[_Commit]:
-        """The last replace and the writes since, oldest first."""
-        live = []
-        for commit in self._commits(table):
-            live.insert(0, commit)
-            if commit.kind == "replace":
+    def superseded_folders(self, table: Table) -> list[str]:
+        """The folders of replaced and unfinished writes, for a retention job to expire while no job is writing."""
+        unused = set(self._names(self._below(table, "_write=*"))) - self._live_writes(table)
+        return [self._below(table, name) for name in sorted(unused)]
+
+    def _write(self, table: Table, rows: DataFrame, buckets: int) -> list[str]:
+        """Write the rows to a new folder. Returns it or, for a bucketed table, its subfolders."""
+        name = f"_write=w{uuid.uuid4().hex[:16]}"
+        if not table.bucketed:
+            rows.write.parquet(self._below(table, name), partitionBy=list(table.partitioned_by))
+            return [name]
+        bucketed = rows.withColumn("_bucket", _bucket(table, buckets)).hint("rebalance", "_bucket")
+        bucketed.write.parquet(self._below(table, name), partitionBy=["_bucket", *table.partitioned_by])
+        return [f"{name}/{bucket}" for bucket in self._names(self._below(table, name, "_bucket=*"))]
+
+    def _commit(self, table: Table, marker: _Marker) -> None:
+        draft = self._path(self._below(table, "_markers", f"draft-{uuid.uuid4().hex}"))
+        with closing(self._files.create(draft)) as file:
+            file.write(json.dumps(marker._asdict()).encode())
+        path = self._marker_path(table, self._count_markers(table) + 1)
+        if not self._files.rename(draft, self._path(path)):
+            raise OSError(f"Could not finish the write to {table}.")
+        self._markers[path] = marker
+        for view in filter(self.spark.catalog.tableExists, marker.views):
+            self._define_view(table, view)
+
+    def _scan(self, table: Table, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        reader = self.spark.read.schema(schema or StructType.fromJson(self._latest(table).schema))
+        rows = reader.option("basePath", self._below(table)).parquet(*(self._below(table, name) for name in folders))
+        return rows.drop("_write", "_bucket")
+
+    def _define_view(self, table: Table, view: str) -> None:
+        columns = self._scan(table, []).dtypes
+        if folders := self._live_folders(table):
+            files = self._files.makeQualified(self._path(self._below(table))).toString().replace("`", "``")
+            rows = f"{', '.join(name for name, _ in columns)} FROM parquet.`{files}/{{{','.join(folders)}}}`"
+        else:
+            rows = f"{', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in columns)} WHERE false"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {rows}")
+
+    def _folders_of(self, table: Table, keys: DataFrame) -> list[str]:
+        """The live folders that can hold these keys."""
+        folders = self._live_folders(table)
+        if not (table.bucketed and folders):
+            return folders
+        wanted = set(keys.agg(F.collect_set(_bucket(table, self._latest(table).buckets))).first()[0])
+        return [folder for folder in folders if int(folder.rpartition("=")[2]) in wanted]
+
+    def _live_folders(self, table: Table) -> list[str]:
+        folders = []
+        for number in range(self._count_markers(table), 0, -1):
+            folders += (marker := self._marker(table, number)).folders
+            if not marker.adds:
                 break
-        return live
+        return folders
+
+    def _live_writes(self, table: Table) -> set[str]:
+        return {folder.partition("/")[0] for folder in self._live_folders(table)}
+
+    def _first_marker(self, rows: DataFrame) -> _Marker:
+        buckets = self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism
+        return _Marker(rows.schema.jsonValue(), int(buckets))
+
+    def _latest(self, table: Table) -> _Marker:
+        if not self.exists(table):
+            raise LookupError(f"Table {table} has not been built.")
+        return self._marker(table, self._count_markers(table))
+
+    def _count_markers(self, table: Table) -> int:
+        """Markers are numbered from 1 without gaps, so a binary search finds the last without listing them."""
+        beyond = 1
+        while self._has_marker(table, beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda number: not self._has_marker(table, number))
+
+    def _has_marker(self, table: Table, number: int) -> bool:
+        return (path := self._marker_path(table, number)) in self._markers or self._files.exists(self._path(path))
+
+    def _marker(self, table: Table, number: int) -> _Marker:
+        if (path := self._marker_path(table, number)) not in self._markers:
+            with closing(self._files.open(self._path(path))) as file:
+                self._markers[path] = _Marker(**json.loads(file.readAllBytes()))
+        return self._markers[path]
+
+    def _marker_path(self, table: Table, number: int) -> str:
+        return self._below(table, "_markers", f"{number:010d}.json")
+
+    def _below(self, table: Table, *parts: str) -> str:
+        return self.folder(table.layer, table.name, *parts)
+
+    def _names(self, pattern: str) -> list[str]:
+        return [status.getPath().getName() for status in self._files.globStatus(self._path(pattern)) or []]
+
+
+def _bucket(table: Table, buckets: int) -> Column:
+    return F.pmod(F.hash(F.col(table.key[0]).cast("string")), buckets)

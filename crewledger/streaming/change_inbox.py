@@ -3,44 +3,17 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crewledger import layout
 from crewledger.functions.text import is_filled
-from crewledger.operators.joins import keep_matching
 from crewledger.operators.rows import latest_per_key
-from crewledger.plans.cleaning import clean_change_requests
-from crewledger.plans.ingestion.request_files import CHANGE_INBOX, change_file_findings, receive_files, with_starts_run
 from crewledger.plans.inputs import Inputs
-from crewledger.plans.requests import staffing_events
-from crewledger.session import side_by_side
-from crewledger.sources.deliveries import stream_deliveries
-from crewledger.sources.scratch import written_out
+from crewledger.plans.requests.staffing_events import with_surrogate_keys
+from crewledger.plans.requests.staffing_intake import take_dropped_requests
+from crewledger.sources.deliveries import CHANGE_FOLDER
 from crewledger.sources.warehouse import Warehouse
-from crewledger.streaming.runner import run_stream, touched_by
-
-
-def handle_change_files(warehouse: Warehouse, data_dir: str, files: DataFrame, batch_id: int) -> None:
-    """Review one batch of files, then bring staging and the event fact up to date for the requests in them.
-
-    A delivery that arrives after a later one of the same name takes its place. The requests of both are therefore
-    worked out again, and what only the displaced file had brought is taken back.
-    """
-    inputs = Inputs(warehouse.spark, data_dir)
-    filed = receive_files(warehouse, CHANGE_INBOX, files, change_file_findings(inputs.raw("change_types")))
-    loaded = clean_change_requests(warehouse.read(CHANGE_INBOX.lines))
-    revisited = touched_by(batch_id, loaded, keep_matching(loaded, files, ["file_name"]), ["request_id"])
-    lines = written_out(with_starts_run(revisited, filed))
-    counting, displaced = lines.where("starts_run").drop("starts_run"), lines.where("NOT starts_run")
-
-    def stage() -> None:
-        warehouse.upsert(layout.STG_CHANGE_FILE_REQUESTS, latest_per_key(counting, ["request_id"]), replacing=displaced)
-
-    def record() -> None:
-        events = staffing_events.request_events(counting, inputs, warehouse, order=["row_id"])
-        withdrawn = displaced.select(staffing_events.request_event_id().alias("event_id"))
-        staffing_events.record_request_events(warehouse, events, withdrawn)
-
-    side_by_side(warehouse.spark, stage, record)
+from crewledger.streaming.runner import watch_folder
 
 
 def change_inbox_stream(
@@ -53,12 +26,15 @@ def change_inbox_stream(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Take staffing request files through review and staging to the event fact; list the requests with their keys."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    files = CHANGE_INBOX.files(stream_deliveries(spark, data_dir, drop_dir, files_per_batch))
-    run_stream(files, warehouse, "change_inbox", partial(handle_change_files, warehouse, data_dir), watch)
-
-    requests = warehouse.read(layout.STG_CHANGE_FILE_REQUESTS).select(
-        *("request_id", "file_id", "change_type", "position_id", "employee_id", "effective_date"),
+    warehouse, inputs = warehouse or Warehouse.scratch(spark), Inputs(spark, data_dir)
+    take = partial(take_dropped_requests, warehouse, inputs)
+    watch_folder(warehouse, data_dir, CHANGE_FOLDER, take, drop_dir, watch, files_per_batch)
+
+    dropped = warehouse.read(layout.CHANGE_REQUEST_HISTORY).where(F.isnotnull("file_id"))
+    requests = latest_per_key(dropped, ["request_id"]).select(
+        "request_id",
+        F.col("file_id").cast(warehouse.read(layout.CHANGE_FILES).schema["file_id"].dataType),
+        *("change_type", "position_id", "employee_id", "effective_date"),
         is_filled("approved_by").alias("is_approved"),
     )
-    return staffing_events.with_surrogate_keys(requests, Inputs(spark, data_dir), warehouse).drop("department_sk")
+    return with_surrogate_keys(requests, inputs, warehouse).drop("department_sk")

@@ -5,71 +5,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger import layout
 from crewledger.functions.conditions import all_present, holds
-from crewledger.operators.joins import lookup
 from crewledger.operators.rows import stack
-from crewledger.plans.cleaning import clean_entity_lines
-from crewledger.plans.ingestion.request_files import (
-    ENTITY_INBOX,
-    entity_file_findings,
-    receive_files,
-    run_starters,
-    with_starts_run,
-)
 from crewledger.plans.inputs import Inputs
-from crewledger.plans.models.dimensions import VERSIONED, Dimension
-from crewledger.plans.requests.departments import department_requests, rewrite_departments
-from crewledger.plans.requests.entity_history import rewrite_histories
-from crewledger.plans.requests.entity_lines import fold_requests
-from crewledger.session import side_by_side
-from crewledger.sources.deliveries import stream_deliveries
-from crewledger.sources.scratch import written_out
+from crewledger.plans.models.dimensions import VERSIONED
+from crewledger.plans.requests.master_data import take_dropped_requests
+from crewledger.plans.requests.request_history import all_lines
+from crewledger.sources.deliveries import ENTITY_FOLDER
 from crewledger.sources.warehouse import Warehouse
-from crewledger.streaming.runner import run_stream, touched_by
-
-
-def file_requests(lines: DataFrame) -> DataFrame:
-    """One folded request per file that names an entity and a date."""
-    requests = fold_requests(clean_entity_lines(lines), keys=["file_id", "file_name"])
-    return requests.where(all_present("entity_id", "effective_date"))
-
-
-def handle_entity_files(warehouse: Warehouse, data_dir: str, files: DataFrame, batch_id: int) -> None:
-    """Review one batch of files and dispatch their requests to the three dimensions.
-
-    A delivery that arrives after a later one of the same name takes its place, so the entities of all files with
-    the batch's names are rewritten, each from all of its requests.
-    """
-    inputs = Inputs(warehouse.spark, data_dir)
-    filed = receive_files(warehouse, ENTITY_INBOX, files, entity_file_findings())
-    lines = touched_by(batch_id, warehouse.read(ENTITY_INBOX.lines), files, ["file_id"])
-    warehouse.append_new(layout.ENTITY_FILE_REQUESTS, file_requests(lines))
-
-    stored = warehouse.read(layout.ENTITY_FILE_REQUESTS)
-    same_names = touched_by(batch_id, stored, files, ["file_name"])
-    same_entities = touched_by(batch_id, stored, same_names, ["entity_type", "entity_id"])
-    revisited = written_out(with_starts_run(same_entities, filed))
-
-    def rewrite_versions(dimension: Dimension) -> None:
-        requests = _concerning(dimension, revisited)
-        counting = requests.where("starts_run").select(
-            *(dimension.key, "effective_date", "operation", F.col("first_row_id").alias("row_id")),
-            F.inline_outer("fields").alias("field_name", "new_value"),
-        )
-        rewrite_histories(warehouse, dimension, requests, dimension.first_versions(inputs.roster), counting)
-
-    def overwrite_departments() -> None:
-        requests = department_requests(revisited)
-        rewrite_departments(warehouse, requests, inputs.raw("departments"), requests.where("starts_run"))
-
-    side_by_side(warehouse.spark, *(partial(rewrite_versions, kind) for kind in VERSIONED), overwrite_departments)
+from crewledger.streaming.runner import watch_folder
 
 
 def requested_entities(warehouse: Warehouse) -> DataFrame:
     """Every position and employee that a file has asked about, with its ``versions`` and whether one is current."""
-    starters = run_starters(warehouse.read(ENTITY_INBOX.filed))
-    requests = lookup(warehouse.read(layout.ENTITY_FILE_REQUESTS), starters, ["file_id"], "left_semi")
+    requests = all_lines(warehouse).where(all_present("file_id", "entity_id", "effective_date"))
     versions = stack(
         warehouse.read(dimension.table).select(
             F.lit(dimension.entity_type).alias("entity_type"), F.col(dimension.key).alias("entity_id"), "is_current"
@@ -86,10 +35,6 @@ def requested_entities(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _concerning(dimension: Dimension, requests: DataFrame) -> DataFrame:
-    return requests.where(F.col("entity_type") == dimension.entity_type).withColumnRenamed("entity_id", dimension.key)
-
-
 def entity_inbox_stream(
     spark: SparkSession,
     data_dir: str,
@@ -101,6 +46,6 @@ def entity_inbox_stream(
 ) -> DataFrame:
     """Take master-data request files through review into the dimensions, and report each touched entity's state."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    files = ENTITY_INBOX.files(stream_deliveries(spark, data_dir, drop_dir, files_per_batch))
-    run_stream(files, warehouse, "entity_inbox", partial(handle_entity_files, warehouse, data_dir), watch)
+    take = partial(take_dropped_requests, warehouse, Inputs(spark, data_dir))
+    watch_folder(warehouse, data_dir, ENTITY_FOLDER, take, drop_dir, watch, files_per_batch)
     return requested_entities(warehouse)

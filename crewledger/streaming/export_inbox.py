@@ -6,15 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewledger import layout
 from crewledger.plans.ingestion import exports
-from crewledger.sources.deliveries import stream_deliveries
+from crewledger.sources.deliveries import EXPORT_FOLDER
 from crewledger.sources.warehouse import Warehouse
-from crewledger.streaming.runner import run_stream
-
-
-def handle_exports(warehouse: Warehouse, routed: DataFrame, _batch_id: int) -> None:
-    """Triage and file one batch of deliveries, then reload the tables whose newest export it may have changed."""
-    exports.receive_exports(warehouse, routed)
-    exports.load_newest_exports(warehouse, exports.FEEDS, arrived=exports.newest_per_feed(routed))
+from crewledger.streaming.runner import watch_folder
 
 
 def inbox_watch_stream(
@@ -28,6 +22,6 @@ def inbox_watch_stream(
 ) -> DataFrame:
     """Watch the inbox, handle each file once, and keep the three bronze tables at their newest sound export."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    routed = exports.route(stream_deliveries(spark, data_dir, drop_dir, files_per_batch))
-    run_stream(routed, warehouse, "export_inbox", partial(handle_exports, warehouse), watch)
+    take = partial(exports.ingest_all, warehouse)
+    watch_folder(warehouse, data_dir, EXPORT_FOLDER, take, drop_dir, watch, files_per_batch)
     return exports.export_status(warehouse.read(layout.EXPORT_FILES))

@@ -1,44 +1,14 @@
 """Position history from a stream of request lines, in which changes count by their date and not by their arrival."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from crewledger import layout
-from crewledger.functions.text import code
-from crewledger.operators.joins import keep_matching
-from crewledger.operators.rows import stack
 from crewledger.plans.cleaning import clean_entity_lines
 from crewledger.plans.inputs import Inputs
-from crewledger.plans.models.dimensions import POSITION, first_positions
-from crewledger.plans.requests.entity_history import rewrite_histories
-from crewledger.plans.requests.entity_lines import LINE_COLUMNS, lines_for
-from crewledger.sources.scratch import written_out
+from crewledger.plans.models.dimensions import POSITION
+from crewledger.plans.requests.master_data import take_loaded_requests
 from crewledger.sources.tables import stream_table
 from crewledger.sources.warehouse import Warehouse
-from crewledger.streaming.runner import run_stream, touched_by
-
-
-def affected_positions(arrived: DataFrame, logged: DataFrame) -> DataFrame:
-    """The positions whose history the arrived lines may change.
-
-    Beside the ids on those lines, that is every id their requests have ever given as a field: a later value moves
-    the request's lines from one position to another.
-    """
-    id_fields = keep_matching(logged.where(F.col("field_name") == POSITION.key), arrived, ["request_id"])
-    ids = stack([arrived.select("entity_id"), id_fields.select(code("new_value").alias("entity_id"))])
-    return ids.where(F.isnotnull("entity_id")).distinct().toDF(POSITION.key)
-
-
-def update_position_history(warehouse: Warehouse, data_dir: str, lines: DataFrame, batch_id: int) -> None:
-    """Log one batch of lines and rewrite the positions that it affects, which also reconsiders their refusals."""
-    arrived = warehouse.append(layout.POSITION_REQUEST_LOG, lines, f"batch{batch_id}")
-    logged = warehouse.read(layout.POSITION_REQUEST_LOG)
-    affected = written_out(affected_positions(arrived, logged))
-    their_lines = touched_by(batch_id, lines_for(POSITION, logged), affected, [POSITION.key])
-    first_versions = first_positions(Inputs(warehouse.spark, data_dir).roster)
-    rewrite_histories(warehouse, POSITION, affected, first_versions, their_lines)
+from crewledger.streaming.runner import run_stream
 
 
 def position_history_stream(
@@ -51,12 +21,12 @@ def position_history_stream(
 ) -> DataFrame:
     """Keep position history current as requests stream in, rewriting it when a backdated request arrives."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    lines = (
-        clean_entity_lines(stream_table(spark, data_dir, "entity_requests", files_per_batch))
-        .where((F.col("entity_type") == POSITION.entity_type) | (F.col("field_name") == POSITION.key))
-        .select("row_id", "request_id", *LINE_COLUMNS)
-    )
-    run_stream(lines, warehouse, "position_history", partial(update_position_history, warehouse, data_dir), watch)
+
+    def take(lines: DataFrame, _batch_id: int) -> None:
+        take_loaded_requests(warehouse, Inputs(spark, data_dir), lines, [POSITION.entity_type])
+
+    arriving = clean_entity_lines(stream_table(spark, data_dir, "entity_requests", files_per_batch))
+    run_stream(arriving, warehouse, "position_history", take, watch)
     return warehouse.read(POSITION.table).select(
         "position_id", "effective_start_date", "effective_end_date", "position_title", "is_current"
     )

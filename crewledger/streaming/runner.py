@@ -3,12 +3,15 @@
 Spark replays a batch that was interrupted, so every batch handler is written to be repeatable.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crewledger.operators.joins import keep_matching
+from crewledger.sources.drop_folder import Entry, as_deliveries, list_files
+from crewledger.sources.scratch import scratch_folder
+from crewledger.sources.tables import stream_table
 from crewledger.sources.warehouse import Warehouse
 
 POLL_INTERVAL = "30 seconds"
@@ -20,38 +23,68 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def run_stream(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler, watch: bool = False) -> None:
+def run_stream(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    handle: BatchHandler,
+    watch: bool = False,
+    state_partitions: int | None = None,
+) -> None:
     """Hand every batch to ``handle``: all that is there and then stop, or with ``watch`` until the query is stopped.
 
     The checkpoint lies in the warehouse under ``name``, so the next call resumes where this one ended. If nothing
     has ever arrived, one empty batch numbered -1 is handled, so that the stream's tables exist.
+
+    The first start fixes the ``state_partitions`` for good. They default to the session's shuffle partitions if it
+    sets any, else to one per core; choose them for the size that the state will reach.
     """
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", warehouse.folder("checkpoints", name))
-        .trigger(**({"processingTime": POLL_INTERVAL} if watch else {"availableNow": True}))
-        .foreachBatch(handle)
-    )
-    with _stream_defaults(stream.sparkSession):
-        query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    _run(stream, warehouse.folder("checkpoints", name), handle, watch, state_partitions)
     if not warehouse.has_files("checkpoints", name, "offsets"):
         handle(empty_like(stream), -1)
 
 
-def touched_by(batch_id: int, stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows that share a key with what has arrived in a batch.
+def watch_folder(
+    warehouse: Warehouse,
+    data_dir: str,
+    folder: str,
+    handle: Callable[[DataFrame], None],
+    drop_dir: str | None = None,
+    watch: bool = False,
+    files_per_batch: int | None = None,
+) -> None:
+    """Hand a folder's deliveries to ``handle`` in batches, from the table ``inbox_files`` or from a ``drop_dir``.
 
-    The first batch takes them all: it is the backfill, by far the largest, and is spared the join.
+    Spark's file source reads a path once, and would miss a corrected file. So a drop folder is listed at every
+    trigger. The first listing is handed on whole, since the warehouse knows which files it has dealt with.
     """
-    return stored if batch_id <= 0 else keep_matching(stored, arrived, keys)
+    spark = warehouse.spark
+    if drop_dir is None:
+        deliveries = stream_table(spark, data_dir, "inbox_files", files_per_batch).where(F.col("folder") == folder)
+        run_stream(deliveries, warehouse, folder, lambda batch, _: handle(batch), watch)
+        return
+
+    seen: set[Entry] | None = None
+
+    def look(*_tick) -> None:
+        nonlocal seen
+        listed = set(list_files(spark, f"{drop_dir}/{folder}"))
+        new = sorted(listed - (seen or set()))
+        size = files_per_batch or max(len(new), 1)
+        for start in range(0, len(new) or int(seen is None), size):
+            handle(as_deliveries(spark, folder, new[start : start + size]))
+        seen = listed
+
+    if watch:
+        ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+        _run(ticks, scratch_folder(spark, "ticks"), look, watch)
+    else:
+        look()
 
 
 def empty_like(stream: DataFrame) -> DataFrame:
@@ -60,18 +93,35 @@ def empty_like(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.range(0).selectExpr(*columns)
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Choose the state store and its number of partitions for a query that starts now, unless the session has.
+def _run(stream: DataFrame, checkpoint: str, handle: BatchHandler, watch: bool, partitions: int | None = None) -> None:
+    writer = (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .trigger(**({"processingTime": POLL_INTERVAL} if watch else {"availableNow": True}))
+        .foreachBatch(handle)
+    )
+    with _stream_settings(stream.sparkSession, partitions):
+        query = writer.start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
-    Every batch opens and commits every partition of the state, so the default is one per core.
-    """
-    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+
+@contextmanager
+def _stream_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Choose the state store and its number of partitions for a query that starts now, where the session has not."""
+    defaults = {**_STATE_SETTINGS, _PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    before = {key: spark.conf.get(key, None) for key in defaults}
+    chosen = {key: value for key, value in defaults.items() if before[key] is None}
+    chosen |= {_PARTITIONS: str(partitions)} if partitions else {}
+    for key, value in chosen.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key in chosen:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])

@@ -5,6 +5,7 @@ revisits only the pairs of position and employee that it names, and logs by how
 holders on each day. A seat's flag then follows from its logged changes, which add up to one row per calendar day.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,8 +19,8 @@ from crewledger.operators.timelines import with_earlier_end
 from crewledger.plans.cleaning import clean_allocations
 from crewledger.plans.inputs import BOOKING_KEY, as_periods
 from crewledger.sources.tables import stream_table
-from crewledger.sources.warehouse import Warehouse
-from crewledger.streaming.runner import run_stream, touched_by
+from crewledger.sources.warehouse import Table, Warehouse
+from crewledger.streaming.runner import run_stream
 
 _PAIR = ("position_id", "employee_id")
 _COUNTERS = ("holders", "allocations", "employees")
@@ -69,12 +70,14 @@ def summarise_seats(changes: DataFrame) -> DataFrame:
 
 def update_seat_overlaps(warehouse: Warehouse, allocations: DataFrame, batch_id: int) -> None:
     """Take one batch of cleaned allocations into the logs, and refresh the seats that it changes."""
-    batch = f"batch{batch_id}"
-    numbered = allocations.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    arrived = warehouse.append(layout.BOOKING_LOG, numbered, batch)
-    revisited = touched_by(batch_id, warehouse.read(layout.BOOKING_LOG), arrived, _PAIR)
-    changed = warehouse.append(layout.SEAT_CHANGE_LOG, seat_changes(revisited, batch_id), batch)
-    histories = touched_by(batch_id, warehouse.read(layout.SEAT_CHANGE_LOG), changed, ["position_id"])
+
+    def logged(log: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Log the rows, and return them with the earlier ones of their keys. The first batch has none before it."""
+        added = warehouse.append(log, rows, once=f"batch{batch_id}")
+        return added if batch_id <= 0 else warehouse.rows_of(log, added, keys)
+
+    revisited = logged(layout.BOOKING_LOG, allocations.withColumn("batch_id", F.lit(batch_id).cast("bigint")), _PAIR)
+    histories = logged(layout.SEAT_CHANGE_LOG, seat_changes(revisited, batch_id), ["position_id"])
     warehouse.upsert(layout.SEAT_OVERLAPS, summarise_seats(histories))
 
 

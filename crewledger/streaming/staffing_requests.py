@@ -1,7 +1,7 @@
 """Live tables of staffing requests, kept by stateful aggregations.
 
 There is no watermark on purpose: rows arrive weeks after their stamp and must still count. State therefore holds
-one small entry per row id, and each batch writes only the groups that it changed.
+one small entry per row id, in as many ``state_partitions`` as the first start was given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,9 +48,11 @@ def daily_volume(request_rows: DataFrame) -> DataFrame:
     )
 
 
-def keep_up_to_date(warehouse: Warehouse, table: Table, updates: DataFrame, watch: bool = False) -> DataFrame:
+def keep_up_to_date(
+    warehouse: Warehouse, table: Table, updates: DataFrame, watch: bool = False, state_partitions: int | None = None
+) -> DataFrame:
     """Upsert a streaming aggregation's changed groups into a table, and return the table when the stream ends."""
-    run_stream(updates, warehouse, table.name, lambda changed, _: warehouse.upsert(table, changed), watch)
+    run_stream(updates, warehouse, table.name, lambda rows, _: warehouse.upsert(table, rows), watch, state_partitions)
     return warehouse.read(table)
 
 
@@ -61,11 +63,12 @@ def change_request_stream(
     warehouse: Warehouse | None = None,
     watch: bool = False,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the current state of every staffing request up to date as rows arrive, late and repeated ones included."""
     rows = clean_change_requests(stream_table(spark, data_dir, "change_requests", files_per_batch))
     warehouse = warehouse or Warehouse.scratch(spark)
-    return keep_up_to_date(warehouse, layout.CHANGE_REQUEST_STATES, request_states(rows), watch)
+    return keep_up_to_date(warehouse, layout.CHANGE_REQUEST_STATES, request_states(rows), watch, state_partitions)
 
 
 def request_volume_stream(
@@ -75,7 +78,9 @@ def request_volume_stream(
     warehouse: Warehouse | None = None,
     watch: bool = False,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep daily counts of arriving staffing requests by type; a late row counts on its own day."""
     rows = clean_change_requests(stream_table(spark, data_dir, "change_requests", files_per_batch))
-    return keep_up_to_date(warehouse or Warehouse.scratch(spark), layout.REQUEST_VOLUME, daily_volume(rows), watch)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return keep_up_to_date(warehouse, layout.REQUEST_VOLUME, daily_volume(rows), watch, state_partitions)

@@ -5,7 +5,7 @@ import pytest
 
 from crewledger.operators.skew import MIN_ROWS_SETTING
 from crewledger.session import build_session
-from crewledger.sources.warehouse import Warehouse
+from crewledger.sources.warehouse import BUCKETS_SETTING, Warehouse
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
@@ -14,6 +14,7 @@ from tests.support.tables import write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        BUCKETS_SETTING: "3",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
@@ -45,6 +46,8 @@ def either_spark(request):
 
 @pytest.fixture(scope="session")
 def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -4,11 +4,10 @@ from unittest.mock import Mock
 import pytest
 
 from crewledger.sources import catalog, scratch
-from crewledger.sources import warehouse as storage
 from crewledger.sources.warehouse import Table, Warehouse
 from tests.support.results import bag
 
-NOTES = Table("silver", "notes", ("key",))
+NOTES = Table("silver", "notes", ("key",), bucketed=True)
 
 
 @pytest.fixture
@@ -53,12 +52,28 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_can_empty_a_key(warehouse,
     assert ("b", 4) in bag(warehouse.read(NOTES))
 
 
-def test_many_writes_are_compacted_without_changing_the_table(warehouse, notes, monkeypatch):
-    monkeypatch.setattr(storage, "_WRITES_PER_COMPACTION", 3)
-    for rows in ([("a", 1), ("b", 1)], [("a", 2)], [("c", 1)]):
-        warehouse.upsert(NOTES, notes(*rows))
-    assert bag(warehouse.read(NOTES)) == bag([("a", 2), ("b", 1), ("c", 1)])
-    assert [Path(folder).exists() for folder in warehouse.superseded_folders(NOTES)] == [True] * 3
+def test_one_key_reads_and_replaces_only_its_own_bucket(warehouse, notes):
+    warehouse.replace(NOTES, notes(*((str(key), 1) for key in range(30))))
+    before = set(warehouse.read(NOTES).inputFiles())
+    (own,) = warehouse.rows_of(NOTES, notes(("7", 0))).inputFiles()
+    warehouse.upsert(NOTES, notes(("7", 2)))
+
+    after = warehouse.read(NOTES)
+    assert len(before) == 3 and before - set(after.inputFiles()) == {own}
+    assert bag(after) == bag((str(key), 1 + (key == 7)) for key in range(30))
+
+
+def test_compaction_happens_only_on_request_and_spares_the_archive(spark, warehouse, notes):
+    archive = Table("archive", "notes")
+    for note in range(5):
+        for table in (NOTES, archive):
+            warehouse.append(table, notes(("a", note)))
+    assert warehouse.superseded_folders(NOTES) == []
+
+    superseded = catalog.compact_tables(warehouse, [NOTES, archive]).collect()
+    assert [(name, Path(folder).exists()) for name, folder in superseded] == [("silver.notes", True)] * 5
+    reopened = Warehouse(spark, warehouse.root)
+    assert bag(reopened.read(NOTES)) == bag(reopened.read(archive)) == bag(("a", note) for note in range(5))
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(spark, warehouse, notes):
@@ -67,11 +82,15 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, warehouse, notes):
     assert Warehouse(spark, warehouse.root).read(shelved).dtypes == [("key", "string"), ("note", "int")]
 
 
-def test_published_views_show_the_merged_table_under_its_layer(spark, warehouse, notes):
-    warehouse.upsert(NOTES, notes(("a", 1)))
-    warehouse.upsert(NOTES, notes(("a", 2)))
+def test_a_published_view_follows_every_later_write(spark, warehouse, notes):
+    warehouse.replace(NOTES, notes())
     catalog.publish_views(warehouse, [NOTES, Table("gold", "absent")])
-    assert spark.table("silver.notes").collect() == [("a", 2)]
+    assert spark.table("silver.notes").collect() == []
+
+    reopened = Warehouse(spark, warehouse.root)
+    reopened.append(NOTES, notes(("a", 1), ("b", 1), ("c", 1)))
+    reopened.upsert(NOTES, notes(("a", 2)))
+    assert bag(spark.table("silver.notes")) == bag([("a", 2), ("b", 1), ("c", 1)])
 
 
 def test_intermediate_results_lie_in_the_configured_checkpoint_folder(spark):

@@ -30,7 +30,8 @@ SOURCES = {
     request_volume_stream: "change_requests",
 }
 # These hold whatever passed through, also what a later arrival has displaced.
-LOGS = [layout.CHANGE_FILE_LINES, layout.ENTITY_FILE_LINES, layout.ENTITY_FILE_REQUESTS, layout.SEAT_CHANGE_LOG]
+LOGS = [layout.CHANGE_FILE_LINES, layout.ENTITY_FILE_LINES, layout.SEAT_CHANGE_LOG]
+LOGS += [layout.ENTITY_REQUEST_HISTORY, layout.ENTITY_MENTIONS]
 
 
 @pytest.fixture(scope="module")

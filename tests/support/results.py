@@ -73,12 +73,11 @@ class FragileWarehouse(Warehouse):
         super().__init__(*arguments)
         self.broken = set()
 
-    def _write(self, table, rows, kind, label="", audit=None):
-        def break_down(_stored):
-            self.broken.add((table, kind))
+    def _commit(self, table, marker):
+        if (table, marker.adds) not in self.broken:
+            self.broken.add((table, marker.adds))
             raise InterruptedError(BREAKDOWN)
-
-        return super()._write(table, rows, kind, label, audit if (table, kind) in self.broken else break_down)
+        super()._commit(table, marker)
 
     def run_to_the_end(self, job: Job, data_dir: str, **options) -> DataFrame:
         """Start the job again after each breakdown."""

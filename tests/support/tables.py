@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from crewledger.sources.tables import SCHEMAS
+from crewledger.sources.tables import ENTITY_REQUEST_COLUMNS, SCHEMAS
 
 _TYPES = {
     "string": pa.string(),
@@ -56,3 +56,14 @@ def csv_text(columns: Iterable[str], rows: Iterable[Mapping], line_end: str = "\
 def delivery(file_name: str, content: str | None, folder: str = "inbox", **more) -> dict:
     """A row of ``inbox_files``."""
     return {"folder": folder, "file_name": file_name, "content": content, **more}
+
+
+def entity_line(entity_type, entity_id, day, operation="UPDATE", field=None, value=None) -> dict:
+    """A master-data request of one line."""
+    heading = {"entity_type": entity_type, "entity_id": entity_id, "operation": operation, "effective_date": day}
+    return heading | {"request_id": f"{entity_id}-{day}", "field_name": field, "new_value": value}
+
+
+def entity_file(file_name: str, *lines: Mapping) -> dict:
+    """A delivered master-data request file."""
+    return delivery(file_name, csv_text(ENTITY_REQUEST_COLUMNS, lines), "entity_requests")

@@ -11,7 +11,7 @@ JOBS = all_jobs()
 WITHOUT_SQL = {
     *("approx_monthly_headcount", "approx_rolling_headcount", "approx_assignment_lengths"),
     *("early_exit_risk", "headcount_forecast", "department_from_title", "match_contractors_to_staff"),
-    *("merge_exports_with_requests", "merge_position_exports_with_requests"),
+    *("merge_exports_with_requests", "merge_position_exports_with_requests", "daily_warehouse_cycle"),
 }
 
 
@@ -42,7 +42,7 @@ def test_job_returns_what_its_sql_does(job_runs, name, data):
     assert rows or data == "empty"
 
 
-@pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
+@pytest.mark.parametrize("name", sorted(WITHOUT_SQL - {"daily_warehouse_cycle"}))
 @pytest.mark.parametrize("data", ["awkward", "empty"])
 def test_job_without_sql_has_rows_only_if_the_tables_do(job_runs, name, data):
     _, _, rows = job_runs(name=name, data=data)
