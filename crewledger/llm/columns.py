@@ -34,10 +34,15 @@ def first_row(key: Column) -> Column:
     return F.min_by(key, F.struct(F.isnull(key["doc_id"]), key))
 
 
-def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match one of the keys, which are distinct and a few numbers wide.
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Store and count a table whose rows are a few numbers wide, before it is joined.
 
-    Up to ``MAX_BROADCAST_KEYS`` are broadcast, so that wide rows stay where they are; more are joined by a shuffle.
+    Up to ``MAX_BROADCAST_KEYS`` rows are broadcast, so that the other side stays where it is; more are shuffled.
     """
-    keys = written_out(keys)
-    return lookup(rows, F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys, keys.columns, "left_semi")
+    table = written_out(table)
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_KEYS else table
+
+
+def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of the distinct keys."""
+    return lookup(rows, broadcast_if_small(keys), keys.columns, "left_semi")

@@ -1,14 +1,14 @@
 """Classes of near-duplicate documents, from DartMinHash signatures joined by bands and checked exactly.
 
-A text is the weighted set of its shingles: runs of lower-cased words, weighted by how often they occur. Two texts
-are linked if their signatures share a band and their weighted Jaccard similarity reaches the threshold. A class is
-what the links connect. No bucket is capped, and none is expanded into all its pairs:
+A text is the weighted set of its shingles: runs of lower-cased words, weighted by how often they occur. A link joins
+two texts whose weighted Jaccard similarity reaches the threshold, and a class is what the links connect. Such texts
+end in one class whenever their signatures share a band. No bucket is capped, and none is expanded into its pairs:
 
 1. Texts with the same shingles are one *content*, however many copies there are.
 2. Each member of a bucket is compared with one pivot, the member that has most bucket mates over all its bands.
-3. Where a bucket still holds several classes, counting the shingles that each member shares with any other class
-   bounds its similarity to them. That rules out most members, such as pages with a common footer, and the pairs
-   that the bound leaves are compared too.
+3. Members of buckets that still hold several classes go through a prefix filter (Xiao and others, 2008): similar
+   texts must share one of their rarest shingles. Pages with a common footer do not, nor do the outliers of a crowd of
+   near copies. The few pairs from different classes that do are compared too.
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.llm.batches import map_texts
-from crewledger.llm.columns import first_row, keep_keys, row_key
+from crewledger.llm.columns import broadcast_if_small, first_row, keep_keys, row_key
 from crewledger.llm.shingles import Shingles
 from crewledger.operators.components import connected_components
 from crewledger.operators.joins import lookup
@@ -98,7 +98,7 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of contents that are similar enough. The shingles of ``b``, often a hub, are never shuffled per pair."""
+    """The pairs of contents that are similar enough. The shingles of ``b``, often a hub, are shuffled only once."""
     pairs = pairs.distinct()
     for side in "ab":
         pairs = lookup(pairs, shingles.selectExpr(f"content AS {side}", f"shingles AS of_{side}"), [side], "inner")
@@ -107,21 +107,13 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame, similarity: Similarity) ->
 
 
 def _unsettled_pairs(spokes: DataFrame, classes: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of bucket mates from different classes that could still be similar enough."""
-    mixed = written_out(_in_mixed_buckets(_with_class(spokes.drop("pivot"), "content", classes, "class")))
-    contents = mixed.select("content", "class").distinct()
-    held = lookup(shingles, contents, ["content"], "inner").select(
-        "content", "class", F.explode("shingles").alias("shingle")
-    )
-    common = held.groupBy("shingle").agg((F.min("class") < F.max("class")).alias("common")).where("common")
-    shares = keep_keys(held, common.select("shingle")).groupBy("content").agg(F.count("*").alias("shared"))
-
-    # A partner shares at most what the member shares with all other classes, and weighs at least the lightest.
+    """The pairs from different classes that could still be similar enough, among the members of mixed buckets."""
+    mixed = _in_mixed_buckets(_with_class(spokes, "content", classes, "class"))
+    unsettled = lookup(shingles, broadcast_if_small(mixed.select("content", "class").distinct()), ["content"], "inner")
+    prefixes = _in_mixed_buckets(written_out(_rarest_shingles(unsettled, similarity)))
     best_partner = F.greatest("lightest", "shared")
-    hopeful = lookup(mixed, shares, ["content"], "inner").where(
-        similarity.reached(F.col("shared"), F.col("weight"), best_partner)
-    )
-    hopeful = written_out(hopeful.select("bucket", "content", "class", "weight", "shared"))
+    hopeful = written_out(prefixes.where(similarity.reached(F.col("shared"), F.col("weight"), best_partner)))
+
     class_sizes = hopeful.groupBy("bucket", "class").count()
     largest = class_sizes.groupBy("bucket").agg(F.max_by("class", F.struct("count", "class")).alias("class"))
     # Every pair from different classes has a member outside the bucket's largest class.
@@ -134,6 +126,26 @@ def _unsettled_pairs(spokes: DataFrame, classes: DataFrame, shingles: DataFrame,
     )
 
 
+def _rarest_shingles(contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each content in one ``bucket`` per shingle that can be the rarest that it has in common with a partner.
+
+    Such a partner is of another class, and has at most that shingle and the more frequent ones ``shared`` with it.
+    """
+    held = contents.selectExpr("content", "class", "size(shingles) AS weight", "shingles").selectExpr(
+        "content", "class", "weight", "explode(shingles) AS bucket"
+    )
+    spread = held.groupBy("bucket").agg(F.count("*").alias("holders"), (F.min("class") < F.max("class")).alias("mixed"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "bucket")))["bucket"]
+    return (
+        lookup(held, broadcast_if_small(spread.where("mixed").drop("mixed")), ["bucket"], "inner")
+        .groupBy("content", "class", "weight")
+        .agg(F.count("*").alias("common"), rarest_first.alias("buckets"))
+        .selectExpr("content", "class", "weight", "common", "posexplode(buckets) AS (place, bucket)")
+        .selectExpr("bucket", "content", "class", "weight", "common - place AS shared")
+        .where(similarity.reached(F.col("shared"), F.col("weight"), F.col("shared")))
+    )
+
+
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets with several classes, and the ``lightest`` weight in their bucket."""
     buckets = members.groupBy("bucket").agg(
