@@ -56,10 +56,10 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each class of ``duplicate_classes``, with all its columns."""
+    """Exactly one row of each class of ``duplicate_classes``, with all its columns. Texts are shuffled once."""
     firsts = _classes(docs, similarity).where("row = first").select("row").distinct()
     keyed = docs.select(row_key().alias("row"), F.struct("*").alias("doc"))
-    return keep_keys(keyed, firsts).dropDuplicates(["row"]).select("doc.*")
+    return keyed.dropDuplicates(["row"]).join(firsts, "row", "left_semi").select("doc.*")
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crewledger.llm import bpe, packing, quality_classifier, quality_rules, sharding
 from crewledger.llm.columns import whole_text
 from crewledger.llm.licences import scan_licences
-from crewledger.llm.line_templates import drop_recurring_lines
+from crewledger.llm.line_templates import drop_recurring_lines, recurring_templates
 from crewledger.llm.near_duplicates import duplicate_classes
 from crewledger.llm.neighbours import nearest
 from crewledger.llm.token_counts import count_section_tokens, line_sections
@@ -45,6 +45,11 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*dict.fromkeys([*leading, *judged.columns]))
 
 
+def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, for each quality rule, the documents and words that switching it off or on would keep or cost."""
+    return quality_rules.ablations(quality_rules.ledger(read_corpus_table(spark, data_dir)))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and list the pieces with the CRC-32 of their ids."""
     return checksummed_pieces(read_corpus_table(spark, data_dir), tokenizer_path).drop("ids")
@@ -80,6 +85,11 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
     return drop_recurring_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"), count_as="n_dropped_lines")
 
 
+def boilerplate_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the line templates that recur across documents, to review what is dropped as boilerplate."""
+    return recurring_templates(read_corpus_table(spark, data_dir))
+
+
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """Give every document its shard and slot, and the shard that it would have if there were one more."""
     manifest = read_corpus_table(spark, data_dir).select(
