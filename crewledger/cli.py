@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from pathlib import PurePosixPath
 from typing import get_args, get_origin
@@ -22,9 +22,9 @@ from crewledger.sources.files import FORMATS, export
 from crewledger.sources.warehouse import LAYERS, Warehouse
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one command, then show the first rows of its result or export all of them."""
-    options = _parser().parse_args(arguments)
+    options = _parser(jobs or all_jobs()).parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = SparkSession.getActiveSession() or build_session(options.master, dict(options.conf))
     try:
@@ -48,7 +48,7 @@ def setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
     shared.add_argument("--conf", type=setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
@@ -66,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.choices["load_lists"].add_argument("files", nargs="+", help="such as lists/departments.csv")
     commands.choices["sql"].add_argument("query")
 
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted(jobs.items()):
         purpose = inspect.getdoc(job)
         runner = commands.add_parser(name, parents=[shared], help=purpose.splitlines()[0], description=purpose)
         runner.add_argument("--data-dir", required=True, metavar="DIR", help="folder of the source tables")

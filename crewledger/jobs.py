@@ -6,6 +6,7 @@ import pkgutil
 import re
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,9 +19,14 @@ _USES = re.compile(r"^ *-- uses: (.+)\n", re.MULTILINE)
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function of ``(spark, data_dir)`` in the plans and streams, by name."""
+    """The batch jobs and the streams, by name."""
+    return jobs_in(plans, streaming)
+
+
+def jobs_in(*packages: ModuleType) -> dict[str, Job]:
+    """Every public function of ``(spark, data_dir)`` in the packages, by name."""
     jobs = {}
-    for package in (plans, streaming):
+    for package in packages:
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crewledger import layout
 from crewledger.domain import DEPARTMENT
 from crewledger.functions.text import code
-from crewledger.operators.joins import drop_matching, keep_matching, lookup
+from crewledger.operators.joins import keep_matching, lookup
 from crewledger.operators.rows import stack
 from crewledger.plans.cleaning import clean_entity_lines
 from crewledger.plans.ingestion.request_files import ENTITY_INBOX, entity_file_findings, receive_files, run_starters
@@ -99,6 +99,6 @@ def _mentions(lines: DataFrame) -> DataFrame:
 
 def _counting(lines: DataFrame) -> DataFrame:
     """Of the files of one name only the first counts."""
-    files = lines.where(F.isnotnull("file_id")).select("request_id", "file_id")
-    firsts = files.groupBy("request_id").agg(F.min("file_id").alias("file_id"))
-    return drop_matching(lines, lookup(files, firsts, ["request_id", "file_id"], "left_anti"), ["file_id"])
+    dropped = lines.where(F.isnotnull("file_id"))
+    firsts = dropped.groupBy("request_id").agg(F.min("file_id").alias("file_id")).select("file_id")
+    return stack([lines.where(F.isnull("file_id")), lookup(dropped, firsts, ["file_id"], "left_semi")])
