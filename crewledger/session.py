@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 # Results do not depend on these settings; they are what the jobs run best with.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -30,7 +30,7 @@ def test_stored_tables_can_be_listed_queried_and_compacted(tables, warehouse, ca
     main(["tables", *place])
     assert "|dim_position|gold |1" in capsys.readouterr().out
     main(["compact", *place])
-    assert capsys.readouterr().out.count("_commit=") == 1
+    assert capsys.readouterr().out.count("_write=") == 1
 
 
 def test_a_master_list_is_loaded_by_its_file_name_and_can_be_published(spark, tmp_path, warehouse):
