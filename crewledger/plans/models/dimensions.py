@@ -35,7 +35,8 @@ class Attribute:
 class Dimension:
     """A dimension that keeps every version of its entities.
 
-    The roster gives the ``exported`` attributes, and ``first_start`` (in SQL) is the day from which they hold.
+    The roster gives the ``exported`` attributes, and ``first_start`` (in SQL) is the day from which they hold. Its
+    surrogate keys are stored in the tables that it is ``referred_by``.
     """
 
     entity_type: str
@@ -47,6 +48,7 @@ class Dimension:
     attributes: Mapping[str, Attribute]
     exported: tuple[str, ...]
     first_start: str
+    referred_by: tuple[Table, ...]
 
     @property
     def carried(self) -> list[str]:
@@ -128,6 +130,7 @@ POSITION = Dimension(
     },
     exported=("position_title", "department_id", "cost_center"),
     first_start=f"DATE '{POSITION_START}'",
+    referred_by=(layout.OCCUPANCY_BRIDGE,),
 )
 EMPLOYEE = Dimension(
     "EMPLOYEE",
@@ -144,6 +147,7 @@ EMPLOYEE = Dimension(
     },
     exported=("employee_name", "employee_type", "hire_date"),
     first_start="hire_date",
+    referred_by=(layout.OCCUPANCY_BRIDGE, layout.OCCUPANCY_EVENTS),
 )
 VERSIONED = (POSITION, EMPLOYEE)
 

@@ -3,6 +3,8 @@
 Nothing here is stored; ``master_data`` keeps the dimensions of a warehouse with these steps.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,6 @@ from crewledger import layout
 from crewledger.domain import CREATE, DEACTIVATE, FROM_EXPORT, OPEN_END
 from crewledger.functions.conditions import holds
 from crewledger.operators import history
-from crewledger.operators.joins import drop_matching, keep_matching
 from crewledger.operators.rows import stack
 from crewledger.operators.snapshots import compare_listings, snapshot_series
 from crewledger.plans.inputs import Inputs
@@ -64,17 +65,24 @@ def starting_points(dimension: Dimension, versions: DataFrame) -> DataFrame:
     return firsts.withColumns({"effective_end_date": F.lit(OPEN_END), "is_current": F.lit(True)})
 
 
-def renewed_starting_points(dimension: Dimension, stored: DataFrame, first_versions: DataFrame) -> DataFrame:
-    """A new roster's first versions, adjusted so that the requests behind the stored versions apply as before.
+def renewed_starting_points(
+    dimension: Dimension, stored: DataFrame, first_versions: DataFrame, referrers: Iterable[DataFrame]
+) -> DataFrame:
+    """A new roster's first versions, adjusted so that stored requests apply as before and stored keys stay valid.
 
-    An entity that requests have changed takes the roster's values but keeps its start, and stays if the roster omits
-    it. One that a request created gets no earlier version, although the roster lists it by now.
+    An entity that requests have changed, or whose key one of the ``referrers`` holds, takes the roster's values but
+    keeps its start, and stays if the roster omits it. One that a request created gets no earlier version, although the
+    roster lists it by now.
     """
     key = [dimension.key]
     changed = stored.where((F.col("source_system") != FROM_EXPORT) | ~F.col("is_current"))
-    starts = starting_points(dimension, keep_matching(stored, changed, key))
+    referring = (rows.where(F.isnotnull(dimension.surrogate)) for rows in referrers)
+    bound = checkpointed(stack(rows.select(*key) for rows in (changed, *referring)).distinct())
+    known = stored.join(bound, key, "left_semi")
+    starts = starting_points(dimension, known)
     relisted = first_versions.drop("effective_start_date").join(starts.select(*key, "effective_start_date"), key)
-    return stack([drop_matching(first_versions, changed, key), relisted, starts.join(first_versions, key, "left_anti")])
+    omitted, free = starts.join(first_versions, key, "left_anti"), first_versions.join(known, key, "left_anti")
+    return dimension.finish(stack([free, relisted, omitted]))
 
 
 def exported_changes(dimension: Dimension, exports: DataFrame) -> DataFrame:

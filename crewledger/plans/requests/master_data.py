@@ -43,9 +43,12 @@ def take_dropped_requests(warehouse: Warehouse, inputs: Inputs, deliveries: Data
 
 def rebuild_dimension(warehouse: Warehouse, dimension: Dimension, first_versions: DataFrame) -> DataFrame:
     """Replace the gold table by a roster's first versions and what the stored requests make of them, and return it."""
-    if not (warehouse.exists(dimension.table) and warehouse.exists(layout.ENTITY_REQUEST_HISTORY)):
-        return dimension.publish(warehouse, first_versions)
-    starts = entity_history.renewed_starting_points(dimension, warehouse.read(dimension.table), first_versions)
+    starts = first_versions
+    if warehouse.exists(dimension.table):
+        referrers = map(warehouse.read, filter(warehouse.exists, dimension.referred_by))
+        starts = entity_history.renewed_starting_points(dimension, warehouse.read(dimension.table), starts, referrers)
+    if not warehouse.exists(layout.ENTITY_REQUEST_HISTORY):
+        return dimension.publish(warehouse, starts)
     lines = _lines_of(dimension, request_history.all_lines(warehouse))
     _store(warehouse, dimension, [_replayed(dimension, starts, lines)])
     if warehouse.exists(dimension.exported_changes):
@@ -73,6 +76,8 @@ def merge_dimension(warehouse: Warehouse, dimension: Dimension, inputs: Inputs,
 
 def _take(warehouse: Warehouse, inputs: Inputs, lines: DataFrame, subjects: Sequence[str]) -> None:
     arrived = request_history.unseen(warehouse, lines)
+    if all(map(warehouse.exists, [layout.ENTITY_REQUEST_HISTORY, *map(_TABLES.get, subjects)])) and arrived.isEmpty():
+        return
     affected, bearing = request_history.surroundings(warehouse, arrived)
 
     def rewrite(subject: str) -> None:

@@ -130,7 +130,7 @@ def test_a_second_day_takes_its_files_and_keeps_what_the_first_has_stored(spark,
     leaving |= {"request_date": "2026-07-02", "requested_by": "x", "approved_by": "y"}
     data_dir = tables(
         erp_roster=ROSTER,
-        hr_allocations=[{"emp_id": "E1", "pos_id": "P1", "start_dt": JANUARY}],
+        hr_allocations=[{"emp_id": "E1", "pos_id": "P2", "start_dt": JANUARY}],
         entity_requests=[RETITLING],
         change_types=[{"change_type_sk": "EXIT"}],
     )
@@ -142,12 +142,12 @@ def test_a_second_day_takes_its_files_and_keeps_what_the_first_has_stored(spark,
 
     assert day() == (2, 1, 2)
     files = [
-        roster_export(2, *ROSTER, ROSTER[0] | {"employee_id": "E3", "position_id": "P3"}),
+        roster_export(2, ROSTER[0] | {"hire_date": MAY}, ROSTER[0] | {"employee_id": "E3", "position_id": "P3"}),
         entity_file("a.csv", entity_line("POSITION", "P4", "2025-05-01", "CREATE")),
         delivery("b.csv", csv_text(leaving, [leaving]), "change_requests"),
     ]
     add_rows(data_dir, "inbox_files", files)
-    assert day() == (4, 3, 4)
+    assert day() == (4, 3, 5)
     assert bag(version[:2] for version in positions(warehouse)) == bag(
         [("P1", JANUARY), ("P1", MARCH), ("P2", JANUARY), ("P3", JANUARY), ("P4", MAY)]
     )
