@@ -60,7 +60,7 @@ def assign_shards(rows: DataFrame, shards: int, *, key: str = "doc_id") -> DataF
     Texts play no part. Rows with the same ``doc_id`` and key, null included, take neighbouring slots in any order.
     An empty table stays empty.
     """
-    range_bits = max(16 * shuffle_partitions(rows.sparkSession) // shards, 1).bit_length()
+    range_bits = shuffle_partitions(rows.sparkSession).bit_length()
     order = F.xxhash64(F.lit("slot"), F.col("doc_id").cast("string"))
     placed = rows.select(
         F.struct("*").alias("row"),
