@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.llm.columns import whole_text
+from crewledger.llm.columns import valid_text
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 512
@@ -50,7 +50,7 @@ def map_texts(
         return map(pa.record_batch, work(parts))
 
     share_package(docs.sparkSession)
-    given = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"), *carried)
+    given = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), valid_text().alias("text"), *carried)
     return given.mapInArrow(run, schema)
 
 

@@ -24,6 +24,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """The ``whole_text`` with U+FFFD for bytes that are not UTF-8, which Spark lets through but Arrow does not."""
+    return F.make_valid_utf8(whole_text())
+
+
 def row_key() -> Column:
     """Tells documents apart even where ids are null or repeated; rows equal in id and text share it."""
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_key"))

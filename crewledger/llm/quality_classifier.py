@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.llm.batches import map_texts, offsets_of, runs, share_package, slices, to_lists
-from crewledger.llm.columns import whole_text
+from crewledger.llm.columns import valid_text
 from crewledger.llm.words import Words, combine, mix
 from crewledger.operators.joins import keep_matching
 
@@ -129,7 +129,7 @@ def _score(spark: SparkSession, model: QualityModel) -> Column:
     def quality_vote(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([shipped.value.vote(texts[rows]) for rows in slices(pc.binary_length(texts))]))
 
-    return quality_vote(whole_text())
+    return quality_vote(valid_text())
 
 
 def _term_counts(texts: pa.Array) -> np.ndarray:

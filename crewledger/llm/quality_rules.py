@@ -20,7 +20,7 @@ _COUNTED = {
     "n_symbols": r"[#*$%&|<>]",
     "n_non_letters": r"[^\p{L}\p{M}\x20\x09-\x0D]",
     "n_capitals": r"\p{Lu}",
-    "n_broken_chars": r"[\x00-\x08\x0E-\x1F�]",
+    "n_broken_chars": r"[\x00-\x08\x0E-\x1F\ufffd]",
 }
 # Measurements that count the lines that match a pattern.
 _LINE_KINDS = {"n_bullet_lines": r"^\s*[-*•‣◦]\s", "n_ellipsis_lines": r"(\.\.\.|…)\s*$"}

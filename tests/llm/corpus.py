@@ -18,8 +18,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "It's 12345 o'clock,\n\n  isn't it?  ",
-    "ΟΔΟΣ İstanbul Straße é ﬁn 日本語 🙂👍🏽",
-    "no  break  space  \x85 \x1c\x00 end",
+    "ΟΔΟΣ İstanbul Straße e\u0301 ﬁn 日本語 🙂👍🏽",
+    "no\u00a0 break\u2003 space\u2028 \x85 \x1c\x00 end",
     "a<|endoftext|>b <|endoftext|> <|startoftext|>\n<|ENDOFTEXT|> <|endof",
     "text|> " + "a" * 301 + " " + "ab" * 40,
 ]

@@ -27,7 +27,9 @@ from tests.llm.corpus import (
 from tests.support.results import bag
 
 BOTH = pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
-FRAGMENTS = st.sampled_from([" ", "  ", "\n", " ", "　", "'s", "'LL", "<|endoftext|>", "Σ", "́", "the", "7"])
+FRAGMENTS = st.sampled_from(
+    [" ", "  ", "\n", "\u00a0", "\u3000", "'s", "'LL", "<|endoftext|>", "Σ", "\u0301", "the", "7"]
+)
 
 
 @cache
@@ -93,10 +95,16 @@ def test_a_byte_level_round_trip_gives_back_every_text(spark):
     assert bpe.decode(bpe.encode(frame(spark, []), path), path).collect() == []
 
 
+def test_bytes_that_are_no_text_are_encoded_as_the_replacement_character(spark):
+    # Corrupted on purpose.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert bpe.encode(docs, tokenizer_file(BYTE_TOKENIZER), decoded=True).first().decoded == "a\ufffdb"
+
+
 def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark):
     half_a_smiley = library_ids(BYTE_TOKENIZER, "🙂")[:1]
     rows = spark.createDataFrame([(1, None), (2, [64, None, -1, 10**6, 65]), (3, half_a_smiley)], ["doc_id", "ids"])
-    assert bag(bpe.decode(rows.coalesce(1), tokenizer_file(BYTE_TOKENIZER))) == bag([(1, ""), (2, "ab"), (3, "�")])
+    assert bag(bpe.decode(rows.coalesce(1), tokenizer_file(BYTE_TOKENIZER))) == bag([(1, ""), (2, "ab"), (3, "\ufffd")])
 
 
 def test_a_tokenizer_with_other_rules_is_refused():

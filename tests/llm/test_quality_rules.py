@@ -21,7 +21,7 @@ OFFENDERS = {
     "capitals": prose(7).upper(),
     "short_words": " ".join("abcdefghijklmnopqrstuvwxyz"),
     "long_words": " ".join(prose(seed, 2).replace(" ", "") for seed in range(30)),
-    "broken_characters": prose(8).replace(" ", "� ", 10),
+    "broken_characters": prose(8).replace(" ", "\ufffd ", 10),
     "bullet_lines": "\n".join(f"- {prose(seed, 5)}" for seed in range(10)),
     "ellipsis_lines": "...\n".join(prose(seed, 9) for seed in range(3)),
     "echoed_words": " ".join(f"{word} {word}" for word in prose(9).split()),
