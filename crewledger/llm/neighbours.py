@@ -6,14 +6,15 @@ once and scores what it meets exactly. It stops when a vector as good as its k-t
 met (Aumüller and others, 2019), so recall does not depend on how clustered the data are; only the work does.
 
 The vectors are split into shards of bounded size, each with its own forest, and the queries visit them in blocks.
+The more shards there are, the fewer of a query's neighbours each can hold, and the sooner its search may stop.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from crewledger.llm.batches import offsets_of, share_package
@@ -45,11 +46,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, forest: Forest = For
     shards = max(math.ceil(vectors.count() / forest.shard_rows), 1)
     idle_cores = vectors.sparkSession.sparkContext.defaultParallelism // shards
     blocks = max(math.ceil(queries.count() / forest.block_rows), idle_cores, 1)
+    # A neighbour is missed if its shard holds more of them than expected, or if the trees overlook it.
+    sure = _most_in_one_shard(k, shards, forest.miss_chance / 8)
+    in_shard = replace(forest, miss_chance=forest.miss_chance * 7 / 8)
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not (len(shard) and len(block)):
             return _HITS.empty_table()
-        return _Shard(*_arrays(shard), forest).search(*_arrays(block), k)
+        return _Shard(*_arrays(shard), in_shard).search(*_arrays(block), k, sure)
 
     share_package(vectors.sparkSession)
     hits = (
@@ -68,7 +72,20 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return 1.0 if share is None else share
 
 
-def _dealt(rows: DataFrame, own: str, own_parts: int, other: str, other_parts: int):
+def _most_in_one_shard(k: int, shards: int, chance: float) -> int:
+    """The rank that any of ``k`` neighbours has within its own shard, but for that chance."""
+    if shards == 1 or not chance:
+        return k
+    beyond = 1.0
+    for better in range(k):
+        ways = math.log(math.comb(k - 1, better))
+        beyond -= math.exp(ways - better * math.log(shards) + (k - 1 - better) * math.log1p(-1 / shards))
+        if beyond <= chance:
+            return better + 1
+    return k
+
+
+def _dealt(rows: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> GroupedData:
     """The usable rows, each in one part of its own table and copied for every part of the other."""
     typed = rows.selectExpr("CAST(vec_id AS bigint) AS vec_id", "CAST(embedding AS array<double>) AS embedding")
     usable = typed.where(F.isnotnull("vec_id") & _is_usable(F.col("embedding")))
@@ -110,8 +127,9 @@ class _Shard:
         keys.sort(axis=1)
         self._sorted = keys.ravel()
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
-        found = [self._best(*query, k) for query in zip(query_ids, queries, self._keys(queries).T)]
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, sure: int) -> pa.Table:
+        """The best ``k`` that each query meets while it makes sure of the best ``sure``."""
+        found = [self._best(*query, k, sure) for query in zip(query_ids, queries, self._keys(queries).T)]
         rows, scores = map(np.concatenate, zip(*found))
         return pa.table([np.repeat(query_ids, [len(own) for own, _ in found]), self._ids[rows], scores], schema=_HITS)
 
@@ -122,7 +140,7 @@ class _Shard:
             keys[tree] += tree << _HASH_BITS
         return keys
 
-    def _best(self, query_id: int, query: np.ndarray, keys: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def _best(self, query_id: int, query: np.ndarray, keys: np.ndarray, k: int, sure: int) -> tuple[np.ndarray, ...]:
         low = high = np.searchsorted(self._sorted, keys)
         beside = self._sorted.take([low - 1, low], mode="clip")
         depth = max(_HASH_BITS - int((beside ^ keys).min()).bit_length(), 0)
@@ -140,7 +158,7 @@ class _Shard:
             rows = np.append(rows, met)
             scores = np.append(scores, np.einsum("ij,j->i", self._vectors.take(met, axis=0), query))
             rows, scores = _top(rows, scores, k)
-            enough = self._safe_depth(scores[-1] / np.linalg.norm(query)) if len(rows) == k else 0
+            enough = self._safe_depth(scores[sure - 1] / np.linalg.norm(query)) if len(rows) == k else 0
             if depth <= enough:
                 return rows, scores
             depth -= max((depth - enough) // 3, 1)

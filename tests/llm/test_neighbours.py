@@ -31,8 +31,8 @@ def share_found(found, exact):
     return len({(hit[0], hit[2]) for hit in found} & {(hit[0], hit[2]) for hit in exact}) / len(exact)
 
 
-@pytest.mark.parametrize("shape", ["even", "clustered", "uneven lengths"])
-def test_nine_in_ten_true_neighbours_are_found_with_their_exact_scores(spark, shape):
+@pytest.mark.parametrize(("shape", "shards"), [("even", 1), ("even", 20), ("clustered", 6), ("uneven lengths", 2)])
+def test_nine_in_ten_true_neighbours_are_found_with_their_exact_scores(spark, shape, shards):
     chance = np.random.default_rng(4)
     vectors = chance.standard_normal((6000, 24))
     if shape == "clustered":
@@ -42,7 +42,7 @@ def test_nine_in_ten_true_neighbours_are_found_with_their_exact_scores(spark, sh
         vectors *= chance.lognormal(0, 1, (6000, 1))
 
     rows = table(spark, enumerate(vectors))
-    found = nearest(rows, rows.where("vec_id % 50 = 0"), 20, Forest(shard_rows=3000)).collect()
+    found = nearest(rows, rows.where("vec_id % 50 = 0"), 20, Forest(shard_rows=6000 // shards)).collect()
     assert share_found(found, brute_force(vectors, range(0, 6000, 50), 20)) >= 0.9
     assert [hit.score for hit in found] == pytest.approx([vectors[hit.query_id] @ vectors[hit.vec_id] for hit in found])
 
