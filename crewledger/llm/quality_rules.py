@@ -15,7 +15,8 @@ from crewledger.llm.columns import let, whole_text
 REPEAT_WINDOW = 8
 
 _WORD = r"[^\x20\x09-\x0D]+"
-# Measurements that count the matches of a pattern.
+# Measurements that count characters. None counts small letters or spaces, so those are removed first.
+_ORDINARY = r"[\p{Ll} ]+"
 _COUNTED = {
     "n_symbols": r"[#*$%&|<>]",
     "n_non_letters": r"[^\p{L}\p{M}\x20\x09-\x0D]",
@@ -139,36 +140,46 @@ def _failure_bits(measured: Column) -> Column:
 
 
 def _measurements(text: Column) -> Column:
-    def measure(words: Column, lines: Column) -> Column:
+    def measure(parts: Column) -> Column:
+        words, lines, notable = parts["words"], parts["lines"], parts["notable"]
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_repeat_words": let(_windows(words), _words_in_repeats),
+            "n_repeat_words": F.when(_may_repeat(words), _words_in_repeats(words)).otherwise(0),
             "n_echo_words": F.size(F.filter(words, lambda word, place: word == F.get(words, place + 1))),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             **{name: F.size(_matching(lines, pattern)) for name, pattern in _LINE_KINDS.items()},
-            **{name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _COUNTED.items()},
+            **{name: F.regexp_count(notable, F.lit(pattern)) for name, pattern in _COUNTED.items()},
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
-    all_words, all_lines = F.regexp_extract_all(text, F.lit(_WORD), 0), _matching(F.split(text, "\n"), _WORD)
-    return let(all_words, lambda words: let(all_lines, lambda lines: measure(words, lines)))
+    split = F.struct(
+        F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"),
+        _matching(F.split(text, "\n"), _WORD).alias("lines"),
+        F.regexp_replace(text, _ORDINARY, "").alias("notable"),
+    )
+    return let(split, measure)
 
 
 def _matching(lines: Column, pattern: str) -> Column:
     return F.filter(lines, lambda line: line.rlike(pattern))
 
 
-def _windows(words: Column) -> Column:
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-    return F.transform(
-        firsts, lambda first, place: F.concat_ws(" ", first, *(words[place + step] for step in range(1, REPEAT_WINDOW)))
-    )
+def _may_repeat(items: Column, width: int = 1) -> Column:
+    """Whether two windows have the same hash, which in most texts none do. Each step doubles the hashed ``width``."""
+    if width == REPEAT_WINDOW:
+        return F.size(F.array_distinct(items)) < F.size(items)
+    wider = F.zip_with(items, F.slice(items, width + 1, F.size(items)), lambda left, right: F.xxhash64(left, right))
+    return let(wider, lambda hashes: _may_repeat(hashes, 2 * width))
+
 
+def _words_in_repeats(words: Column) -> Column:
+    """Sorting the windows by their text brings equal ones together."""
 
-def _words_in_repeats(windows: Column) -> Column:
-    """Sorting brings equal windows together; most texts have none and skip it."""
+    def window_at(first: Column, place: Column) -> Column:
+        text = F.concat_ws(" ", first, *(words[place + step] for step in range(1, REPEAT_WINDOW)))
+        return F.struct(text.alias("text"), place.alias("place"))
 
     def repeated_places(ordered: Column) -> Column:
         def has_twin(window: Column, rank: Column) -> Column:
@@ -180,6 +191,5 @@ def _words_in_repeats(windows: Column) -> Column:
         added = F.transform(places, lambda place, rank: F.least(place - F.get(places, rank - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, words: total + words)
 
-    placed = F.transform(windows, lambda text, place: F.struct(text.alias("text"), place.alias("place")))
-    has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(has_repeats, let(let(F.sort_array(placed), repeated_places), covered)).otherwise(0)
+    windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))), window_at)
+    return let(let(F.sort_array(windows), repeated_places), covered)
