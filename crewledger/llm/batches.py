@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from crewledger.llm.columns import valid_text
 
-SLICE_BYTES = 1 << 20
-SLICE_ROWS = 512
+_ROWS_PER_MEGABYTE = 512
 
 
 def share_package(spark: SparkSession) -> None:
@@ -23,13 +22,13 @@ def share_package(spark: SparkSession) -> None:
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
 
 
-def slices(sizes: pa.Array) -> Iterator[slice]:
-    """Runs of rows within ``SLICE_BYTES`` and ``SLICE_ROWS``; a larger row is a run by itself."""
+def slices(sizes: pa.Array, megabytes: int = 1) -> Iterator[slice]:
+    """Runs of rows whose sizes add up to no more than ``megabytes``; a larger row is a run by itself."""
     before = offsets_of(sizes.fill_null(0).to_numpy())
     start = 0
     while start < len(sizes):
-        fitting = int(np.searchsorted(before, before[start] + SLICE_BYTES, side="right")) - 1
-        end = min(max(fitting, start + 1), start + SLICE_ROWS)
+        fitting = int(np.searchsorted(before, before[start] + (megabytes << 20), side="right")) - 1
+        end = min(max(fitting, start + 1), start + megabytes * _ROWS_PER_MEGABYTE)
         yield slice(start, end)
         start = end
 
@@ -39,6 +38,7 @@ def map_texts(
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]],
     schema: str,
     *carried: Column | str,
+    megabytes: int = 1,
 ) -> DataFrame:
     """Run ``work`` on each partition's slices of ``doc_id``, ``text`` (never null) and the carried columns.
 
@@ -46,7 +46,7 @@ def map_texts(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[rows] for batch in batches for rows in slices(pc.binary_length(batch["text"])))
+        parts = (batch[rows] for batch in batches for rows in slices(pc.binary_length(batch["text"]), megabytes))
         return map(pa.record_batch, work(parts))
 
     share_package(docs.sparkSession)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.llm.batches import from_bytes, map_texts
-from crewledger.llm.tokenizer import shipped_tokenizer
+from crewledger.llm.tokenizer import MEGABYTES_AT_ONCE, shipped_tokenizer
 from crewledger.sources.scratch import written_out
 
 ID_BYTES = 4
@@ -91,4 +91,4 @@ def _encoded_in_place(docs: DataFrame, tokenizer_path: str, end_id: int) -> Data
             before += len(ids)
 
     schema = "doc_id bigint, partition int, place bigint, doc_tokens bigint, ids binary"
-    return map_texts(docs, work, schema, F.spark_partition_id().alias("partition"))
+    return map_texts(docs, work, schema, F.spark_partition_id().alias("partition"), megabytes=MEGABYTES_AT_ONCE)

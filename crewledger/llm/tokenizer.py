@@ -18,6 +18,9 @@ from pyspark.sql import SparkSession
 from crewledger.llm.batches import from_bytes, offsets_of, to_bytes, to_lists
 from crewledger.llm.prefix_bpe import PrefixEncoder
 
+# How much text to encode at a time: the more, the fewer of its chunks are distinct.
+MEGABYTES_AT_ONCE = 4
+
 # Bytes that a byte-level vocabulary writes as themselves; the others take the characters from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # How a byte-level tokenizer splits words unless its file gives a pattern.
