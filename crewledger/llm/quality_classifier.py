@@ -80,29 +80,14 @@ def fit(
     chosen = keep_matching(marks, docs, ["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     one_each = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    weights, verdicts = _collected_terms(one_each)
+    pa.default_memory_pool().release_unused()
 
-    def work(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for part in parts:
-            counts = _term_counts(part["text"])
-            text, term = np.nonzero(counts)
-            offsets = offsets_of(np.count_nonzero(counts, axis=1))
-            yield {
-                "doc_id": part["doc_id"],
-                "label": part["label"],
-                "terms": to_lists(term.astype(np.int16), offsets),
-                "counts": to_lists(counts[text, term].astype(np.float32), offsets),
-            }
-
-    schema = "doc_id bigint, label double, terms array<smallint>, counts array<float>"
-    sample = map_texts(one_each, work, schema, "label").toArrow().sort_by("doc_id")
-    damped = np.zeros((len(sample), _TERMS), np.float32)
-    cells = pc.list_parent_indices(sample["terms"]).to_numpy(), pc.list_flatten(sample["terms"]).to_numpy()
-    damped[cells] = np.sqrt(pc.list_flatten(sample["counts"]).to_numpy())
-
-    rarity = 1 + np.log((1 + len(damped)) / (1 + np.count_nonzero(damped, axis=0)), dtype=np.float32)
-    projection = rarity[:, None] * _leading_directions(_unit(damped * rarity), dimensions)
-    examples = _unit((damped @ projection).astype(np.float64))
-    return QualityModel(projection.astype(np.float64), examples, sample["label"].to_numpy(), neighbours)
+    rarity = 1 + np.log((1 + len(weights)) / (1 + np.count_nonzero(weights, axis=0)))
+    weights *= rarity
+    directions = _leading_directions(_unit(weights), dimensions)
+    examples = _unit((weights @ directions).astype(np.float64))
+    return QualityModel(rarity[:, None] * directions, examples, verdicts, neighbours)
 
 
 def score(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -132,6 +117,29 @@ def _score(spark: SparkSession, model: QualityModel) -> Column:
     return quality_vote(valid_text())
 
 
+def _collected_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The damped term counts and the labels of a bounded sample, in order of its ids."""
+
+    def work(parts: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for part in parts:
+            counts = _term_counts(part["text"])
+            text, term = np.nonzero(counts)
+            offsets = offsets_of(np.count_nonzero(counts, axis=1))
+            yield {
+                "doc_id": part["doc_id"],
+                "label": part["label"],
+                "terms": to_lists(term.astype(np.int16), offsets),
+                "counts": to_lists(counts[text, term].astype(np.float32), offsets),
+            }
+
+    schema = "doc_id bigint, label double, terms array<smallint>, counts array<float>"
+    table = map_texts(sample, work, schema, "label").toArrow().sort_by("doc_id")
+    damped = np.zeros((len(table), _TERMS), np.float32)
+    for row, terms, counts in zip(damped, table["terms"], table["counts"]):
+        row[terms.values.to_numpy()] = np.sqrt(counts.values.to_numpy())
+    return damped, np.array(table["label"])
+
+
 def _term_counts(texts: pa.Array) -> np.ndarray:
     """How often each text holds each hashed term."""
     words = Words.of(texts)
