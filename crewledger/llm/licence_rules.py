@@ -9,11 +9,12 @@ KEYWORDS = (
     "creative\\W*commons|cc[ -]?(?:by|0)|gpl|endorse|acknowledg|misrepresent"
 )
 
-# Versions of the GNU licences: the short name, the words before "general public license", and the version numbers.
+# Versions of the GNU licences: the short name, the words between "gnu" and "license", and the version numbers.
 _GNU = {
-    "AGPL": ("affero ", ["3.0"]),
-    "LGPL": ("(?:lesser|library) ", ["2.0", "2.1", "3.0"]),
-    "GPL": ("", ["2.0", "3.0"]),
+    "AGPL": ("affero general public", ["3.0"]),
+    "LGPL": ("(?:lesser|library) general public", ["2.0", "2.1", "3.0"]),
+    "GPL": ("general public", ["1.0", "2.0", "3.0"]),
+    "GFDL": ("free documentation", ["1.2", "1.3"]),
 }
 _OR_LATER = "(?: of the license)? or (?:at your option )?(?:any )?later"
 # Creative Commons conditions in their usual order, and the versions of these licences.
@@ -30,7 +31,7 @@ def _version(number: str) -> str:
 def _gnu_names() -> dict[str, str]:
     names = {}
     for short, (words, versions) in _GNU.items():
-        name = f"(?:gnu )?(?:{words}general public license(?: {short.lower()})?|{short.lower()}(?: license)?)"
+        name = f"(?:gnu )?(?:{words} license(?: {short.lower()})?|{short.lower()}(?: license)?)"
         for version in versions:
             numbered = f"{name}(?: as published by the free software foundation)?(?: either)? ?{_version(version)}"
             names[f"{short}-{version}-or-later"] = numbered + _OR_LATER
@@ -57,13 +58,15 @@ NAMES = {
     "Apache-2.0": f"apache(?: software)?(?: license)? ?{_version('2.0')}",
     "Apache": "apache(?: software)? license",
     "MPL-2.0": f"(?:mozilla public license|mpl) ?{_version('2.0')}",
+    "MPL-1.1": f"(?:mozilla public license|mpl) ?{_version('1.1')}",
     "EPL-2.0": f"(?:eclipse public license|epl) ?{_version('2.0')}",
     "EPL-1.0": f"(?:eclipse public license|epl) ?{_version('1.0')}",
     "BSD-3-Clause": "bsd 3 clause|(?:3 clause|three clause|new|modified) bsd",
     "BSD-2-Clause": "bsd 2 clause|(?:2 clause|two clause|simplified) bsd",
     "BSD": "bsd",
     "BSL-1.0": "boost software license|bsl 1 0",
-    "GFDL": "gnu free documentation license|gfdl",
+    "PSF-2.0": "python software foundation license|psf",
+    "0BSD": "0bsd|zero clause bsd",
     "MIT": "mit|expat",
     "ISC": "isc",
     "Zlib": "zlib",
@@ -80,14 +83,19 @@ GRANT = (
 # The words between the names of two licences that one sentence offers.
 ALTERNATIVE = " (?:or|and)(?: under)?(?: the| an?)? "
 
+# Licences whose full text opens with their name and version.
+_TITLED = [name for name in NAMES if name.endswith("-only") or name.startswith(("Apache-", "MPL-", "EPL-"))]
+
 # The sentences of licence texts and notices, by their telling words.
 SENTENCES = {
+    **{f"title:{name}": f"(?<=^ )(?:{NAMES[name]})" for name in _TITLED},
     "copyright": "copyright (?:c )?(?:\\w+ ){0,4}(?:19|20)\\d\\d|(?<=^ )c (?:19|20)\\d\\d",
     "all_rights_reserved": "all rights reserved",
     "no_copying": "(?:not|no part .*) be (?:reproduced|copied|redistributed) .*without .*permission",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "the above copyright notice and this permission notice (?:\\w+ ){0,4}shall be included in all copies",
     "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without",
+    "isc_notice": "provided that the above copyright notice and this permission notice appear in all copies",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": "redistributions of source code must retain the (?:above )?copyright notice",
     "bsd_binary": "redistributions in binary form must reproduce the (?:above )?copyright notice",
@@ -95,6 +103,15 @@ SENTENCES = {
     "bsd_endorsement": "be used to endorse or promote products derived from this software",
     "zlib_grant": "permission is granted to anyone to use this software for any purpose including commercial",
     "zlib_origin": "the origin of this software must not be misrepresented",
+    "boost_grant": "permission is hereby granted free of charge to any person or organization obtaining a copy",
+    "boost_notice": "the copyright notices in the software and this entire statement",
+    "psf_parties": "this license agreement is between the python software foundation",
+    "psf_grant": "psf hereby grants licensee a nonexclusive royalty free world wide license",
+    "apache_copyright_grant": "no charge royalty free irrevocable copyright license",
+    "apache_patent_grant": "no charge royalty free irrevocable except as stated in this section patent license",
+    "gnu_verbatim": "everyone is permitted to copy and distribute verbatim copies of this license document",
+    "mpl_grant": "hereby grants you a world wide royalty free non exclusive license",
+    "epl_terms": "the accompanying program is provided under the terms of this eclipse public license",
     "unlicense_grant": "this is free and unencumbered software released into the public domain",
     "public_domain": "(?<!unencumbered software )(?:dedicated|released|placed) (?:to|into|in) the public domain",
     "no_warranty": "provided (?:\\w+ ){0,8}as is|without (?:any )?warrant(?:y|ies)",
@@ -102,14 +119,25 @@ SENTENCES = {
 }
 
 # Licences as sequences of sentences. Earlier rules take their sentences first, so longer ones precede their parts.
-# A reservation of rights that leads into a grant belongs to that grant.
-_RESERVATION = "(?:all_rights_reserved (?:copyright |unknown )*)?"
+# Repeats are possessive: Java recurses once for each step of any other, and a long notice would overflow its stack.
+# Reservations of rights that lead into a grant belong to that grant.
+_RESERVATION = "(?:all_rights_reserved (?:copyright |all_rights_reserved |unknown )*+)?"
+# A full text has further clauses between the known ones, and may end with a sample notice, which licenses nothing.
+_CLAUSES = "(?: (?:other|unknown|copyright|no_warranty|no_liability|mpl_grant))*+"
+_SAMPLE_NOTICE = f"(?:{_CLAUSES} under:\\1\\S*)?"
 RULES = [
+    ("$1", f"title:(Apache\\S+){_CLAUSES} apache_copyright_grant{_CLAUSES} apache_patent_grant{_SAMPLE_NOTICE}"),
+    ("$1-only", f"title:(\\S+)-only{_CLAUSES} gnu_verbatim{_SAMPLE_NOTICE}"),
+    ("$1", f"title:(MPL\\S+)(?: other| unknown)*+ mpl_grant{_SAMPLE_NOTICE}(?:{_CLAUSES} all_rights_reserved)?"),
+    ("$1", "title:(EPL\\S+) epl_terms"),
+    ("PSF-2.0", f"psf_parties{_CLAUSES} psf_grant(?: copyright| all_rights_reserved)*+"),
+    ("BSL-1.0", "boost_grant boost_notice"),
     ("BSD-4-Clause", f"{_RESERVATION}bsd_grant bsd_source bsd_binary bsd_advertising (?:other )?bsd_endorsement"),
     ("BSD-3-Clause", f"{_RESERVATION}bsd_grant bsd_source bsd_binary bsd_endorsement"),
     ("BSD-2-Clause", f"{_RESERVATION}bsd_grant bsd_source bsd_binary"),
     ("MIT", f"{_RESERVATION}mit_grant mit_notice"),
     ("MIT-0", f"{_RESERVATION}mit_grant no_warranty"),
+    ("0BSD", f"{_RESERVATION}isc_grant no_warranty"),
     ("ISC", f"{_RESERVATION}isc_grant"),
     ("Zlib", "zlib_grant zlib_origin"),
     ("Unlicense", "unlicense_grant"),
@@ -124,6 +152,6 @@ CATEGORIES = {
     "non_commercial": "CC-BY-NC",
     "no_derivatives": "CC-BY-ND",
     "copyleft": "A?GPL|LGPL|GFDL|MPL|EPL|CC-BY-SA",
-    "permissive": "MIT|BSD|BSL|ISC|Zlib|Apache|CC-BY",
+    "permissive": "MIT|0?BSD|BSL|ISC|PSF|Zlib|Apache|CC-BY",
     "public_domain": "CC0|Unlicense|Public-Domain",
 }

@@ -15,6 +15,49 @@ GNU_NOTICE = (
     "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published\n"
     "by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."
 )
+ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"
+ISC_NOTICE = "provided that the above copyright notice and this permission notice appear in all copies."
+AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES.'
+VERBATIM = (
+    "Copyright (C) 2007 Example Foundation, Inc.\nEveryone is permitted to copy and distribute verbatim copies\n"
+    "of this license document, but changing it is not allowed."
+)
+APACHE_GRANT = (
+    "Each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable"
+)
+APACHE_TEXT = [
+    "Apache License\nVersion 2.0, January 2004",
+    '1. Definitions. "License" shall mean the terms below.',
+    f"{APACHE_GRANT} copyright license to reproduce the Work.",
+    f"{APACHE_GRANT} (except as stated in this section) patent license to make the Work.",
+]
+FULL_TEXTS = {
+    "Apache-2.0": APACHE_TEXT,
+    "LGPL-3.0-only": ["GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007", VERBATIM],
+    "LGPL-2.1-only": ["GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1", VERBATIM, "How to apply", GNU_NOTICE],
+    "GFDL-1.3-only": ["GNU Free Documentation License\nVersion 1.3, 3 November 2008", VERBATIM],
+    "MPL-1.1": [
+        "MOZILLA PUBLIC LICENSE\nVersion 1.1",
+        "The Initial Developer hereby grants You a world-wide, royalty-free, non-exclusive license.",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1.",
+        "Portions are Copyright (C) ____. All Rights Reserved.",
+    ],
+    "EPL-2.0": [
+        "Eclipse Public License - v 2.0",
+        "THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE.",
+    ],
+    "BSL-1.0": [
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of it.",
+        "The copyright notices in the Software and this entire statement must be included in all copies.",
+    ],
+    "PSF-2.0": [
+        "1. This LICENSE AGREEMENT is between the Python Software Foundation and the Individual.",
+        "2. PSF hereby grants Licensee a nonexclusive, royalty-free, world-wide license, provided that "
+        '"Copyright (c) 2001 Example; All Rights Reserved" is retained.',
+    ],
+    "ISC": [f"{ISC_GRANT} is granted, {ISC_NOTICE}", AS_IS],
+    "0BSD": [f"{ISC_GRANT} is granted.", AS_IS],
+}
 
 CASES = {
     "\n * ".join([HOLDER, BSD_GRANT, BSD_SOURCE, BSD_BINARY, BSD_NAME]): (["BSD-3-Clause"], "permissive"),
@@ -44,6 +87,19 @@ def test_licences_follow_from_sequences_of_sentences(spark):
     assert scanned[-1].sentences == ["other", "unknown", "unknown"]
 
 
+def test_full_licence_texts_need_their_clauses_in_order_and_their_sample_notices_add_nothing(spark):
+    texts = [*FULL_TEXTS.values(), APACHE_TEXT[:1], APACHE_TEXT[::-1]]
+    scanned = scan_licences(frame(spark, enumerate(map("\n\n".join, texts)))).orderBy("doc_id").collect()
+    assert [row.licences for row in scanned] == [*([name] for name in FULL_TEXTS), [], []]
+    assert all((row.category == "none") == (not row.licences) for row in scanned)
+
+
+def test_a_notice_may_list_any_number_of_holders(spark):
+    holders = "Copyright 2020 Example. " * 20_000
+    texts = [f"{HOLDER} {holders}{MIT_GRANT} {MIT_NOTICE}", f"{HOLDER} {HOLDER} {HOLDER} {MIT_GRANT} {MIT_NOTICE}"]
+    assert [row.licences for row in scan_licences(frame(spark, enumerate(texts))).collect()] == [["MIT"], ["MIT"]]
+
+
 def test_odd_repeated_and_long_rows_are_read_to_their_end(spark):
     notice = "Released under the MIT License."
     licensed = [(20, notice), (20, notice), (None, f"{prose(1, 100_000)} {notice}"), (21, "Go on. " * 50_000 + notice)]
