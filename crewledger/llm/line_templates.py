@@ -3,22 +3,30 @@
 Tokens with a digit, an ``@`` or a ``://`` are variable from the start. A line's token count and leading tokens are
 its path through the tree to a *leaf*. Drain then meets the lines of a leaf one after the other; here they are counted
 together, so that the result depends on no order. A token is *fixed* where many of the leaf's different lines have it
-in the same place. Lines with enough fixed tokens share one template, in which what differs between them is variable.
-Any other line is a template by itself.
+in the same place. Lines with enough fixed tokens share the leaf's *main* template, in which what differs between them
+is variable.
+
+The larger the corpus, the more templates and prose meet in one leaf, until no template has a large share of it. So a
+leaf also has *branches*: lines that agree throughout two or three quarters of their remaining tokens. A line outside
+the main template joins its fullest branch, whatever else the leaf holds. Any other line is a template by itself.
 """
 
 from dataclasses import dataclass
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.llm.columns import first_row, keep_keys, let, row_key
+from crewledger.llm.columns import broadcast_if_small, first_row, keep_keys, let, row_key
 from crewledger.operators.joins import lookup
 from crewledger.sources.scratch import written_out
 
 VARIABLE = "<*>"
 
 _VARIABLE_TOKEN = r"(?<![^ ])(?=[^ ]*?(?:[0-9@]|://))[^ ]+"
+_QUARTERS = 4
+# The quarters in which the lines of a branch agree.
+_BRANCHINGS = [*combinations(range(_QUARTERS), 2), *combinations(range(_QUARTERS), 3)]
 
 
 @dataclass(frozen=True)
@@ -26,13 +34,15 @@ class ParseTree:
     """How lines are grouped, and how many documents make a template recur; exact copies count as one document.
 
     A fixed token occurs in ``min_documents`` of a leaf's different lines and in ``fixed_share`` of them. A line shares
-    its leaf's template if ``similarity`` of its tokens after the ``leading_tokens`` are fixed.
+    the main template if ``similarity`` of its tokens after the ``leading_tokens`` are fixed. A branch needs as many
+    lines and the same similarity, and ``min_agreeing_tokens`` in all, so that short lines do not agree by chance.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
     similarity: float = 0.5
     fixed_share: float = 0.25
+    min_agreeing_tokens: int = 6
 
 
 def drop_recurring_lines(
@@ -98,25 +108,56 @@ def _recurring_lines(docs: DataFrame, tree: ParseTree) -> DataFrame:
 
 
 def _forms_with_shared_template(forms: DataFrame, tree: ParseTree) -> DataFrame:
-    """Each different line (``form``) that shares its leaf's template, with the leaf as ``template_id``."""
+    """Each different line (``form``) that shares a template, with its leaf or else its branch as ``template_id``."""
     sizes = forms.groupBy("leaf").agg(F.count("*").alias("forms")).where(F.col("forms") >= tree.min_documents)
-    tokens = F.split("masked", " ")
-    fields = (
-        lookup(forms, sizes, ["leaf"], "inner")
-        .select("leaf", "form", "forms", (_token_count(F.col("masked")) - tree.leading_tokens).alias("tail"), "masked")
-        .select("leaf", "form", "forms", "tail", F.posexplode(tokens).alias("place", "token"))
-        .where(F.col("place") >= tree.leading_tokens)
-        .select("leaf", "form", "forms", "tail", F.xxhash64("leaf", "place", "token").alias("field"))
+    crowded = written_out(lookup(forms, broadcast_if_small(sizes), ["leaf"], "inner"))
+    tail = let(F.split("masked", " "), lambda tokens: F.slice(tokens, tree.leading_tokens + 1, F.size(tokens)))
+    tails = crowded.select("leaf", "form", "forms", F.explode(F.array(tail)).alias("tail"))
+    return (
+        _in_main_template(tails, tree)
+        .unionByName(_in_fullest_branch(tails, tree), allowMissingColumns=True)
+        .groupBy("form")
+        .agg(F.coalesce(F.max("leaf"), F.max("branch")).alias("template_id"))
     )
+
+
+def _in_main_template(tails: DataFrame, tree: ParseTree) -> DataFrame:
+    """Each ``form`` with enough fixed tokens, and its ``leaf``."""
+    fields = tails.select(
+        "leaf", "form", "forms", F.size("tail").alias("length"), F.posexplode("tail").alias("place", "token")
+    ).select("leaf", "form", "forms", "length", F.xxhash64("leaf", "place", "token").alias("field"))
     enough = F.greatest(F.lit(tree.min_documents), F.col("forms") * tree.fixed_share)
     fixed = fields.groupBy("field", "forms").count().where(F.col("count") >= enough).select("field")
     return (
         keep_keys(fields, fixed)
-        .groupBy("leaf", "form", "tail")
+        .groupBy("leaf", "form", "length")
         .count()
-        .where(F.col("count") >= F.col("tail") * tree.similarity)
-        .select("form", F.col("leaf").alias("template_id"))
+        .where(F.col("count") >= F.col("length") * tree.similarity)
+        .select("form", "leaf")
+    )
+
+
+def _in_fullest_branch(tails: DataFrame, tree: ParseTree) -> DataFrame:
+    """Each ``form`` that is in a ``branch`` with enough others, and the fullest of those."""
+    length = F.size("tail")
+    cuts = [(length * number / _QUARTERS).cast("int") for number in range(_QUARTERS + 1)]
+    widths = [end - start for start, end in pairwise(cuts)]
+    hashes = F.array(*(F.xxhash64(F.slice("tail", start + 1, width)) for start, width in zip(cuts, widths)))
+
+    def branch(choice: int, kept: tuple[int, ...]) -> Column:
+        key = F.xxhash64("leaf", F.lit(choice), *(F.col("hashes")[quarter] for quarter in kept))
+        agreeing = sum(widths[quarter] for quarter in kept)
+        return F.struct(key.alias("branch"), F.lit(choice).alias("choice"), agreeing.alias("agreeing"))
+
+    needed = F.greatest(length * tree.similarity, F.lit(tree.min_agreeing_tokens - tree.leading_tokens))
+    members = (
+        tails.withColumns({"hashes": hashes, "needed": needed})
+        .select("form", "needed", F.inline(F.array(*(branch(*way) for way in enumerate(_BRANCHINGS)))))
+        .where("agreeing >= needed")
     )
+    full = members.groupBy("branch").count().where(F.col("count") >= tree.min_documents)
+    fullest = F.max(F.struct("count", "choice", "branch"))["branch"].alias("branch")
+    return lookup(members, broadcast_if_small(full), ["branch"], "inner").groupBy("form").agg(fullest)
 
 
 def _parsed_lines(docs: DataFrame, tree: ParseTree) -> DataFrame:

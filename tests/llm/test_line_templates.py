@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 from crewledger.llm import columns
 from crewledger.llm.line_templates import drop_recurring_lines, recurring_templates
@@ -17,6 +18,13 @@ def tokens_of(line):
     return tuple(masked if re.search("[^<*>]", "".join(masked)) else tokens)
 
 
+def branches_of(form):
+    tail = form[2:]
+    quarters = [tail[len(tail) * number // 4 : len(tail) * (number + 1) // 4] for number in range(4)]
+    kept = [sum(some, ()) for size in (2, 3) for some in combinations(quarters, size)]
+    return [(choice, tokens) for choice, tokens in enumerate(kept) if len(tokens) >= max(4, len(tail) / 2)]
+
+
 def clean_plainly(texts):
     """The texts without recurring lines, by the default tree."""
     holders, leaves, recurring = defaultdict(set), defaultdict(set), set()
@@ -28,7 +36,11 @@ def clean_plainly(texts):
         fields = Counter(field for form in forms for field in enumerate(form[2:]))
         fixed = {field for field, count in fields.items() if count >= max(5, len(forms) / 4)}
         alike = {form for form in forms if 0 < len(form) - 2 <= 2 * len(fixed & set(enumerate(form[2:])))}
-        for template in [alike, *({form} for form in forms - alike)]:
+        sizes, others = Counter(branch for form in forms for branch in branches_of(form)), defaultdict(set)
+        for form in forms - alike:
+            crowded = [(sizes[branch], branch) for branch in branches_of(form) if sizes[branch] >= 5]
+            others[max(crowded, default=form)].add(form)
+        for template in [alike, *others.values()]:
             if len(set().union(*(holders[form] for form in template))) >= 5:
                 recurring |= template
     return {key: "\n".join(s for s in text.split("\n") if tokens_of(s) not in recurring) for key, text in texts.items()}
@@ -62,6 +74,22 @@ def test_random_lines_are_cleaned_as_a_plain_count_does_without_any_broadcast(sp
     assert dict(drop_recurring_lines(frame(splitting_spark, texts.items())).collect()) == wanted != texts
 
 
+def test_templates_are_found_however_many_other_lines_share_their_leaf(spark):
+    frames = ["This page was last edited by {} from the main office", "This page {} belongs to our archive of {} notes"]
+    bodies = {key: f"This page {prose(key, 8 + key % 2)}" for key in range(400)}
+    filled = {key: frames[key % 2].format(*prose(-key, 2).split()) for key in range(12)}
+    docs = frame(spark, [(key, f"{body}\n{filled[key]}" if key in filled else body) for key, body in bodies.items()])
+    assert dict(drop_recurring_lines(docs).collect()) == bodies
+    assert bag(recurring_templates(docs)) == bag((text.format("<*>", "<*>"), 6, 6) for text in frames)
+
+
+def test_longer_random_lines_of_one_leaf_are_cleaned_as_a_plain_count_does(spark):
+    chance = random.Random(7)
+    texts = {key: " ".join(["a", "b", *chance.choices("pqrstu", k=chance.randint(6, 9))]) for key in range(8000)}
+    wanted = clean_plainly(texts)
+    assert dict(drop_recurring_lines(frame(spark, texts.items())).collect()) == wanted != texts
+
+
 def test_exact_copies_and_repeats_within_a_document_make_nothing_recur(spark):
     rows = [*((key, f"{prose(1)}\n{FOOTER}") for key in range(9)), (9, "\n".join(f"step {n} done" for n in range(9)))]
     assert bag(drop_recurring_lines(frame(spark, rows))) == bag(rows)
