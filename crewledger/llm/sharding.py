@@ -4,11 +4,14 @@ A key's shard follows from the key and the number of shards alone. An added shar
 from the others, and no other key moves.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.llm.columns import MAX_BROADCAST_KEYS, let
-from crewledger.operators.skew import shuffle_partitions
+from crewledger.operators.skew import HotKeys, shuffle_partitions
+from crewledger.sources.scratch import written_out
 
 # The multiplier of the algorithm's 64-bit linear congruential generator, whose increment is 1.
 _MULTIPLIER = 2862933555777941757
@@ -55,22 +58,20 @@ def assign_shards(rows: DataFrame, shards: int, *, key: str = "doc_id") -> DataF
     """The rows with their ``shard`` and their ``slot`` in it, from 0 without gaps; columns so named are replaced.
 
     Slots follow a hash of ``doc_id``, which mixes each shard the same way on every cluster. No task holds a whole
-    shard, even if one key fills it: ranges of that hash are numbered separately, each after the rows before it.
+    shard, even if one key fills it: ranges of that hash are numbered separately, each after the rows before it. An id
+    that is too frequent for one task, as null may be, is dealt out to ranges of its own.
 
     Texts play no part. Rows with the same ``doc_id`` and key, null included, take neighbouring slots in any order.
     An empty table stays empty.
     """
     range_bits = shuffle_partitions(rows.sparkSession).bit_length()
-    order = F.xxhash64(F.lit("slot"), F.col("doc_id").cast("string"))
-    placed = rows.select(
-        F.struct("*").alias("row"),
-        shard_of(F.col(key), shards).alias("shard"),
-        order.alias("order"),
-        F.shiftright(order, 64 - range_bits).alias("range"),
-    )
+    tag = F.concat(F.lit("slot "), F.col("doc_id").cast("string"))
+    tagged = rows.select(F.struct("*").alias("row"), shard_of(F.col(key), shards).alias("shard"), tag.alias("tag"))
+    hot = HotKeys.of(tagged, ["tag"])
+    placed = _in_ranges(tagged.select("row", "shard", F.xxhash64("tag").alias("order")), range_bits, hot.pieces)
     earlier = Window.partitionBy("shard").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     before = placed.groupBy("shard", "range").agg(F.zeroifnull(F.sum(F.count("*")).over(earlier)).alias("before"))
-    if shards << range_bits <= MAX_BROADCAST_KEYS:
+    if shards * ((1 << range_bits) + len(hot.pieces) + sum(hot.pieces.values())) <= MAX_BROADCAST_KEYS:
         before = F.broadcast(before)
     within = F.row_number().over(Window.partitionBy("shard", "range").orderBy("order", "row.doc_id"))
     numbered = placed.join(before, ["shard", "range"]).withColumn("slot", F.col("before") + within - 1)
@@ -89,6 +90,21 @@ def write_shards(rows: DataFrame, shards: int, folder: str, *, key: str = "doc_i
     assign_shards(rows, shards, key=key).write.partitionBy("shard").parquet(folder)
 
 
+def _in_ranges(rows: DataFrame, range_bits: int, pieces: Mapping[int, int]) -> DataFrame:
+    """Add a ``range`` that rises with the rows' ``order``. Each order in ``pieces`` gets that many ranges to itself."""
+    order = F.col("order")
+    leading_bits = F.shiftright(order, 64 - range_bits)
+    if not pieces:
+        return rows.withColumn("range", leading_bits)
+    hot_orders = F.lit(list(pieces)).cast("array<bigint>")
+    hot_before = F.size(F.filter(hot_orders, lambda hot_order: hot_order < order))
+    own_pieces = F.map_from_arrays(hot_orders, F.lit(list(pieces.values())))[order]
+    piece = F.zeroifnull(F.monotonically_increasing_id() % own_pieces + 1)
+    ranged = F.struct(leading_bits.alias("leading_bits"), hot_before.alias("hot_before"), piece.alias("piece"))
+    # Only their places tell copies apart. Once stored, a row is in the same piece for every reader and every retry.
+    return written_out(rows.withColumn("range", ranged))
+
+
 def _next_random(random: Column) -> Column:
     """``random * _MULTIPLIER + 1`` modulo 2^64, from 32-bit halves, since an overflow is an error in ANSI mode."""
     half = (1 << 32) - 1

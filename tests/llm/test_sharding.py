@@ -54,6 +54,15 @@ def test_odd_and_repeated_rows_each_get_a_slot_whatever_the_partitioning(spark):
     assert sharding.assign_shards(frame(spark, []), 4).collect() == []
 
 
+def test_an_id_with_most_of_the_rows_is_numbered_by_several_tasks_to_the_same_slots(spark, splitting_spark):
+    rows = [*((key, "text") for key in range(300)), *[(None, "no id")] * 900, *[(7, "text")] * 300]
+    split = sharding.assign_shards(frame(splitting_spark, rows), 4).withColumn("task", F.spark_partition_id()).collect()
+    whole = sharding.assign_shards(frame(spark, rows), 4)
+    assert bag(row[:-1] for row in split) == bag(whole)
+    assert_gapless(split)
+    assert max(Counter(row.task for row in split if row.doc_id is None).values()) < 600
+
+
 def test_rows_with_one_key_are_written_to_one_shard(spark, tmp_path):
     sharding.write_shards(frame(spark, [(key, "ab"[key % 2]) for key in range(60)]), 50, f"{tmp_path}/s", key="text")
     written = spark.read.parquet(f"{tmp_path}/s")
