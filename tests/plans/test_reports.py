@@ -1,12 +1,14 @@
-"""The reports on one small firm, against figures that were worked out by hand."""
+"""The reports on two small firms, against figures that were worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
+from crewledger.plans.dashboard import tracker
 from crewledger.plans.models.date_dimension import staffing_calendar
 from crewledger.plans.reports import changes, headcount, organisation, seats, workers
+from crewledger.plans.requests import staffing_reports
 from tests.support.results import run_ahead, run_sql
 from tests.support.tables import write_tables
 
@@ -21,6 +23,11 @@ def employee(key, seat, hired, left=None):
     return {"employee_id": key, "position_id": seat, "department_id": "D1", "employee_type": "FULL-TIME"} | period
 
 
+def hire_request(key, asked, effective, sent, approver=None):
+    dates = {"request_date": asked, "effective_date": effective, "inserted_at": datetime.fromisoformat(sent)}
+    return {"request_id": key, "change_type": "NEW_HIRE", "position_id": "P1", "approved_by": approver} | dates
+
+
 # A holds seat P1 for three years, B helps out there for a month, and C follows A, who later takes B's old seat.
 FIRM = {
     "hr_allocations": [
@@ -62,18 +69,66 @@ WORKED_OUT = {
     headcount.monthly_turnover: ("exits > 0", ["2022-12-01 D1 2 0 1 1"]),
     organisation.reporting_chain: ("manager_id IS NOT NULL", ["C A"]),
     organisation.manager_span: ("true", ["A 1 1 1"]),
+    organisation.shared_staff_clusters: ("true", ["P1 P1 2 3", "P2 P1 2 3"]),
+    seats.overlap_partner_counts: ("true", ["1 P1 A 1", "2 P1 B 1", "3 P1 C 0", "4 P2 B 0", "5 P2 A 0"]),
+    seats.contractor_overlap_days: ("true", ["1 K P2 7 2 2022-12-30", "2 K P2 8 3 2023-01-11"]),
+    workers.roster_allocation_reconciliation: ("true", ["A matched P2 1", "C matched P1 1"]),
+    workers.unified_workforce: (
+        "NOT is_active",
+        ["B roster None FULL-TIME P3 2020-01-01 2022-12-31 0", "K tracking None CONTRACTOR P2 2023-01-06 2023-01-13 2"],
+    ),
+    headcount.tenure_percentiles: ("true", ["D1 False 2 3667.0 1277 1277 6057", "D1 True 1 1096.0 1096 1096 1096"]),
+    headcount.division_headcount_rollup: ("true", ["department None D1 2", "division None None 2", "firm None None 2"]),
+    tracker.tracker_totals: ("true", ["3 1 1 3"]),
+    tracker.tracker_by_dimension: (
+        "dimension IN ('department_id', 'employee_type')",
+        ["department_id D1 3 1 1 3", "employee_type FULL-TIME 3 1 0 2", "employee_type None 0 0 1 1"],
+    ),
+    tracker.tracker_cube: ("grouped_by = 'department_id'", ["department_id D1 None None 3 1 1 3"]),
+    tracker.tracker_time_series: (
+        "grain = 'year'",
+        ["year 2009-01-01 2 0 0 1", "year 2020-01-01 0 0 1 1", "year 2023-01-01 3 1 0 1"],
+    ),
+}
+
+# B shares A's seat into 2025 and leaves after four months. One hire is approved after four days, and one is overdue.
+YOUNG_FIRM = {
+    "departments": [{"department_id": "D1"}],
+    "positions": [{"position_id": "P1", "department_id": "D1"}],
+    "erp_roster": [employee("A", "P1", "2025-01-01"), employee("B", "P1", "2025-02-01", "2025-05-31")],
+    "hr_allocations": [booking("A", "P1", "2024-12-01", None), booking("B", "P1", "2024-12-20", "2025-01-10")],
+    "change_requests": [
+        hire_request("R1", "2026-06-01", "2026-08-15", "2026-06-01"),
+        hire_request("R1", "2026-06-01", "2026-08-15", "2026-06-05", "A"),
+        hire_request("R2", "2026-06-10", "2026-06-08", "2026-06-10"),
+    ],
+}
+WORKED_OUT_YOUNG = {
+    seats.most_contested_positions: ("true", ["D1 1 P1 10"]),
+    headcount.hire_cohort_retention: (
+        "horizon_days <> 365",
+        ["2025-01-01 FULL-TIME 180 2 1 0.5", "2025-01-01 FULL-TIME 90 2 2 1.0"],
+    ),
+    headcount.planned_headcount: ("month_end < '2026-09-01'", ["D1 2026-07-31 1 0 0 1", "D1 2026-08-31 1 1 0 2"]),
+    staffing_reports.pending_request_backlog: ("true", ["D1 NEW_HIRE 1 1 20 20.0"]),
+    staffing_reports.request_lead_times: ("true", ["2026-06-01 NEW_HIRE 2 1 -2 4.0"]),
 }
+CASES = WORKED_OUT | WORKED_OUT_YOUNG
 
 
 @pytest.fixture(scope="module")
 def report_runs(request, spark, tmp_path_factory):
-    data_dir = write_tables(tmp_path_factory.mktemp("firm"), **FIRM)
-    yield from run_ahead(request, lambda job: job(spark, data_dir).where(WORKED_OUT[job][0]).collect())
+    old, young = (write_tables(tmp_path_factory.mktemp("firm"), **firm) for firm in (FIRM, YOUNG_FIRM))
+
+    def run(job):
+        return job(spark, young if job in WORKED_OUT_YOUNG else old).where(CASES[job][0]).collect()
+
+    yield from run_ahead(request, run)
 
 
-@pytest.mark.parametrize("job", WORKED_OUT)
+@pytest.mark.parametrize("job", CASES)
 def test_a_report_gives_the_figures_worked_out_by_hand(report_runs, job):
-    wanted = [row.split() for row in WORKED_OUT[job][1]]
+    wanted = [row.split() for row in CASES[job][1]]
     assert sorted([str(value) for value in row[: len(wanted[0])]] for row in report_runs(job=job)) == wanted
 
 
