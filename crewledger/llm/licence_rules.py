@@ -86,12 +86,17 @@ ALTERNATIVE = " (?:or|and)(?: under)?(?: the| an?)? "
 # Licences whose full text opens with their name and version.
 _TITLED = [name for name in NAMES if name.endswith("-only") or name.startswith(("Apache-", "MPL-", "EPL-"))]
 
+# The words that may stand between two telling parts of one clause.
+_GAP = "(?:\\S++ ){0,50}?"
+
 # The sentences of licence texts and notices, by their telling words.
 SENTENCES = {
     **{f"title:{name}": f"(?<=^ )(?:{NAMES[name]})" for name in _TITLED},
     "copyright": "copyright (?:c )?(?:\\w+ ){0,4}(?:19|20)\\d\\d|(?<=^ )c (?:19|20)\\d\\d",
     "all_rights_reserved": "all rights reserved",
-    "no_copying": "(?:not|no part .*) be (?:reproduced|copied|redistributed) .*without .*permission",
+    "no_copying": (
+        f"(?>(?:not |no part {_GAP})be (?:reproduced|copied|redistributed) )(?>{_GAP}without ){_GAP}permission"
+    ),
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "the above copyright notice and this permission notice (?:\\w+ ){0,4}shall be included in all copies",
     "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without",
@@ -115,13 +120,16 @@ SENTENCES = {
     "unlicense_grant": "this is free and unencumbered software released into the public domain",
     "public_domain": "(?<!unencumbered software )(?:dedicated|released|placed) (?:to|into|in) the public domain",
     "no_warranty": "provided (?:\\w+ ){0,8}as is|without (?:any )?warrant(?:y|ies)",
-    "no_liability": "in no event (?:shall|will) .* liable",
+    "no_liability": f"in no event (?:shall|will) {_GAP}liable",
 }
 
+# A reservation of rights and the list of further holders after it, which the rules read as one reservation.
+# Open repeats are possessive: Java recurses once per step of any other, and a long notice would overflow its stack.
+RESERVATIONS = "all_rights_reserved(?: copyright| all_rights_reserved| unknown)*+"
+
 # Licences as sequences of sentences. Earlier rules take their sentences first, so longer ones precede their parts.
-# Repeats are possessive: Java recurses once for each step of any other, and a long notice would overflow its stack.
-# Reservations of rights that lead into a grant belong to that grant.
-_RESERVATION = "(?:all_rights_reserved (?:copyright |all_rights_reserved |unknown )*+)?"
+# A reservation of rights that leads into a grant belongs to that grant.
+_RESERVATION = "(?:all_rights_reserved )?"
 # A full text has further clauses between the known ones, and may end with a sample notice, which licenses nothing.
 _CLAUSES = "(?: (?:other|unknown|copyright|no_warranty|no_liability|mpl_grant))*+"
 _SAMPLE_NOTICE = f"(?:{_CLAUSES} under:\\1\\S*)?"

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.llm.columns import let, whole_text
-from crewledger.llm.licence_rules import ALTERNATIVE, CATEGORIES, GRANT, KEYWORDS, NAMES, RULES, SENTENCES
+from crewledger.llm.licence_rules import ALTERNATIVE, CATEGORIES, GRANT, KEYWORDS, NAMES, RESERVATIONS, RULES, SENTENCES
 
 # A full stop that ends no common abbreviation, a line without letters or digits, or the start of a licence tag.
 _SENTENCE_END = r"(?i)[.!?](?<!\b(?:v|ver|inc|ltd|co|corp)\.)\s|\n(?=[^\p{L}\p{N}\n]*+(?:\n|licen[cs]e:))"
@@ -79,6 +79,7 @@ def _granted(sentence: Column) -> Column:
 def _licences(identifiers: Column) -> Column:
     """Each rule in turn replaces the sentences that it matches by its licence."""
     sequence = F.concat(F.lit(" "), F.concat_ws(" ", identifiers), F.lit(" "))
+    sequence = F.regexp_replace(sequence, RESERVATIONS, "all_rights_reserved")
     for licence, pattern in RULES:
         sequence = F.regexp_replace(sequence, f"(?<= )(?:{pattern})(?= )", f"<{licence}>")
     return F.sort_array(F.array_distinct(F.regexp_extract_all(sequence, F.lit("<([^>]+)>"))))

@@ -100,6 +100,14 @@ def test_a_notice_may_list_any_number_of_holders(spark):
     assert [row.licences for row in scan_licences(frame(spark, enumerate(texts))).collect()] == [["MIT"], ["MIT"]]
 
 
+def test_clauses_that_begin_over_and_over_and_never_end_are_read_in_one_go(spark):
+    unfinished = ["All rights reserved. ", "no part be copied without ", "in no event shall "]
+    finished = "No part of this book may be copied in any form without written permission."
+    texts = [*(f"rights {start * 40_000}" for start in unfinished), finished]
+    scanned = scan_licences(frame(spark, enumerate(texts), 4)).orderBy("doc_id").collect()
+    assert [row.category for row in scanned] == ["proprietary", "none", "none", "proprietary"]
+
+
 def test_odd_repeated_and_long_rows_are_read_to_their_end(spark):
     notice = "Released under the MIT License."
     licensed = [(20, notice), (20, notice), (None, f"{prose(1, 100_000)} {notice}"), (21, "Go on. " * 50_000 + notice)]
