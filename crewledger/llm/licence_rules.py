@@ -3,7 +3,7 @@
 Sentence patterns match lower-case words and numbers between single spaces, with "licence" spelt "license".
 """
 
-# A sentence without one of these stems is no licence sentence.
+# A sentence that fits no pattern still speaks of licensing if it has one of these stems.
 KEYWORDS = (
     "licen[cs]|copyright|©|\\(c\\)|rights|permission|redistribut|warrant|liable|public\\W+domain|"
     "creative\\W*commons|cc[ -]?(?:by|0)|gpl|endorse|acknowledg|misrepresent"
@@ -123,6 +123,9 @@ SENTENCES = {
     "no_liability": f"in no event (?:shall|will) {_GAP}liable",
 }
 
+# Whether any pattern fits a sentence, in one search. It is made of the patterns themselves, so it can hide none.
+ANY_KNOWN = f" (?:{'|'.join(SENTENCES.values())}) |(?= ){GRANT}"
+
 # A reservation of rights and the list of further holders after it, which the rules read as one reservation.
 # Open repeats are possessive: Java recurses once per step of any other, and a long notice would overflow its stack.
 RESERVATIONS = "all_rights_reserved(?: copyright| all_rights_reserved| unknown)*+"

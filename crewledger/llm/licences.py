@@ -9,7 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.llm.columns import let, whole_text
-from crewledger.llm.licence_rules import ALTERNATIVE, CATEGORIES, GRANT, KEYWORDS, NAMES, RESERVATIONS, RULES, SENTENCES
+from crewledger.llm.licence_rules import (
+    ALTERNATIVE,
+    ANY_KNOWN,
+    CATEGORIES,
+    GRANT,
+    KEYWORDS,
+    NAMES,
+    RESERVATIONS,
+    RULES,
+    SENTENCES,
+)
 
 # A full stop that ends no common abbreviation, a line without letters or digits, or the start of a licence tag.
 _SENTENCE_END = r"(?i)[.!?](?<!\b(?:v|ver|inc|ltd|co|corp)\.)\s|\n(?=[^\p{L}\p{N}\n]*+(?:\n|licen[cs]e:))"
@@ -20,7 +30,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
 
     ``licences`` are sorted SPDX identifiers, or family names where no version is stated. ``sentences`` is the evidence:
     the sequence of identifiers, in which 'unknown' stands for a sentence that speaks of licensing in other words and
-    'other' for any run of ordinary sentences. It is empty for a text that has no licence vocabulary.
+    'other' for any run of ordinary sentences. It is empty for a text that has only ordinary ones.
 
     The category is 'none' if there is no licence, as for null and empty texts. Long texts are read to their end.
     Repeated rows and null ids get a row each, an empty table gives none, and other columns are ignored.
@@ -31,16 +41,19 @@ def scan_licences(docs: DataFrame) -> DataFrame:
 
 
 def _sentence_identifiers(text: Column) -> Column:
+    def known(words: Column) -> Column:
+        return F.when(words.rlike(ANY_KNOWN), F.nullif(_known_sentences(words), F.array()))
+
     def identify(sentence: Column) -> Column:
-        known = F.nullif(let(_normalised(sentence), _known_sentences), F.array())
-        return F.when(_has_keyword(sentence), F.coalesce(known, F.lit(["unknown"]))).otherwise(F.lit(["other"]))
+        unmatched = F.when(_has_keyword(sentence), F.lit(["unknown"])).otherwise(F.lit(["other"]))
+        return F.coalesce(let(_normalised(sentence), known), unmatched)
 
     def with_runs_joined(names: Column) -> Column:
         return F.filter(names, lambda name, place: (name != "other") | ~name.eqNullSafe(F.get(names, place - 1)))
 
     sentences = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(r"\p{L}{2}"))
     found = let(F.flatten(F.transform(sentences, identify)), with_runs_joined)
-    return F.when(_has_keyword(text), found).otherwise(F.array())
+    return let(found, lambda names: F.when(names != F.lit(["other"]), names).otherwise(F.array()))
 
 
 def _has_keyword(text: Column) -> Column:

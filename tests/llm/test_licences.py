@@ -1,3 +1,4 @@
+from crewledger.llm import licences
 from crewledger.llm.licences import scan_licences
 from crewledger.llm.queries import document_licences
 from tests.llm.corpus import ODD_TEXTS, frame, prose, sample_texts, with_clashing_columns
@@ -79,6 +80,33 @@ CASES = {
     "We studied at MIT. The MIT License is short. Dogs are licensed under the town's rules.": ([], "none"),
 }
 
+BARE_GRANTS = {
+    "Released under MIT.": (["MIT"], "permissive"),
+    "This code is distributed under Apache 2.0.": (["Apache-2.0"], "permissive"),
+    "Available under the BSD 3-Clause terms.": (["BSD-3-Clause"], "permissive"),
+    "This file is subject to the terms of the MPL 2.0.": (["MPL-2.0"], "copyleft"),
+    "Use is governed\n * by EPL-2.0.": (["EPL-2.0"], "copyleft"),
+    "Published under GFDL 1.3.": (["GFDL-1.3-only"], "copyleft"),
+    "Shared under CC_BY_NC 4.0.": (["CC-BY-NC-4.0"], "non_commercial"),
+    f"{HOLDER} Offered under ISC or Zlib.": (["ISC", "Zlib"], "permissive"),
+    f"{MIT_GRANT} It is provided as is.": (["MIT-0"], "permissive"),
+    "Not released under MIT.": ([], "none"),
+    "Seats are available under the trees.": ([], "none"),
+}
+
+
+def test_grants_need_no_word_of_licensing(spark):
+    scanned = scan_licences(frame(spark, enumerate(BARE_GRANTS))).orderBy("doc_id").collect()
+    assert {text: (row.licences, row.category) for text, row in zip(BARE_GRANTS, scanned)} == BARE_GRANTS
+    assert scanned[-1].sentences == []
+
+
+def test_the_result_is_that_of_trying_every_pattern_on_every_sentence(spark, monkeypatch):
+    docs = frame(spark, enumerate([*CASES, *BARE_GRANTS, *map("\n\n".join, FULL_TEXTS.values()), *ODD_TEXTS]))
+    filtered = sorted(scan_licences(docs).collect())
+    monkeypatch.setattr(licences, "ANY_KNOWN", "")
+    assert sorted(scan_licences(docs).collect()) == filtered
+
 
 def test_licences_follow_from_sequences_of_sentences(spark):
     scanned = scan_licences(frame(spark, enumerate(CASES))).orderBy("doc_id").collect()
