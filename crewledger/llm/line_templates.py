@@ -36,6 +36,9 @@ class ParseTree:
     A fixed token occurs in ``min_documents`` of a leaf's different lines and in ``fixed_share`` of them. A line shares
     the main template if ``similarity`` of its tokens after the ``leading_tokens`` are fixed. A branch needs as many
     lines and the same similarity, and ``min_agreeing_tokens`` in all, so that short lines do not agree by chance.
+
+    Short lines recur in ``min_documents``, and *long* ones, of ``long_tokens`` or ``long_bytes``, in two. Tokens that
+    are variable from the start add to the length only where the documents have the very same line.
     """
 
     min_documents: int = 5
@@ -43,6 +46,8 @@ class ParseTree:
     similarity: float = 0.5
     fixed_share: float = 0.25
     min_agreeing_tokens: int = 6
+    long_tokens: int = 6
+    long_bytes: int = 40
 
 
 def drop_recurring_lines(
@@ -93,18 +98,33 @@ def recurring_templates(docs: DataFrame, tree: ParseTree = ParseTree()) -> DataF
 def _recurring_lines(docs: DataFrame, tree: ParseTree) -> DataFrame:
     """The lines of recurring templates, with the number of the template's ``documents`` and the ``first`` of them."""
     parsed = _parsed_lines(docs, tree)
-    # Most leaves hold too few lines for anything in them to recur, and only their hashes are ever shuffled.
-    crowded = parsed.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf")
-    lines = written_out(keep_keys(parsed, crowded).withColumn("form", F.xxhash64("masked")))
-
-    shared = written_out(_forms_with_shared_template(lines.select("leaf", "form", "masked").distinct(), tree))
-    templated = lookup(lines, shared, ["form"]).withColumn("template_id", F.coalesce("template_id", "form"))
-    recurring = (
-        templated.groupBy("template_id")
-        .agg(F.count_distinct("row.text_key").alias("documents"), first_row(F.col("row")).alias("first"))
-        .where(F.col("documents") >= tree.min_documents)
+    # Nothing recurs in a leaf of one line, and only the hashes of such leaves are ever shuffled.
+    filled = parsed.groupBy("leaf").count().where(F.col("count") >= min(2, tree.min_documents))
+    lines = lookup(parsed, broadcast_if_small(filled), ["leaf"], "inner")
+    lines = written_out(lines.withColumn("form", F.xxhash64("masked")))
+
+    forms = lines.where(F.col("count") >= tree.min_documents).select("leaf", "form", "masked").distinct()
+    shared = written_out(_forms_with_shared_template(forms, tree))
+    constant = F.trim(F.replace(F.concat("masked", F.lit(" ")), F.lit(f"{VARIABLE} ")))
+    measured = lines.withColumn("long", _is_long(constant, tree))
+    templated = lookup(measured, shared, ["form"]).withColumn("template_id", F.coalesce("template_id", "form"))
+    templates = written_out(_recurring(templated, tree))
+
+    others = lookup(templated.where(F.isnotnull("wording")), templates, ["template_id"], "left_anti")
+    verbatim = others.withColumns({"template_id": F.col("wording"), "long": F.lit(True)})
+    repeated = lookup(verbatim, _recurring(verbatim, tree), ["template_id"], "inner")
+    return lookup(templated, templates, ["template_id"], "inner").unionByName(repeated)
+
+
+def _recurring(lines: DataFrame, tree: ParseTree) -> DataFrame:
+    """Each ``template_id`` that is in enough ``documents`` for its length, and the ``first`` of them."""
+    documents = F.count_distinct("row.text_key").alias("documents")
+    return (
+        lines.groupBy("template_id")
+        .agg(documents, first_row(F.col("row")).alias("first"), F.bool_or("long").alias("long"))
+        .where((F.col("documents") >= tree.min_documents) | (F.col("long") & (F.col("documents") >= 2)))
+        .drop("long")
     )
-    return lookup(templated, recurring, ["template_id"], "inner")
 
 
 def _forms_with_shared_template(forms: DataFrame, tree: ParseTree) -> DataFrame:
@@ -161,23 +181,34 @@ def _in_fullest_branch(tails: DataFrame, tree: ParseTree) -> DataFrame:
 
 
 def _parsed_lines(docs: DataFrame, tree: ParseTree) -> DataFrame:
-    """Each line that is not blank: its document's ``row`` key, its ``line_no``, its ``masked`` tokens and ``leaf``."""
+    """Each line that is not blank: its document's ``row`` key, its ``line_no``, its ``masked`` tokens and ``leaf``.
+
+    A long line in which tokens were masked also has the hash of its own ``wording``.
+    """
     keyed = docs.select(row_key().alias("row"), "text")
-    lines = keyed.select("row", F.posexplode(F.transform(F.split("text", "\n"), _masked)).alias("line_no", "masked"))
-    path = F.xxhash64(_token_count(F.col("masked")), F.substring_index("masked", " ", tree.leading_tokens))
-    return lines.where("masked <> ''").withColumn("leaf", path)
+    lines = keyed.select("row", F.posexplode(F.transform(F.split("text", "\n"), _tidy)).alias("line_no", "line"))
+    line, masked = F.col("line"), F.col("masked")
+    lines = lines.where(line != "").withColumn("masked", F.explode(F.array(_masked(line))))
+    path = F.xxhash64(_token_count(masked), F.substring_index(masked, " ", tree.leading_tokens))
+    wording = F.when((line != masked) & _is_long(line, tree), F.xxhash64(line))
+    return lines.select("row", "line_no", "masked", path.alias("leaf"), wording.alias("wording"))
+
+
+def _tidy(line: Column) -> Column:
+    """The line's tokens between single spaces. Most lines need no change."""
+    needs_work = line.rlike(r"[\x09-\x0D]") | line.contains("  ")
+    return F.trim(F.when(needs_work, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
 
 
 def _masked(line: Column) -> Column:
-    """The line's tokens between single spaces, with variable ones replaced. Most lines need no change."""
+    """A tidy line with its variable tokens replaced, unless it has no others."""
+    masked = F.regexp_replace(line, _VARIABLE_TOKEN, VARIABLE)
+    without_variables = let(masked, lambda general: F.when(general.rlike(r"[^<*> ]"), general).otherwise(line))
+    return F.when(line.rlike("[0-9@/]"), without_variables).otherwise(line)
 
-    def without_variables(tidy: Column) -> Column:
-        masked = F.regexp_replace(tidy, _VARIABLE_TOKEN, VARIABLE)
-        return let(masked, lambda general: F.when(general.rlike(r"[^<*> ]"), general).otherwise(tidy))
 
-    needs_work = line.rlike(r"[0-9@/\x09-\x0D]") | line.contains("  ")
-    single_spaced = F.trim(F.regexp_replace(line, r"\s+", " "))
-    return F.when(needs_work, let(single_spaced, without_variables)).otherwise(F.trim(line))
+def _is_long(tokens: Column, tree: ParseTree) -> Column:
+    return (F.octet_length(tokens) >= tree.long_bytes) | (_token_count(tokens) >= tree.long_tokens)
 
 
 def _token_count(masked: Column) -> Column:

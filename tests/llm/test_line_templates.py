@@ -12,12 +12,20 @@ from tests.support.results import bag
 FOOTER = "Thanks for reading our pages."
 
 
+def words_of(line):
+    return tuple(re.findall(r"\S+", line, re.ASCII))
+
+
 def tokens_of(line):
-    tokens = re.findall(r"\S+", line, re.ASCII)
+    tokens = words_of(line)
     masked = ["<*>" if re.search("[0-9@]|://", token) else token for token in tokens]
     return tuple(masked if re.search("[^<*>]", "".join(masked)) else tokens)
 
 
+def is_long(tokens):
+    return len(tokens) >= 6 or len(" ".join(tokens).encode()) >= 40
+
+
 def branches_of(form):
     tail = form[2:]
     quarters = [tail[len(tail) * number // 4 : len(tail) * (number + 1) // 4] for number in range(4)]
@@ -41,9 +49,15 @@ def clean_plainly(texts):
             crowded = [(sizes[branch], branch) for branch in branches_of(form) if sizes[branch] >= 5]
             others[max(crowded, default=form)].add(form)
         for template in [alike, *others.values()]:
-            if len(set().union(*(holders[form] for form in template))) >= 5:
+            long = any(is_long([token for token in form if token != "<*>"]) for form in template)
+            if len(set().union(*(holders[form] for form in template))) >= (2 if long else 5):
                 recurring |= template
-    return {key: "\n".join(s for s in text.split("\n") if tokens_of(s) not in recurring) for key, text in texts.items()}
+    verbatim = Counter(words for text in set(texts.values()) for words in set(map(words_of, text.split("\n"))))
+
+    def stays(line):
+        return tokens_of(line) not in recurring and not (verbatim[words_of(line)] > 1 and is_long(words_of(line)))
+
+    return {key: "\n".join(filter(stays, text.split("\n"))) for key, text in texts.items()}
 
 
 def test_variable_fields_are_generalised_and_prose_with_the_same_start_stays(spark):
@@ -61,6 +75,16 @@ def test_variable_fields_are_generalised_and_prose_with_the_same_start_stays(spa
     assert bag(recurring_templates(rows)) == bag((template, 6, 6) for template in templates)
 
 
+def test_a_long_line_recurs_in_two_documents_but_a_short_or_merely_similar_one_does_not(spark):
+    same = [prose("paragraph", 51), "one two three four five six", "日本語の長い一行" * 3, "Total 10 20 30 40 50"]
+    own = [f"Good night.\nSum {key} 2 3 4 5 6\n{prose('similar', 20)} {'x' * key}" for key in (1, 2)]
+    texts = ["\n".join([*same, f"This copy was printed on day {key}", body]) for key, body in enumerate(own)]
+    docs = frame(spark, enumerate(texts))
+    assert bag(drop_recurring_lines(docs)) == bag(enumerate(own))
+    assert bag(drop_recurring_lines(docs, keep_first=True)) == bag([(0, texts[0]), (1, own[1])])
+    assert bag(recurring_templates(docs).select("documents", "lines")) == bag([(2, 2)] * 5)
+
+
 def test_random_lines_are_cleaned_as_a_plain_count_does_without_any_broadcast(splitting_spark, monkeypatch):
     monkeypatch.setattr(columns, "MAX_BROADCAST_KEYS", 0)
     chance = random.Random(6)
