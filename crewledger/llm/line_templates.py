@@ -7,26 +7,25 @@ in the same place. Lines with enough fixed tokens share the leaf's *main* templa
 is variable.
 
 The larger the corpus, the more templates and prose meet in one leaf, until no template has a large share of it. So a
-leaf also has *branches*: lines that agree throughout two or three quarters of their remaining tokens. A line outside
-the main template joins its fullest branch, whatever else the leaf holds. Any other line is a template by itself.
+leaf also has *branches*: lines that agree throughout enough eighths of their remaining tokens, counted without regard
+to what else the leaf holds. For templates with variables in most eighths, lines that agree in the most frequent, or the
+rarest, of their recurring tokens are a branch too. A line outside the main template joins its fullest branch. Any
+other line is a template by itself.
 """
 
 from dataclasses import dataclass
-from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.llm.columns import broadcast_if_small, first_row, keep_keys, let, row_key
+from crewledger.llm.columns import broadcast_if_small, first_row, let, row_key
 from crewledger.operators.joins import lookup
 from crewledger.sources.scratch import written_out
 
 VARIABLE = "<*>"
 
 _VARIABLE_TOKEN = r"(?<![^ ])(?=[^ ]*?(?:[0-9@]|://))[^ ]+"
-_QUARTERS = 4
-# The quarters in which the lines of a branch agree.
-_BRANCHINGS = [*combinations(range(_QUARTERS), 2), *combinations(range(_QUARTERS), 3)]
+_PARTS = 8
 
 
 @dataclass(frozen=True)
@@ -35,7 +34,7 @@ class ParseTree:
 
     A fixed token occurs in ``min_documents`` of a leaf's different lines and in ``fixed_share`` of them. A line shares
     the main template if ``similarity`` of its tokens after the ``leading_tokens`` are fixed. A branch needs as many
-    lines and the same similarity, and ``min_agreeing_tokens`` in all, so that short lines do not agree by chance.
+    lines and the same similarity, but no share of the leaf.
 
     Short lines recur in ``min_documents``, and *long* ones, of ``long_tokens`` or ``long_bytes``, in two. Tokens that
     are variable from the start add to the length only where the documents have the very same line.
@@ -45,7 +44,6 @@ class ParseTree:
     leading_tokens: int = 2
     similarity: float = 0.5
     fixed_share: float = 0.25
-    min_agreeing_tokens: int = 6
     long_tokens: int = 6
     long_bytes: int = 40
 
@@ -83,15 +81,20 @@ def drop_recurring_lines(
 def recurring_templates(docs: DataFrame, tree: ParseTree = ParseTree()) -> DataFrame:
     """Each recurring ``template`` as text, with the ``documents`` that it spans and the ``lines`` that it matches."""
     lines = _recurring_lines(docs, tree)
-    forms = lines.groupBy("template_id", "documents", "masked").agg(F.count("*").alias("lines"))
+    forms = written_out(lines.groupBy("template_id", "documents", "masked").agg(F.count("*").alias("lines")))
+    # Most templates have one form, which is their text; only the others are compared token by token.
+    varied = broadcast_if_small(forms.groupBy("template_id").count().where("count > 1").select("template_id"))
+    uniform = lookup(forms, varied, ["template_id"], "left_anti").selectExpr("masked AS template", "documents", "lines")
     agreed = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(VARIABLE)
     return (
-        forms.select("template_id", "documents", "lines", F.posexplode(F.split("masked", " ")).alias("place", "token"))
+        lookup(forms, varied, ["template_id"], "left_semi")
+        .select("template_id", "documents", "lines", F.posexplode(F.split("masked", " ")).alias("place", "token"))
         .groupBy("template_id", "documents", "place")
         .agg(agreed.alias("token"), F.sum("lines").alias("lines"))
         .groupBy("template_id", "documents", "lines")
         .agg(F.concat_ws(" ", F.sort_array(F.collect_list(F.struct("place", "token")))["token"]).alias("template"))
         .select("template", "documents", "lines")
+        .unionByName(uniform)
     )
 
 
@@ -131,55 +134,85 @@ def _forms_with_shared_template(forms: DataFrame, tree: ParseTree) -> DataFrame:
     """Each different line (``form``) that shares a template, with its leaf or else its branch as ``template_id``."""
     sizes = forms.groupBy("leaf").agg(F.count("*").alias("forms")).where(F.col("forms") >= tree.min_documents)
     crowded = written_out(lookup(forms, broadcast_if_small(sizes), ["leaf"], "inner"))
-    tail = let(F.split("masked", " "), lambda tokens: F.slice(tokens, tree.leading_tokens + 1, F.size(tokens)))
-    tails = crowded.select("leaf", "form", "forms", F.explode(F.array(tail)).alias("tail"))
+    candidates = written_out(_with_common_fields(crowded, tree))
+    fixed = F.filter("common", lambda field: field["support"] >= F.col("forms") * tree.fixed_share)
     return (
-        _in_main_template(tails, tree)
-        .unionByName(_in_fullest_branch(tails, tree), allowMissingColumns=True)
+        candidates.where(F.size(fixed) >= F.col("needed"))
+        .select("form", "leaf")
+        .unionByName(_in_fullest_branch(candidates, tree), allowMissingColumns=True)
         .groupBy("form")
         .agg(F.coalesce(F.max("leaf"), F.max("branch")).alias("template_id"))
     )
 
 
-def _in_main_template(tails: DataFrame, tree: ParseTree) -> DataFrame:
-    """Each ``form`` with enough fixed tokens, and its ``leaf``."""
-    fields = tails.select(
-        "leaf", "form", "forms", F.size("tail").alias("length"), F.posexplode("tail").alias("place", "token")
-    ).select("leaf", "form", "forms", "length", F.xxhash64("leaf", "place", "token").alias("field"))
-    enough = F.greatest(F.lit(tree.min_documents), F.col("forms") * tree.fixed_share)
-    fixed = fields.groupBy("field", "forms").count().where(F.col("count") >= enough).select("field")
+def _with_common_fields(forms: DataFrame, tree: ParseTree) -> DataFrame:
+    """Each ``form`` with the ``needed`` number of ``common`` fields, and those by falling ``support``.
+
+    A field is a token in its place. It is common if ``min_documents`` forms of the leaf have it; no other can be part
+    of a template.
+    """
+    tail = let(F.split("masked", " "), lambda tokens: F.slice(tokens, tree.leading_tokens + 1, F.size(tokens)))
+    fields = (
+        forms.select("leaf", "form", "forms", F.explode(F.array(tail)).alias("tail"))
+        .withColumn("length", F.size("tail"))
+        .select("leaf", "form", "forms", "length", F.posexplode("tail").alias("place", "token"))
+        .withColumn("field", F.xxhash64("leaf", "place", "token"))
+    )
+    common = fields.groupBy("field").agg(F.count("*").alias("support")).where(F.col("support") >= tree.min_documents)
     return (
-        keep_keys(fields, fixed)
-        .groupBy("leaf", "form", "length")
-        .count()
-        .where(F.col("count") >= F.col("length") * tree.similarity)
-        .select("form", "leaf")
+        lookup(fields, broadcast_if_small(common), ["field"], "inner")
+        .groupBy("leaf", "form", "forms", "length")
+        .agg(F.sort_array(F.collect_list(F.struct("support", "place", "token")), asc=False).alias("common"))
+        .withColumn("needed", F.greatest(F.ceil(F.col("length") * tree.similarity), F.lit(1)).cast("int"))
+        .where(F.size("common") >= F.col("needed"))
     )
 
 
-def _in_fullest_branch(tails: DataFrame, tree: ParseTree) -> DataFrame:
+def _in_fullest_branch(candidates: DataFrame, tree: ParseTree) -> DataFrame:
     """Each ``form`` that is in a ``branch`` with enough others, and the fullest of those."""
-    length = F.size("tail")
-    cuts = [(length * number / _QUARTERS).cast("int") for number in range(_QUARTERS + 1)]
-    widths = [end - start for start, end in pairwise(cuts)]
-    hashes = F.array(*(F.xxhash64(F.slice("tail", start + 1, width)) for start, width in zip(cuts, widths)))
-
-    def branch(choice: int, kept: tuple[int, ...]) -> Column:
-        key = F.xxhash64("leaf", F.lit(choice), *(F.col("hashes")[quarter] for quarter in kept))
-        agreeing = sum(widths[quarter] for quarter in kept)
-        return F.struct(key.alias("branch"), F.lit(choice).alias("choice"), agreeing.alias("agreeing"))
-
-    needed = F.greatest(length * tree.similarity, F.lit(tree.min_agreeing_tokens - tree.leading_tokens))
-    members = (
-        tails.withColumns({"hashes": hashes, "needed": needed})
-        .select("form", "needed", F.inline(F.array(*(branch(*way) for way in enumerate(_BRANCHINGS)))))
-        .where("agreeing >= needed")
-    )
+    members = candidates.select("form", F.inline(F.concat(_branches_by_parts(), _branches_by_support())))
     full = members.groupBy("branch").count().where(F.col("count") >= tree.min_documents)
     fullest = F.max(F.struct("count", "choice", "branch"))["branch"].alias("branch")
     return lookup(members, broadcast_if_small(full), ["branch"], "inner").groupBy("form").agg(fullest)
 
 
+def _branches_by_parts() -> Column:
+    """Every way to gather the ``needed`` fields, from left to right, out of parts that hold only common ones."""
+    needed = F.col("needed")
+
+    def part(number: int) -> Column:
+        start, end = (F.floor(F.col("length") * cut / _PARTS) for cut in (number, number + 1))
+
+        def if_whole(fields: Column) -> Column:
+            whole = (end > start) & (F.size(fields) == end - start)
+            return F.when(whole, _branch(F.xxhash64(fields), F.lit(1 << number), F.size(fields)))
+
+        return let(F.filter("common", lambda field: field["place"].between(start, end - 1)), if_whole)
+
+    def grown(branches: Column, added: Column) -> Column:
+        def longer(branch: Column) -> Column:
+            key = F.xxhash64(branch["branch"], added["branch"])
+            return _branch(key, branch["choice"] + added["choice"], branch["agreeing"] + added["agreeing"])
+
+        return F.concat(branches, F.transform(F.filter(branches, lambda branch: branch["agreeing"] < needed), longer))
+
+    root = F.array(_branch(F.col("leaf"), F.lit(0), F.lit(0)))
+    branches = F.aggregate(F.array_compact(F.array(*map(part, range(_PARTS)))), root, grown)
+    return F.filter(branches, lambda branch: branch["agreeing"] >= needed)
+
+
+def _branches_by_support() -> Column:
+    """The branches of the ``needed`` most frequent and the ``needed`` rarest common fields, wherever they stand."""
+    needed = F.col("needed")
+    ends = {-1: F.slice("common", 1, needed), -2: F.slice("common", -needed, needed)}
+    return F.array(*(_branch(F.xxhash64("leaf", fields), F.lit(choice), needed) for choice, fields in ends.items()))
+
+
+def _branch(key: Column, choice: Column, agreeing: Column) -> Column:
+    """``choice`` tells a line's branches apart, and decides between equally full ones."""
+    return F.struct(key.alias("branch"), choice.alias("choice"), agreeing.alias("agreeing"))
+
+
 def _parsed_lines(docs: DataFrame, tree: ParseTree) -> DataFrame:
     """Each line that is not blank: its document's ``row`` key, its ``line_no``, its ``masked`` tokens and ``leaf``.
 

@@ -26,11 +26,17 @@ def is_long(tokens):
     return len(tokens) >= 6 or len(" ".join(tokens).encode()) >= 40
 
 
-def branches_of(form):
-    tail = form[2:]
-    quarters = [tail[len(tail) * number // 4 : len(tail) * (number + 1) // 4] for number in range(4)]
-    kept = [sum(some, ()) for size in (2, 3) for some in combinations(quarters, size)]
-    return [(choice, tokens) for choice, tokens in enumerate(kept) if len(tokens) >= max(4, len(tail) / 2)]
+def branches_of(form, support):
+    tail = tuple(enumerate(form[2:]))
+    needed = max(1, (len(tail) + 1) // 2)
+    parts = {2**n: part for n in range(8) if (part := tail[len(tail) * n // 8 : len(tail) * (n + 1) // 8])}
+    branches = []
+    for some in (some for size in range(1, 9) for some in combinations(parts, size)):
+        fields = sum((parts[bit] for bit in some), ())
+        if len(fields) - len(parts[some[-1]]) < needed <= len(fields):
+            branches.append((sum(some), fields))
+    common = tuple(sorted((field for field in tail if support[field] >= 5), key=lambda field: (support[field], field)))
+    return [*branches, (-1, common[-needed:]), (-2, common[:needed])] if len(common) >= needed else []
 
 
 def clean_plainly(texts):
@@ -44,9 +50,10 @@ def clean_plainly(texts):
         fields = Counter(field for form in forms for field in enumerate(form[2:]))
         fixed = {field for field, count in fields.items() if count >= max(5, len(forms) / 4)}
         alike = {form for form in forms if 0 < len(form) - 2 <= 2 * len(fixed & set(enumerate(form[2:])))}
-        sizes, others = Counter(branch for form in forms for branch in branches_of(form)), defaultdict(set)
+        branches = {form: branches_of(form, fields) if len(forms) >= 5 else [] for form in forms}
+        sizes, others = Counter(branch for form in forms for branch in branches[form]), defaultdict(set)
         for form in forms - alike:
-            crowded = [(sizes[branch], branch) for branch in branches_of(form) if sizes[branch] >= 5]
+            crowded = [(sizes[branch], branch) for branch in branches[form] if sizes[branch] >= 5]
             others[max(crowded, default=form)].add(form)
         for template in [alike, *others.values()]:
             long = any(is_long([token for token in form if token != "<*>"]) for form in template)
@@ -107,6 +114,26 @@ def test_templates_are_found_however_many_other_lines_share_their_leaf(spark):
     assert bag(recurring_templates(docs)) == bag((text.format("<*>", "<*>"), 6, 6) for text in frames)
 
 
+def test_short_templates_and_scattered_variables_are_found_in_a_full_leaf(spark):
+    # The names are made up.
+    frames = {
+        "Posted by {} on 2025-01-02": 1000,
+        "Written by {} on 2025-01-02": 5,
+        "This page by {} was edited by {} and approved by {}": 1000,
+        "This note by {} was edited by {} and approved by {}": 5,
+        "Crew list " + " ".join(f"{role}: {{}}" for role in "abcdefghij"): 5,
+    }
+    planted, unrelated = [], []
+    for text, times in frames.items():
+        words = text.split()
+        planted += [text.format(*(prose((key, n), 2).replace(" ", "-") for n in range(10))) for key in range(times)]
+        unrelated += [" ".join([*words[:2], prose((text, key), len(words) - 2)]) for key in range(4001)]
+    docs = frame(spark, enumerate([*planted, *unrelated]))
+    assert bag(drop_recurring_lines(docs)) == bag(enumerate([*[""] * len(planted), *unrelated]))
+    wanted = [(re.sub("{}|2025-01-02", "<*>", text), times, times) for text, times in frames.items()]
+    assert bag(recurring_templates(docs)) == bag(wanted)
+
+
 def test_longer_random_lines_of_one_leaf_are_cleaned_as_a_plain_count_does(spark):
     chance = random.Random(7)
     texts = {key: " ".join(["a", "b", *chance.choices("pqrstu", k=chance.randint(6, 9))]) for key in range(8000)}
