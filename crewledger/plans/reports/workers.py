@@ -107,10 +107,9 @@ def roster_allocation_reconciliation(spark: SparkSession, data_dir: str, *, as_o
     return reconcile(inputs.employees, inputs.bookings, as_of)
 
 
-def employee_overallocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the unbroken periods in which a person's bookings add up to more than full time."""
-    bookings = as_bookings(Inputs(spark, data_dir).allocations_by_person)
-    loads = timeline(bookings, ["employee_id"], load=F.col("allocation_factor"))
+def overloaded_runs(allocations: DataFrame) -> DataFrame:
+    """Each person's unbroken runs of days above a full load, with the greatest load in them."""
+    loads = timeline(as_bookings(allocations), ["employee_id"], load=F.col("allocation_factor"))
     return (
         with_run_start(loads.where(F.col("load") > FULL_LOAD), ["employee_id"])
         .groupBy("employee_id", F.col("run_start").alias("period_start"))
@@ -118,6 +117,11 @@ def employee_overallocation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def employee_overallocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the unbroken periods in which a person's bookings add up to more than full time."""
+    return Inputs(spark, data_dir).per_person(overloaded_runs)
+
+
 def department_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the yearly flows of people between departments: successive main bookings on another seat and department."""
     inputs = Inputs(spark, data_dir)

@@ -99,3 +99,7 @@ def test_stored_keys_take_less_room_than_their_text(spark, warehouse):
     keys = spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS position_sk")
     (file,) = warehouse.replace(layout.OCCUPANCY_BRIDGE, keys).inputFiles()
     assert spark.read.format("binaryFile").load(file).first().length < 20_000 * 24
+
+
+def test_employee_overallocation_takes_more_tasks_for_more_rows(small_tasks, data_dir):
+    assert_right_in_small_tasks(small_tasks, data_dir, "employee_overallocation")
