@@ -103,3 +103,7 @@ def test_stored_keys_take_less_room_than_their_text(spark, warehouse):
 
 def test_employee_overallocation_takes_more_tasks_for_more_rows(small_tasks, data_dir):
     assert_right_in_small_tasks(small_tasks, data_dir, "employee_overallocation")
+
+
+def test_double_fill_periods_takes_more_tasks_for_more_rows(small_tasks, data_dir):
+    assert_right_in_small_tasks(small_tasks, data_dir, "double_fill_periods")
