@@ -66,6 +66,15 @@ def assert_right_in_small_tasks(session, data_dir, name):
     assert max(stage.numTasks for stage in map(status.getStageInfo, stages) if stage) >= ROWS / TASK_ROWS
 
 
+def broadcasts(spark, data_dir, name, task_rows):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, str(task_rows))
+    session.conf.set(MIN_ROWS_SETTING, str(TASK_ROWS))
+    with redirect_stdout(StringIO()) as plan:
+        all_jobs()[name](session, data_dir).explain()
+    return "BroadcastExchange" in plan.getvalue()
+
+
 def shuffled_columns(rows):
     with redirect_stdout(StringIO()) as plan:
         rows.explain("formatted")
@@ -107,3 +116,12 @@ def test_employee_overallocation_takes_more_tasks_for_more_rows(small_tasks, dat
 
 def test_double_fill_periods_takes_more_tasks_for_more_rows(small_tasks, data_dir):
     assert_right_in_small_tasks(small_tasks, data_dir, "double_fill_periods")
+
+
+def test_tracker_totals_takes_more_tasks_for_more_rows(small_tasks, data_dir):
+    assert_right_in_small_tasks(small_tasks, data_dir, "tracker_totals")
+
+
+def test_the_tracker_broadcasts_employees_only_beside_few_allocations(spark, data_dir):
+    assert broadcasts(spark, data_dir, "tracker_totals", ROWS)
+    assert not broadcasts(spark, data_dir, "tracker_totals", TASK_ROWS)
