@@ -10,6 +10,7 @@ from crewledger.functions.conditions import all_present
 from crewledger.operators import quality
 from crewledger.operators.joins import flag_matching, lookup
 from crewledger.operators.rows import delivered_once
+from crewledger.operators.skew import HotKeys
 from crewledger.operators.timelines import with_earlier_end
 from crewledger.plans.inputs import Inputs, as_periods
 from crewledger.plans.models.dimensions import EMPLOYEE, POSITION
@@ -24,10 +25,14 @@ _BRIDGE_KEY = ("position_id", "employee_id", "assignment_start")
 
 def repeated_bridge_keys(allocations: DataFrame, roster: DataFrame) -> DataFrame:
     """Combinations of position, employee and start that several rows share once unknown ids have become null."""
-    rows = delivered_once(allocations, *_BRIDGE_KEY)
-    for key in ("position_id", "employee_id"):
-        rows = flag_matching(rows, roster, [key], "known").withColumn(key, F.when(F.col("known"), F.col(key)))
-        rows = rows.drop("known")
+
+    def null_if_unknown(pieces: DataFrame, hot: HotKeys) -> DataFrame:
+        flagged = flag_matching(pieces, roster, hot.keys, "known", dealt_by=hot)
+        return flagged.withColumns({key: F.when(F.col("known"), F.col(key)) for key in hot.keys}).drop("known")
+
+    seats, people = (HotKeys.of(allocations, [key]) for key in ("position_id", "employee_id"))
+    rows = null_if_unknown(delivered_once(seats.deal(allocations.select("row_id", *_BRIDGE_KEY), "row_id")), seats)
+    rows = null_if_unknown(people.deal(rows, "row_id"), people)
     return quality.repeated_combinations(rows, *_BRIDGE_KEY, first_row_id=F.min("row_id"), last_row_id=F.max("row_id"))
 
 

@@ -125,3 +125,7 @@ def test_tracker_totals_takes_more_tasks_for_more_rows(small_tasks, data_dir):
 def test_the_tracker_broadcasts_employees_only_beside_few_allocations(spark, data_dir):
     assert broadcasts(spark, data_dir, "tracker_totals", ROWS)
     assert not broadcasts(spark, data_dir, "tracker_totals", TASK_ROWS)
+
+
+def test_bridge_duplicate_keys_takes_more_tasks_for_more_rows(small_tasks, data_dir):
+    assert_right_in_small_tasks(small_tasks, data_dir, "bridge_duplicate_keys")
