@@ -7,13 +7,17 @@ from datetime import date, timedelta
 from io import StringIO
 
 import pytest
+from pyspark.sql import functions as F
 
 from crewledger import layout
 from crewledger.jobs import all_jobs
+from crewledger.operators.quality import repeated_combinations
 from crewledger.operators.redeliveries import without_redeliveries
 from crewledger.operators.skew import MIN_ROWS_SETTING, TASK_ROWS_SETTING, HotKeys
 from crewledger.plans.dashboard.tracker import Tracker
 from crewledger.plans.inputs import Inputs
+from crewledger.plans.models.bridge import publish_bridge, repeated_occupancies
+from crewledger.plans.models.dimensions import first_employees, first_positions
 from tests.support.results import bag, expected
 from tests.support.tables import write_tables
 
@@ -129,3 +133,18 @@ def test_the_tracker_broadcasts_employees_only_beside_few_allocations(spark, dat
 
 def test_bridge_duplicate_keys_takes_more_tasks_for_more_rows(small_tasks, data_dir):
     assert_right_in_small_tasks(small_tasks, data_dir, "bridge_duplicate_keys")
+
+
+def test_the_bridge_keeps_the_given_keys_and_counts_repeats_without_shuffling_them(small_tasks, data_dir, warehouse):
+    inputs = Inputs(small_tasks, data_dir)
+    own_key = F.expr("if(position_id = 'P1', 'given', position_sk)")
+    positions = first_positions(inputs.roster).withColumn("position_sk", own_key)
+    employees = first_employees(inputs.roster)
+    bridge = publish_bridge(warehouse, inputs.allocations, positions, employees)
+    seats = bridge.where("position_sk IS NOT NULL").select("position_id", "position_sk").distinct()
+    assert bag(seats) == bag(positions.select("position_id", "position_sk"))
+
+    repeats = bag(repeated_combinations(bridge, "position_sk", "employee_sk", "assignment_start"))
+    assert repeats and bag(warehouse.read(layout.REPEATED_OCCUPANCIES)) == repeats
+    shuffles = shuffled_columns(repeated_occupancies(bridge, positions, employees))
+    assert not any({"position_sk", "employee_sk"} <= columns for columns in shuffles)
