@@ -148,3 +148,7 @@ def test_the_bridge_keeps_the_given_keys_and_counts_repeats_without_shuffling_th
     assert repeats and bag(warehouse.read(layout.REPEATED_OCCUPANCIES)) == repeats
     shuffles = shuffled_columns(repeated_occupancies(bridge, positions, employees))
     assert not any({"position_sk", "employee_sk"} <= columns for columns in shuffles)
+
+
+def test_change_request_rule_check_takes_more_tasks_for_more_rows(small_tasks, data_dir):
+    assert_right_in_small_tasks(small_tasks, data_dir, "change_request_rule_check")
