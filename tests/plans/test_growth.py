@@ -152,3 +152,7 @@ def test_the_bridge_keeps_the_given_keys_and_counts_repeats_without_shuffling_th
 
 def test_change_request_rule_check_takes_more_tasks_for_more_rows(small_tasks, data_dir):
     assert_right_in_small_tasks(small_tasks, data_dir, "change_request_rule_check")
+
+
+def test_overlap_partner_counts_takes_more_tasks_for_more_rows(small_tasks, data_dir):
+    assert_right_in_small_tasks(small_tasks, data_dir, "overlap_partner_counts")
