@@ -156,3 +156,7 @@ def test_change_request_rule_check_takes_more_tasks_for_more_rows(small_tasks, d
 
 def test_overlap_partner_counts_takes_more_tasks_for_more_rows(small_tasks, data_dir):
     assert_right_in_small_tasks(small_tasks, data_dir, "overlap_partner_counts")
+
+
+def test_tracker_time_series_takes_more_tasks_for_more_rows(small_tasks, data_dir):
+    assert_right_in_small_tasks(small_tasks, data_dir, "tracker_time_series")
