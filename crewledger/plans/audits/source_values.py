@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from crewledger.domain import EMPLOYEE_TYPES, ENTITY_TYPES, OPERATIONS
 from crewledger.functions.text import ascii_lower, blank_to_null, code, is_filled, proper_case
-from crewledger.operators.joins import drop_matching, lookup
+from crewledger.operators.joins import drop_matching, flag_matching, lookup
 from crewledger.operators.profile import profile_columns
 from crewledger.operators.rows import delivered_once, stack
+from crewledger.operators.skew import HotKeys, min_hot_rows
 from crewledger.plans.inputs import Inputs
 
 # Per table, the columns that hold codes and the set of values that each must come from.
@@ -37,22 +38,29 @@ def stray_values(
 ) -> DataFrame:
     """Per ``source`` (table.column), each cleaned ``value`` outside its allowed set, and the rows that hold it.
 
-    ``allowed`` maps the names of the sets to one-column tables. Each table is scanned once, and only the stray
-    cells have their redeliveries removed.
+    ``allowed`` maps the names of the sets to one-column tables. Each set is checked by itself, so that a short one
+    can be broadcast however long the others are. Only the stray cells have their redeliveries removed.
     """
 
-    def cells(table: str) -> DataFrame:
+    def cells(table: str, name: str) -> DataFrame:
         rows = inputs.raw(table)
-        entries = (
-            F.struct(F.lit(f"{table}.{name}").alias("source"), F.lit(kind).alias("kind"), code(name).alias("value"))
-            for name, kind in columns[table].items()
-        )
         # A table's first column tells its rows apart.
-        return rows.select(F.col(rows.columns[0]).cast("string").alias("row"), F.inline(F.array(*entries)))
-
-    known = stack(values.toDF("value").withColumn("kind", F.lit(kind)) for kind, values in allowed.items())
+        row = F.col(rows.columns[0]).cast("string").alias("row")
+        return rows.select(row, F.lit(f"{table}.{name}").alias("source"), code(name).alias("value"))
+
+    def strays(kind: str) -> DataFrame:
+        sources = ((table, name) for table, names in columns.items() for name in names if names[name] == kind)
+        used = stack(cells(*source) for source in sources).where(F.isnotnull("value"))
+        known = allowed[kind].toDF("value")
+        if known.count() <= min_hot_rows(inputs.spark):
+            return drop_matching(used, known, ["value"])
+        hot = HotKeys.of(used, ["value"])
+        flagged = flag_matching(hot.deal(used, "row"), known, ["value"], "is_known", dealt_by=hot)
+        return flagged.where("NOT is_known").drop("is_known")
+
+    kinds = dict.fromkeys(kind for names in columns.values() for kind in names.values())
     return (
-        drop_matching(stack(map(cells, columns)).where(F.isnotnull("value")), known, ["kind", "value"])
+        stack(map(strays, kinds))
         .groupBy("source", "value")
         .agg(F.count_distinct("row").alias("row_count"), F.min(F.col("row").try_cast("bigint")).alias("first_row_id"))
     )

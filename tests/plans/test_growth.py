@@ -160,3 +160,7 @@ def test_overlap_partner_counts_takes_more_tasks_for_more_rows(small_tasks, data
 
 def test_tracker_time_series_takes_more_tasks_for_more_rows(small_tasks, data_dir):
     assert_right_in_small_tasks(small_tasks, data_dir, "tracker_time_series")
+
+
+def test_orphan_references_takes_more_tasks_for_more_rows(small_tasks, data_dir):
+    assert_right_in_small_tasks(small_tasks, data_dir, "orphan_references")
