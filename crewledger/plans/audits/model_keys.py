@@ -161,4 +161,4 @@ def bridge_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assignment_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each person's rows on a position for a sound history: one open row, ordered dates, no overlaps."""
-    return unsound_histories(Inputs(spark, data_dir).allocations_by_person)
+    return Inputs(spark, data_dir).per_person(unsound_histories)

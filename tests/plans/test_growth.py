@@ -164,3 +164,7 @@ def test_tracker_time_series_takes_more_tasks_for_more_rows(small_tasks, data_di
 
 def test_orphan_references_takes_more_tasks_for_more_rows(small_tasks, data_dir):
     assert_right_in_small_tasks(small_tasks, data_dir, "orphan_references")
+
+
+def test_assignment_history_audit_takes_more_tasks_for_more_rows(small_tasks, data_dir):
+    assert_right_in_small_tasks(small_tasks, data_dir, "assignment_history_audit")
