@@ -168,3 +168,7 @@ def test_orphan_references_takes_more_tasks_for_more_rows(small_tasks, data_dir)
 
 def test_assignment_history_audit_takes_more_tasks_for_more_rows(small_tasks, data_dir):
     assert_right_in_small_tasks(small_tasks, data_dir, "assignment_history_audit")
+
+
+def test_gold_schema_tests_takes_more_tasks_for_more_rows(small_tasks, data_dir):
+    assert_right_in_small_tasks(small_tasks, data_dir, "gold_schema_tests")
