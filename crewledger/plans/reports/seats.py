@@ -9,6 +9,7 @@ from crewledger.domain import HISTORY_START, REPORT_DATE
 from crewledger.functions.conditions import all_present
 from crewledger.functions.dates import covers, days_in
 from crewledger.operators.distributions import histogram, mean, observations, percentile
+from crewledger.operators.joins import without_broadcast
 from crewledger.operators.ordered import top_per_group
 from crewledger.operators.overlaps import count_overlaps, days_shared
 from crewledger.operators.rows import stack
@@ -89,7 +90,7 @@ def time_to_refill(spark: SparkSession, data_dir: str) -> DataFrame:
     gaps = (
         inputs.per_seat(unbooked)
         .where(all_present("start", "end"))
-        .join(inputs.seats, "position_id")
+        .join(without_broadcast(inputs.seats, inputs.busy_seats.size), "position_id")
         .select("department_id", F.year("end").alias("year"), days_in("start", "end").alias("days"))
     )
     return histogram(gaps, ["department_id", "year"], "days").agg(

@@ -172,3 +172,12 @@ def test_assignment_history_audit_takes_more_tasks_for_more_rows(small_tasks, da
 
 def test_gold_schema_tests_takes_more_tasks_for_more_rows(small_tasks, data_dir):
     assert_right_in_small_tasks(small_tasks, data_dir, "gold_schema_tests")
+
+
+def test_time_to_refill_takes_more_tasks_for_more_rows(small_tasks, data_dir):
+    assert_right_in_small_tasks(small_tasks, data_dir, "time_to_refill")
+
+
+def test_time_to_refill_broadcasts_seats_only_beside_few_allocations(spark, data_dir):
+    assert broadcasts(spark, data_dir, "time_to_refill", ROWS)
+    assert not broadcasts(spark, data_dir, "time_to_refill", TASK_ROWS)
