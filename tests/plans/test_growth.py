@@ -181,3 +181,7 @@ def test_time_to_refill_takes_more_tasks_for_more_rows(small_tasks, data_dir):
 def test_time_to_refill_broadcasts_seats_only_beside_few_allocations(spark, data_dir):
     assert broadcasts(spark, data_dir, "time_to_refill", ROWS)
     assert not broadcasts(spark, data_dir, "time_to_refill", TASK_ROWS)
+
+
+def test_dedupe_allocations_takes_more_tasks_for_more_rows(small_tasks, data_dir):
+    assert_right_in_small_tasks(small_tasks, data_dir, "dedupe_allocations")
