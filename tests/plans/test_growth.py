@@ -57,6 +57,29 @@ def data_dir(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def pool_dir(tmp_path_factory):
+    """Made-up allocations with corrections: half are on a pool position, a quarter those of a placeholder elsewhere."""
+    allocations = []
+    for number in range(ROWS):
+        person = "E0" if number % 4 == 1 else f"E{1 + number // 8}"
+        seat = "P0" if number % 2 == 0 else f"P{1 + number // 12}"
+        day = date(2025, 1, 1) + timedelta(number // 3 * 7 % 300)
+        booked = {"emp_id": person, "pos_id": seat, "alloc_factor": 1}
+        allocations.append(booked | {"start_dt": day, "end_dt": str(day + timedelta(number % 50 - 2))})
+    roster = [
+        {"employee_id": f"E{number // 2 * 3}", "position_id": f"P{number // 3 * 2}", "employee_type": "FULL-TIME"}
+        | {"employee_name": f"N{number // 5}", "position_title": f"T{number // 7}", "hire_date": date(2020, 1, 1)}
+        for number in range(ROWS)
+    ]
+    return write_tables(
+        tmp_path_factory.mktemp("pool"),
+        erp_roster=roster,
+        hr_allocations=allocations,
+        positions=[{"position_id": f"P{number}", "department_id": "D1"} for number in range(50)],
+    )
+
+
 def assert_right_in_small_tasks(session, data_dir, name):
     job, context, group = all_jobs()[name], session.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -87,6 +110,14 @@ def shuffled_columns(rows):
     return [set(re.findall(r"(\w+)#", columns)) for columns in shuffles]
 
 
+def tasks_by(rows, *columns):
+    """The number of tasks after each shuffle whose keys include the columns."""
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\), [A-Z]", plan.getvalue())
+    return [int(tasks) for keys, tasks in shuffles if set(columns) <= set(re.findall(r"(\w+)#", keys))]
+
+
 def test_the_bridge_takes_more_tasks_for_more_rows(small_tasks, data_dir):
     assert_right_in_small_tasks(small_tasks, data_dir, "bridge_position_occupancy")
 
@@ -122,6 +153,14 @@ def test_double_fill_periods_takes_more_tasks_for_more_rows(small_tasks, data_di
     assert_right_in_small_tasks(small_tasks, data_dir, "double_fill_periods")
 
 
+@pytest.mark.parametrize(("name", "share"), [("double_fill_periods", 1 / 2), ("employee_overallocation", 1 / 4)])
+def test_a_hot_key_takes_as_many_tasks_as_its_rows_need(small_tasks, pool_dir, name, share):
+    job = all_jobs()[name]
+    rows = job(small_tasks, pool_dir)
+    assert min(tasks_by(rows, "position_id", "employee_id")) >= share * ROWS / TASK_ROWS
+    assert bag(rows) == expected(job, pool_dir)
+
+
 def test_tracker_totals_takes_more_tasks_for_more_rows(small_tasks, data_dir):
     assert_right_in_small_tasks(small_tasks, data_dir, "tracker_totals")
 
