@@ -10,7 +10,7 @@ from crewledger.functions.conditions import all_present
 from crewledger.operators import quality
 from crewledger.operators.joins import flag_matching, lookup
 from crewledger.operators.rows import delivered_once
-from crewledger.operators.skew import HotKeys
+from crewledger.operators.skew import HotKeys, spread
 from crewledger.operators.timelines import with_earlier_end
 from crewledger.plans.inputs import Inputs, as_periods
 from crewledger.plans.models.dimensions import EMPLOYEE, POSITION
@@ -32,25 +32,48 @@ def repeated_bridge_keys(allocations: DataFrame, roster: DataFrame) -> DataFrame
 
     seats, people = (HotKeys.of(allocations, [key]) for key in ("position_id", "employee_id"))
     rows = null_if_unknown(delivered_once(seats.deal(allocations.select("row_id", *_BRIDGE_KEY), "row_id")), seats)
-    rows = null_if_unknown(people.deal(rows, "row_id"), people)
-    return quality.repeated_combinations(rows, *_BRIDGE_KEY, first_row_id=F.min("row_id"), last_row_id=F.max("row_id"))
+    counted = (
+        people.deal(rows, "row_id")
+        .groupBy(*people.piece_keys, "position_id", "assignment_start")
+        .agg(F.count("*").alias("rows"), F.min("row_id").alias("first"), F.max("row_id").alias("last"))
+    )
+    # A known employee's rows have all met unless they lie in pieces, so a single one can no longer become a repeat.
+    suspects = null_if_unknown(counted, people).where((F.col("rows") > 1) | F.isnull("employee_id") | people.is_hot)
+    return (
+        spread(suspects, _BRIDGE_KEY, people.size)
+        .groupBy(*_BRIDGE_KEY)
+        .agg(F.sum("rows").alias("row_count"), F.min("first").alias("first_row_id"), F.max("last").alias("last_row_id"))
+        .where("row_count > 1")
+    )
 
 
 def unsettled_model_tests(roster: DataFrame, allocations: DataFrame) -> dict[str, DataFrame]:
     """The gold models' key and date tests, on what the models would hold if they took every distinct source row."""
-    positions = roster.select(POSITION.key, *POSITION.exported).distinct()
-    employees = roster.select(EMPLOYEE.key, *EMPLOYEE.exported).distinct()
+
+    def once(rows: DataFrame, size: float) -> DataFrame:
+        return spread(rows, rows.columns, size).distinct()
+
+    def repeats(rows: DataFrame, hot: HotKeys, *columns: str) -> DataFrame:
+        return hot.per_key(rows, lambda listed: quality.repeated_combinations(listed, *columns))
+
+    def conflicts(rows: DataFrame, hot: HotKeys, *columns: str) -> DataFrame:
+        return hot.per_key(rows, lambda listed: quality.repeated_combinations(listed.distinct(), *columns))
+
+    seats, people = (HotKeys.of(roster, [key]) for key in (POSITION.key, EMPLOYEE.key))
+    positions = roster.select(POSITION.key, *POSITION.exported)
+    employees = roster.select(EMPLOYEE.key, *EMPLOYEE.exported)
     hires = roster.where(F.col("employee_type") == FULL_TIME)
     in_order = F.col("assignment_start") <= F.col("assignment_end")
+    reversed_bookings = quality.rule_breakers(allocations, in_order).select("row_id")
     return {
-        "position_sk_unique": quality.repeated_combinations(positions, "position_id"),
-        "employee_sk_unique": quality.repeated_combinations(employees, "employee_id", "hire_date"),
-        "position_id_not_null": quality.missing_values(positions, "position_id"),
-        "employee_id_not_null": quality.missing_values(employees, "employee_id"),
+        "position_sk_unique": conflicts(positions, seats, "position_id"),
+        "employee_sk_unique": conflicts(employees, people, "employee_id", "hire_date"),
+        "position_id_not_null": once(quality.missing_values(positions, "position_id"), seats.size),
+        "employee_id_not_null": once(quality.missing_values(employees, "employee_id"), people.size),
         "event_id_not_null": quality.rule_breakers(hires, all_present(*HIRE)),
-        "event_id_unique": quality.repeated_combinations(hires.where(all_present(*HIRE)), *HIRE),
+        "event_id_unique": repeats(hires.where(all_present(*HIRE)), people, *HIRE),
         "bridge_combination_unique": repeated_bridge_keys(allocations, roster),
-        "assignment_date_order": quality.rule_breakers(allocations, in_order).select("row_id").distinct(),
+        "assignment_date_order": once(reversed_bookings, allocations.count()),
     }
 
 

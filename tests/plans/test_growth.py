@@ -14,6 +14,7 @@ from crewledger.jobs import all_jobs
 from crewledger.operators.quality import repeated_combinations
 from crewledger.operators.redeliveries import without_redeliveries
 from crewledger.operators.skew import MIN_ROWS_SETTING, TASK_ROWS_SETTING, HotKeys
+from crewledger.plans.audits.model_keys import repeated_bridge_keys, unsettled_model_tests
 from crewledger.plans.dashboard.tracker import Tracker
 from crewledger.plans.inputs import Inputs
 from crewledger.plans.models.bridge import publish_bridge, repeated_occupancies
@@ -213,6 +214,20 @@ def test_gold_schema_tests_takes_more_tasks_for_more_rows(small_tasks, data_dir)
     assert_right_in_small_tasks(small_tasks, data_dir, "gold_schema_tests")
 
 
+def test_every_shuffle_of_the_model_tests_takes_as_many_tasks_as_its_rows_need(small_tasks, pool_dir):
+    inputs = Inputs(small_tasks, pool_dir)
+    evenly = {"position_id": F.expr("concat('P', row_id % 100)"), "employee_id": F.expr("concat('E', row_id % 150)")}
+    for name, violations in unsettled_model_tests(inputs.roster, inputs.allocations.withColumns(evenly)).items():
+        assert all(tasks >= ROWS / TASK_ROWS for tasks in tasks_by(violations)), name
+    beside_hot_ids = repeated_bridge_keys(inputs.allocations, inputs.roster)
+    assert min(tasks_by(beside_hot_ids, "assignment_start")) >= ROWS / TASK_ROWS
+
+
+@pytest.mark.parametrize("name", ["gold_schema_tests", "bridge_duplicate_keys"])
+def test_bridge_keys_repeat_across_unknown_people_and_the_pieces_of_a_placeholder(small_tasks, pool_dir, name):
+    assert_right_in_small_tasks(small_tasks, pool_dir, name)
+
+
 def test_time_to_refill_takes_more_tasks_for_more_rows(small_tasks, data_dir):
     assert_right_in_small_tasks(small_tasks, data_dir, "time_to_refill")
 
