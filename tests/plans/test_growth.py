@@ -198,6 +198,14 @@ def test_overlap_partner_counts_takes_more_tasks_for_more_rows(small_tasks, data
     assert_right_in_small_tasks(small_tasks, data_dir, "overlap_partner_counts")
 
 
+def test_overlap_partner_counts_settles_bookings_and_sweeps_both_their_ends_in_small_tasks(small_tasks, pool_dir):
+    job = all_jobs()["overlap_partner_counts"]
+    counts = job(small_tasks, pool_dir)
+    assert min(tasks_by(counts, "position_id", "employee_id")) >= ROWS / TASK_ROWS
+    assert min(tasks_by(counts, "position_id", "_piece")) >= 2 * ROWS / TASK_ROWS
+    assert bag(counts) == expected(job, pool_dir)
+
+
 def test_tracker_time_series_takes_more_tasks_for_more_rows(small_tasks, data_dir):
     assert_right_in_small_tasks(small_tasks, data_dir, "tracker_time_series")
 
