apply_change_requests: shuffle requests less often and less wide

Symptom: 0.02 GB of requests and roster caused 327 MB of shuffle.
Evidence: History and staging were each shuffled once to be grouped and again into their buckets (91 and 90 MB), and events carried MD5 keys and JSON through the version window and the employee join.
Fix: History and staging are grouped in the tasks that write their buckets, with hot requests apart and more tasks for more rows. Event keys and JSON are derived after the window and the join. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 760 -> 773 s, shuffle 3.41 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 319 -> 226 MB; at 6 GB of input CPU 2226 -> 2293 s, shuffle 20.75 -> 13.15 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 910 -> 675 MB; with hot keys, at 1 GB of input CPU 749 -> 803 s, shuffle 3.42 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 361 -> 260 MB.

@@ -10,6 +10,7 @@ Jobs store tables only through this class; where a table format with MERGE is at
 """
 
 import json
+import math
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
@@ -23,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from crewledger.operators.joins import drop_matching, keep_matching
 from crewledger.operators.rows import stack
+from crewledger.operators.skew import HotKeys, min_hot_rows, rows_per_task, shuffle_partitions
 from crewledger.sources.scratch import checkpointed, scratch_folder
 
 LAYERS = ("bronze", "silver", "gold")
@@ -33,6 +35,9 @@ BUCKETS_SETTING = "spark.crewledger.buckets"
 # Hexadecimal keys fill much of the gold layer, and Snappy cannot shorten them.
 _COMPRESSION = "zstd"
 
+# A task that groups rows and writes them holds each three times: in both halves of the aggregation, and in a sort.
+_HELD_PER_ROW = 3
+
 # Called with the rows of a write before they count; raises to refuse them.
 Audit = Callable[[DataFrame], None]
 
@@ -118,24 +123,39 @@ class Warehouse:
             return rows
         return drop_matching(rows, self._scan(table, self._folders_of(table, rows)), table.key, match_nulls=True)
 
-    def replace(self, table: Table, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
+    def per_key(self, table: Table, rows: DataFrame, hot: HotKeys, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Do ``work`` that treats each value of the first key column by itself, in tasks that hold one bucket each.
+
+        The result can be written as ``colocated``, without a second shuffle. ``hot`` has measured that column; its keys
+        are worked on apart, so they are aggregated before they are shuffled.
+        """
+        key = table.key[0]
+        buckets = (self._latest(table) if self.exists(table) else self._first_marker(rows)).buckets
+        # A task holds no more than one of a plain shuffle. Each makes a file, so few rows take few tasks.
+        plain = min(shuffle_partitions(self.spark), hot.size / min_hot_rows(self.spark))
+        tasks = max(1, _HELD_PER_ROW * max(plain, hot.size / rows_per_task(self.spark)))
+        # Spark deals rows by the hash that also names their bucket, so a multiple of the buckets keeps those apart.
+        ordinary = work(rows.where(~hot.is_hot).repartition(math.ceil(tasks / buckets) * buckets, key))
+        return stack([ordinary, work(rows.where(hot.is_hot)).hint("rebalance", key)]) if hot.pieces else ordinary
+
+    def replace(self, table: Table, rows: DataFrame, audit: Audit | None = None, colocated: bool = False) -> DataFrame:
         """Make the rows the whole table. Returns them as stored."""
         marker = self._first_marker(rows)
         if self.exists(table):
             marker = self._latest(table)._replace(schema=marker.schema, buckets=marker.buckets, adds=False)
-        folders = self._write(table, rows, marker.buckets)
+        folders = self._write(table, rows, marker.buckets, colocated)
         stored = self._scan(table, folders, rows.schema)
         if audit:
             audit(stored)
         self._commit(table, marker._replace(folders=folders))
         return stored
 
-    def append(self, table: Table, rows: DataFrame, once: str = "") -> DataFrame:
+    def append(self, table: Table, rows: DataFrame, once: str = "", colocated: bool = False) -> DataFrame:
         """Add the rows, unless the last labelled append had the label ``once`` too. Returns them as stored."""
         marker = self._latest(table)._replace(adds=True) if self.exists(table) else self._first_marker(rows)
         if once and once == marker.last_label:
             return self._scan(table, marker.labelled_folders)
-        folders = self._write(table, rows, marker.buckets)
+        folders = self._write(table, rows, marker.buckets, colocated)
         if once:
             marker = marker._replace(last_label=once, labelled_folders=folders)
         if folders or not marker.adds:
@@ -147,11 +167,16 @@ class Warehouse:
         return self.append(table, self.not_stored(table, rows))
 
     def upsert(
-        self, table: Table, rows: DataFrame, replacing: DataFrame | None = None, audit: Audit | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        replacing: DataFrame | None = None,
+        audit: Audit | None = None,
+        colocated: bool = False,
     ) -> None:
         """Put the rows in place of all stored rows with their keys; keys in ``replacing`` without rows are emptied."""
         if not self.exists(table):
-            self.replace(table, rows, audit)
+            self.replace(table, rows, audit, colocated)
             return
         rows = checkpointed(rows)
         if audit:
@@ -178,14 +203,16 @@ class Warehouse:
         unused = set(self._names(self._below(table, "_write=*"))) - self._live_writes(table)
         return [self._below(table, name) for name in sorted(unused)]
 
-    def _write(self, table: Table, rows: DataFrame, buckets: int) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, buckets: int, colocated: bool = False) -> list[str]:
         """Write the rows to a new folder. Returns it or, for a bucketed table, its subfolders."""
         name = f"_write=w{uuid.uuid4().hex[:16]}"
         folder = self._below(table, name)
         if not table.bucketed:
             rows.write.parquet(folder, partitionBy=list(table.partitioned_by), compression=_COMPRESSION)
             return [name]
-        bucketed = rows.withColumn("_bucket", _bucket(table, buckets)).hint("rebalance", "_bucket")
+        bucketed = rows.withColumn("_bucket", _bucket(table, buckets))
+        if not colocated:
+            bucketed = bucketed.hint("rebalance", "_bucket")
         bucketed.write.parquet(folder, partitionBy=["_bucket", *table.partitioned_by], compression=_COMPRESSION)
         return [f"{name}/{bucket}" for bucket in self._names(self._below(table, name, "_bucket=*"))]
 
